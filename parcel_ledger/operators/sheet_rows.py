@@ -12,7 +12,7 @@ from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.operators.ranking import running_totals
 
 # A load is numbered in blocks of 2^14 sheet rows, of which it can have at most 2^18.
-_BLOCK_BITS = 14
+BLOCK_BITS = 14
 
 
 def distinct_sheet_rows(rows: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def number_rows(rows: DataFrame) -> DataFrame:
     before them, so one large load does not end up in one task.
     """
     block = ["load_event_id", "_block"]
-    blocked = rows.withColumn("_block", F.shiftright("sheet_row", _BLOCK_BITS))
+    blocked = rows.withColumn("_block", F.shiftright("sheet_row", BLOCK_BITS))
     earlier_blocks = (
         Window.partitionBy("load_event_id")
         .orderBy("_block")

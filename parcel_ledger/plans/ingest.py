@@ -30,9 +30,13 @@ from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.scratch import materialize, staged
 from parcel_ledger.sources.workbooks import STATUS_ROW, decode_workbooks
 
-SKIPPED = "SKIPPED"
-# Stands in for the attempt id of a file whose content was loaded before.
-SKIPPED_LOAD_ID = "SKIPPED_ALREADY_SUCCESS"
+# What is reported, in place of an attempt, for a file whose content is already loaded.
+_SKIPPED_FILE = {
+    "load_event_id": "SKIPPED_ALREADY_SUCCESS",
+    "status": "SKIPPED",
+    "rows_read": 0,
+    "rows_inserted": 0,
+}
 
 
 @dataclass(frozen=True)
@@ -132,16 +136,11 @@ def ingest_files(
             loaded = results.where(is_decoded & loads.has_status(SUCCESS))
             archive_files(loaded, options.archive, started_at)
 
-    load_id = F.when(is_attempted, F.col("load_event_id")).otherwise(SKIPPED_LOAD_ID)
-    return results.select(
-        "path",
-        HASH,
-        "file_id",
-        load_id.alias("load_event_id"),
-        F.when(is_attempted, F.col("status")).otherwise(SKIPPED).alias("outcome"),
-        or_zero("rows_read").alias("rows_read"),
-        or_zero("rows_inserted").alias("rows_inserted"),
-    )
+    reported = [
+        F.when(is_attempted, F.col(name)).otherwise(value).alias(name)
+        for name, value in _SKIPPED_FILE.items()
+    ]
+    return results.select("path", HASH, "file_id", *reported).withColumnRenamed("status", "outcome")
 
 
 def ingest_invoices(

@@ -106,17 +106,20 @@ def apply_header_layout(store: RawStore, warehouse: Warehouse, header_path: str)
     return wide_column_summary(warehouse.replace(SILVER, WIDE, wide))
 
 
-def quarantine_bad_lines(store: RawStore, warehouse: Warehouse) -> DataFrame:
-    """Publish the sound lines as the curated table and the rest as ``quarantined_lines``.
+def set_aside_bad_lines(store: RawStore, warehouse: Warehouse) -> DataFrame:
+    """Publish ``quarantined_lines``: those with a fault, with their raw values for repair."""
+    _, rejected = split_by_faults(named_fields(store))
+    return warehouse.replace(AUDIT, "quarantined_lines", rejected)
 
-    Returns one row for each fault. A quarantined line keeps its raw values, so it can be repaired.
-    """
-    sound, rejected = split_by_faults(named_fields(store))
+
+def quarantine_bad_lines(store: RawStore, warehouse: Warehouse) -> DataFrame:
+    """Set the bad lines aside, publish the rest as curated, and return a row for each fault."""
+    sound, _ = split_by_faults(named_fields(store))
     _, quarantined = run_together(
         store.spark,
         [
             partial(warehouse.replace, SILVER, CURATED, curated_lines(sound)),
-            partial(warehouse.replace, AUDIT, "quarantined_lines", rejected),
+            partial(set_aside_bad_lines, store, warehouse),
         ],
     )
     return quarantined.select(
