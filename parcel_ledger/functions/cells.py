@@ -16,15 +16,23 @@ _JSON_ROW = (
 )
 
 
+def _is_filled(cell: Column) -> Column:
+    return cell.isNotNull() & cell.rlike(f"[^{WHITE_SPACE}]")
+
+
 def strip_cells(cells: Column) -> Column:
     """Strip white space from both ends of every cell, and make empty cells null."""
-    stripped = F.transform(cells, lambda cell: F.btrim(cell, F.lit(WHITE_SPACE)))
-    return F.transform(stripped, lambda cell: F.when(cell != "", cell))
+    return F.transform(
+        cells, lambda cell: F.when(_is_filled(cell), F.btrim(cell, F.lit(WHITE_SPACE)))
+    )
 
 
-def filled_cell_count(cells: Column) -> Column:
-    """The number of non-null cells."""
-    return F.size(F.array_compact(cells))
+def has_filled_cells(cells: Column, at_least: int) -> Column:
+    """Whether that many cells hold more than white space."""
+    if at_least == 1:
+        # This stops at the first value instead of testing all 244 cells.
+        return F.exists(cells, _is_filled)
+    return F.size(F.filter(cells, _is_filled)) >= at_least
 
 
 def fit_width(cells: Column, width: int) -> Column:

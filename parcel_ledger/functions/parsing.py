@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 AMOUNT_TYPE = "decimal(18,6)"
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]|\z)"
-_MONTH_FIRST_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
-_COMPACT_DATE = r"\A(?!0000)(\d{4})(\d\d)(\d\d)\z"
+_MONTH_FIRST_DATE = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
+_COMPACT_DATE = r"(?!0000)(\d{4})(\d\d)(\d\d)"
+_OTHER_DATE = rf"\A(?:{_MONTH_FIRST_DATE}|{_COMPACT_DATE})\z"
+# The groups of the shape that did not match are empty.
+_OTHER_DATE_AS_ISO = "$3$4-$1$5-$2$6"
 
 _INTEGER = r"\A[+-]?\d++\z"
 _MANTISSA = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)"
@@ -32,8 +35,7 @@ def parse_date(text: Column) -> Column:
     """Read ``yyyy-MM-dd`` (any time part is ignored), ``M/d/yyyy`` or ``yyyyMMdd``."""
     return (
         F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10))
-        .when(text.rlike(_MONTH_FIRST_DATE), F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2"))
-        .when(text.rlike(_COMPACT_DATE), F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3"))
+        .when(text.rlike(_OTHER_DATE), F.regexp_replace(text, _OTHER_DATE, _OTHER_DATE_AS_ISO))
         .try_cast("date")
     )
 

@@ -13,7 +13,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcel_ledger.functions.measures import or_zero
+from parcel_ledger.functions.measures import or_zero, sum_where
 from parcel_ledger.operators.combine import union_all
 
 Tables = Mapping[str, DataFrame]
@@ -27,24 +27,25 @@ class Check(ABC):
     table: str
     column: str
 
+    def subjects(self, tables: Tables) -> DataFrame:
+        """The things that the rule is about: rows, unless a subclass groups them."""
+        return tables[self.table]
+
     @abstractmethod
+    def is_broken(self) -> Column:
+        """Whether a subject breaks the rule."""
+
     def violations(self, tables: Tables) -> DataFrame:
-        """What breaks the rule."""
+        """The subjects that break the rule."""
+        return self.subjects(tables).where(self.is_broken())
 
     def failures(self) -> Column:
-        """The aggregate that turns the violations into a number of failures."""
-        return F.count("*")
+        """The aggregate over all subjects that counts the failures."""
+        return F.count_if(self.is_broken())
 
 
 class RowCheck(Check):
-    """A rule that each row meets or breaks by itself. Its violations are those rows."""
-
-    @abstractmethod
-    def is_broken(self) -> Column:
-        """Whether a row breaks the rule."""
-
-    def violations(self, tables: Tables) -> DataFrame:
-        return tables[self.table].where(self.is_broken())
+    """A rule that each row meets or breaks by itself."""
 
 
 class NotNull(RowCheck):
@@ -67,57 +68,61 @@ class AtLeast(RowCheck):
         return F.col(self.column) < self.minimum
 
 
-def _occurrences(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias("occurrences"))
+class ValueCheck(Check):
+    """A rule about distinct values. Rows are counted by value first, so hot ones cost nothing."""
+
+    def subjects(self, tables: Tables, *extra: Column) -> DataFrame:
+        """Each value with its ``occurrences``, and any ``extra`` aggregates over its rows."""
+        values = tables[self.table].groupBy(*self.column.split(","))
+        return values.agg(F.count("*").alias("occurrences"), *extra)
 
 
-class Unique(Check):
-    """No value occurs twice. Nulls pass. Violations are values with their ``occurrences``."""
+class Unique(ValueCheck):
+    """No value occurs twice. Nulls pass."""
 
     name = "unique"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        values = tables[self.table].where(F.col(self.column).isNotNull())
-        return _occurrences(values, self.column).where(F.col("occurrences") > 1)
+    def is_broken(self) -> Column:
+        return F.col(self.column).isNotNull() & (F.col("occurrences") > 1)
 
 
-class UniqueCombination(Check):
+class UniqueCombination(ValueCheck):
     """No combination of the comma-separated columns occurs twice. Here null equals null."""
 
     name = "unique_combination"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        combinations = _occurrences(tables[self.table], *self.column.split(","))
-        return combinations.where(F.col("occurrences") > 1)
+    def is_broken(self) -> Column:
+        return F.col("occurrences") > 1
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
-    """The column holds one of ``values``. Nulls pass. Each other value is one violation."""
+class AcceptedValues(ValueCheck):
+    """The column holds one of ``values``. Nulls pass."""
 
     name = "accepted_values"
     values: tuple[str, ...]
 
-    def violations(self, tables: Tables) -> DataFrame:
-        unexpected = tables[self.table].where(~F.col(self.column).isin(*self.values))
-        return _occurrences(unexpected, self.column)
+    def is_broken(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(ValueCheck):
     """Each value occurs in the same column of ``parent``. Nulls pass. Every orphan row fails."""
 
     name = "relationships"
     parent: str
 
-    def violations(self, tables: Tables) -> DataFrame:
-        # Counting first joins one row for each key, however many rows carry it.
-        children = tables[self.table].where(F.col(self.column).isNotNull())
-        parents = tables[self.parent].select(self.column)
-        return _occurrences(children, self.column).join(parents, self.column, "left_anti")
+    def subjects(self, tables: Tables, *extra: Column) -> DataFrame:
+        parents = tables[self.parent].select(F.col(self.column).alias("parent_key")).distinct()
+        values = super().subjects(tables, *extra)
+        return values.join(parents, F.col(self.column) == F.col("parent_key"), "left")
+
+    def is_broken(self) -> Column:
+        return F.col(self.column).isNotNull() & F.col("parent_key").isNull()
 
     def failures(self) -> Column:
-        return or_zero(F.sum("occurrences"))
+        return sum_where(self.is_broken(), "occurrences")
 
 
 def _by_table(checks: Iterable[RowCheck]) -> dict[str, list[RowCheck]]:
@@ -127,38 +132,37 @@ def _by_table(checks: Iterable[RowCheck]) -> dict[str, list[RowCheck]]:
     return grouped
 
 
+def _tally(subjects: DataFrame, counts: Mapping[Check, Column]) -> DataFrame:
+    """Aggregate the subjects into one result row for each check."""
+    labels = F.lit([[check.table, check.name, check.column] for check in counts])
+    return subjects.agg(labels.alias("labels"), F.array(*counts.values()).alias("counts"))
+
+
 def count_failures(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One ``(table_name, check_name, column_names, failures)`` row for each check.
 
-    All row checks of a table share one scan, and all checks form one Spark job.
+    A table's row checks ride along with its first value check instead of scanning it again, and
+    all checks form one query.
     """
-
-    def result(check: Check, failures: Column) -> Column:
-        return F.struct(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_names"),
-            failures.alias("failures"),
-        )
-
-    def summarize(rows: DataFrame, results: list[Column]) -> DataFrame:
-        return rows.agg(F.array(*results).alias("results"))
-
     row_checks = _by_table(check for check in checks if isinstance(check, RowCheck))
-    summaries = [
-        summarize(tables[table], [result(c, F.count_if(c.is_broken())) for c in table_checks])
-        for table, table_checks in row_checks.items()
-    ]
-    summaries += [
-        summarize(check.violations(tables), [result(check, check.failures())])
-        for check in checks
-        if not isinstance(check, RowCheck)
-    ]
-    return union_all(summaries).select(F.inline("results"))
+    tallies = []
+    for check in checks:
+        if isinstance(check, ValueCheck):
+            riders = {f"broken_{n}": c for n, c in enumerate(row_checks.pop(check.table, []))}
+            values = check.subjects(tables, *[c.failures().alias(n) for n, c in riders.items()])
+            carried = {rider: or_zero(F.sum(name)) for name, rider in riders.items()}
+            tallies.append(_tally(values, {check: check.failures()} | carried))
+    for table, remaining in row_checks.items():
+        tallies.append(_tally(tables[table], {check: check.failures() for check in remaining}))
+
+    results = union_all(tallies).select(F.inline(F.arrays_zip("labels", "counts")))
+    return results.select(*[F.col("labels")[n] for n in range(3)], "counts").toDF(
+        "table_name", "check_name", "column_names", "failures"
+    )
 
 
-def offending_values(checks: Iterable[Check], tables: Tables) -> DataFrame:
-    """The violations of single-column key and value checks, side by side.
+def offending_values(checks: Iterable[ValueCheck], tables: Tables) -> DataFrame:
+    """The violations of single-column value checks, side by side.
 
     Gives ``(table_name, column_name, value, occurrences)``, with each value as text.
     """

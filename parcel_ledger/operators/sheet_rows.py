@@ -2,37 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcel_ledger.functions.cells import filled_cell_count, fit_width, strip_cells
+from parcel_ledger.functions.cells import fit_width, has_filled_cells, strip_cells
 from parcel_ledger.functions.measures import or_zero
 from parcel_ledger.layout import EXPORT_WIDTH
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.operators.ranking import running_totals
 
+SHEET_ROW_KEY = ["load_event_id", "sheet_row"]
+
 # A load is numbered in blocks of 2^14 sheet rows, of which it can have at most 2^18.
 BLOCK_BITS = 14
 
 
-def distinct_sheet_rows(rows: DataFrame) -> DataFrame:
-    """Keep one copy of a sheet row that was delivered more than once."""
-    return rows.dropDuplicates(["load_event_id", "sheet_row"])
-
-
 def normalize_cells(rows: DataFrame) -> DataFrame:
     """Strip Unicode white space from every cell, and make empty cells null."""
     return rows.withColumn("cells", strip_cells(F.col("cells")))
 
 
-def has_enough_values(min_filled: int = 1) -> Column:
-    """Whether a normalized row is worth keeping."""
-    return filled_cell_count(F.col("cells")) >= min_filled
-
-
 def drop_sparse_rows(rows: DataFrame, min_filled: int = 1) -> DataFrame:
-    """Drop normalized rows with fewer than ``min_filled`` values."""
-    return rows.where(has_enough_values(min_filled))
+    """Drop rows in which fewer than ``min_filled`` cells hold more than white space."""
+    return rows.where(has_filled_cells(F.col("cells"), min_filled))
 
 
 def fit_row_width(rows: DataFrame, width: int | None = EXPORT_WIDTH) -> DataFrame:
@@ -66,8 +58,8 @@ def number_rows(rows: DataFrame) -> DataFrame:
 
 
 def kept_rows(decoded: DataFrame, min_filled: int = 1) -> DataFrame:
-    """Each normalized sheet row that has enough values, once."""
-    return distinct_sheet_rows(drop_sparse_rows(normalize_cells(decoded), min_filled))
+    """Each normalized sheet row that has enough values, once however often it was delivered."""
+    return normalize_cells(drop_sparse_rows(decoded, min_filled)).dropDuplicates(SHEET_ROW_KEY)
 
 
 def clean_sheet_rows(
@@ -77,17 +69,15 @@ def clean_sheet_rows(
 
     Blank rows go before rows are cut, so a row filled only past the width stays, as all nulls.
     """
-    numbered = number_rows(kept_rows(decoded, min_filled))
-    return fit_row_width(numbered, width).select(
-        "load_event_id", "sheet_row", "row_number", "raw_values"
-    )
+    kept = kept_rows(decoded, min_filled)
+    # Only the keys are numbered, so the cells are shuffled just once, to remove the repeats.
+    return fit_row_width(number_rows(kept.drop("cells")).join(kept, SHEET_ROW_KEY), width)
 
 
 def count_kept_rows(decoded: DataFrame, min_filled: int = 1) -> DataFrame:
     """``kept_rows`` for every load with a decoded row; 0 if its sheet is blank."""
-    kept = F.when(has_enough_values(min_filled), F.col("sheet_row"))
-    by_load = normalize_cells(decoded).groupBy("load_event_id")
-    return by_load.agg(F.count_distinct(kept).alias("kept_rows"))
+    kept = F.when(has_filled_cells(F.col("cells"), min_filled), F.col("sheet_row"))
+    return decoded.groupBy("load_event_id").agg(F.count_distinct(kept).alias("kept_rows"))
 
 
 def assign_row_ids(numbered: DataFrame, attempts: DataFrame, after: int) -> DataFrame:

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from parcel_ledger.functions.charges import is_accessorial, is_tracked
+from parcel_ledger.functions.charges import CHARGE_TYPES, is_accessorial, is_tracked
 from parcel_ledger.functions.measures import TOTAL_TYPE, ratio
 from parcel_ledger.functions.periods import month_start, utc_date, week_index
 from parcel_ledger.layout import REFERENCE_FIELDS
+from parcel_ledger.operators.combine import union_all
 from parcel_ledger.operators.reports import with_invoice_week
+from parcel_ledger.sources.scratch import materialize
 
 # HyperLogLog sketches of 2^14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
 WEEKS_IN_QUARTER = 13
 
+_CURRENCY = "invoice_currency_code"
+_DIMENSIONS = ("account_number", "invoice_month", "charge_type")
+
 
 def accessorial_impact(lines: DataFrame) -> DataFrame:
     """The share of each month's shipments and spend that every surcharge accounts for."""
@@ -64,33 +70,63 @@ def spend_by_reference(lines: DataFrame) -> DataFrame:
     )
 
 
+def _at_every_level(rows: DataFrame, always: Sequence[str], optional: Sequence[str]) -> GroupedData:
+    """Group by the ``always`` columns together with each subset of the ``optional`` ones."""
+    subsets = [kept for size in range(len(optional) + 1) for kept in combinations(optional, size)]
+    return rows.groupingSets([[*always, *kept] for kept in subsets], *always, *optional)
+
+
+def _cube_shipments(lines: DataFrame) -> DataFrame:
+    """One row for each cube cell and shipment in it, with a ``shipment_count`` of 1.
+
+    A shipment's charge types travel through the shuffle as the bits of one number, which takes
+    about a quarter of the rows that a distinct count at all eight levels would.
+    """
+    types = F.lit(list(CHARGE_TYPES))
+    type_bit = F.pow(2, F.array_position(types, F.col("charge_type")) - 1).cast("int")
+    tracked = lines.where(is_tracked()).withColumn("type_bit", type_bit)
+    shipments = _at_every_level(tracked, [_CURRENCY, "tracking_number"], _DIMENSIONS[:-1]).agg(
+        F.grouping_id().alias("level"), F.bit_or("type_bit").alias("type_bits")
+    )
+    own_types = [
+        F.when(F.col("type_bits").bitwiseAND(1 << place) != 0, name)
+        for place, name in enumerate(CHARGE_TYPES)
+    ]
+    cells = shipments.withColumn("cell", F.explode(F.array(*own_types, F.lit("all"))))
+    is_total = F.col("cell") == "all"
+    return cells.where(F.col("cell").isNotNull()).select(
+        _CURRENCY,
+        (2 * F.col("level") + is_total.cast("int")).alias("level"),
+        *_DIMENSIONS[:-1],
+        F.when(~is_total, F.col("cell")).alias("charge_type"),
+        F.lit(1).alias("shipment_count"),
+    )
+
+
 def spend_cube(lines: DataFrame) -> DataFrame:
     """Spend and discounts in each currency at every level of account, month and charge type.
 
     ``rollup_level`` adds 4 where accounts are totalled, 2 for months and 1 for charge types,
-    which tells a total from a real null.
+    which tells a total from a real null. Sums are rolled up from the finest level; only the
+    distinct shipments have to be counted at each.
     """
-    currency = "invoice_currency_code"
-    dimensions = ["account_number", "invoice_month", "charge_type"]
-    levels = [
-        [currency, *kept]
-        for size in range(len(dimensions) + 1)
-        for kept in combinations(dimensions, size)
-    ]
-    measures = {
-        "line_count": F.count("*"),
-        "shipment_count": F.count_distinct("tracking_number"),
-        "total_net_amount": F.sum("net_amount"),
-        "total_incentive_amount": F.sum("incentive_amount"),
-    }
-    return (
-        lines.withColumn("invoice_month", month_start("invoice_date"))
-        .groupingSets(levels, currency, *dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
-            *[measure.alias(name) for name, measure in measures.items()],
+    amounts = {"total_net_amount": "net_amount", "total_incentive_amount": "incentive_amount"}
+    lines = materialize(
+        lines.withColumn("invoice_month", month_start("invoice_date")).select(
+            _CURRENCY, *_DIMENSIONS, "tracking_number", *amounts.values()
         )
-        .select(currency, "rollup_level", *dimensions, *measures)
+    )
+    sums = [F.sum(amount).alias(amount) for amount in amounts.values()]
+    finest = lines.groupBy(_CURRENCY, *_DIMENSIONS).agg(F.count("*").alias("line_count"), *sums)
+    totals = _at_every_level(finest, [_CURRENCY], _DIMENSIONS).agg(
+        F.grouping_id().alias("level"), F.sum("line_count").alias("line_count"), *sums
+    )
+    level = F.col("level").cast("int").alias("rollup_level")
+    cells = union_all([totals, _cube_shipments(lines)]).groupBy(_CURRENCY, level, *_DIMENSIONS)
+    return cells.agg(
+        F.sum("line_count").alias("line_count"),
+        F.count("shipment_count").alias("shipment_count"),
+        *[F.sum(amount).cast(TOTAL_TYPE).alias(name) for name, amount in amounts.items()],
     )
 
 

@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcel_ledger.functions.cells import has_filled_cells
 from parcel_ledger.functions.files import content_hash
 from parcel_ledger.functions.measures import or_zero
 from parcel_ledger.layout import EXPORT_WIDTH
@@ -89,12 +90,10 @@ def _store_rows(
     pending = files.join(attempts.select("location", HASH, "load_event_id"), "location")
     decoded = decode_workbooks(pending.where(content_hash() == F.col(HASH)), "load_event_id")
     is_status = F.col("sheet_row") == STATUS_ROW
-    cleaned = sheet_rows.normalize_cells(decoded).where(
-        is_status | sheet_rows.has_enough_values(options.min_filled)
-    )
+    kept = decoded.where(is_status | has_filled_cells(F.col("cells"), options.min_filled))
 
     # Decoding is the costly step. Staging its result runs it once, whichever executors are lost.
-    with staged(cleaned) as cleaned:
+    with staged(sheet_rows.normalize_cells(kept)) as cleaned:
         outcomes = materialize(_outcomes(attempts, cleaned))
         if total := outcomes.agg(F.sum("kept_rows")).first()[0]:
             numbered = sheet_rows.number_rows(cleaned.where(~is_status).drop("error"))

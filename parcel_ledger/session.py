@@ -8,13 +8,12 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
     # Split a skewed join even where that costs a shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw rows are mostly nulls and take some 40 bytes on disk, so a small split is a lot of work.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
-    # A raw row has 244 values; smaller batches keep the reader's vectors in the CPU cache.
+    # A raw row has 244 values and an inbox row a whole file, so fewer rows make a full batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
@@ -22,8 +21,18 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("parcel-ledger")
+    """Get or create a session. A recommended setting applies only where nothing else sets it."""
+    builder = SparkSession.builder.appName("parcel-ledger").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    apply_defaults(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the settings that the session has not set itself, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -20,12 +20,14 @@ _OPTIONS = {
 }
 
 
-def export_raw_rows(rows: DataFrame, folder: str) -> None:
-    """Write one JSON object a line: the lineage, and ``raw_values`` as an array.
+def export_raw_rows(rows: DataFrame, folder: str, compression: str = "gzip") -> None:
+    """Write text files with one JSON object a line: the lineage, and ``raw_values`` as an array.
 
-    The folder must not exist yet.
+    The folder must not exist yet. With ``compression="none"`` the export, which is mostly the
+    word null, takes about forty times the space of the table.
     """
-    rows.select(*LINEAGE, "raw_values").write.options(**_OPTIONS).json(folder)
+    writer = rows.select(*LINEAGE, "raw_values").write
+    writer.options(**_OPTIONS, compression=compression).json(folder)
 
 
 def import_raw_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import posixpath
 import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
@@ -40,13 +41,17 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(number) for number, style in formats if is_date.get(style.get("numFmtId"))}
 
 
-def _column_index(reference: str) -> int:
-    number = 0
-    for letter in reference.rstrip("0123456789").upper():
-        number = number * 26 + ord(letter) - ord("A") + 1
-    if not 1 <= number <= MAX_COLUMNS:
-        raise ValueError(f"{reference!r} is not a cell reference")
-    return number - 1
+class _ColumnIndex(dict):
+    """The index from 0 for column letters, worked out on first use."""
+
+    def __missing__(self, letters: str) -> int:
+        number = 0
+        for letter in letters.upper():
+            number = number * 26 + ascii_uppercase.index(letter) + 1
+        if not 1 <= number <= MAX_COLUMNS:
+            raise ValueError(f"a sheet has no column {letters!r}")
+        self[letters] = number - 1
+        return number - 1
 
 
 class FirstSheet:
@@ -59,6 +64,7 @@ class FirstSheet:
         (book_part,) = _related_parts(archive, "", "officeDocument").values()
         book = ElementTree.fromstring(archive.read(book_part))
         self._namespace = book.tag.removesuffix("workbook")
+        self._value_tag = self._namespace + "v"
 
         sheets = _related_parts(archive, book_part, "worksheet")
         tabs = [
@@ -110,7 +116,7 @@ class FirstSheet:
         if kind == "inlineStr":
             item = cell.find(self._namespace + "is")
             return None if item is None else self._text(item)
-        stored = cell.findtext(self._namespace + "v")
+        stored = cell.findtext(self._value_tag)
         if not stored:
             return None
         if kind == "s":
@@ -127,7 +133,7 @@ class FirstSheet:
 
     def rows(self) -> Iterator[tuple[int, list[str | None]]]:
         """Each row that holds a value: its number, and its cells from column A to the last."""
-        number = 0
+        number, columns = 0, _ColumnIndex()
         for row in self._elements(self._sheet_part, "row"):
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number <= MAX_ROWS:
@@ -135,7 +141,7 @@ class FirstSheet:
             values, column = {}, -1
             for cell in row.findall(self._namespace + "c"):
                 reference = cell.get("r")
-                column = _column_index(reference) if reference else column + 1
+                column = columns[reference.rstrip(digits)] if reference else column + 1
                 if (value := self._value(cell)) is not None:
                     values[column] = value
             if values:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from parcel_ledger.session import apply_defaults
 from parcel_ledger.sources.filesystem import escape_glob
 from parcel_ledger.sources.upsert_table import LAST_BATCH, UpsertTable
 
@@ -38,9 +39,8 @@ def checkpoint_of(table_path: str) -> str:
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
-    defaults = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in defaults:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+    # A stream copies the settings when it starts, so the session gets its own back right away.
+    defaults = apply_defaults(spark, _STATE_SETTINGS)
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
