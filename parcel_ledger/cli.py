@@ -125,6 +125,13 @@ def _follow(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _compact(spark: SparkSession, args: Namespace) -> bool:
+    """Merge the store's load history, and list the folders that can then be deleted."""
+    for folder in RawStore.open(spark, args.store).compact():
+        print(folder)
+    return True
+
+
 def _show(spark: SparkSession, args: Namespace) -> bool:
     """Print the top of a published table in its reading order."""
     warehouse, layer = Warehouse(spark, args.warehouse), _LAYERS[args.table]
@@ -174,6 +181,7 @@ def _parser() -> ArgumentParser:
     command("build", _build, "--store", "--warehouse", "--header", "--quarantine")
     command("run", _run, "path", "--store", "--warehouse", "--header", "--archive")
     command("check", _check, "--store")
+    command("compact", _compact, "--store")
     follow = command("follow", _follow, "--store")
     follow.add_argument("table", choices=_STREAMS)
     follow.add_argument("--output", required=True, help="folder of the table and its progress")

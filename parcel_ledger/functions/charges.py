@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -41,6 +41,7 @@ CHARGE_KEY = (
 )
 
 
+@cache
 def charge_type() -> Column:
     """The line's charge type by ``CHARGE_RULES``; never null. Codes compare exactly."""
     matches = [

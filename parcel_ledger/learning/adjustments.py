@@ -18,8 +18,8 @@ from parcel_ledger.sources.scratch import materialize
 # What is known about a parcel when it is first billed.
 INPUTS = ("billed_weight", "entered_weight", "zone", "service_code", "has_dimensions")
 
-# Precision of the normal prior on each coefficient; it keeps rare services from being overfitted.
-_PRIOR_PRECISION = 4.0
+# Precision of the normal prior on each standardized coefficient. It matters only for little data.
+_PRIOR_PRECISION = 40.0
 _SERVICE_BUCKETS = 64
 
 
@@ -68,8 +68,6 @@ def predict_adjustments(lines: DataFrame, train_before: date) -> DataFrame:
         return shipments.select(*outputs, only_outcome.alias("probability"))
 
     examples = training.groupBy(*INPUTS, F.col("adjusted").cast("double").alias("label")).count()
-    regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_PRECISION / total, standardization=False
-    )
+    regression = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / total)
     scored = regression.fit(_with_features(examples)).transform(_with_features(shipments))
     return scored.select(*outputs, vector_to_array(F.col("probability"))[1].alias("probability"))

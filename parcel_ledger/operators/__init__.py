@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where tables live."""
+"""Transformations from DataFrames to DataFrames.
+
+Most only build a plan. Those that iterate, or that read a result twice, write it to scratch space
+first, and so start Spark jobs when they are called.
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcel_ledger.functions.measures import TOTAL_TYPE, or_zero, ratio
 from parcel_ledger.operators.ranking import running_totals
 from parcel_ledger.operators.reports import with_invoice_week
+from parcel_ledger.sources.scratch import staged
 
 
 def account_weeks(lines: DataFrame) -> DataFrame:
@@ -54,12 +55,14 @@ def account_statement(lines: DataFrame) -> DataFrame:
     entries = lines.where(F.col("account_number").isNotNull()).select(
         "bronze_row_id", *statement, *dates, "net_amount"
     )
-    balanced = running_totals(
-        entries,
-        statement,
-        [*map(F.asc_nulls_last, dates), "bronze_row_id"],
-        {"statement_line": F.lit(1), "running_balance": F.col("net_amount")},
-    )
+    # A sort reads its input twice, so the lines are parsed once beforehand.
+    with staged(entries) as entries:
+        balanced = running_totals(
+            entries,
+            statement,
+            [*map(F.asc_nulls_last, dates), "bronze_row_id"],
+            {"statement_line": F.lit(1), "running_balance": F.col("net_amount")},
+        )
     return balanced.select(
         "bronze_row_id",
         *statement,

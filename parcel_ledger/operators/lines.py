@@ -55,8 +55,8 @@ CURATED_COLUMNS = (
 
 # Building a Column takes many calls into the JVM, so the ones used by every job are kept.
 @cache
-def _field_at(position: int, name: str) -> Column:
-    return trim_to_null(F.get("raw_values", position)).alias(name)
+def _field_at(position: int) -> Column:
+    return trim_to_null(F.get("raw_values", position))
 
 
 @cache
@@ -78,7 +78,7 @@ def only_loaded(rows: DataFrame, loads: DataFrame) -> DataFrame:
     shuffle whole raw arrays once the loads are too many to broadcast.
     """
     succeeded = loads.where(has_status(SUCCESS)).select("load_event_id")
-    return rows.join(succeeded, "load_event_id").select(*rows.columns)
+    return rows.join(succeeded, "load_event_id")
 
 
 def staged_rows(rows: DataFrame, loads: DataFrame) -> DataFrame:
@@ -99,16 +99,13 @@ def invoice_cells(staged: DataFrame) -> DataFrame:
 def wide_lines(staged: DataFrame, column_names: Sequence[str] | None = None) -> DataFrame:
     """Lineage and one trimmed text column for each position of the export."""
     names = column_names or layout.default_column_names()
-    trimmed = staged.select(*LINEAGE, F.transform("raw_values", trim_to_null).alias("_fields"))
-    # One SQL string for each column is far quicker to build than one Column object.
-    by_position = trimmed.selectExpr(*LINEAGE, *[f"get(_fields, {i})" for i in range(len(names))])
-    return by_position.toDF(*LINEAGE, *names)
+    return staged.select(*LINEAGE, *map(_field_at, range(len(names)))).toDF(*LINEAGE, *names)
 
 
 def named_fields(rows: DataFrame, loads: DataFrame) -> DataFrame:
     """The raw rows of successful loads, plus each interpreted field as trimmed text."""
-    fields = [_field_at(position, name) for name, position in layout.FIELD_POSITIONS.items()]
-    return only_loaded(rows.select("*", *fields), loads)
+    fields = {name: _field_at(position) for name, position in layout.FIELD_POSITIONS.items()}
+    return only_loaded(rows.withColumns(fields), loads)
 
 
 def fields_of_wide_lines(wide: DataFrame) -> DataFrame:

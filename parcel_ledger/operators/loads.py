@@ -20,6 +20,11 @@ def has_status(status: str) -> Column:
     return F.col("status") == status
 
 
+def is_closed() -> Column:
+    """Whether an attempt has ended, one way or the other."""
+    return F.col("status").isin(SUCCESS, FAILED)
+
+
 def _stored_error(message: str) -> Column:
     return F.substring(message, 1, MAX_ERROR_LENGTH)
 
@@ -129,7 +134,7 @@ def changed_load_states(loads: DataFrame, updates: DataFrame) -> DataFrame:
         "error_message", F.when(has_status(FAILED), _stored_error("error_message"))
     )
     # The stored row has a null update_id, which sorts first.
-    precedence = F.struct(~has_status(STARTED), "update_id", cleaned.alias("state"))
+    precedence = F.struct(is_closed(), "update_id", cleaned.alias("state"))
     merged = (
         updates.unionByName(loads, allowMissingColumns=True)
         .groupBy("load_event_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from parcel_ledger.functions.measures import deviation, mean, reaches, z_score
+from parcel_ledger.functions.measures import deviation, mean, ratio, reaches, z_score
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.operators.shipments import COST, rated_shipments
 from parcel_ledger.sources.scratch import materialize
@@ -36,27 +36,41 @@ def shipment_cost_outliers(shipments: DataFrame, threshold: float = OUTLIER_THRE
     return scored.where(reaches("z_score", threshold))
 
 
+def _screen(histogram: DataFrame, threshold: float) -> Row:
+    """The statistics of costs given with their ``count``, and whether any cost is an outlier."""
+    cost, count = F.col(COST), F.col("count")
+    centre = histogram.agg(ratio(F.sum(cost * count), F.sum(count))).scalar()
+    squares = F.sum(count * F.pow(cost - F.col("avg_cost"), 2))
+    stats = histogram.withColumn("avg_cost", centre).agg(
+        F.max("avg_cost").alias("avg_cost"),
+        F.when(F.count("*") > 1, F.sqrt(ratio(squares, F.sum(count)))).alias("std_cost"),
+        F.max(cost).alias("top_cost"),
+    )
+    finds = reaches(z_score("top_cost", "avg_cost", "std_cost"), threshold)
+    return stats.withColumn("finds_outliers", finds).first()
+
+
 def repeated_outlier_screen(
     shipments: DataFrame, threshold: float = OUTLIER_THRESHOLD
 ) -> DataFrame:
     """Remove outliers and screen again until none is left, so huge ones hide no smaller ones.
 
-    A screen always removes the costliest shipments, so what remains is described by the last
-    screen's statistics alone. Each pass is one aggregation over the same cost column; nothing is
+    The passes run on the distinct costs, not on the shipments. A screen always removes the
+    costliest ones, so what remains is a filter on the last screen's score, and nothing is
     rewritten between passes.
     """
     known = shipments.select("tracking_number", COST).where(F.col(COST).isNotNull())
     costs = materialize(known)
+    histogram = materialize(costs.groupBy(COST).count())
 
     def score(screen: Row) -> Column:
         return z_score(COST, F.lit(screen.avg_cost), F.lit(screen.std_cost))
 
-    finds_any = reaches(z_score(F.max(COST), mean(COST), deviation(COST)), threshold)
     screens: list[Row] = []
-    remaining = costs
-    while (screen := shipment_cost_stats(remaining, finds_any.alias("finds")).first()).finds:
+    remaining = histogram
+    while (screen := _screen(remaining, threshold)).finds_outliers:
         screens.append(screen)
-        remaining = remaining.where(~reaches(score(screen), threshold))
+        remaining = histogram.where(~reaches(score(screen), threshold))
 
     findings = [
         F.when(reaches(score(screen), threshold), F.struct(F.lit(number), score(screen)))
@@ -65,8 +79,8 @@ def repeated_outlier_screen(
     first_finding = F.coalesce(*findings, F.lit(None)).cast(
         "struct<found_in_round: int, z_score: double>"
     )
-    found = costs.withColumn("finding", first_finding).where(F.col("finding").isNotNull())
-    return found.select("tracking_number", COST, "finding.*")
+    removed = costs.where(reaches(score(screens[-1]), threshold) if screens else F.lit(False))
+    return removed.withColumn("finding", first_finding).select(*costs.columns, "finding.*")
 
 
 def peer_cost_outliers(

@@ -70,8 +70,9 @@ class WeeklySpendTable:
         """Record the shipments that the batch adds to each week, and count them."""
         pairs = lines.where(is_tracked()).select(*WEEK_SHIPMENT.names)
         # The range lets Parquet skip the files of all other weeks.
-        first, last = pairs.agg(F.min("week_start"), F.max("week_start")).first()
-        counted = self._counted.versions().where(F.col("week_start").between(first, last))
+        week = F.col("week_start")
+        first, last = pairs.agg(F.min(week).cast("string"), F.max(week).cast("string")).first()
+        counted = self._counted.versions().where(week.between(first, last))
         new = pairs.distinct().join(counted, WEEK_SHIPMENT.names, "left_anti")
         self._counted.upsert(new.sortWithinPartitions("week_start"), batch)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_ledger import layout
+from parcel_ledger.errors import InvalidHeaderError
 from parcel_ledger.functions.charges import CHARGE_KEY, CHARGE_RULES, UNCLASSIFIED
 from parcel_ledger.functions.files import is_workbook_name
 from parcel_ledger.operators.headers import column_names_from
@@ -19,6 +21,8 @@ from parcel_ledger.sources.filesystem import FileSystem
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 STANDARD_HEADER = "standard.csv"
 
 # Queries that try a change on a branch stamp it with this time, so their results can be compared.
@@ -42,12 +46,13 @@ def inbox_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standard_column_names(spark: SparkSession, folder: str) -> list[str]:
-    """The export's column names: by the folder's standard header if it has one, else built in."""
+    """The export's column names: by the folder's standard header if it is usable, else built in."""
     if FileSystem(spark).exists(table_path(folder, "header_file")):
         headers = read_table(spark, folder, "header_file")
-        standard = headers.where(F.col("header_name") == STANDARD_HEADER)
-        if not standard.isEmpty():
-            return column_names_from(standard)
+        try:
+            return column_names_from(headers.where(F.col("header_name") == STANDARD_HEADER))
+        except InvalidHeaderError as error:
+            log.warning("Using the built-in column names instead of %s. %s", STANDARD_HEADER, error)
     return layout.default_column_names()
 
 

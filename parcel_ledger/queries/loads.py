@@ -84,7 +84,7 @@ SELECT * EXCLUDE (update_id)
        REPLACE (if(status = 'FAILED', error_message[:5000], NULL) AS error_message)
 FROM records
 QUALIFY row_number() OVER (
-    PARTITION BY load_event_id ORDER BY status = 'STARTED', update_id DESC NULLS LAST
+    PARTITION BY load_event_id ORDER BY status IN ('SUCCESS', 'FAILED') DESC, update_id DESC
 ) = 1
 """
 

@@ -64,7 +64,10 @@ class RawStore:
 
     def loads(self) -> DataFrame:
         """The current state of every load attempt."""
-        earlier = self._base.loads() if self._base else self._read("load_event")
+        if self._base:
+            earlier = self._base.loads()
+        else:
+            earlier = self._read("load_event") if self._paths("load_event") else None
         return self._load_states.read(underlying=earlier).drop(LAST_BATCH)
 
     def rows(self) -> DataFrame:

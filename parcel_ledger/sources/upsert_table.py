@@ -74,15 +74,16 @@ class UpsertTable:
         The rows of ``underlying`` count as older than every batch. A filter or a semi join on the
         keys is pushed down to the scan, so a lookup does not shuffle the table.
         """
-        folders = list(self._live_folders().values())
-        versions = read_parquet(self._spark, self._stored_schema, *folders)
-        if underlying is not None:
-            oldest = underlying.select(*self._columns, F.lit(-1).alias(LAST_BATCH))
-            if not folders:
-                return oldest
-            versions = versions.unionByName(oldest)
-        elif len(folders) <= 1:
-            return versions
+        stored = len(self._live_folders())
+        if underlying is None:
+            versions = self.versions()
+            if stored <= 1:
+                return versions
+        else:
+            versions = underlying.withColumn(LAST_BATCH, F.lit(-1))
+            if not stored:
+                return versions
+            versions = versions.unionByName(self.versions())
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(LAST_BATCH))
         ranked = versions.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where(F.col("_age") == 1).drop("_age")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_ledger.operators.loads import has_status
-from parcel_ledger.schemas import LIVE_LOAD_STATE, LOAD_STATUSES, STARTED
+from parcel_ledger.operators.loads import is_closed
+from parcel_ledger.schemas import LIVE_LOAD_STATE, LOAD_STATUSES
 from parcel_ledger.sources.upsert_table import UpsertTable
 from parcel_ledger.streaming.runner import upsert_changes
 
@@ -21,7 +21,7 @@ def current_load_states(updates: DataFrame) -> DataFrame:
     """
     usable = F.col("load_event_id").isNotNull() & F.col("status").isin(*LOAD_STATUSES)
     records = updates.where(usable).select("update_id", "load_event_id", *_SHOWN)
-    winner = F.max(F.struct((~has_status(STARTED)).alias("is_closed"), "update_id", *_SHOWN))
+    winner = F.max(F.struct(is_closed().alias("is_closed"), "update_id", *_SHOWN))
     attempts = records.dropDuplicates(["update_id"]).groupBy("load_event_id")
     return attempts.agg(
         *[winner[name].alias(name) for name in _SHOWN], F.count("*").alias("record_count")

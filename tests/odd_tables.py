@@ -55,7 +55,7 @@ _HOT_CHARGE = {
     "charge_description_code": "RES",
     "charge_description": None,
 }
-_CELLS = [None, "", " ", " 　", "\x1c\x85", "​", " a b\t", "0"]
+_CELLS = [None, "", " ", "\u00a0\u3000", "\x1c\x85", "\u200b", " a b\t", "0"]
 _JSON = [None, "", "[", "null", "{}", "[1]", '["a", ["b"]]', "['a']", '["a"] x', " [ ] "]
 _LOADS = [f"L{n}" for n in range(12)]
 
@@ -65,12 +65,13 @@ def _row(random: Random, row_id: int) -> dict:
     if random.random() < 0.4:
         fields |= _HOT_CHARGE | {"net_amount": random.choice(["4", "4", "4.0", "4e0", "-4"])}
     load = random.choice(_LOADS)
+    values = [*raw_values(**fields), "stray"]
     return {
         "bronze_row_id": row_id,
         "file_id": random.choice([load.replace("L", "F")] * 9 + ["F0"]),
         "load_event_id": load,
         "row_number": random.randint(-2, 130),
-        "raw_values": (raw_values(**fields) + ["stray"])[: random.choice([244] * 20 + [0, 21, 245])],
+        "raw_values": values[: random.choice([244] * 20 + [0, 21, 245])],
         "ingested_at": NOON + timedelta(days=random.randint(4, 6), hours=random.choice([11, 12])),
     }
 

@@ -31,7 +31,8 @@ def header(spark, text):
         ("a,a,a_2,a", "a a_2 a_2_2 a_3"),
         ("a_2,a,a", "a_2 a a_3"),
         ("Row Number,File-ID", "row_number_2 file_id_2"),
-        ('﻿"x, y","two\r\nlines","say ""hi""","a"b,5" box', "x_y two_lines say_hi ab col_5_box"),
+        ('\ufeff"x, y","two\r\nlines","say ""hi"""', "x_y two_lines say_hi"),
+        ('"a"b,5" box', "ab col_5_box"),
         (",Größe,重量,\r\nnext,record", "col gr_e col_2 col_3"),
     ],
 )
@@ -45,7 +46,7 @@ def test_headings_become_names(spark, text, names):
 def test_stored_headers_agree_with_the_csv_module(spark, sample_folder):
     found = records(queries.header_column_names(spark, sample_folder), "header_name", "position")
     for file_name, content in read_table(spark, sample_folder, "header_file").collect():
-        headings = next(csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")))
+        headings = next(csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")))
         taken = list(LINEAGE)
         for heading in headings[:EXPORT_WIDTH]:
             runs = groupby(heading.lower(), lambda letter: letter.isascii() and letter.isalnum())

@@ -62,7 +62,8 @@ def test_rates_of_degenerate_and_extreme_tariffs(spark):
     heavy = [base_charge("999999999999.999999", 3, 8)] * 150
     unusable = [base_charge(0, 2, 1), base_charge(1, "2a", 1), base_charge(1, 2, -1)]
     lines = lines_of(spark, lone + identical + saturated + heavy + unusable)
-    fitted = [row["expected_amount"] for row in records(rates.fit_base_rates(lines), "bronze_row_id")]
+    priced = records(rates.fit_base_rates(lines), "bronze_row_id")
+    fitted = [row["expected_amount"] for row in priced]
     assert fitted == pytest.approx([8, 3, 3, 3, 5, 9, 4, *[8] * 150], abs=1e-6)
 
 

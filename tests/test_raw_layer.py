@@ -61,7 +61,8 @@ def test_attempts_are_opened_for_files_that_never_loaded(store):
         waiting = {file.file_id for file in store.files().collect()} - loaded
 
         opened = raw_layer.start_loads(store, LATER).collect()
-        assert {(a.file_id, a.attempt_number) for a in opened} == {(f, made[f] + 1) for f in waiting}
+        numbers = sorted((a.file_id, a.attempt_number) for a in opened)
+        assert numbers == sorted((file_id, made[file_id] + 1) for file_id in waiting)
         assert {a[3:9] for a in opened} == {(None, "STARTED", 0, 0, None, "v1")}
         assert all(str(UUID(a.load_event_id)) == a.load_event_id for a in opened)
         assert Counter(store.loads().collect()) == Counter(before + [a[:9] for a in opened])
@@ -97,7 +98,8 @@ def test_appended_rows_get_new_ids_and_are_not_appended_twice(spark, store, tmp_
 
 
 def test_the_json_export_loses_nothing(spark, tmp_path, sample_folder):
-    arrays = [[], [None], ["", " ", "007", "null", None, '"\\\r\n\x00 \U0001f4e6', "x" * 99_999]]
+    awkward = ["", " ", "007", "null", None, '"\\\r\n\x00\u2028\U0001f4e6', "x" * 99_999]
+    arrays = [[], [None], awkward]
     rows = [
         row | {"raw_values": values, "ingested_at": NOON + timedelta(microseconds=123_456)}
         for row, values in zip(raw_rows([{}] * 3), arrays)

@@ -13,18 +13,18 @@ from tests.builders import frame, records
 from tests.odd_tables import write_odd_tables
 
 SHEET = [
-    ("L1", 1, [" a ", "\tb ", "", "0"]),
-    ("L1", 2, ["　", None]),
+    ("L1", 1, [" a ", "\tb\u00a0", "", "0"]),
+    ("L1", 2, ["\u3000", None]),
     ("L1", 40_000, [None, None, None, "past the width"]),
-    ("L1", 900_000, ["​"]),
-    ("L1", 900_000, ["​"]),
+    ("L1", 900_000, ["\u200b"]),
+    ("L1", 900_000, ["\u200b"]),
 ]
 
 
 @pytest.mark.parametrize(
     ("options", "expected"),
     [
-        ({"width": 2}, [(1, ["a", "b"]), (2, [None, None]), (3, ["​", None])]),
+        ({"width": 2}, [(1, ["a", "b"]), (2, [None, None]), (3, ["\u200b", None])]),
         ({"width": None, "min_filled": 2}, [(1, ["a", "b", None, "0"])]),
     ],
 )
