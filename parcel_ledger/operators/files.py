@@ -38,7 +38,7 @@ def match_contents(fingerprints: DataFrame, registry: DataFrame) -> DataFrame:
     )
     # Narrowing the registry first spares it a shuffle when the delivery is small.
     known = (
-        registry.join(fingerprints.select(HASH), HASH, "left_semi")
+        registry.join(contents, HASH, "left_semi")
         .groupBy(HASH)
         .agg(F.min("file_id").alias("file_id"))
     )

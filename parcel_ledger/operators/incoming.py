@@ -51,18 +51,17 @@ def admission_outcomes(
     faulty = screened.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "outcome")
     sound = screened.where(F.col("fault").isNull()).drop("fault")
 
-    taken = stored.select(*ROW_KEY).join(sound.select("load_event_id"), "load_event_id", "semi")
-    free = (
+    senders = materialize(sound.select("load_event_id").distinct())
+    taken = stored.join(senders, "load_event_id", "left_semi").groupBy(*ROW_KEY).count()
+    keys = (
         sound.groupBy(*ROW_KEY)
         .agg(F.min("arrival_id").alias("first_arrival"), F.count("*").alias("times_sent"))
-        .join(taken, ROW_KEY, "left_anti")
+        .join(taken.withColumnRenamed("count", "times_stored"), ROW_KEY, "left")
     )
     outcome = (
-        F.when(F.col("first_arrival").isNull(), "ALREADY_STORED")
+        F.when(F.col("times_stored") > 0, "ALREADY_STORED")
         .when(F.col("arrival_id") == F.col("first_arrival"), INSERTED)
         .otherwise("REPEATED")
     )
-    decided = join_group_summary(
-        sound, free, ROW_KEY, group_size="times_sent", spread_by="arrival_id", how="left"
-    )
-    return decided.select("arrival_id", *ROW_KEY, outcome.alias("outcome")).unionByName(faulty)
+    rows = join_group_summary(sound, keys, ROW_KEY, group_size="times_sent", spread_by="arrival_id")
+    return rows.select("arrival_id", *ROW_KEY, outcome.alias("outcome")).unionByName(faulty)

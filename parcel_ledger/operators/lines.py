@@ -1,7 +1,6 @@
 """From positional raw rows to named, typed and classified invoice lines.
 
-Apart from the join that hides unfinished loads, every step is a projection, so Spark computes
-only the fields that a report goes on to use.
+Every step works row by row, so Spark computes only the fields that a report goes on to use.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from parcel_ledger import layout
 from parcel_ledger.errors import UnreadableValueError
 from parcel_ledger.functions.charges import charge_type, line_type
 from parcel_ledger.functions.parsing import parse_date, parse_decimal, parse_integer, trim_to_null
-from parcel_ledger.operators.loads import has_status
-from parcel_ledger.schemas import LINEAGE, SUCCESS
+from parcel_ledger.schemas import LINEAGE
 
 UNREADABLE = "UNREADABLE"
 MISSING = "MISSING"
@@ -71,20 +69,10 @@ def _is_unreadable(name: str) -> Column:
     return F.col(name).isNotNull() & _parsed(name).isNull()
 
 
-def only_loaded(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Keep the rows whose load attempt succeeded. ``loads`` has one row for each attempt.
-
-    This is an inner join because Spark moves a semi join below projections, and would then
-    shuffle whole raw arrays once the loads are too many to broadcast.
-    """
-    succeeded = loads.where(has_status(SUCCESS)).select("load_event_id")
-    return rows.join(succeeded, "load_event_id")
-
-
-def staged_rows(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """The raw rows of successful loads, unchanged, with the width of each."""
+def with_width(rows: DataFrame) -> DataFrame:
+    """The raw rows unchanged, with the number of values in each."""
     width = F.size("raw_values").alias("raw_values_len")
-    return only_loaded(rows, loads).select(*LINEAGE[:-1], "raw_values", width, "ingested_at")
+    return rows.select(*LINEAGE[:-1], "raw_values", width, "ingested_at")
 
 
 def invoice_cells(staged: DataFrame) -> DataFrame:
@@ -102,10 +90,9 @@ def wide_lines(staged: DataFrame, column_names: Sequence[str] | None = None) ->
     return staged.select(*LINEAGE, *map(_field_at, range(len(names)))).toDF(*LINEAGE, *names)
 
 
-def named_fields(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """The raw rows of successful loads, plus each interpreted field as trimmed text."""
-    fields = {name: _field_at(position) for name, position in layout.FIELD_POSITIONS.items()}
-    return only_loaded(rows.withColumns(fields), loads)
+def named_fields(rows: DataFrame) -> DataFrame:
+    """The raw rows, plus each interpreted field as trimmed text."""
+    return rows.withColumns({name: _field_at(at) for name, at in layout.FIELD_POSITIONS.items()})
 
 
 def fields_of_wide_lines(wide: DataFrame) -> DataFrame:

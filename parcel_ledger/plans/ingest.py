@@ -25,6 +25,7 @@ from parcel_ledger.operators.files import (
     new_registry_rows,
     with_content_facts,
 )
+from parcel_ledger.operators.visibility import only_loaded
 from parcel_ledger.schemas import SUCCESS
 from parcel_ledger.sources.drop_folder import archive_files, read_drop_folder
 from parcel_ledger.sources.raw_store import RawStore
@@ -153,12 +154,7 @@ def ingest_status(store: RawStore) -> DataFrame:
     """Where each registered file stands: its attempts, latest state and visible rows."""
     attempts = store.loads()
     stored = store.rows().groupBy("file_id", "load_event_id").count()
-    succeeded = attempts.where(loads.has_status(SUCCESS))
-    visible = (
-        stored.join(succeeded, "load_event_id", "left_semi")
-        .groupBy("file_id")
-        .agg(F.sum("count").alias("visible_rows"))
-    )
+    visible = only_loaded(stored, attempts).groupBy("file_id").agg(F.sum("count").alias("rows"))
     history = loads.file_load_history(store.files(), attempts)
     return history.join(visible, "file_id", "left").select(
         HASH,
@@ -166,5 +162,5 @@ def ingest_status(store: RawStore) -> DataFrame:
         "last_status",
         "success_loads",
         "attempts",
-        or_zero("visible_rows").alias("visible_rows"),
+        or_zero("rows").alias("visible_rows"),
     )

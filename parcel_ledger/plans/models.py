@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from parcel_ledger.operators import lines, outliers, reports
+from parcel_ledger.operators.visibility import only_loaded, without_leftovers
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.warehouse import GOLD, SILVER
 
@@ -15,6 +16,9 @@ STAGED_ROWS = "staged_rows"
 WIDE = "wide_invoice_lines"
 CURATED = "curated_invoice_lines"
 
+# About the size of load history beyond which Spark no longer broadcasts its ids.
+LONG_HISTORY_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Model:
@@ -57,21 +61,25 @@ def all_models(column_names: Sequence[str] | None = None, strict: bool = False)
     ]
 
 
+def _visible(store: RawStore, project: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A projection of the rows of successful loads. It comes first, so that less is shuffled."""
+    # The attempts are read before the rows: whatever they show as loaded is then sure to be there.
+    loads = store.loads()
+    keep = without_leftovers if store.history_bytes() > LONG_HISTORY_BYTES else only_loaded
+    return keep(project(store.rows()), loads)
+
+
+def visible_rows(store: RawStore) -> DataFrame:
+    """The raw rows of the store's successful loads, with the width of each."""
+    return lines.with_width(_visible(store, lambda rows: rows))
+
+
+def visible_fields(store: RawStore) -> DataFrame:
+    """The same rows with their interpreted fields, without going through the wide table."""
+    return _visible(store, lines.named_fields)
+
+
 def raw_tables(store: RawStore) -> dict[str, DataFrame]:
     """The store's three tables as they are now, and the two views of its visible rows."""
-    # The attempts are read first: whatever they show as loaded is then sure to be in the rest.
-    loads, rows = store.loads(), store.rows()
-    staged = lines.staged_rows(rows, loads)
-    return {
-        "file_registry": store.files(),
-        "load_event": loads,
-        "invoice_row": rows,
-        STAGED_ROWS: staged,
-        "invoice_cells": lines.invoice_cells(staged),
-    }
-
-
-def named_fields(store: RawStore) -> DataFrame:
-    """The store's visible rows with their interpreted fields, skipping the wide table."""
-    loads = store.loads()
-    return lines.named_fields(store.rows(), loads)
+    staged = visible_rows(store)
+    return store.tables() | {STAGED_ROWS: staged, "invoice_cells": lines.invoice_cells(staged)}

@@ -22,8 +22,9 @@ from parcel_ledger.plans.models import (
     WIDE,
     Model,
     all_models,
-    named_fields,
     raw_tables,
+    visible_fields,
+    visible_rows,
 )
 from parcel_ledger.plans.quality import checks_of
 from parcel_ledger.sources.header_files import read_header_file
@@ -102,19 +103,19 @@ def apply_header_layout(store: RawStore, warehouse: Warehouse, header_path: str)
     The summary shows at a glance whether the header fits the data.
     """
     column_names = column_names_from(read_header_file(store.spark, header_path))
-    wide = wide_lines(raw_tables(store)[STAGED_ROWS], column_names)
+    wide = wide_lines(visible_rows(store), column_names)
     return wide_column_summary(warehouse.replace(SILVER, WIDE, wide))
 
 
 def set_aside_bad_lines(store: RawStore, warehouse: Warehouse) -> DataFrame:
     """Publish ``quarantined_lines``: those with a fault, with their raw values for repair."""
-    _, rejected = split_by_faults(named_fields(store))
+    _, rejected = split_by_faults(visible_fields(store))
     return warehouse.replace(AUDIT, "quarantined_lines", rejected)
 
 
 def quarantine_bad_lines(store: RawStore, warehouse: Warehouse) -> DataFrame:
     """Set the bad lines aside, publish the rest as curated, and return a row for each fault."""
-    sound, _ = split_by_faults(named_fields(store))
+    sound, _ = split_by_faults(visible_fields(store))
     _, quarantined = run_together(
         store.spark,
         [

@@ -22,8 +22,8 @@ from parcel_ledger.plans.models import (
     STAGED_ROWS,
     WIDE,
     all_models,
-    named_fields,
     raw_tables,
+    visible_fields,
 )
 from parcel_ledger.schemas import LOAD_STATUSES, TABLES
 from parcel_ledger.sources.raw_store import RawStore
@@ -96,7 +96,7 @@ def quality_report(store: RawStore) -> DataFrame:
     Nothing is published. The lines are typed once, and all reports are checked from that copy.
     """
     tables = raw_tables(store)
-    lines = typed_lines(named_fields(store)).select(*REPORT_INPUTS, "line_type")
+    lines = typed_lines(visible_fields(store)).select(*REPORT_INPUTS, "line_type")
     tables[CURATED] = materialize(lines)
     for model in all_models():
         if model.name not in tables:
@@ -106,4 +106,4 @@ def quality_report(store: RawStore) -> DataFrame:
 
 def raw_constraint_report(store: RawStore) -> DataFrame:
     """The failures of every raw-table constraint, over all rows whatever their load's state."""
-    return count_failures(RAW_CONSTRAINTS, raw_tables(store))
+    return count_failures(RAW_CONSTRAINTS, store.tables())

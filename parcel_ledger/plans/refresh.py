@@ -42,7 +42,7 @@ class ShipmentCostTable:
         if self._table.has_batch(batch):
             return
         with staged(reports.shipment_cost(lines)) as additions:
-            touched = self._table.read().join(additions, "tracking_number", "left_semi")
+            touched = self._table.lookup(additions)
             merged = _add_up(touched, [additions], "tracking_number", reports.SHIPMENT_LABELS)
             self._table.upsert(merged, batch)
 
@@ -91,7 +91,7 @@ class WeeklySpendTable:
                 F.lit(0).alias("shipment_count"),
                 *reports.spend_totals(),
             )
-            touched = self._weeks.read().join(new_spend, "week_start", "left_semi")
+            touched = self._weeks.lookup(new_spend)
             self._weeks.upsert(_add_up(touched, [new_spend, new_shipments], "week_start"), batch)
 
     def read(self) -> DataFrame:

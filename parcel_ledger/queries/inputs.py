@@ -15,7 +15,7 @@ from parcel_ledger.functions.files import is_workbook_name
 from parcel_ledger.operators.headers import column_names_from
 from parcel_ledger.operators.lines import typed_lines
 from parcel_ledger.operators.reports import SHIPMENT_LABELS
-from parcel_ledger.plans.models import named_fields
+from parcel_ledger.plans.models import visible_fields
 from parcel_ledger.schemas import LINEAGE
 from parcel_ledger.sources.filesystem import FileSystem
 from parcel_ledger.sources.raw_store import RawStore
@@ -31,7 +31,7 @@ TRIAL_TIME = datetime(2025, 11, 24, 6, tzinfo=UTC)
 
 def fields_in(spark: SparkSession, folder: str) -> DataFrame:
     """The visible raw rows with their interpreted fields as text."""
-    return named_fields(RawStore.open(spark, folder))
+    return visible_fields(RawStore.open(spark, folder))
 
 
 def lines_in(spark: SparkSession, folder: str) -> DataFrame:

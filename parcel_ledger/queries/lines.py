@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcel_ledger.layout import DATE_FIELDS, MEASURE_FIELDS
 from parcel_ledger.operators import headers, lines
-from parcel_ledger.plans.models import CURATED, WIDE
+from parcel_ledger.plans.models import CURATED, WIDE, visible_rows
 from parcel_ledger.queries.inputs import WITH_LINES_SQL, fields_in, lines_in, standard_column_names
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.tables import read_table
@@ -17,8 +17,7 @@ from parcel_ledger.sources.warehouse import SILVER, Warehouse
 
 def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows of successful loads, with the width of each."""
-    store = RawStore.open(spark, folder)
-    return lines.staged_rows(loads=store.loads(), rows=store.rows())
+    return visible_rows(RawStore.open(spark, folder))
 
 
 STAGED_ROWS_SQL = f"""{WITH_LINES_SQL}

@@ -62,13 +62,8 @@ RANGE_CHECKS = (
 
 def _tables(spark: SparkSession, folder: str, *in_flight: str) -> dict[str, DataFrame]:
     """The store's tables, and the named ones that hold the loader's work in flight."""
-    store = RawStore.open(spark, folder)
-    return {
-        "file_registry": store.files(),
-        "load_event": store.loads(),
-        "invoice_row": store.rows(),
-        **{name: read_table(spark, folder, name) for name in in_flight},
-    }
+    stored = RawStore.open(spark, folder).tables()
+    return stored | {name: read_table(spark, folder, name) for name in in_flight}
 
 
 def _violations_sql(check: Check) -> str:

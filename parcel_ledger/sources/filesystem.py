@@ -18,7 +18,7 @@ class FileSystem:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
-        hadoop_path = self._path_class(path)
+        hadoop_path = self._path_class(str(path))
         system = hadoop_path.getFileSystem(self._conf)
         if system.getUri().getScheme() == "file":
             # The checksum layer over local files cannot handle a colon in a name.
@@ -43,6 +43,11 @@ class FileSystem:
         system, target = self._resolve(path)
         return system.isDirectory(target)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder; 0 if there is neither."""
+        system, target = self._resolve(path)
+        return system.getContentSummary(target).getLength() if system.exists(target) else 0
+
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme, spelled as Spark's file sources spell it."""
         system, target = self._resolve(path)

@@ -74,6 +74,20 @@ class RawStore:
         """All raw rows, including those left behind by attempts that never succeeded."""
         return self._read("invoice_row")
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All three tables by name. Children are read first, so each row's parent is included."""
+        return {
+            "invoice_row": self.rows(),
+            "load_event": self.loads(),
+            "file_registry": self.files(),
+        }
+
+    def history_bytes(self) -> int:
+        """The space that the load attempts take in storage."""
+        paths = [table_path(self.root, "load_event"), self._load_states.path]
+        inherited = self._base.history_bytes() if self._base else 0
+        return inherited + sum(map(self._files.size, paths))
+
     def append_files(self, files: DataFrame) -> None:
         """Add registry rows for content that is not registered yet."""
         self._append("file_registry", files)

@@ -31,8 +31,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    name = f"ledger-{label}-{uuid.uuid4().hex}"
-    return FileSystem(spark).temporary_folder(_shared_folder(spark), name)
+    parent = _shared_folder(spark)
+    return FileSystem(spark).temporary_folder(parent, f"ledger-{label}-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

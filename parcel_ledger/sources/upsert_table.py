@@ -68,25 +68,25 @@ class UpsertTable:
         """Every stored version of every row. For a table that only takes inserts, the table."""
         return read_parquet(self._spark, self._stored_schema, *self._live_folders().values())
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(LAST_BATCH))
+        ranked = versions.withColumn("_age", F.row_number().over(newest_first))
+        return ranked.where(F.col("_age") == 1).drop("_age")
+
     def read(self, underlying: DataFrame | None = None) -> DataFrame:
         """The current row of each key, with the ``last_batch`` that changed it.
 
-        The rows of ``underlying`` count as older than every batch. A filter or a semi join on the
-        keys is pushed down to the scan, so a lookup does not shuffle the table.
+        The rows of ``underlying`` count as older than every batch.
         """
         stored = len(self._live_folders())
         if underlying is None:
-            versions = self.versions()
-            if stored <= 1:
-                return versions
-        else:
-            versions = underlying.withColumn(LAST_BATCH, F.lit(-1))
-            if not stored:
-                return versions
-            versions = versions.unionByName(self.versions())
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(LAST_BATCH))
-        ranked = versions.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age")
+            return self._newest(self.versions()) if stored > 1 else self.versions()
+        oldest = underlying.withColumn(LAST_BATCH, F.lit(-1))
+        return self._newest(oldest.unionByName(self.versions())) if stored else oldest
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the non-null keys in ``wanted``. Only their versions are merged."""
+        return self._newest(self.versions().join(wanted, self._keys, "left_semi"))
 
     def compact(self) -> list[str]:
         """Write the current rows as one snapshot, so that reads need not merge batches.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from parcel_ledger.functions.charges import CHARGE_KEY
 from parcel_ledger.operators import reports
 from parcel_ledger.operators.lines import curated_lines, named_fields
+from parcel_ledger.operators.visibility import only_loaded
 from parcel_ledger.plans.refresh import WeeklySpendTable
 from parcel_ledger.schemas import DUPLICATE_CHARGES, SHIPMENT_COST
 from parcel_ledger.sources.tables import read_parquet
@@ -20,7 +21,7 @@ from parcel_ledger.streaming.runner import checkpoint_of, run_available, upsert_
 
 
 def _curate(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    return curated_lines(named_fields(rows, loads))
+    return curated_lines(only_loaded(named_fields(rows), loads))
 
 
 def stream_curated_lines(rows: DataFrame, loads: DataFrame, path: str) -> DataFrame:

@@ -13,6 +13,16 @@ from parcel_ledger.streaming.runner import upsert_changes
 _SHOWN = ("file_id", "status", "started_at", "finished_at", "rows_inserted")
 
 
+def _without_repeats(records: DataFrame) -> DataFrame:
+    """One copy of each record.
+
+    On a stream Spark would send all copies of a record to one task. A first pass therefore keeps
+    one copy for each reading task, so a loader stuck in a retry loop cannot stall the job.
+    """
+    thinned = records.withColumn("reader", F.spark_partition_id())
+    return thinned.dropDuplicates(["update_id", "reader"]).dropDuplicates(["update_id"])
+
+
 def current_load_states(updates: DataFrame) -> DataFrame:
     """Each attempt's winning record and its number of distinct records, from a table or a stream.
 
@@ -22,7 +32,7 @@ def current_load_states(updates: DataFrame) -> DataFrame:
     usable = F.col("load_event_id").isNotNull() & F.col("status").isin(*LOAD_STATUSES)
     records = updates.where(usable).select("update_id", "load_event_id", *_SHOWN)
     winner = F.max(F.struct(is_closed().alias("is_closed"), "update_id", *_SHOWN))
-    attempts = records.dropDuplicates(["update_id"]).groupBy("load_event_id")
+    attempts = _without_repeats(records).groupBy("load_event_id")
     return attempts.agg(
         *[winner[name].alias(name) for name in _SHOWN], F.count("*").alias("record_count")
     )

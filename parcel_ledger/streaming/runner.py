@@ -38,10 +38,20 @@ def checkpoint_of(table_path: str) -> str:
     return f"{table_path}/_checkpoint"
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """A default for the number of state partitions, which a stream keeps for life.
+
+    A cluster may still be growing when the stream starts, so it gets at least Spark's usual 200.
+    """
+    context = spark.sparkContext
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
+
+
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
     # A stream copies the settings when it starts, so the session gets its own back right away.
-    defaults = apply_defaults(spark, _STATE_SETTINGS)
+    partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    defaults = apply_defaults(spark, _STATE_SETTINGS | partitions)
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:

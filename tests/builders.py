@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from parcel_ledger.layout import EXPORT_WIDTH, FIELD_POSITIONS
 from parcel_ledger.operators.lines import named_fields, typed_lines
-from parcel_ledger.schemas import INVOICE_ROW, LOAD_EVENT, TABLES
+from parcel_ledger.schemas import INVOICE_ROW, TABLES
 
 NOON = datetime(2025, 8, 26, 12, tzinfo=UTC)
 
@@ -112,8 +112,7 @@ def write_store(folder: Path, lines: Iterable[Mapping]) -> str:
 
 def fields_of(spark: SparkSession, lines: Iterable[Mapping]) -> DataFrame:
     """The named text fields of the given lines, numbered from 1."""
-    rows = frame(spark, raw_rows(lines), INVOICE_ROW)
-    return named_fields(rows, frame(spark, [attempt()], LOAD_EVENT))
+    return named_fields(frame(spark, raw_rows(lines), INVOICE_ROW))
 
 
 def lines_of(spark: SparkSession, lines: Iterable[Mapping]) -> DataFrame:

@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from parcel_ledger.layout import EXPORT_WIDTH
-from parcel_ledger.operators.lines import staged_rows
 from parcel_ledger.plans.ingest import IngestOptions, ingest_files, ingest_invoices, ingest_status
+from parcel_ledger.plans.models import visible_rows
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.streaming import ingest as streaming
 from tests.builders import drop_files, records, workbook, write_store
@@ -22,7 +22,7 @@ CORRUPT = b"not a workbook"
 
 def visible(store: RawStore) -> list[tuple]:
     """The row number and first cell of each visible row, in order of id."""
-    rows = records(staged_rows(store.rows(), store.loads()), "bronze_row_id")
+    rows = records(visible_rows(store), "bronze_row_id")
     return [(row["row_number"], row["raw_values"][0]) for row in rows]
 
 

@@ -6,10 +6,14 @@ import re
 
 import pytest
 
-from parcel_ledger.operators import outliers, reports, shipments
+from parcel_ledger.operators import outliers, reports, shipments, visibility
+from parcel_ledger.plans import models
 from parcel_ledger.queries.inputs import lines_in
-from parcel_ledger.queries.lines import curated_invoice_lines
+from parcel_ledger.queries.lines import STAGED_ROWS_SQL, curated_invoice_lines, staged_rows
+from parcel_ledger.sources.upsert_table import UpsertTable
 from tests.builders import sound_line, write_store
+from tests.comparison import assert_matches_sql
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture
@@ -38,6 +42,28 @@ def test_raw_arrays_are_not_shuffled_when_loads_are_too_many_to_broadcast(lines,
     assert not any("raw_values" in columns for columns in shuffled)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("limit", "is_shuffled"), [(1_000, False), (1, True)])
+def test_a_long_history_costs_no_shuffle_while_few_loads_left_rows_behind(
+    spark, tmp_path, monkeypatch, explain, limit, is_shuffled
+):
+    monkeypatch.setattr(models, "LONG_HISTORY_BYTES", 0)
+    monkeypatch.setattr(visibility, "MAX_BROADCAST_LOADS", limit)
+    folder = write_odd_tables(tmp_path)
+    rows = staged_rows(spark, folder)
+    assert ("Exchange hashpartitioning" in explain(rows)) == is_shuffled
+    assert_matches_sql(rows, STAGED_ROWS_SQL, folder)
+
+
+def test_looking_up_upserted_rows_filters_before_merging_versions(spark, tmp_path, explain):
+    rows = spark.range(100)
+    table = UpsertTable(spark, str(tmp_path), rows.schema, ["id"])
+    for batch in (1, 2):
+        table.upsert(rows, batch)
+    plan = explain(table.lookup(spark.range(3)))
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 def test_reports_prune_and_filter_the_curated_table(spark, sample_folder, explain):
     curated = curated_invoice_lines(spark, sample_folder)
     plan = explain(reports.accessorial_summary(curated), "formatted")

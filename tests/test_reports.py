@@ -9,10 +9,10 @@ import pytest
 from parcel_ledger.errors import UnreadableValueError
 from parcel_ledger.layout import DATE_FIELDS, MEASURE_FIELDS
 from parcel_ledger.operators import outliers, reports
-from parcel_ledger.operators.lines import curated_lines, named_fields, read_fields
+from parcel_ledger.operators.lines import curated_lines, read_fields
 from parcel_ledger.operators.report_order import in_reading_order
-from parcel_ledger.schemas import INVOICE_ROW, LOAD_EVENT
-from tests.builders import attempt, fields_of, frame, lines_of, raw_rows
+from parcel_ledger.queries.lines import curated_invoice_lines
+from tests.builders import attempt, fields_of, lines_of, raw_rows, write_tables
 
 COLUMNS = (
     "invoice_date transaction_date invoice_number tracking_number charge_category_code "
@@ -128,8 +128,8 @@ def test_strict_mode_names_the_unreadable_value(spark):
         curated_lines(fields_of(spark, [{"package_quantity": "1.0"}]), strict=True)
 
 
-def test_strict_mode_ignores_the_rows_of_failed_loads(spark):
+def test_strict_mode_ignores_the_rows_of_failed_loads(spark, tmp_path):
     rows = raw_rows([{"net_amount": "1"}]) + raw_rows([{"net_amount": "?"}], "L2", first_id=2)
-    loads = frame(spark, [attempt("L1"), attempt("L2", "FAILED")], LOAD_EVENT)
-    fields = named_fields(frame(spark, rows, INVOICE_ROW), loads)
-    assert curated_lines(fields, strict=True).count() == 1
+    loads = [attempt("L1"), attempt("L2", "FAILED")]
+    folder = write_tables(tmp_path, invoice_row=rows, load_event=loads)
+    assert curated_invoice_lines(spark, folder, strict=True).count() == 1
