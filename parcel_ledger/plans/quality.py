@@ -25,7 +25,7 @@ from parcel_ledger.plans.models import (
     raw_tables,
     visible_fields,
 )
-from parcel_ledger.schemas import LOAD_STATUSES, TABLES
+from parcel_ledger.schemas import LOAD_STATUSES, RAW_TABLES, TABLES
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ DECLARED_CHECKS: tuple[Check, ...] = (
 RAW_CONSTRAINTS: tuple[Check, ...] = (
     *(
         NotNull(table, field.name)
-        for table in ("file_registry", "load_event", "invoice_row")
+        for table in RAW_TABLES
         for field in TABLES[table]
         if not field.nullable
     ),

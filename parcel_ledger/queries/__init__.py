@@ -4,5 +4,6 @@ They never change that folder. A query that writes to the store works on a branc
 that publishes writes to the ``warehouse`` it is given, or else to scratch space.
 
 The ``*_SQL`` constants state the same results in DuckDB's SQL, over views named after the tables.
-The test suite compares each query with its statement.
+For an estimate or a model they give the exact figures or the labelled data instead. The test suite
+compares each query with its statement.
 """

@@ -18,6 +18,17 @@ def fit_base_rates(spark: SparkSession, folder: str) -> DataFrame:
     return rates.fit_base_rates(lines_in(spark, folder))
 
 
+BASE_CHARGES_SQL = f"""{WITH_LINES_SQL}
+SELECT bronze_row_id, billed_weight::DOUBLE AS weight, zone::INTEGER AS zone,
+       net_amount::DOUBLE + coalesce(incentive_amount, 0) AS amount,
+       [charge_description_code, invoice_currency_code, billed_weight_unit_of_measure]::VARCHAR
+           AS tariff
+FROM lines
+WHERE charge_type = 'BASE' AND net_amount > 0 AND billed_weight > 0
+  AND regexp_full_match(lines.zone, '[0-9]{{1,3}}')
+"""
+
+
 def suggest_charge_types(
     spark: SparkSession, folder: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
@@ -25,6 +36,13 @@ def suggest_charge_types(
     return charge_types.suggest_charge_types(lines_in(spark, folder), train_before)
 
 
+LABELLED_LINES_SQL = f"""{WITH_LINES_SQL}
+SELECT bronze_row_id, charge_type, charge_description,
+       coalesce(charge_type <> 'OTHER' AND invoice_date < '{TRAIN_BEFORE}', false) AS trains
+FROM lines
+"""
+
+
 def predict_adjustments(
     spark: SparkSession, folder: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
@@ -32,6 +50,15 @@ def predict_adjustments(
     return adjustments.predict_adjustments(lines_in(spark, folder), train_before)
 
 
+LABELLED_SHIPMENTS_SQL = f"""{WITH_LINES_SQL}
+SELECT tracking_number, billed_weight::DOUBLE AS weight,
+       coalesce(shipments.invoice_date < '{TRAIN_BEFORE}', false) AS is_training,
+       EXISTS (FROM lines WHERE tracking_number = shipments.tracking_number
+               AND charge_category_code = 'ADJ' AND net_amount > 0) AS adjusted
+FROM shipments JOIN rated_lines USING (tracking_number)
+"""
+
+
 def segment_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts in four segments by their mix of charge types."""
     return segments.segment_accounts(lines_in(spark, folder))

@@ -31,3 +31,9 @@ FROM counted GROUP BY col_index
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct values for each position and month, to spot layout drift cheaply."""
     return profiling.approx_column_cardinality(invoice_cells(spark, folder))
+
+
+EXACT_COLUMN_CARDINALITY_SQL = f"""{WITH_LINES_SQL}
+SELECT date_trunc('month', ingested_at)::DATE, col_index, count(*), count(DISTINCT cell_value)
+FROM cells WHERE cell_value IS NOT NULL GROUP BY ALL ORDER BY ALL
+"""

@@ -66,6 +66,11 @@ def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return shipments.approx_cost_quantiles(shipment_cost(lines_in(spark, folder)))
 
 
+SORTED_ACCOUNT_COSTS_SQL = f"""{WITH_LINES_SQL}
+SELECT account_number, list_sort(list({COST})) FROM shipments WHERE {COST} IS NOT NULL GROUP BY ALL
+"""
+
+
 def return_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
     """Each shipment traced through returns and reshipments to the parcel that started them."""
     return links.return_chain_roots(lines_in(spark, folder))

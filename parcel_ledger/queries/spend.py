@@ -86,6 +86,18 @@ def approx_shipment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spend.approx_shipment_counts(lines_in(spark, folder))
 
 
+EXACT_SHIPMENT_COUNTS_SQL = f"""{WITH_LINES_SQL}, billed AS (
+    SELECT week_start AS week, tracking_number, count(*) AS line_count
+    FROM lines WHERE tracking_number IS NOT NULL GROUP BY ALL
+)
+SELECT monday, sum(line_count) FILTER (week = monday), count(*) FILTER (week = monday),
+       count(DISTINCT tracking_number) FILTER (week >= monday - 12 * 7),
+       count(DISTINCT tracking_number)
+FROM (SELECT DISTINCT week AS monday FROM billed) JOIN billed ON week <= monday
+GROUP BY monday ORDER BY monday
+"""
+
+
 def account_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's weekly spend, with the change from the week before and a four-week mean."""
     return accounts.account_weekly_trend(lines_in(spark, folder))

@@ -85,6 +85,8 @@ LOAD_UPDATE = StructType(
     StructType().add("update_id", LongType(), False).fields + LOAD_EVENT.toNullable().fields
 )
 
+RAW_TABLES = ("file_registry", "load_event", "invoice_row")
+
 TABLES = {
     "file_registry": FILE_REGISTRY,
     "load_event": LOAD_EVENT,

@@ -74,20 +74,13 @@ def _location_table(spark: SparkSession, locations: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
 
 
-def _existing(spark: SparkSession, path: str) -> str:
-    files = FileSystem(spark)
-    if not files.exists(path):
-        raise MissingInputError(f"There is no file or folder at {path}")
-    return files.qualified(path)
-
-
 def overlooked_workbooks(spark: SparkSession, folder: str) -> DataFrame | None:
     """The workbooks that Spark's file source does not deliver, or None if there are none.
 
     It silently passes over empty files and names that start with ``_`` or ``.``, and it cannot
     open names with a colon. They are deliveries all the same, and must be loaded or reported.
     """
-    folder = _existing(spark, folder)
+    folder = FileSystem(spark).require(folder)
     listed = [
         location
         for location in FileSystem(spark).children(folder, f"*{WORKBOOK_SUFFIX}")
@@ -107,7 +100,7 @@ def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Raises ``MissingInputError`` if the path does not exist or holds no workbook.
     """
-    path = _existing(spark, path)
+    path = FileSystem(spark).require(path)
     if not FileSystem(spark).is_folder(path):
         return _read_one_file(spark, path)
     files = _scan(spark, path)
@@ -129,7 +122,7 @@ def _read_one_file(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_drop_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The workbooks of a folder as they arrive, oldest first, except ``overlooked_workbooks``."""
-    folder = _existing(spark, folder)
+    folder = FileSystem(spark).require(folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(
         **_LISTING_OPTIONS,

@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from parcel_ledger.errors import MissingInputError
+
 
 class FileSystem:
     """Lists, tests, creates and renames paths. File contents are left to Spark tasks."""
@@ -48,9 +50,11 @@ class FileSystem:
         system, target = self._resolve(path)
         return system.getContentSummary(target).getLength() if system.exists(target) else 0
 
-    def qualified(self, path: str) -> str:
-        """The absolute path with its scheme, spelled as Spark's file sources spell it."""
+    def require(self, path: str) -> str:
+        """The path in full, as Spark's file sources spell it. Raises if nothing is there."""
         system, target = self._resolve(path)
+        if not system.exists(target):
+            raise MissingInputError(f"There is no file or folder at {path}")
         return system.makeQualified(target).toString()
 
     def modified_at(self, path: str) -> datetime:

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_ledger.errors import MissingInputError
 from parcel_ledger.sources.filesystem import FileSystem, escape_glob
 
 
 def read_header_file(spark: SparkSession, path: str) -> DataFrame:
     """A UTF-8 header file as one ``(header_name, content)`` row."""
-    if not FileSystem(spark).exists(path):
-        raise MissingInputError(f"There is no header file at {path}")
-    text = spark.read.text(escape_glob(path), wholetext=True)
+    text = spark.read.text(escape_glob(FileSystem(spark).require(path)), wholetext=True)
     return text.select(F.lit(path).alias("header_name"), F.col("value").alias("content"))

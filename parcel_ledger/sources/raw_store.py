@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_ledger.errors import MissingInputError
-from parcel_ledger.schemas import LOAD_EVENT, TABLES
+from parcel_ledger.schemas import LOAD_EVENT, RAW_TABLES, TABLES
 from parcel_ledger.sources.filesystem import FileSystem
 from parcel_ledger.sources.scratch import scratch_folder
 from parcel_ledger.sources.tables import read_parquet, table_path
@@ -33,9 +33,9 @@ class RawStore:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> RawStore:
-        """Open a store that must exist, so that a mistyped path does not read as empty."""
+        """Open an existing store. Any other folder is an error, lest it be published as empty."""
         store = cls(spark, root)
-        if not store._files.exists(root):
+        if not any(map(store._paths, RAW_TABLES)):
             raise MissingInputError(f"There is no raw store at {root}")
         return store
 

@@ -14,7 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from parcel_ledger.errors import LedgerError
-from parcel_ledger.sources.filesystem import FileSystem, TemporaryFolder, escape_glob
+from parcel_ledger.sources.filesystem import FileSystem, TemporaryFolder
+from parcel_ledger.sources.tables import read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,7 +43,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def _write_and_read(frame: DataFrame, empty_folder: str) -> DataFrame:
     frame.write.mode("append").parquet(empty_folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(empty_folder))
+    return read_parquet(frame.sparkSession, frame.schema, empty_folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

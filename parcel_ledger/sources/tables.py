@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parcel_ledger.schemas import TABLES
-from parcel_ledger.sources.filesystem import escape_glob
+from parcel_ledger.sources.filesystem import FileSystem, escape_glob
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,9 +16,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read literal paths as one table with a known schema. No paths give an empty table."""
+    if not paths:
+        # The limit tells the optimizer that there are no rows, which removes joins against them.
+        return spark.createDataFrame([], schema.toNullable()).limit(0)
     return spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema. A missing table is an error."""
-    return read_parquet(spark, TABLES[name], table_path(folder, name))
+    return read_parquet(spark, TABLES[name], FileSystem(spark).require(table_path(folder, name)))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from parcel_ledger.session import apply_defaults
-from parcel_ledger.sources.filesystem import escape_glob
+from parcel_ledger.sources.filesystem import FileSystem, escape_glob
 from parcel_ledger.sources.upsert_table import LAST_BATCH, UpsertTable
 
 FILES_PER_BATCH = 10_000
@@ -30,7 +30,7 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     # By default Spark ignores files a week older than the newest one.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
-    return reader.parquet(escape_glob(folder))
+    return reader.parquet(escape_glob(FileSystem(spark).require(folder)))
 
 
 def checkpoint_of(table_path: str) -> str:

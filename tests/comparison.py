@@ -24,6 +24,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def rows_of(sql: str, folder: str | Path) -> list[tuple]:
+    """The result of a statement over the folder's tables."""
+    with connect(folder) as database:
+        return database.sql(sql).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
     """Names, types and rows must be equal; only doubles may differ, in their last digits."""
     with connect(folder) as database:

@@ -8,12 +8,11 @@ from decimal import Decimal
 import pytest
 
 from parcel_ledger.operators import reports, shipments
-from parcel_ledger.queries.inputs import WITH_LINES_SQL
-from parcel_ledger.queries.profiling import approx_column_cardinality
-from parcel_ledger.queries.shipments import approx_cost_quantiles
-from parcel_ledger.queries.spend import approx_shipment_counts
+from parcel_ledger.queries.profiling import EXACT_COLUMN_CARDINALITY_SQL, approx_column_cardinality
+from parcel_ledger.queries.shipments import SORTED_ACCOUNT_COSTS_SQL, approx_cost_quantiles
+from parcel_ledger.queries.spend import EXACT_SHIPMENT_COUNTS_SQL, approx_shipment_counts
 from tests.builders import lines_of, sound_line
-from tests.comparison import connect
+from tests.comparison import rows_of
 from tests.odd_tables import write_odd_tables
 
 
@@ -22,24 +21,8 @@ def folder(request, large_folder, tmp_path):
     return large_folder if request.param == "large" else write_odd_tables(tmp_path)
 
 
-def exact(folder: str, sql: str) -> list[tuple]:
-    with connect(folder) as database:
-        return database.sql(f"{WITH_LINES_SQL} {sql}").fetchall()
-
-
 def test_shipment_counts(spark, folder):
-    truths = exact(
-        folder,
-        """, billed AS (
-            SELECT week_start AS week, tracking_number, count(*) AS line_count
-            FROM lines WHERE tracking_number IS NOT NULL GROUP BY ALL
-        )
-        SELECT monday, sum(line_count) FILTER (week = monday), count(*) FILTER (week = monday),
-               count(DISTINCT tracking_number) FILTER (week >= monday - 12 * 7),
-               count(DISTINCT tracking_number)
-        FROM (SELECT DISTINCT week AS monday FROM billed) JOIN billed ON week <= monday
-        GROUP BY monday ORDER BY monday""",
-    )
+    truths = rows_of(EXACT_SHIPMENT_COUNTS_SQL, folder)
     estimates = sorted(approx_shipment_counts(spark, folder).collect())
     for estimate, truth in zip(estimates, truths, strict=True):
         assert estimate[:2] == truth[:2]
@@ -47,12 +30,7 @@ def test_shipment_counts(spark, folder):
 
 
 def test_column_cardinality(spark, folder):
-    truths = exact(
-        folder,
-        """SELECT date_trunc('month', ingested_at)::DATE, col_index, count(*),
-                  count(DISTINCT cell_value)
-           FROM cells WHERE cell_value IS NOT NULL GROUP BY ALL ORDER BY ALL""",
-    )
+    truths = rows_of(EXACT_COLUMN_CARDINALITY_SQL, folder)
     estimates = sorted(approx_column_cardinality(spark, folder).collect())
     for estimate, truth in zip(estimates, truths, strict=True):
         assert estimate[:3] == truth[:3]
@@ -60,11 +38,7 @@ def test_column_cardinality(spark, folder):
 
 
 def test_cost_quantiles(spark, folder):
-    costs_by_account = exact(
-        folder,
-        """SELECT account_number, list_sort(list(total_shipment_cost))
-           FROM shipments WHERE total_shipment_cost IS NOT NULL GROUP BY ALL""",
-    )
+    costs_by_account = rows_of(SORTED_ACCOUNT_COSTS_SQL, folder)
     estimates = {row.account_number: row for row in approx_cost_quantiles(spark, folder).collect()}
     assert len(estimates) == len(costs_by_account)
     for account, costs in costs_by_account:

@@ -11,7 +11,6 @@ import pytest
 
 from parcel_ledger.learning import adjustments, anomalies, charge_types, rates, segments
 from parcel_ledger.queries import learning as queries
-from parcel_ledger.queries.inputs import WITH_LINES_SQL
 from tests.builders import lines_of, records, sound_line
 from tests.comparison import connect
 
@@ -20,7 +19,7 @@ CUTOFF = date(2025, 6, 1)
 
 def table(folder: str, sql: str) -> pd.DataFrame:
     with connect(folder) as database:
-        return database.sql(f"{WITH_LINES_SQL} {sql}").df()
+        return database.sql(sql).df()
 
 
 def base_charge(weight, zone, amount, service="3", **fields) -> dict:
@@ -36,15 +35,7 @@ def base_charge(weight, zone, amount, service="3", **fields) -> dict:
 
 
 def test_rates_agree_with_least_squares(spark, sample_folder):
-    charges = table(
-        sample_folder,
-        """SELECT bronze_row_id, billed_weight::DOUBLE AS weight, zone::INTEGER AS zone,
-                  net_amount::DOUBLE + coalesce(incentive_amount, 0) AS amount,
-                  [charge_description_code, invoice_currency_code,
-                   billed_weight_unit_of_measure]::VARCHAR AS tariff
-           FROM lines WHERE charge_type = 'BASE' AND net_amount > 0 AND billed_weight > 0
-             AND regexp_full_match(lines.zone, '[0-9]{1,3}')""",
-    )
+    charges = table(sample_folder, queries.BASE_CHARGES_SQL)
     fitted = queries.fit_base_rates(spark, sample_folder).toArrow().to_pandas()
     assert sorted(fitted.bronze_row_id) == sorted(charges.bronze_row_id)
     for _, group in charges.merge(fitted).groupby("tariff"):
@@ -68,12 +59,7 @@ def test_rates_of_degenerate_and_extreme_tariffs(spark):
 
 
 def test_suggested_types_are_as_accurate_as_the_commonest_type_by_description(spark, large_folder):
-    lines = table(
-        large_folder,
-        f"""SELECT bronze_row_id, charge_type, charge_description,
-                   coalesce(charge_type <> 'OTHER' AND invoice_date < '{CUTOFF}', false) AS trains
-            FROM lines""",
-    )
+    lines = table(large_folder, queries.LABELLED_LINES_SQL)
     examples = lines[lines.trains]
     suggested = queries.suggest_charge_types(spark, large_folder).toArrow().to_pandas()
     assert sorted(suggested.bronze_row_id) == sorted(lines[~lines.trains].bronze_row_id)
@@ -111,14 +97,7 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 
 
 def test_adjustment_probabilities_are_calibrated_and_beat_weight_alone(spark, large_folder):
-    rated = table(
-        large_folder,
-        f"""SELECT tracking_number, billed_weight::DOUBLE AS weight,
-                   coalesce(shipments.invoice_date < '{CUTOFF}', false) AS is_training,
-                   EXISTS (FROM lines WHERE tracking_number = shipments.tracking_number
-                           AND charge_category_code = 'ADJ' AND net_amount > 0) AS adjusted
-            FROM shipments JOIN rated_lines USING (tracking_number)""",
-    )
+    rated = table(large_folder, queries.LABELLED_SHIPMENTS_SQL)
     predicted = queries.predict_adjustments(spark, large_folder).toArrow().to_pandas()
     both = predicted.merge(rated)
     assert len(both) == len(predicted) == len(rated)

@@ -27,9 +27,10 @@ def store(spark, tmp_path):
     return RawStore.open(spark, write_odd_tables(tmp_path)).branch()
 
 
-def test_opening_a_missing_store_is_an_error(spark, tmp_path):
-    with pytest.raises(MissingInputError):
-        RawStore.open(spark, str(tmp_path / "typo"))
+def test_a_folder_without_raw_tables_is_not_a_store(spark, tmp_path):
+    for folder in (tmp_path, tmp_path / "typo"):
+        with pytest.raises(MissingInputError):
+            RawStore.open(spark, str(folder))
 
 
 def test_new_content_is_registered_once_under_its_first_name(spark, store, tmp_path):
