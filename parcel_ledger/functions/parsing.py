@@ -27,8 +27,7 @@ _SCIENTIFIC_DECIMAL = _MANTISSA + r"[eE][+-]?\d++\z"
 
 def trim_to_null(text: Column) -> Column:
     """The text without surrounding spaces (U+0020 only); null if nothing is left."""
-    trimmed = F.trim(text)
-    return F.when(trimmed != "", trimmed)
+    return F.nullif(F.trim(text), F.lit(""))
 
 
 def parse_date(text: Column) -> Column:

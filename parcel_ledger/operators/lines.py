@@ -5,7 +5,7 @@ Every step works row by row, so Spark computes only the fields that a report goe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache, reduce
 from operator import add
 
@@ -65,8 +65,27 @@ def _parsed(name: str) -> Column:
     return parse(F.col(name))
 
 
+def _compiled_apart(value: Column) -> Column:
+    """The same value, for projections that compute many at once.
+
+    Spark inlines a projection into one Java method, and the JVM only interprets a method over
+    8 KB. An expression that occurs twice gets a method of its own instead, and runs once.
+    """
+    return F.greatest(value, value)
+
+
+@cache
 def _is_unreadable(name: str) -> Column:
-    return F.col(name).isNotNull() & _parsed(name).isNull()
+    return F.col(name).isNull() != _compiled_apart(_parsed(name)).isNull()
+
+
+def _count_true(conditions: Iterable[Column]) -> Column:
+    return reduce(add, [condition.cast("int") for condition in conditions])
+
+
+def _classification() -> dict[str, Column]:
+    is_credit = F.col("net_amount") < 0
+    return {"line_type": line_type(), "is_credit": is_credit, "charge_type": charge_type()}
 
 
 def with_width(rows: DataFrame) -> DataFrame:
@@ -102,48 +121,69 @@ def fields_of_wide_lines(wide: DataFrame) -> DataFrame:
     return wide.select(*LINEAGE, *fields)
 
 
-def typed_lines(fields: DataFrame, strict: bool = False) -> DataFrame:
-    """Named fields with dates and numbers read, and each line classified.
+def typed_lines(fields: DataFrame) -> DataFrame:
+    """Named fields with dates and numbers read, unreadable ones as null, and lines classified."""
+    typed = {name: _parsed(name) for name in layout.TYPED_FIELDS}
+    return fields.withColumns(typed).withColumns(_classification())
 
-    An unreadable value becomes null; with ``strict`` it raises ``UnreadableValueError``.
-    """
-    if strict:
-        require_readable(fields)
-    typed = fields.withColumns({name: _parsed(name) for name in layout.TYPED_FIELDS})
-    return typed.withColumns(
-        {
-            "line_type": line_type(),
-            "is_credit": F.col("net_amount") < 0,
-            "charge_type": charge_type(),
-        }
-    )
+
+def _curate(fields: DataFrame, **from_text: Column) -> DataFrame:
+    """The curated columns, and further ones that are computed from the text alongside them."""
+    typed = {name: _compiled_apart(_parsed(name)) for name in layout.TYPED_FIELDS}
+    classes = {name: _compiled_apart(value) for name, value in _classification().items()}
+    lines = fields.withColumns(typed | from_text).withColumns(classes)
+    return lines.select(*CURATED_COLUMNS, *from_text)
 
 
 def curated_lines(fields: DataFrame, strict: bool = False) -> DataFrame:
-    """The published form of ``typed_lines``, from which every report is made."""
-    return typed_lines(fields, strict).select(*CURATED_COLUMNS)
+    """``typed_lines`` in their published form, for writing as a whole.
+
+    With ``strict``, an unreadable value raises ``UnreadableValueError``.
+    """
+    if strict:
+        require_readable(fields)
+    return _curate(fields)
 
 
 def read_fields(fields: DataFrame, names: Sequence[str], strict: bool = False) -> DataFrame:
     """The given dates or numbers of each line, and how many are filled but unreadable."""
     if strict:
         require_readable(fields, names)
-    unreadable = reduce(add, [_is_unreadable(name).cast("int") for name in names])
     values = [_parsed(name).alias(name) for name in names]
+    unreadable = _count_true(map(_is_unreadable, names))
     return fields.select("bronze_row_id", *values, unreadable.alias("unreadable_count"))
 
 
-def _faults(typed_fields: Sequence[str], required_fields: Sequence[str]) -> Column:
-    def fault(name: str, problem: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(problem).alias("problem"),
-            F.col(name).alias("raw_text"),
-        )
+def _faults(typed: Sequence[str], required: Sequence[str] = ()) -> dict[tuple[str, str], Column]:
+    """For each column and problem, whether a line has it."""
+    unreadable = {(name, UNREADABLE): _is_unreadable(name) for name in typed}
+    return unreadable | {(name, MISSING): F.col(name).isNull() for name in required}
 
-    unreadable = [F.when(_is_unreadable(name), fault(name, UNREADABLE)) for name in typed_fields]
-    missing = [F.when(F.col(name).isNull(), fault(name, MISSING)) for name in required_fields]
-    return F.array_compact(F.array(*unreadable, *missing))
+
+def _where_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter that the optimizer cannot push down.
+
+    Pushed down, it would get its own copy of every parser, and planning would take minutes.
+    """
+    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+
+
+def _faulty_lines(fields: DataFrame, faults: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """The lines that have any of the faults, each with a list of its own ``faults``."""
+    entries = [
+        F.when(
+            applies,
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(problem).alias("problem"),
+                F.col(name).alias("raw_text"),
+            ),
+        )
+        for (name, problem), applies in faults.items()
+    ]
+    counted = fields.withColumn("fault_count", _count_true(faults.values()))
+    faulty = _where_in_place(counted, F.col("fault_count") > 0)
+    return faulty.withColumn("faults", F.array_compact(F.array(*entries)))
 
 
 def require_readable(fields: DataFrame, names: Sequence[str] = layout.TYPED_FIELDS) -> None:
@@ -151,24 +191,24 @@ def require_readable(fields: DataFrame, names: Sequence[str] = layout.TYPED_FIEL
 
     It runs at once, so a strict job stops before it has replaced anything.
     """
-    example = fields.select("bronze_row_id", F.inline(_faults(names, []))).first()
-    if example:
+    if line := _faulty_lines(fields, _faults(names)).select("bronze_row_id", "faults").first():
+        name, _, text = line.faults[0]
         raise UnreadableValueError(
-            f"{example.column_name} of raw row {example.bronze_row_id} "
-            f"cannot be read: {example.raw_text!r}"
+            f"{name} of raw row {line.bronze_row_id} cannot be read: {text!r}"
         )
 
 
-def split_by_faults(fields: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split named fields into the sound ones and the rejected lines.
+def rejected_lines(fields: DataFrame) -> DataFrame:
+    """The lineage, raw values and ``faults`` of each line that cannot be booked.
 
-    A rejected line has its lineage, its raw values and ``faults``: one entry for each date or
-    number that is UNREADABLE and for each required field that is MISSING.
+    A fault is a date or number that is UNREADABLE, or a required field that is MISSING.
     """
     faults = _faults(layout.TYPED_FIELDS, layout.REQUIRED_FIELDS)
-    # Exploding a one-element array keeps the optimizer from copying every parser into the filters
-    # below, which makes planning take minutes.
-    checked = fields.withColumn("faults", F.explode(F.array(faults)))
-    sound = F.size("faults") == 0
-    rejected = checked.where(~sound).select(*LINEAGE, "raw_values", "faults")
-    return checked.where(sound).drop("faults"), rejected
+    return _faulty_lines(fields, faults).select(*LINEAGE, "raw_values", "faults")
+
+
+def accepted_lines(fields: DataFrame) -> DataFrame:
+    """The curated form of exactly those lines that are not rejected."""
+    faults = _faults(layout.TYPED_FIELDS, layout.REQUIRED_FIELDS)
+    counted = _curate(fields, fault_count=_count_true(faults.values()))
+    return _where_in_place(counted, F.col("fault_count") == 0).drop("fault_count")

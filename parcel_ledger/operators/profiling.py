@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from parcel_ledger.functions.measures import or_zero, sum_where
 from parcel_ledger.functions.parsing import parse_date, parse_decimal
 from parcel_ledger.functions.periods import month_start, utc_date
+from parcel_ledger.operators.combine import union_all
 from parcel_ledger.schemas import LINEAGE
 
+# Spark compiles a scan together with what follows it only if the scan is fairly narrow.
+_COLUMNS_PER_SCAN = 32
+
 
 def column_profile(cells: DataFrame) -> DataFrame:
     """For each position: how many cells are filled, read as dates or numbers, and the top value.
@@ -34,7 +38,12 @@ def column_profile(cells: DataFrame) -> DataFrame:
 def wide_column_summary(wide: DataFrame) -> DataFrame:
     """For each named column of a wide table: its position, filled cells and range of values."""
     names = wide.columns[len(LINEAGE) :]
-    cells = wide.select(F.posexplode(F.array(*names)).alias("position", "value")).dropna()
+    cells = union_all(
+        wide.select(F.posexplode(F.array(*names[first : first + _COLUMNS_PER_SCAN]))).select(
+            (F.col("pos") + first).alias("position"), F.col("col").alias("value")
+        )
+        for first in range(0, len(names), _COLUMNS_PER_SCAN)
+    ).dropna()
     # Counting by value first is a hash aggregation; a text minimum alone would sort every cell.
     ranges = (
         cells.groupBy("position", "value")

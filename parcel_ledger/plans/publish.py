@@ -14,7 +14,7 @@ from parcel_ledger.functions.measures import TOTAL_TYPE
 from parcel_ledger.operators.checks import Tables, count_failures
 from parcel_ledger.operators.combine import union_all
 from parcel_ledger.operators.headers import column_names_from
-from parcel_ledger.operators.lines import curated_lines, split_by_faults, wide_lines
+from parcel_ledger.operators.lines import accepted_lines, rejected_lines, wide_lines
 from parcel_ledger.operators.profiling import wide_column_summary
 from parcel_ledger.plans.models import (
     CURATED,
@@ -109,17 +109,15 @@ def apply_header_layout(store: RawStore, warehouse: Warehouse, header_path: str)
 
 def set_aside_bad_lines(store: RawStore, warehouse: Warehouse) -> DataFrame:
     """Publish ``quarantined_lines``: those with a fault, with their raw values for repair."""
-    _, rejected = split_by_faults(visible_fields(store))
-    return warehouse.replace(AUDIT, "quarantined_lines", rejected)
+    return warehouse.replace(AUDIT, "quarantined_lines", rejected_lines(visible_fields(store)))
 
 
 def quarantine_bad_lines(store: RawStore, warehouse: Warehouse) -> DataFrame:
     """Set the bad lines aside, publish the rest as curated, and return a row for each fault."""
-    sound, _ = split_by_faults(visible_fields(store))
     _, quarantined = run_together(
         store.spark,
         [
-            partial(warehouse.replace, SILVER, CURATED, curated_lines(sound)),
+            partial(warehouse.replace, SILVER, CURATED, accepted_lines(visible_fields(store))),
             partial(set_aside_bad_lines, store, warehouse),
         ],
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from parcel_ledger.functions.charges import CHARGE_KEY
 from parcel_ledger.operators import reports
-from parcel_ledger.operators.lines import curated_lines, named_fields
+from parcel_ledger.operators.lines import curated_lines, named_fields, typed_lines
 from parcel_ledger.operators.visibility import only_loaded
 from parcel_ledger.plans.refresh import WeeklySpendTable
 from parcel_ledger.schemas import DUPLICATE_CHARGES, SHIPMENT_COST
@@ -20,13 +20,13 @@ from parcel_ledger.sources.upsert_table import LAST_BATCH, UpsertTable
 from parcel_ledger.streaming.runner import checkpoint_of, run_available, upsert_changes
 
 
-def _curate(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    return curated_lines(only_loaded(named_fields(rows), loads))
+def _fields(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    return only_loaded(named_fields(rows), loads)
 
 
 def stream_curated_lines(rows: DataFrame, loads: DataFrame, path: str) -> DataFrame:
     """Type and classify new rows, and append each to the curated table exactly once."""
-    spark, lines = rows.sparkSession, _curate(rows, loads)
+    spark, lines = rows.sparkSession, curated_lines(_fields(rows, loads))
     writer = lines.writeStream.format("parquet").option("path", path)
     run_available(spark, writer, checkpoint_of(path))
     return read_parquet(spark, lines.schema, path)
@@ -40,7 +40,7 @@ def stream_weekly_spend(rows: DataFrame, loads: DataFrame, path: str) -> DataFra
     """
     table = WeeklySpendTable(rows.sparkSession, path)
     # A batch function hides its plan from the optimizer, so the columns are pruned here.
-    lines = _curate(rows, loads).select(*reports.WEEKLY_INPUTS)
+    lines = typed_lines(_fields(rows, loads)).select(*reports.WEEKLY_INPUTS)
     writer = lines.writeStream.foreachBatch(table.apply)
     run_available(rows.sparkSession, writer, checkpoint_of(path))
     return table.read().drop(LAST_BATCH)
@@ -49,10 +49,10 @@ def stream_weekly_spend(rows: DataFrame, loads: DataFrame, path: str) -> DataFra
 def stream_shipment_cost(rows: DataFrame, loads: DataFrame, path: str) -> DataFrame:
     """Keep each shipment's cost current. A batch reads and writes only the shipments it touches."""
     table = UpsertTable(rows.sparkSession, path, SHIPMENT_COST, ["tracking_number"])
-    return upsert_changes(reports.shipment_cost(_curate(rows, loads)), table)
+    return upsert_changes(reports.shipment_cost(typed_lines(_fields(rows, loads))), table)
 
 
 def stream_duplicate_charges(rows: DataFrame, loads: DataFrame, path: str) -> DataFrame:
     """Store an alert with the batch that brings a charge's second copy, and keep it current."""
     table = UpsertTable(rows.sparkSession, path, DUPLICATE_CHARGES, CHARGE_KEY)
-    return upsert_changes(reports.duplicate_charges(_curate(rows, loads)), table)
+    return upsert_changes(reports.duplicate_charges(typed_lines(_fields(rows, loads))), table)

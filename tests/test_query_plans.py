@@ -7,8 +7,9 @@ import re
 import pytest
 
 from parcel_ledger.operators import outliers, reports, shipments, visibility
+from parcel_ledger.operators.lines import curated_lines
 from parcel_ledger.plans import models
-from parcel_ledger.queries.inputs import lines_in
+from parcel_ledger.queries.inputs import fields_in, lines_in
 from parcel_ledger.queries.lines import STAGED_ROWS_SQL, curated_invoice_lines, staged_rows
 from parcel_ledger.sources.upsert_table import UpsertTable
 from tests.builders import sound_line, write_store
@@ -34,6 +35,15 @@ def test_typing_needs_neither_python_nor_a_shuffle(lines, explain):
     assert not re.search(r"Python|InArrow|Exchange hashpartitioning", explain(lines))
 
 
+def test_curated_lines_fit_methods_that_the_jvm_compiles(spark, sample_folder, explain):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = explain(curated_lines(fields_in(spark, sample_folder)), "codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_raw_arrays_are_not_shuffled_when_loads_are_too_many_to_broadcast(lines, explain):
     plan = explain(reports.weekly_spend(lines), "formatted")
