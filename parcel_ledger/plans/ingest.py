@@ -73,7 +73,7 @@ def _outcomes(attempts: DataFrame, decoded: DataFrame) -> DataFrame:
         F.count_if(F.col("sheet_row") != STATUS_ROW).alias("kept_rows"),
         F.max("error").alias("error"),
     )
-    changed = F.when(F.col("kept_rows").isNull(), "The file changed while it was being loaded.")
+    changed = F.when(F.col("kept_rows").isNull(), "The file changed or vanished during the load.")
     return attempts.join(tallies, "load_event_id", "left").select(
         "load_event_id",
         "file_id",

@@ -14,24 +14,32 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_ledger.errors import MissingInputError
 from parcel_ledger.functions.files import LOCK_FILE_PREFIX, WORKBOOK_SUFFIX
 from parcel_ledger.sources.filesystem import FileSystem, escape_glob
+from parcel_ledger.sources.tables import NO_FILE_IS_TOO_OLD
 from parcel_ledger.workers import run_together, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-# A recursive lookup stops Spark from taking a subfolder named like ``year=2025`` for a partition.
-_LISTING_OPTIONS = {"pathGlobFilter": f"*{WORKBOOK_SUFFIX}", "recursiveFileLookup": "true"}
+_READER_OPTIONS = {
+    "pathGlobFilter": f"*{WORKBOOK_SUFFIX}",
+    # This stops Spark from taking a subfolder named like ``year=2025`` for a partition.
+    "recursiveFileLookup": "true",
+    # A listed file may be withdrawn, or archived by the first try of a batch that is replayed.
+    "ignoreMissingFiles": "true",
+}
 _MOVES_AT_A_TIME = 1_024
 
 
-def _name_of(location: Column | str) -> Column:
-    return F.substring_index(location, "/", -1)
+def _named(files: DataFrame, location: str) -> DataFrame:
+    """This module's three columns, from files whose full path is in the given column."""
+    name = F.substring_index(location, "/", -1)
+    return files.select(name.alias("path"), F.col(location).alias("location"), "content")
 
 
 def _top_level_workbooks(binary_files: DataFrame, folder: str) -> DataFrame:
@@ -43,13 +51,11 @@ def _top_level_workbooks(binary_files: DataFrame, folder: str) -> DataFrame:
         & ~name.startswith(LOCK_FILE_PREFIX)
         & ~name.contains(":")
     )
-    return binary_files.where(wanted).select(
-        _name_of("path").alias("path"), F.col("path").alias("location"), "content"
-    )
+    return _named(binary_files.where(wanted), "path")
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(**_LISTING_OPTIONS)
+    reader = spark.read.format("binaryFile").options(**_READER_OPTIONS)
     return _top_level_workbooks(reader.load(escape_glob(folder)), folder)
 
 
@@ -67,34 +73,38 @@ def _fetch_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _fetch(locations: DataFrame) -> DataFrame:
     """Read files by their ``location`` in Spark tasks, bypassing Spark's file source."""
     fetched = locations.mapInArrow(_fetch_partition, "location string, content binary")
-    return fetched.select(_name_of("location").alias("path"), "location", "content")
+    return _named(fetched, "location")
 
 
 def _location_table(spark: SparkSession, locations: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
 
 
-def overlooked_workbooks(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The workbooks that Spark's file source does not deliver, or None if there are none.
-
-    It silently passes over empty files and names that start with ``_`` or ``.``, and it cannot
-    open names with a colon. They are deliveries all the same, and must be loaded or reported.
-    """
-    folder = FileSystem(spark).require(folder)
+def _missed_by(scan: DataFrame, folder: str) -> DataFrame | None:
+    spark = scan.sparkSession
     listed = [
         location
         for location in FileSystem(spark).children(folder, f"*{WORKBOOK_SUFFIX}")
         if not posixpath.basename(location).startswith(LOCK_FILE_PREFIX)
     ]
-    delivered = _scan(spark, folder).select("location")
-    missed = len(listed) - delivered.count()
+    missed = len(listed) - scan.count()
     if missed <= 0:
         return None
-    locations = _location_table(spark, listed).join(delivered, "location", "left_anti")
+    locations = _location_table(spark, listed).join(scan, "location", "left_anti")
     tasks = min(missed, spark.sparkContext.defaultParallelism)
     return _fetch(locations.repartition(tasks, "location"))
 
 
+def overlooked_workbooks(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The workbooks that Spark's file source does not deliver, or None if there are none.
+
+    It silently passes over empty files and names that start with ``_`` or ``.``, and it cannot
+    open names with a colon. They are deliveries all the same, and must be loaded or reported.
+    """
+    folder = FileSystem(spark).require(folder)
+    return _missed_by(_scan(spark, folder), folder)
+
+
 def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
     """The ``*.xlsx`` files directly in a folder, without lock files; or one file of any name.
 
@@ -104,7 +114,7 @@ def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
     if not FileSystem(spark).is_folder(path):
         return _read_one_file(spark, path)
     files = _scan(spark, path)
-    if (overlooked := overlooked_workbooks(spark, path)) is not None:
+    if (overlooked := _missed_by(files, path)) is not None:
         files = files.unionByName(overlooked)
     if files.isEmpty():
         raise MissingInputError(f"There is no {WORKBOOK_SUFFIX} workbook in {path}")
@@ -115,8 +125,7 @@ def _read_one_file(spark: SparkSession, location: str) -> DataFrame:
     if ":" not in posixpath.basename(location):
         file = spark.read.format("binaryFile").load(escape_glob(location))
         if not file.isEmpty():
-            name = _name_of("path").alias("path")
-            return file.select(name, F.col("path").alias("location"), "content")
+            return _named(file, "path")
     return _fetch(_location_table(spark, [location]))
 
 
@@ -125,12 +134,7 @@ def stream_drop_folder(spark: SparkSession, folder: str, files_per_batch: int) -
     folder = FileSystem(spark).require(folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(
-        **_LISTING_OPTIONS,
-        maxFilesPerTrigger=files_per_batch,
-        # By default Spark ignores files a week older than the newest one.
-        maxFileAge="100000d",
-        # A replayed batch may name files that its first try has archived.
-        ignoreMissingFiles="true",
+        **_READER_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_IS_TOO_OLD
     )
     return _top_level_workbooks(reader.load(escape_glob(folder)), folder)
 

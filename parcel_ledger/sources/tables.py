@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from parcel_ledger.schemas import TABLES
 from parcel_ledger.sources.filesystem import FileSystem, escape_glob
 
+# The ``maxFileAge`` of streams. By default Spark ignores files a week older than the newest one.
+NO_FILE_IS_TOO_OLD = "100000d"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the named table, as one file or as a folder of files."""

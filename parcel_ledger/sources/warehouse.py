@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcel_ledger.sources.filesystem import FileSystem, escape_glob
 from parcel_ledger.sources.scratch import scratch_folder
@@ -12,9 +13,12 @@ SILVER = "silver"
 GOLD = "gold"
 AUDIT = "audit"
 
+# No header can give a column this name, as headings lose their hyphens.
+_TABLE_COLUMN = "table-name"
+
 
 class Warehouse:
-    """Tables stored as ``<root>/<layer>/<name>``.
+    """Tables stored as ``<root>/<layer>/table-name=<name>``.
 
     ``silver`` holds lines, ``gold`` reports, and ``audit`` check results and rejected lines.
     Without a root, the tables last as long as the application.
@@ -26,7 +30,7 @@ class Warehouse:
 
     def path(self, layer: str, name: str) -> str:
         """The table's folder."""
-        return f"{self.root}/{layer}/{name}"
+        return f"{self.root}/{layer}/{_TABLE_COLUMN}={name}"
 
     def has(self, layer: str, name: str) -> bool:
         """Whether the table has been published."""
@@ -37,7 +41,18 @@ class Warehouse:
         return self.spark.read.parquet(escape_glob(self.path(layer, name)))
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Publish the rows in place of the table's earlier contents, and read them back."""
-        path = self.path(layer, name)
-        rows.write.mode("overwrite").parquet(path)
+        """Publish the rows in place of the table's earlier contents, and read them back.
+
+        A plain overwrite deletes before it writes. Each table is therefore a partition of its
+        layer, which Spark swaps only once all new files are written, so a job that fails leaves
+        the old table as it was.
+        """
+        path, files = self.path(layer, name), FileSystem(self.spark)
+        before = files.glob(path, "part-*")
+        writer = rows.withColumn(_TABLE_COLUMN, F.lit(name)).write.partitionBy(_TABLE_COLUMN)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.root}/{layer}")
+        if files.glob(path, "part-*") == before:
+            # Without rows there was no partition to swap in.
+            rows.limit(0).write.mode("overwrite").parquet(path)
         return read_parquet(self.spark, rows.schema, path)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from parcel_ledger.session import apply_defaults
 from parcel_ledger.sources.filesystem import FileSystem, escape_glob
+from parcel_ledger.sources.tables import NO_FILE_IS_TOO_OLD
 from parcel_ledger.sources.upsert_table import LAST_BATCH, UpsertTable
 
 FILES_PER_BATCH = 10_000
@@ -28,8 +29,7 @@ def read_stream(
 ) -> DataFrame:
     """The Parquet files of a folder as they arrive, in batches of a bounded number of files."""
     reader = spark.readStream.schema(schema)
-    # By default Spark ignores files a week older than the newest one.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_IS_TOO_OLD)
     return reader.parquet(escape_glob(FileSystem(spark).require(folder)))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from parcel_ledger.cli import main
+from parcel_ledger.sources.warehouse import Warehouse
 from tests.builders import drop_files, raw_values, sound_line, workbook
 
 
@@ -24,7 +25,7 @@ def test_from_workbooks_to_reports(spark, run, tmp_path, caplog):
 
     assert run(f"run {inbox} {store} {warehouse}")[0] == 0
     assert "curated_invoice_lines fails not_null on net_amount" in caplog.text
-    assert spark.read.parquet(f"{tmp_path}/warehouse/audit/quality_report").count() == 45
+    assert Warehouse(spark, f"{tmp_path}/warehouse").read("audit", "quality_report").count() == 45
     assert "12.500000" in run(f"show weekly_spend {warehouse}")[1]
     assert "12.500000" in run(f"query account_statement {store}")[1]
     assert "has 1 rows" in run(f"follow shipment_cost {store} --output {tmp_path}/live")[1]
@@ -40,6 +41,10 @@ def test_from_workbooks_to_reports(spark, run, tmp_path, caplog):
     status, output = run(f"ingest {inbox} {store}")
     assert status == 1 and "broken.xlsx" in output and "BadZipFile" in output
 
+    status, output = run(f"compact {store}")
+    assert status == 0 and len(output.splitlines()) == 4
+    assert "FAILED" in run(f"query ingest_status {store}")[1]
+
 
 @pytest.mark.parametrize(
     "command",

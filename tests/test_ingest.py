@@ -102,16 +102,19 @@ def test_a_run_that_dies_leaves_nothing_visible(store, tmp_path, monkeypatch):
     assert sorted(row.bronze_row_id for row in store.rows().collect()) == [1, 2, 3, 4]
 
 
-def test_a_file_that_changes_after_hashing_is_not_loaded(store, tmp_path, monkeypatch):
-    inbox = drop_files(tmp_path / "inbox", {"a.xlsx": workbook(["old"])})
+def test_a_file_that_changes_or_vanishes_after_hashing_is_not_loaded(store, tmp_path, monkeypatch):
+    inbox = tmp_path / "inbox"
+    drop_files(inbox, {"a.xlsx": workbook(["old"]), "b.xlsx": workbook(["b"])})
 
-    def register_and_swap(files):
+    def register_and_meddle(files):
         RawStore.append_files(store, files)
-        drop_files(tmp_path / "inbox", {"a.xlsx": workbook(["new"])})
+        drop_files(inbox, {"a.xlsx": workbook(["new"])})
+        (inbox / "b.xlsx").unlink(missing_ok=True)
 
-    monkeypatch.setattr(store, "append_files", register_and_swap)
-    assert outcomes(ingest_invoices(store, inbox)) == {"a.xlsx": ("FAILED", 0)}
-    assert outcomes(ingest_invoices(store, inbox)) == {"a.xlsx": ("SUCCESS", 1)}
+    monkeypatch.setattr(store, "append_files", register_and_meddle)
+    failed = ("FAILED", 0)
+    assert outcomes(ingest_invoices(store, str(inbox))) == {"a.xlsx": failed, "b.xlsx": failed}
+    assert outcomes(ingest_invoices(store, str(inbox))) == {"a.xlsx": ("SUCCESS", 1)}
     assert visible(store) == [(1, "new")]
 
 

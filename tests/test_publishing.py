@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+
 from parcel_ledger.plans.publish import checked_build, publish_layers, quarantine_bad_lines
 from parcel_ledger.plans.quality import DECLARED_CHECKS, quality_report, raw_constraint_report
 from parcel_ledger.sources.raw_store import RawStore
@@ -62,6 +66,19 @@ def test_publishing_replaces_earlier_contents_and_offers_views(spark, tmp_path,
     assert {view: spark.table(view).count() for view in views} == views
 
 
+def test_a_write_that_fails_leaves_the_old_table(spark, warehouse):
+    warehouse.replace("gold", "numbers", spark.range(3))
+    warehouse.replace("gold", "neighbour", spark.range(7))
+    breaks_late = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("disk full"))
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        warehouse.replace("gold", "numbers", spark.range(100).select(breaks_late.alias("id")))
+    assert warehouse.read("gold", "numbers").count() == 3
+
+    assert warehouse.replace("gold", "numbers", spark.range(0)).count() == 0
+    assert warehouse.read("gold", "numbers").columns == ["id"]
+    assert warehouse.read("gold", "neighbour").count() == 7
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, tmp_path, warehouse):
     lines = [sound_line(), sound_line(net_amount=" 1,5 ", invoice_number="  "), sound_line()]
     store = RawStore(spark, write_store(tmp_path / "store", lines))
