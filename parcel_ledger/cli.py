@@ -16,8 +16,8 @@ from parcel_ledger import queries
 from parcel_ledger.errors import LedgerError, MissingInputError
 from parcel_ledger.operators.headers import column_names_from
 from parcel_ledger.operators.report_order import in_reading_order
-from parcel_ledger.plans import full_run, ingest, publish, quality
-from parcel_ledger.plans.models import all_models
+from parcel_ledger.plans import full_run, ingest, publish, quality, refresh
+from parcel_ledger.plans.models import all_models, raw_tables
 from parcel_ledger.schemas import FAILED, INVOICE_ROW
 from parcel_ledger.session import build_session
 from parcel_ledger.sources.header_files import read_header_file
@@ -29,6 +29,7 @@ from parcel_ledger.streaming.ingest import ingest_new_files
 from parcel_ledger.streaming.runner import read_stream
 
 _LAYERS = {model.name: model.layer for model in all_models()}
+_REFRESHED = {"weekly_spend": refresh.WeeklySpendTable, "shipment_cost": refresh.ShipmentCostTable}
 _STREAMS = {
     "curated_invoice_lines": streams.stream_curated_lines,
     "weekly_spend": streams.stream_weekly_spend,
@@ -125,6 +126,14 @@ def _follow(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> bool:
+    """Merge the loads that have succeeded since the last run into one report."""
+    table = _REFRESHED[args.table](spark, args.output)
+    report = refresh.merge_new_loads(RawStore.open(spark, args.store), table)
+    print(f"{args.table} has {report.count()} rows.")
+    return True
+
+
 def _compact(spark: SparkSession, args: Namespace) -> bool:
     """Merge the store's load history, and list the folders that can then be deleted."""
     for folder in RawStore.open(spark, args.store).compact():
@@ -151,11 +160,20 @@ def _query(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _sql(spark: SparkSession, args: Namespace) -> bool:
+    """Run a SQL statement over the published tables and the staging views."""
+    publish.offer_staging_views(raw_tables(RawStore.open(spark, args.store)))
+    publish.offer_published_views(Warehouse(spark, args.warehouse))
+    spark.sql(args.statement).show(args.rows, truncate=False)
+    return True
+
+
 _ARGUMENTS = {
     "path": {"help": "the drop folder"},
     "--store": {"required": True, "help": "folder of the raw store"},
     "--warehouse": {"required": True, "help": "folder of the published tables"},
     "--checkpoint": {"required": True, "help": "folder that remembers the files already seen"},
+    "--output": {"required": True, "help": "folder of the table and its progress"},
     "--archive": {"metavar": "FOLDER", "help": "move loaded files to FOLDER/YYYY-MM"},
     "--header": {"metavar": "CSV", "help": "name the wide table's columns by this file"},
     "--strict": {"action": "store_true", "help": "stop on an unreadable date or number"},
@@ -182,9 +200,9 @@ def _parser() -> ArgumentParser:
     command("run", _run, "path", "--store", "--warehouse", "--header", "--archive")
     command("check", _check, "--store")
     command("compact", _compact, "--store")
-    follow = command("follow", _follow, "--store")
-    follow.add_argument("table", choices=_STREAMS)
-    follow.add_argument("--output", required=True, help="folder of the table and its progress")
+    command("refresh", _refresh, "--store", "--output").add_argument("table", choices=_REFRESHED)
+    command("follow", _follow, "--store", "--output").add_argument("table", choices=_STREAMS)
+    command("sql", _sql, "--store", "--warehouse", "--rows").add_argument("statement")
     command("show", _show, "--warehouse", "--rows").add_argument("table", choices=_LAYERS)
     query = command("query", _query, "--store", "--rows")
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME", help="%(choices)s")

@@ -1,6 +1,6 @@
 """Hiding the raw rows of load attempts that never succeeded.
 
-``loads`` must have one row for each attempt. Both functions keep the same rows.
+``loads`` must have one row for each attempt.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from parcel_ledger.sources.scratch import materialize
 MAX_BROADCAST_LOADS = 1_000_000
 
 
-def _succeeded(loads: DataFrame) -> DataFrame:
+def succeeded_loads(loads: DataFrame) -> DataFrame:
+    """The ids of the attempts whose rows count."""
     return loads.where(has_status(SUCCESS)).select("load_event_id")
 
 
@@ -27,7 +28,7 @@ def only_loaded(rows: DataFrame, loads: DataFrame) -> DataFrame:
     This is an inner join because Spark moves a semi join below projections, and would then
     shuffle whole raw arrays where a report needs five fields.
     """
-    return rows.join(_succeeded(loads), "load_event_id")
+    return rows.join(succeeded_loads(loads), "load_event_id")
 
 
 def without_leftovers(rows: DataFrame, loads: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def without_leftovers(rows: DataFrame, loads: DataFrame) -> DataFrame:
     indeed few, dropping their rows takes no shuffle. Otherwise this falls back to the plain join.
     """
     stored = rows.select("load_event_id").distinct()
-    leftovers = materialize(stored.join(_succeeded(loads), "load_event_id", "left_anti"))
+    leftovers = materialize(stored.join(succeeded_loads(loads), "load_event_id", "left_anti"))
     if leftovers.count() > MAX_BROADCAST_LOADS:
         return only_loaded(rows, loads)
     return join_null_safe(rows, F.broadcast(leftovers), ["load_event_id"], "left_anti")

@@ -44,6 +44,19 @@ STAGING_VIEWS = {
 }
 
 
+def offer_staging_views(raw: Tables) -> None:
+    """Let the session's SQL read the ``raw_tables`` of a store under the names above."""
+    for view, table in STAGING_VIEWS.items():
+        raw[table].createOrReplaceTempView(view)
+
+
+def offer_published_views(warehouse: Warehouse) -> None:
+    """Let the session's SQL read each published line table and report under its name."""
+    for model in all_models():
+        if warehouse.has(model.layer, model.name):
+            warehouse.read(model.layer, model.name).createOrReplaceTempView(model.name)
+
+
 def _build_from(
     name: str,
     table: DataFrame,
@@ -75,8 +88,7 @@ def publish_layers(
     a report scans only its own few columns. No check is run.
     """
     raw = raw_tables(store)
-    for view, table in STAGING_VIEWS.items():
-        raw[table].createOrReplaceTempView(view)
+    offer_staging_views(raw)
 
     def publish(model: Model, source: DataFrame) -> DataFrame:
         return warehouse.replace(model.layer, model.name, model.build(source))

@@ -1,7 +1,7 @@
 """Reports that are kept current by merging in batches of new lines instead of being rebuilt.
 
-Every line must come in exactly one batch, and batches in rising order. Applying a batch again
-changes nothing, so a job that may have failed can simply be repeated.
+Every line must come in exactly one batch, and batches in rising order; ``merge_new_loads`` sees to
+that. Applying a batch again changes nothing, so a job that may have failed can simply be repeated.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from parcel_ledger.functions.charges import is_tracked
 from parcel_ledger.operators import reports
 from parcel_ledger.operators.combine import union_all
-from parcel_ledger.schemas import SHIPMENT_COST, WEEK_SHIPMENT, WEEKLY_SPEND
+from parcel_ledger.operators.lines import named_fields, typed_lines
+from parcel_ledger.operators.visibility import succeeded_loads
+from parcel_ledger.schemas import MERGED_LOAD, SHIPMENT_COST, WEEK_SHIPMENT, WEEKLY_SPEND
+from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.scratch import staged
 from parcel_ledger.sources.upsert_table import LAST_BATCH, UpsertTable
 
@@ -35,11 +38,16 @@ class ShipmentCostTable:
     """The shipment cost report. A batch writes only the shipments that it has lines for."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, SHIPMENT_COST, ["tracking_number"])
+        self.path = path
+        self._table = UpsertTable(spark, f"{path}/shipments", SHIPMENT_COST, ["tracking_number"])
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether the batch is applied."""
+        return self._table.has_batch(batch)
 
     def apply(self, lines: DataFrame, batch: int) -> None:
         """Insert the batch's new shipments, and update those that were billed before."""
-        if self._table.has_batch(batch):
+        if self.has_batch(batch):
             return
         with staged(reports.shipment_cost(lines)) as additions:
             touched = self._table.lookup(additions)
@@ -63,6 +71,7 @@ class WeeklySpendTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._weeks = UpsertTable(spark, f"{path}/weeks", WEEKLY_SPEND, ["week_start"])
         self._counted = UpsertTable(spark, f"{path}/shipments", WEEK_SHIPMENT, WEEK_SHIPMENT.names)
 
@@ -80,9 +89,13 @@ class WeeklySpendTable:
         recorded = self._counted.versions().where(F.col(LAST_BATCH) == batch)
         return recorded.groupBy("week_start").agg(F.count("*").alias("shipment_count"))
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether the batch is applied."""
+        return self._weeks.has_batch(batch)
+
     def apply(self, lines: DataFrame, batch: int) -> None:
         """Add the batch's lines to their invoice weeks, however late they are."""
-        if self._weeks.has_batch(batch):
+        if self.has_batch(batch):
             return
         with staged(reports.with_invoice_week(lines.select(*reports.WEEKLY_INPUTS))) as lines:
             new_shipments = self._count_new_shipments(lines, batch)
@@ -101,3 +114,36 @@ class WeeklySpendTable:
     def compact(self) -> list[str]:
         """Merge the batches so far, and return the folders that are no longer read."""
         return self._weeks.compact() + self._counted.compact()
+
+
+def _lines_of(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """The typed lines of the given loads."""
+    # A pass over two narrow columns finds their ids, and that range lets Parquet skip the arrays
+    # of all older rows.
+    row_id = F.col("bronze_row_id")
+    span = rows.join(loads, "load_event_id").agg(F.min(row_id), F.max(row_id)).first()
+    fields = named_fields(rows.where(row_id.between(*span)))
+    return typed_lines(fields.join(loads.select("load_event_id"), "load_event_id"))
+
+
+def merge_new_loads(store: RawStore, table: ShipmentCostTable | WeeklySpendTable) -> DataFrame:
+    """Apply the loads that have succeeded since the last call as one batch, and read the table.
+
+    It goes by loads and not by rows, so it can run while an ingest is under way. A batch's loads
+    are recorded before it is applied, and a call that died in between is finished by the next.
+    """
+    merged = UpsertTable(store.spark, f"{table.path}/loads", MERGED_LOAD, MERGED_LOAD.names)
+    succeeded, rows = succeeded_loads(store.loads()), store.rows()
+
+    def apply(batch: int) -> None:
+        if not table.has_batch(batch):
+            table.apply(_lines_of(rows, merged.versions().where(F.col(LAST_BATCH) == batch)), batch)
+
+    last = merged.last_batch()
+    if last >= 0:
+        apply(last)
+    new = succeeded.join(merged.versions(), "load_event_id", "left_anti")
+    if not new.isEmpty():
+        merged.upsert(new, last + 1)
+        apply(last + 1)
+    return table.read()

@@ -134,6 +134,8 @@ WEEKLY_SPEND = (
 
 WEEK_SHIPMENT = StructType().add("week_start", DateType()).add("tracking_number", StringType())
 
+MERGED_LOAD = StructType().add("load_event_id", StringType())
+
 DUPLICATE_CHARGES = (
     StructType()
     .add("invoice_number", StringType())

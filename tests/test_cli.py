@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shlex
+
 import pytest
 
 from parcel_ledger.cli import main
@@ -12,7 +14,7 @@ from tests.builders import drop_files, raw_values, sound_line, workbook
 @pytest.fixture
 def run(spark, capsys):
     def run_command(command: str) -> tuple[int, str]:
-        status = main(command.split())
+        status = main(shlex.split(command))
         return status, "".join(capsys.readouterr())
 
     return run_command
@@ -29,6 +31,9 @@ def test_from_workbooks_to_reports(spark, run, tmp_path, caplog):
     assert "12.500000" in run(f"show weekly_spend {warehouse}")[1]
     assert "12.500000" in run(f"query account_statement {store}")[1]
     assert "has 1 rows" in run(f"follow shipment_cost {store} --output {tmp_path}/live")[1]
+    assert "has 1 rows" in run(f"refresh shipment_cost {store} --output {tmp_path}/merged")[1]
+    statement = "SELECT max(status), sum(net_amount) FROM staged_loads JOIN curated_invoice_lines"
+    assert "SUCCESS" in run(f'sql "{statement} USING (load_event_id)" {store} {warehouse}')[1]
 
     status, output = run(f"check {store}")
     assert status == 1 and "3 checks failed" in output

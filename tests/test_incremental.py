@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcel_ledger.plans.refresh import ShipmentCostTable, WeeklySpendTable
+from parcel_ledger.plans.refresh import ShipmentCostTable, WeeklySpendTable, merge_new_loads
 from parcel_ledger.queries import reports
 from parcel_ledger.queries.inputs import lines_in
 from parcel_ledger.queries.lines import CURATED_INVOICE_LINES_SQL
@@ -85,6 +85,34 @@ def test_refreshing_equals_rebuilding(spark, folder, tmp_path, monkeypatch, kind
     assert_matches_sql(table.read().drop("last_batch"), sql, folder)
 
 
+@pytest.mark.parametrize(
+    ("kind", "amount"),
+    [(ShipmentCostTable, "total_shipment_cost"), (WeeklySpendTable, "total_net_amount")],
+)
+def test_each_load_is_merged_once_and_only_after_it_succeeds(
+    spark, store, tmp_path, monkeypatch, kind, amount
+):
+    def record(*states):
+        store.record_loads(frame(spark, states, LOAD_EVENT))
+
+    def merge():
+        report = merge_new_loads(store, kind(spark, str(tmp_path / "report")))
+        return [(row[amount], row.last_batch) for row in report.collect()]
+
+    rows = [raw_rows([sound_line(net_amount=10**n)], f"L{n}", first_id=n)[0] for n in range(3)]
+    store.append_rows(frame(spark, rows, INVOICE_ROW))
+    assert merge() == []
+    record(attempt("L0", "STARTED"), attempt("L1"))
+    assert merge() == merge() == [(10, 0)]
+
+    record(attempt("L0"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        die_after_next_upsert(patch)
+        merge()
+    record(attempt("L2"), attempt("L1", rows_read=1))
+    assert merge() == [(111, 2)]
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
