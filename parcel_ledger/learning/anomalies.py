@@ -84,8 +84,8 @@ def learned_shipment_anomalies(lines: DataFrame) -> DataFrame:
         sum_where(is_accessorial()).alias("surcharge_amount"),
         F.count_if(is_accessorial()).alias("surcharge_count"),
     ).withColumn("zone_number", parse_zone(F.col("zone")))
-    # asinh is a logarithm that also takes zero and negative amounts.
-    scaled = F.array(*map(F.asinh, TRAITS)).alias("scaled")
+    # asinh is a logarithm that also takes zero. Spark's overflows on large negative amounts.
+    scaled = F.array(*[F.signum(t) * F.asinh(F.abs(t)) for t in TRAITS]).alias("scaled")
     shown = ["tracking_number", "account_number", *TRAITS]
     shipments = materialize(shipments.select(*shown, scaled))
 

@@ -71,7 +71,9 @@ def clean_sheet_rows(
     """
     kept = kept_rows(decoded, min_filled)
     # Only the keys are numbered, so the cells are shuffled just once, to remove the repeats.
-    return fit_row_width(number_rows(kept.drop("cells")).join(kept, SHEET_ROW_KEY), width)
+    # Without the hint Spark would broadcast them, misled by how well they compress.
+    numbers = number_rows(kept.drop("cells")).hint("merge")
+    return fit_row_width(numbers.join(kept, SHEET_ROW_KEY), width)
 
 
 def count_kept_rows(decoded: DataFrame, min_filled: int = 1) -> DataFrame:

@@ -72,8 +72,9 @@ def append_raw_rows(store: RawStore, incoming: DataFrame, run_at: datetime) -> D
 
     previous_id = store.reserve_row_ids(admitted.count())
     placed = with_position(admitted.select("arrival_id"), "place", [], ["arrival_id"])
+    # Without the hint Spark would broadcast the JSON, misled by how well it compresses.
     store.append_rows(
-        incoming.join(placed, "arrival_id").withColumns(
+        incoming.join(placed.hint("shuffle_hash"), "arrival_id").withColumns(
             {
                 "bronze_row_id": F.col("place") + previous_id,
                 "raw_values": cells_from_json(F.col("raw_json")),

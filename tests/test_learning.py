@@ -157,3 +157,10 @@ def test_planted_anomalies_rank_first_even_where_no_single_value_is_extreme(spar
     assert {row["main_reason"] for row in ranked[:2]} <= {"total_shipment_cost", "billed_weight"}
     scores = [row["anomaly_score"] for row in ranked]
     assert scores == sorted(scores, reverse=True)
+
+
+def test_an_absurd_credit_is_the_top_anomaly(spark):
+    lines = [base_charge(n % 7 + 1, 2, n + 5, tracking_number=n) for n in range(50)]
+    lines.append(base_charge(1, 2, "-999999999999", tracking_number="absurd"))
+    ranked = records(anomalies.learned_shipment_anomalies(lines_of(spark, lines)), "review_rank")
+    assert ranked[0]["tracking_number"] == "absurd"

@@ -11,6 +11,7 @@ from parcel_ledger.operators.lines import curated_lines
 from parcel_ledger.plans import models
 from parcel_ledger.queries.inputs import fields_in, lines_in
 from parcel_ledger.queries.lines import STAGED_ROWS_SQL, curated_invoice_lines, staged_rows
+from parcel_ledger.queries.sheet_rows import clean_sheet_rows
 from parcel_ledger.sources.upsert_table import UpsertTable
 from tests.builders import sound_line, write_store
 from tests.comparison import assert_matches_sql
@@ -81,6 +82,11 @@ def test_reports_prune_and_filter_the_curated_table(spark, sample_folder, explai
     assert re.search(r"ReadSchema: (.*)", plan)[1].count(":") == 5
 
 
+def test_sheet_cells_are_never_broadcast(spark, sample_folder, explain):
+    plan = explain(clean_sheet_rows(spark, sample_folder), "formatted")
+    assert not re.search(r"BroadcastExchange\nInput .*cells", plan)
+
+
 def test_scoring_needs_no_cross_join_or_global_window(lines, explain):
     plan = explain(outliers.shipment_cost_outliers(reports.shipment_cost(lines)))
     assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|Window", plan)
