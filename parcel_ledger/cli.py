@@ -54,25 +54,30 @@ def _column_names(spark: SparkSession, args: Namespace) -> list[str] | None:
     return column_names_from(read_header_file(spark, args.header)) if args.header else None
 
 
-def _ingest(spark: SparkSession, args: Namespace) -> bool:
-    """Load a folder of workbooks, or one file, into the raw store."""
-    options = ingest.IngestOptions(archive=args.archive)
-    results = ingest.ingest_invoices(RawStore(spark, args.store), args.path, options)
+def _report_ingest(store: RawStore, results: DataFrame) -> bool:
+    """Print the files and rows for each ``outcome``, and why any failed. True if none did."""
     totals = [F.count("*").alias("files"), F.sum("rows_inserted").alias("rows_inserted")]
     results.groupBy("outcome").agg(*totals).orderBy("outcome").show()
     failed = results.where(F.col("outcome") == FAILED).select("path", "load_event_id")
     if failed.isEmpty():
         return True
-    reasons = failed.join(RawStore(spark, args.store).loads(), "load_event_id")
+    reasons = failed.join(store.loads(), "load_event_id")
     reasons.select("path", "error_message").orderBy("path").show(truncate=False)
     return False
 
 
+def _ingest(spark: SparkSession, args: Namespace) -> bool:
+    """Load a folder of workbooks, or one file, into the raw store."""
+    store, options = RawStore(spark, args.store), ingest.IngestOptions(archive=args.archive)
+    return _report_ingest(store, ingest.ingest_invoices(store, args.path, options))
+
+
 def _ingest_new(spark: SparkSession, args: Namespace) -> bool:
     """Load only the workbooks that have arrived in a folder since the last run."""
-    options = ingest.IngestOptions(archive=args.archive)
-    ingest_new_files(RawStore(spark, args.store), args.path, args.checkpoint, options)
-    return True
+    store, options = RawStore(spark, args.store), ingest.IngestOptions(archive=args.archive)
+    attempts = ingest_new_files(store, args.path, args.checkpoint, options)
+    names = {"status": "outcome", "original_filename": "path"}
+    return _report_ingest(store, attempts.join(store.files(), "file_id").withColumnsRenamed(names))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> bool:

@@ -50,6 +50,7 @@ def predict_adjustments(lines: DataFrame, train_before: date) -> DataFrame:
 
     A logistic regression is fitted to the shipments first billed before the date. Shipments with
     equal inputs are merged into one weighted example, which shrinks what each iteration reads.
+    It takes ``typed_lines``, because the published curated table leaves out the dimensions.
     """
     extra_charge = (F.col("charge_category_code") == "ADJ") & (F.col("net_amount") > 0)
     rated = rated_shipments(

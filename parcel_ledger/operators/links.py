@@ -1,4 +1,7 @@
-"""Parcels that belong together, as returns of one another or as parts of a consignment."""
+"""Parcels that belong together, as returns of one another or as parts of a consignment.
+
+These take ``typed_lines``, because the published curated table leaves out the link fields.
+"""
 
 from __future__ import annotations
 

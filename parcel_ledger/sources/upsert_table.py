@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,19 +33,22 @@ class UpsertTable:
         self._stored_schema = StructType(list(schema.fields)).add(LAST_BATCH, IntegerType())
         self._keys = list(keys)
 
-    def _complete(self, kind: str) -> list[int]:
+    def _complete(self, kind: str) -> dict[int, str]:
+        """The finished folders of one kind by their number, in rising order."""
         markers = FileSystem(self._spark).glob(self.path, f"{kind}-*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
+        folders = map(posixpath.dirname, markers)
+        return dict(sorted((int(posixpath.basename(f).split("-")[1]), f) for f in folders))
 
     def _live_folders(self) -> dict[int, str]:
         """The newest snapshot and the batches after it, by number."""
-        live = {n: f"{self.path}/snapshot-{n}" for n in self._complete("snapshot")[-1:]}
-        covered = max(live, default=-1)
-        return live | {n: f"{self.path}/batch-{n}" for n in self._complete("batch") if n > covered}
+        snapshots = self._complete("snapshot")
+        covered = max(snapshots, default=-1)
+        return {n: f for n, f in (self._complete("batch") | snapshots).items() if n >= covered}
 
     def _write(self, rows: DataFrame, name: str) -> None:
+        """Every try gets a new folder, so what a dead one left is neither read nor removed."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{name}")
+        writer.parquet(f"{self.path}/{name}-{uuid.uuid4().hex[:12]}")
 
     def last_batch(self) -> int:
         """The number of the newest complete batch, or -1 for an empty table."""

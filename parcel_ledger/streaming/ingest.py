@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcel_ledger.plans.ingest import IngestOptions, ingest_files
 from parcel_ledger.sources.drop_folder import overlooked_workbooks, stream_drop_folder
@@ -17,15 +20,14 @@ def ingest_new_files(
     checkpoint: str,
     options: IngestOptions = IngestOptions(),
     files_per_batch: int = FILES_PER_BATCH,
-) -> None:
-    """Load the folder's new workbooks, without opening those that earlier runs have seen.
+) -> DataFrame:
+    """Load the folder's new workbooks, and return the attempts that this run made.
 
-    The checkpoint remembers names and the store remembers content, so a replayed batch adds
-    nothing: what it loaded is skipped, and what has failed since the checkpoint was created is not
-    tried again. New bytes under a name already seen are not noticed; load those with
-    ``ingest_invoices``.
+    Files that earlier runs have seen are not opened, so new bytes under an old name go unnoticed;
+    load those with ``ingest_invoices``. A replayed batch adds nothing: what it loaded is skipped,
+    and what has failed since the checkpoint was created is not tried again.
     """
-    spark = store.spark
+    spark, started_at = store.spark, datetime.now(UTC)
 
     def load(files: DataFrame, _batch: int | None = None) -> None:
         stream_created_at = FileSystem(spark).modified_at(f"{checkpoint}/metadata")
@@ -35,3 +37,4 @@ def ingest_new_files(
     run_available(spark, arrivals.writeStream.foreachBatch(load), checkpoint)
     if (overlooked := overlooked_workbooks(spark, folder)) is not None:
         load(overlooked)
+    return store.loads().where(F.col("started_at") >= F.lit(started_at))

@@ -56,7 +56,9 @@ def test_upserts_are_whole_ordered_and_applied_once(spark, tmp_path):
     table.upsert(frame(spark, [(None, 3), ("b", 3)], schema), 3)
     with pytest.raises(ValueError, match="too late"):
         table.upsert(frame(spark, [("a", 2)], schema), 2)
-    assert table.compact() == [f"{tmp_path}/batch-1", f"{tmp_path}/batch-3"]
+    finished = sorted(f"file:{marker.parent}" for marker in tmp_path.glob("batch-*/_SUCCESS"))
+    assert table.compact() == finished and len(finished) == 2
+    assert (tmp_path / "batch-3" / "part-0.parquet").exists()
     table.upsert(frame(spark, [("b", 4)], schema), 4)
     assert set(table.read().collect()) == {("a", 1, 1), (None, 3, 3), ("b", 4, 4)}
     assert table.versions().count() == 4

@@ -158,7 +158,7 @@ def test_the_stream_loads_each_arrival_once(store, tmp_path, monkeypatch):
     late = {"copy.xlsx": workbook(["a"]), "late.xlsx": workbook(["late"])}
     drop_files(inbox, late | {"_odd.xlsx": workbook(["odd"]), "empty.xlsx": b""})
     os.utime(inbox / "late.xlsx", (1e9, 1e9))
-    for _ in range(2):
-        streaming.ingest_new_files(store, str(inbox), checkpoint)
+    for attempts in (3, 0):
+        assert streaming.ingest_new_files(store, str(inbox), checkpoint).count() == attempts
         assert visible(store) == [(1, "a"), (1, "late"), (1, "odd")]
         assert statuses(store) == ["FAILED"] * 2 + ["SUCCESS"] * 3
