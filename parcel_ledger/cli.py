@@ -9,6 +9,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,6 +171,8 @@ def _sql(spark: SparkSession, args: Namespace) -> bool:
     """Run a SQL statement over the published tables and the staging views."""
     publish.offer_staging_views(raw_tables(RawStore.open(spark, args.store)))
     publish.offer_published_views(Warehouse(spark, args.warehouse))
+    # A wrong statement is reported by ``main``; PySpark would log it again with a stack trace.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     spark.sql(args.statement).show(args.rows, truncate=False)
     return True
 
@@ -220,6 +224,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         return 0 if args.action(SparkSession.getActiveSession() or build_session(), args) else 1
-    except LedgerError as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (LedgerError, AnalysisException) as error:
+        # Spark appends the whole query plan after the first line.
+        print(f"error: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 2

@@ -8,7 +8,7 @@ import pytest
 
 from parcel_ledger.cli import main
 from parcel_ledger.sources.warehouse import Warehouse
-from tests.builders import drop_files, raw_values, sound_line, workbook
+from tests.builders import drop_files, raw_values, sound_line, workbook, write_store
 
 
 @pytest.fixture
@@ -63,3 +63,10 @@ def test_from_workbooks_to_reports(spark, run, tmp_path, caplog):
 def test_a_wrong_path_is_reported_without_a_traceback(run, tmp_path, command):
     status, output = run(command.format(tmp_path / "missing"))
     assert status == 2 and output.startswith("error:")
+
+
+@pytest.mark.parametrize("statement", ["SELEC 1", "SELECT typo FROM staged_loads"])
+def test_wrong_sql_is_reported_in_one_line(run, tmp_path, statement):
+    store = write_store(tmp_path, [])
+    status, output = run(f'sql "{statement}" --store {store} --warehouse {store}/published')
+    assert status == 2 and output.startswith("error:") and len(output.splitlines()) == 1
