@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from pathlib import Path
@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from parcel_ledger.llm.frames import tuples
-from parcel_ledger.llm.token_ids import ID_BYTES, load_encoder
+from parcel_ledger.llm.token_ids import ID_TYPE, Encoder, load_encoder
 
 _PLACED = pa.schema(
     {
@@ -81,12 +80,13 @@ def _lowest_bit(bits: int) -> int:
 
 
 def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[_Piece]:
-    for number, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
-        part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-        yield _Piece(doc_id, number, start, len(part) // ID_BYTES, part)
+    width = ID_TYPE.itemsize
+    for number, start in enumerate(range(0, len(ids) // width, capacity)):
+        part = ids[start * width : (start + capacity) * width]
+        yield _Piece(doc_id, number, start, len(part) // width, part)
 
 
-def _worker_encoder(shared: dict) -> Callable[[bytes], bytes]:
+def _worker_encoder(shared: dict) -> Encoder:
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     if "encoder" not in shared:
         shared["encoder"] = load_encoder(shared["definition"])
@@ -119,23 +119,25 @@ def pack_documents(
         raise ValueError("capacity and open_bins must be positive")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
-    end = end_id.to_bytes(ID_BYTES, "little")
+    end = end_id.to_bytes(ID_TYPE.itemsize, "little")
+
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:
+        for batch in batches:
+            partitions, doc_ids, texts = batch.columns
+            ids = _worker_encoder(shared.value)(texts)
+            yield from zip(partitions.to_pylist(), doc_ids.to_pylist(), ids)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for partition, rows in groupby(tuples(batches), itemgetter(0)):
-            encode = _worker_encoder(shared.value)
+        for partition, rows in groupby(encoded(batches), itemgetter(0)):
             bins = OpenBins(capacity, open_bins, first_bin=partition << 32)
-            pieces = chain.from_iterable(
-                _cut(doc_id, encode(text or b"") + end, capacity) for _, doc_id, text in rows
-            )
+            pieces = chain.from_iterable(_cut(doc, ids + end, capacity) for _, doc, ids in rows)
             for ahead in batched(pieces, open_bins):
                 longest_first = sorted(ahead, key=lambda piece: -piece.length)
                 placed = [(*piece, *bins.place(piece.length)) for piece in longest_first]
                 yield pa.record_batch(list(zip(*placed)), schema=_PLACED)
 
-    return documents.select(
-        F.spark_partition_id(), F.col("doc_id").cast("long"), F.col("text").cast("binary")
-    ).mapInArrow(pack, from_arrow_schema(_PLACED))
+    rows = documents.select(F.spark_partition_id(), F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(pack, from_arrow_schema(_PLACED))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

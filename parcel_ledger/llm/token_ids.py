@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import json
 import re
-import struct
-from collections.abc import Callable
-from itertools import islice
+import string
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-ID_BYTES = 4
+from parcel_ledger.llm.arrays import ranges
+from parcel_ledger.llm.texts import Texts, byte_set, chunks
 
-# The most words that one worker remembers, at about 130 bytes each, and their greatest length.
-_CACHED_WORDS = 1_300_000
-_CACHED_WORD_BYTES = 48
+ID_TYPE = np.dtype("<u4")
+
+# Given a column of texts, yields the ids of each. A null text has none.
+Encoder = Callable[[pa.Array], Iterator[bytes]]
+
+# A worker remembers up to this many words and this many of their ids, in 64 MB each.
+CACHED_WORDS = 1 << 22
+CACHED_IDS = 1 << 24
 
 # The settings of a tokenizer that folds case, drops white space, and parts letters from marks.
 _WORD_NORMALIZERS = [
@@ -31,43 +39,96 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# The letters of ASCII and Latin-1 in UTF-8, then marks that cannot start a special token.
-_LETTERS_THEN_MARKS = re.compile(rb"((?:[A-Za-z]|\xc3[^\x97\xb7])++)([!-&(-/:;?]*)")
 
+# What such a tokenizer makes of each byte. Apostrophes, the start of a special token and all
+# characters beyond Latin-1 depend on their neighbours, and are left to the tokenizer.
+_SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
+_MEMBERS = string.whitespace, string.ascii_letters, string.digits, re.sub("['<]", "", string.punctuation)
+_KINDS = np.select([byte_set(m.encode()) for m in _MEMBERS], [*range(_OTHER)], _OTHER).astype("u1")
+_LATIN_LETTERS = [letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha()]
+_ENDS_LATIN_LETTER = byte_set(bytes(letter.encode()[1] for letter in _LATIN_LETTERS))
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
 
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
-def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
+def _split(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start and end of each of the tokenizer's words, and whether it may split it further."""
+    kinds = _KINDS.take(texts.data)
+    latin = np.flatnonzero(texts.data == 0xC3)
+    latin = latin[_ENDS_LATIN_LETTER[texts.data[latin + 1]]]
+    kinds[latin] = kinds[latin + 1] = _LETTER
+    if len(others := np.flatnonzero(kinds == _OTHER)):
+        starts, ends = texts.words()
+        whole = np.unique(np.searchsorted(ends, others))
+        kinds[ranges(starts[whole], (ends - starts)[whole])] = _OTHER
+    bounds = np.flatnonzero((kinds != np.roll(kinds, 1)) | (kinds == _DIGIT))
+    words = np.flatnonzero(kinds[bounds] != _SPACE)
+    starts = bounds[words]
+    return starts, bounds[words + 1], kinds[starts] == _OTHER
 
-class _WordCache(dict[bytes, bytes]):
-    """The ids of the words seen so far. ``Word,`` is put together from ``word`` and ``,``."""
+
+class _WordCache:
+    """Encodes word by word, and asks the tokenizer only about words that it does not remember.
+
+    A word is known by its 64-bit hash. Its slot holds that, and where its ids lie in a pool.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            ids = _packed([token.id for token in self._merge(word.decode())])
-        elif (parts := _LETTERS_THEN_MARKS.fullmatch(word)) and parts[1].lower() != word:
-            ids = self[parts[1].lower()] + self[parts[2]]
-        else:
-            ids = _encode_whole(self._tokenizer, word)
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        if len(self) > _CACHED_WORDS:
-            # Frequent words are met early, so the older half is the better one.
-            older = list(islice(self.items(), _CACHED_WORDS // 2))
-            self.clear()
-            self.update(older)
-        return b"".join(map(self.__getitem__, text.split()))
+        self._slots = np.zeros((CACHED_WORDS, 2), np.int64)
+        self._pool = np.empty(CACHED_IDS, ID_TYPE)
+        self._used = 0
+        spelled = tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(_LATIN_LETTERS).lower())
+        self._spelling = {ord(letter): text for letter, (text, _) in zip(_LATIN_LETTERS, spelled)}
+
+    def __call__(self, column: pa.Array) -> Iterator[bytes]:
+        for rows, texts in chunks(column):
+            yield from self._encode(texts, Texts(column[rows], fold_case=True))
+
+    def _encode(self, texts: Texts, folded: Texts) -> Iterator[bytes]:
+        starts, ends, is_other = _split(texts)
+        hashes = folded.hashes(starts, ends)
+        hashes[is_other] = texts.hashes(starts[is_other], ends[is_other])
+        keys = hashes.view(np.int64)
+        known, places = self._slots.take(keys & (CACHED_WORDS - 1), axis=0).T
+
+        missing = np.flatnonzero(known != keys)
+        new_keys, first, copies = np.unique(keys[missing], return_index=True, return_inverse=True)
+        new = missing[first]
+        new_places = self._store(self._ask(texts, starts[new], ends[new], is_other[new]))
+        self._slots[new_keys & (CACHED_WORDS - 1)] = np.column_stack([new_keys, new_places])
+        places[missing] = new_places[copies]
+
+        counts = places & 0xFFFFFFFF
+        ids = self._pool.take(ranges(places >> 32, counts))
+        if self._used > CACHED_IDS:
+            self._slots[:], self._used = 0, 0
+        bounds = np.append(0, np.cumsum(counts))[np.searchsorted(starts, [0, *texts.ends])]
+        return (ids[start:end].tobytes() for start, end in pairwise(bounds.tolist()))
+
+    def _ask(
+        self, texts: Texts, starts: np.ndarray, ends: np.ndarray, is_other: np.ndarray
+    ) -> list[list[int]]:
+        data, merge, answers = texts.data.tobytes(), self._tokenizer.model.tokenize, []
+        for start, end, needs_all_steps in zip(starts.tolist(), ends.tolist(), is_other.tolist()):
+            if needs_all_steps:
+                answers.append(_encode_whole(self._tokenizer, data[start:end]))
+            else:
+                word = data[start:end].lower().decode()
+                tokens = merge(word if word.isascii() else word.translate(self._spelling))
+                answers.append([token.id for token in tokens])
+        return answers
+
+    def _store(self, answers: list[list[int]]) -> np.ndarray:
+        """Add lists of ids to the pool, and return the offset and length of each as one number."""
+        counts = np.fromiter(map(len, answers), np.int64)
+        start, self._used = self._used, self._used + counts.sum()
+        if self._used > len(self._pool):
+            self._pool = np.resize(self._pool, self._used)
+        self._pool[start : self._used] = np.fromiter(chain.from_iterable(answers), ID_TYPE)
+        return (start + np.cumsum(counts) - counts) << 32 | counts
 
 
 def _encodes_word_by_word(settings: dict) -> bool:
@@ -78,8 +139,8 @@ def _encodes_word_by_word(settings: dict) -> bool:
     )
 
 
-def load_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to ids, given the content of a ``tokenizers`` JSON file.
+def load_encoder(definition: str) -> Encoder:
+    """An encoder for the content of a ``tokenizers`` JSON file.
 
     It never truncates, pads or adds special tokens. If the settings show that a word's ids do not
     depend on its neighbours, each distinct word is encoded once, with the same result.
@@ -88,5 +149,10 @@ def load_encoder(definition: str) -> Callable[[bytes], bytes]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _encodes_word_by_word(json.loads(definition)):
-        return _WordCache(tokenizer).encode
-    return lambda text: _encode_whole(tokenizer, text)
+        return _WordCache(tokenizer)
+
+    def encode(column: pa.Array) -> Iterator[bytes]:
+        for text in column.cast(pa.large_binary()).to_pylist():
+            yield np.array(_encode_whole(tokenizer, text or b""), ID_TYPE).tobytes()
+
+    return encode
