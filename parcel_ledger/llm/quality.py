@@ -83,7 +83,7 @@ def fit_log_ratios(
     trusted: DataFrame,
     *,
     buckets: int = 1 << 18,
-    prior: float = 2.0,
+    prior: float = 8.0,
     max_trusted: int = 500_000,
 ) -> np.ndarray:
     """For each bucket of hashed words and word pairs, the log of trusted over raw probability.
@@ -135,7 +135,7 @@ def judge_quality(
     documents: DataFrame,
     log_ratios: np.ndarray,
     *,
-    min_score: float = -0.2,
+    min_score: float = -0.15,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
