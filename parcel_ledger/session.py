@@ -17,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+# On a cluster a shuffle starts with this many partitions, which Spark merges where they are small.
+CLUSTER_PARTITIONS = 8192
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,9 +32,20 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     apply_defaults(spark, RECOMMENDED_SETTINGS)
+    if not spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        apply_defaults(spark, {_INITIAL_PARTITIONS: str(CLUSTER_PARTITIONS)})
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with.
+
+    Pass it to ``repartition`` for rows that are small but stand for much work. Spark would
+    otherwise merge their partitions by size.
+    """
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+
+
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Set those of the settings that the session has not set itself, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,9 @@ from parcel_ledger.sources.tables import read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders of the tables that were written in the innermost ``scratch_scope``.
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -41,14 +46,44 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
-def _write_and_read(frame: DataFrame, empty_folder: str) -> DataFrame:
-    frame.write.mode("append").parquet(empty_folder)
-    return read_parquet(frame.sparkSession, frame.schema, empty_folder)
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.mode("append").parquet(folder)
+    return read_parquet(frame.sparkSession, frame.schema, folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the rows once, now, and return them as a table that lasts for the application."""
-    return _write_and_read(frame, scratch_folder(frame.sparkSession, "table"))
+    """Compute the rows once, now, and return them as a table.
+
+    It lasts to the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    return materialize_all([frame])
+
+
+def materialize_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """``materialize`` the union of one or more frames, holding only one of them at a time."""
+    folder = None
+    for frame in frames:
+        if not folder:
+            folder = _new_folder(frame.sparkSession, "table")
+            _scoped_folders.get([]).append(folder)
+        table = _write_and_read(frame, folder.path)
+    return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that this thread materializes in the block when the block ends.
+
+    It yields a ``materialize`` for the result, whose table outlasts the block.
+    """
+    keep, folders = partial(copy_context().run, materialize), []
+    entered = _scoped_folders.set(folders)
+    try:
+        yield keep
+    finally:
+        _scoped_folders.reset(entered)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager

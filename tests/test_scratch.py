@@ -31,6 +31,14 @@ def test_a_staged_table_is_removed_even_after_an_error(spark, shared):
     assert [path.name for path in shared.iterdir()] == ["another job's file"]
 
 
+def test_a_scope_removes_its_tables_except_the_result(spark, shared):
+    with scratch.scratch_scope():
+        with scratch.scratch_scope() as keep:
+            result = keep(scratch.materialize(spark.range(10)))
+        assert result.count() == 10 and len(list(shared.iterdir())) == 2
+    assert [path.name for path in shared.iterdir()] == ["another job's file"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(LedgerError, match="spark.checkpoint.dir"):
