@@ -38,14 +38,18 @@ def mean(amount: Column | str) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
-def deviation(amount: Column | str) -> Column:
-    """The population standard deviation; exactly 0 for equal values, despite rounding."""
-    return F.when(F.min(amount) == F.max(amount), 0.0).otherwise(F.stddev_pop(amount))
+def above_mean(amount: Column | str, total: Column | str, count: Column | str) -> Column:
+    """How far the amount lies above the mean of ``count`` amounts with this ``total``.
+
+    The subtraction is exact, so a small spread around a large mean loses no digits, and equal
+    amounts give exactly 0.
+    """
+    return ratio(_column(amount) * _column(count) - _column(total), count)
 
 
-def z_score(amount: Column | str, centre: Column | str, spread: Column | str) -> Column:
-    """How many deviations the amount lies above the centre; null if the deviation is 0."""
-    return ratio(_column(amount).cast("double") - _column(centre), spread)
+def deviation(distance: Column | str) -> Column:
+    """The population standard deviation, from each amount's distance to the mean."""
+    return F.sqrt(F.avg(F.pow(distance, 2)))
 
 
 def reaches(score: Column | str, threshold: float) -> Column:

@@ -5,29 +5,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from parcel_ledger.functions.measures import deviation, mean, ratio, reaches, z_score
+from parcel_ledger.functions.measures import above_mean, deviation, ratio, reaches
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.operators.shipments import COST, rated_shipments
-from parcel_ledger.sources.scratch import materialize
+from parcel_ledger.sources.scratch import materialize, staged
 
 OUTLIER_THRESHOLD = 3.0
 MIN_PEERS = 30
 PEER_KEY = ("service_code", "zone", "invoice_currency_code")
 
 
-def shipment_cost_stats(shipments: DataFrame, *extra: Column) -> DataFrame:
+def _totals() -> Column:
+    """The exact ``total`` and the ``count`` of a group's known costs."""
+    return F.struct(F.sum(COST).alias("total"), F.count(COST).alias("count")).alias("totals")
+
+
+def _distance(totals: Column) -> Column:
+    return above_mean(COST, totals["total"], totals["count"])
+
+
+def _mean(totals: Column) -> Column:
+    return ratio(totals["total"], totals["count"])
+
+
+def _statistics(shipments: DataFrame) -> DataFrame:
+    """One row with the ``totals`` and ``std_cost``. The mean takes one pass, the spread another."""
+    totals = shipments.agg(_totals()).scalar()
+    costs = shipments.select(COST, totals.alias("totals"))
+    spread = costs.agg(deviation(_distance(F.col("totals"))).alias("std_cost"))
+    return spread.withColumn("totals", totals)
+
+
+def shipment_cost_stats(shipments: DataFrame) -> DataFrame:
     """One row with the mean and population standard deviation of the known costs."""
-    return shipments.agg(mean(COST).alias("avg_cost"), deviation(COST).alias("std_cost"), *extra)
+    return _statistics(shipments).select(_mean(F.col("totals")).alias("avg_cost"), "std_cost")
 
 
 def score_shipments(shipments: DataFrame) -> DataFrame:
     """Add ``avg_cost``, ``std_cost`` and each shipment's ``z_score``.
 
-    The statistics are a scalar subquery, so the shipments are read twice and never shuffled.
+    The statistics are a scalar subquery, so the shipments are never shuffled.
     """
-    stats = shipment_cost_stats(shipments).select(F.struct("avg_cost", "std_cost")).scalar()
-    with_stats = shipments.withColumn("_stats", stats).select(*shipments.columns, "_stats.*")
-    return with_stats.withColumn("z_score", z_score(COST, "avg_cost", "std_cost"))
+    stats = _statistics(shipments).select(F.struct("totals", "std_cost")).scalar()
+    totals, spread = F.col("_stats.totals"), F.col("_stats.std_cost")
+    scores = {"avg_cost": _mean(totals), "std_cost": spread, "z_score": ratio(_distance(totals), spread)}
+    return shipments.withColumn("_stats", stats).withColumns(scores).drop("_stats")
 
 
 def shipment_cost_outliers(shipments: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
@@ -39,15 +61,15 @@ def shipment_cost_outliers(shipments: DataFrame, threshold: float = OUTLIER_THRE
 def _screen(histogram: DataFrame, threshold: float) -> Row:
     """The statistics of costs given with their ``count``, and whether any cost is an outlier."""
     cost, count = F.col(COST), F.col("count")
-    centre = histogram.agg(ratio(F.sum(cost * count), F.sum(count))).scalar()
-    squares = F.sum(count * F.pow(cost - F.col("avg_cost"), 2))
-    stats = histogram.withColumn("avg_cost", centre).agg(
-        F.max("avg_cost").alias("avg_cost"),
-        F.when(F.count("*") > 1, F.sqrt(ratio(squares, F.sum(count)))).alias("std_cost"),
-        F.max(cost).alias("top_cost"),
-    )
-    finds = reaches(z_score("top_cost", "avg_cost", "std_cost"), threshold)
-    return stats.withColumn("finds_outliers", finds).first()
+    total, size = histogram.agg(F.sum(cost * count), F.sum(count)).first()
+    distance = above_mean(cost, F.lit(total), F.lit(size))
+    spread = F.sqrt(ratio(F.sum(count * F.pow(distance, 2)), F.lit(size)))
+    return histogram.agg(
+        F.lit(total).alias("total"),
+        F.lit(size).alias("size"),
+        spread.alias("std_cost"),
+        reaches(ratio(F.max(distance), spread), threshold).alias("finds_outliers"),
+    ).first()
 
 
 def repeated_outlier_screen(
@@ -61,16 +83,17 @@ def repeated_outlier_screen(
     """
     known = shipments.select("tracking_number", COST).where(F.col(COST).isNotNull())
     costs = materialize(known)
-    histogram = materialize(costs.groupBy(COST).count())
 
     def score(screen: Row) -> Column:
-        return z_score(COST, F.lit(screen.avg_cost), F.lit(screen.std_cost))
+        distance = above_mean(COST, F.lit(screen.total), F.lit(screen.size))
+        return ratio(distance, F.lit(screen.std_cost))
 
     screens: list[Row] = []
-    remaining = histogram
-    while (screen := _screen(remaining, threshold)).finds_outliers:
-        screens.append(screen)
-        remaining = histogram.where(~reaches(score(screen), threshold))
+    with staged(costs.groupBy(COST).count()) as histogram:
+        remaining = histogram
+        while (screen := _screen(remaining, threshold)).finds_outliers:
+            screens.append(screen)
+            remaining = histogram.where(~reaches(score(screen), threshold))
 
     findings = [
         F.when(reaches(score(screen), threshold), F.struct(F.lit(number), score(screen)))
@@ -89,17 +112,20 @@ def peer_cost_outliers(
     """Shipments that are costly for their own service, zone and currency."""
     rated = rated_shipments(lines, PEER_KEY).where(F.col(COST).isNotNull())
     shipments = materialize(rated.select("tracking_number", *PEER_KEY, COST))
-    peers = shipments.groupBy(*PEER_KEY).agg(
-        F.count("*").alias("peer_count"),
-        mean(COST).alias("peer_avg_cost"),
-        deviation(COST).alias("peer_std_cost"),
+    totals = F.col("totals")
+
+    def with_peers(peers: DataFrame) -> DataFrame:
+        sized = peers.withColumn("peer_count", totals["count"]).where(totals["count"] >= min_peers)
+        return join_group_summary(
+            shipments, sized, PEER_KEY, group_size="peer_count", spread_by="tracking_number"
+        )
+
+    centred = with_peers(shipments.groupBy(*PEER_KEY).agg(_totals()))
+    spreads = centred.groupBy(*PEER_KEY, totals).agg(deviation(_distance(totals)).alias("spread"))
+    scored = with_peers(spreads).select(
+        *shipments.columns,
+        "peer_count",
+        _mean(totals).alias("peer_avg_cost"),
+        ratio(_distance(totals), "spread").alias("z_score"),
     )
-    compared = join_group_summary(
-        shipments,
-        peers.where(F.col("peer_count") >= min_peers),
-        PEER_KEY,
-        group_size="peer_count",
-        spread_by="tracking_number",
-    )
-    scored = compared.withColumn("z_score", z_score(COST, "peer_avg_cost", "peer_std_cost"))
-    return scored.where(reaches("z_score", threshold)).drop("peer_std_cost")
+    return scored.where(reaches("z_score", threshold))

@@ -94,9 +94,13 @@ def test_load_audit_summary(lines):
     assert audit[4:] == (12, 10, 2, 3, august(23), august(25), 46, -5.5, 51.5)
 
 
-def shipments_costing(spark, costs):
+def lines_costing(spark, costs):
     lines = [{"tracking_number": n, "net_amount": cost} for n, cost in enumerate(costs)]
-    return reports.shipment_cost(lines_of(spark, lines))
+    return lines_of(spark, [line | {"billed_weight": 1} for line in lines])
+
+
+def shipments_costing(spark, costs):
+    return reports.shipment_cost(lines_costing(spark, costs))
 
 
 @pytest.mark.parametrize(
@@ -114,6 +118,33 @@ def test_outliers_start_at_exactly_three_deviations_above_the_mean(spark, costs,
         assert [row.tracking_number for row in screen(shipments).collect()] == found
 
 
+@pytest.mark.parametrize(
+    ("costs", "found"),
+    [
+        (["25000.10"] * 27 + ["25000.11"] * 3, 3),
+        (["999999999999.000001"] * 27 + ["999999999999.000002"] * 3, 3),
+        (["25000.10"] * 26 + ["25000.10001"] + ["25000.11"] * 3, 0),
+    ],
+)
+def test_the_boundary_holds_when_the_mean_dwarfs_the_spread(spark, costs, found):
+    shipments = shipments_costing(spark, costs)
+    assert outliers.shipment_cost_outliers(shipments).count() == found
+    assert outliers.repeated_outlier_screen(shipments).count() == found
+    assert outliers.peer_cost_outliers(lines_costing(spark, costs)).count() == found
+
+
+def test_peers_are_thirty_or_more_shipments_of_one_zone(spark):
+    zones = {"2": [5] * 27 + [15] * 3, "3": [5] * 28 + [15], "8": [500] * 30}
+    lines = [
+        {"tracking_number": f"{zone}-{n}", "zone": zone, "net_amount": cost, "billed_weight": 1}
+        for zone, costs in zones.items()
+        for n, cost in enumerate(costs)
+    ]
+    assert sorted(outliers.peer_cost_outliers(lines_of(spark, lines)).collect()) == [
+        (f"2-{n}", None, "2", None, 15, 30, 6, 3) for n in (27, 28, 29)
+    ]
+
+
 def test_equal_costs_have_no_deviation_and_no_scores(spark):
     scored = outliers.score_shipments(shipments_costing(spark, ["0.1"] * 21).repartition(7))
     assert {(row.std_cost, row.z_score) for row in scored.collect()} == {(0, None)}
