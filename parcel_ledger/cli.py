@@ -57,15 +57,14 @@ def _column_names(spark: SparkSession, args: Namespace) -> list[str] | None:
 
 
 def _report_ingest(store: RawStore, results: DataFrame) -> bool:
-    """Print the files and rows for each ``outcome``, and why any failed. True if none did."""
+    """Print the totals of each outcome, and every file that failed. True if none did."""
     totals = [F.count("*").alias("files"), F.sum("rows_inserted").alias("rows_inserted")]
-    results.groupBy("outcome").agg(*totals).orderBy("outcome").show()
-    failed = results.where(F.col("outcome") == FAILED).select("path", "load_event_id")
-    if failed.isEmpty():
-        return True
-    reasons = failed.join(store.loads(), "load_event_id")
-    reasons.select("path", "error_message").orderBy("path").show(truncate=False)
-    return False
+    results.groupBy("run_id", "outcome").agg(*totals).orderBy("outcome").show(truncate=False)
+    failed = results.where(F.col("outcome") == FAILED)
+    for file in failed.orderBy("path").toLocalIterator():
+        print(f"FAILED {file.path}: {file.error_message}")
+    print(f"The result for each file is in {table_path(store.root, 'ingest_result')}")
+    return failed.isEmpty()
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> bool:
@@ -77,9 +76,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> bool:
 def _ingest_new(spark: SparkSession, args: Namespace) -> bool:
     """Load only the workbooks that have arrived in a folder since the last run."""
     store, options = RawStore(spark, args.store), ingest.IngestOptions(archive=args.archive)
-    attempts = ingest_new_files(store, args.path, args.checkpoint, options)
-    names = {"status": "outcome", "original_filename": "path"}
-    return _report_ingest(store, attempts.join(store.files(), "file_id").withColumnsRenamed(names))
+    return _report_ingest(store, ingest_new_files(store, args.path, args.checkpoint, options))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> bool:
@@ -101,16 +98,17 @@ def _build(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _run(spark: SparkSession, args: Namespace) -> bool:
-    """Ingest, publish and store the results of the checks, which only warn."""
-    published = full_run.workbooks_to_reports(
+    """Ingest, publish and check. A file that fails is an error; a check that fails only warns."""
+    store = RawStore(spark, args.store)
+    tables = full_run.workbooks_to_reports(
         args.path,
-        RawStore(spark, args.store),
+        store,
         Warehouse(spark, args.warehouse),
         _column_names(spark, args),
         ingest.IngestOptions(archive=args.archive),
     )
-    publish.summarize_tables(published).show(truncate=False)
-    return True
+    publish.summarize_tables(tables).show(truncate=False)
+    return _report_ingest(store, tables["ingest_result"])
 
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
@@ -134,7 +132,7 @@ def _follow(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
-    """Merge the loads that have succeeded since the last run into one report."""
+    """Merge the rows that have become visible since the last run into one report."""
     table = _REFRESHED[args.table](spark, args.output)
     report = refresh.merge_new_loads(RawStore.open(spark, args.store), table)
     print(f"{args.table} has {report.count()} rows.")
@@ -168,8 +166,10 @@ def _query(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> bool:
-    """Run a SQL statement over the published tables and the staging views."""
-    publish.offer_staging_views(raw_tables(RawStore.open(spark, args.store)))
+    """Run a SQL statement over the published tables, the staging views and the ingest log."""
+    store = RawStore.open(spark, args.store)
+    store.ingest_results().createOrReplaceTempView("ingest_results")
+    publish.offer_staging_views(raw_tables(store))
     publish.offer_published_views(Warehouse(spark, args.warehouse))
     # A wrong statement is reported by ``main``; PySpark would log it again with a stack trace.
     PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True

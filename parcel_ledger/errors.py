@@ -15,3 +15,7 @@ class InvalidHeaderError(LedgerError):
 
 class UnreadableValueError(LedgerError):
     """Strict mode met a date or a number that it cannot read."""
+
+
+class NoFitError(LedgerError):
+    """A model could not be fitted as well as its job promises."""

@@ -7,23 +7,28 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcel_ledger.errors import NoFitError
 from parcel_ledger.functions.charges import CHARGE_TYPES
 from parcel_ledger.functions.measures import ratio
 from parcel_ledger.sources.scratch import materialize
 
 SHARES = {f"{name.lower()}_share": name for name in CHARGE_TYPES}
 
-_MAX_STARTS = 10
+MAX_STARTS = 10
+MAX_ITERATIONS = 300
 
 
 def _fit(mixes: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """K-means run to convergence, started again in the rare case that a segment ends up empty."""
-    kmeans = KMeans(k=segments, initSteps=segments + 1, maxIter=300, tol=1e-6, weightCol="count")
-    for start in range(_MAX_STARTS):
+    """K-means run to convergence, with new seeds for as long as it stalls or leaves a segment empty."""
+    kmeans = KMeans(
+        k=segments, initSteps=segments + 1, maxIter=MAX_ITERATIONS, tol=1e-6, weightCol="count"
+    )
+    for start in range(MAX_STARTS):
         model = kmeans.setSeed(seed + start).fit(mixes)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == segments and model.summary.numIter < MAX_ITERATIONS:
+            return model
+    raise NoFitError(f"None of {MAX_STARTS} starts converged on {segments} segments.")
 
 
 def segment_accounts(lines: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
@@ -31,6 +36,7 @@ def segment_accounts(lines: DataFrame, segments: int = 4, seed: int = 0) -> Data
 
     Every account weighs the same. Segments are numbered by their centres, the one with the
     smallest share of base charges first. There are fewer only if there are fewer distinct mixes.
+    Raises ``NoFitError`` rather than return a fit that is short of segments or has not converged.
     """
     shares = [
         ratio(F.count_if(F.col("charge_type") == name), F.count("*")).alias(share)

@@ -7,9 +7,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcel_ledger.functions.charges import is_tracked
 from parcel_ledger.functions.measures import TOTAL_TYPE, ratio, sum_where
 from parcel_ledger.operators.combine import join_group_summary
+from parcel_ledger.operators.ranking import exact_median
 from parcel_ledger.operators.shipments import COST
+from parcel_ledger.sources.scratch import materialize
 
 HALF_A_CENT = Decimal("0.005")
 
@@ -30,6 +33,37 @@ def billed_weight_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def fuel_surcharge_audit(lines: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Each shipment's fuel surcharge against the going rate, the median on its invoice date.
+
+    A rate is fuel over base charges as first billed, without corrections and returns. A shipment
+    ``is_overcharged`` if its rate exceeds the going one by more than the tolerance.
+    """
+    billed = lines.where(is_tracked() & (F.col("charge_category_code") == "SHP"))
+    amounts = [
+        F.sum(F.when(F.col("charge_type") == kind, F.col("net_amount"))).alias(name)
+        for name, kind in {"base_amount": "BASE", "fuel_amount": "FUEL"}.items()
+    ]
+    rates = materialize(
+        billed.dropna(subset="invoice_date")
+        .groupBy("tracking_number", "invoice_date")
+        .agg(*amounts)
+        .where((F.col("base_amount") > 0) & F.col("fuel_amount").isNotNull())
+        .withColumn("fuel_rate", ratio("fuel_amount", "base_amount"))
+    )
+    peers = rates.groupBy("invoice_date").agg(F.count("*").alias("peer_count"))
+    going = peers.join(exact_median(rates, ["invoice_date"], "fuel_rate", "going_rate"), "invoice_date")
+    compared = join_group_summary(
+        rates, going, ["invoice_date"], group_size="peer_count", spread_by="tracking_number"
+    )
+    return compared.withColumns(
+        {
+            "expected_fuel": F.col("going_rate") * F.col("base_amount"),
+            "is_overcharged": F.round(F.col("fuel_rate") - F.col("going_rate"), 9) > tolerance,
+        }
+    )
+
+
 def invoice_reconciliation(lines: DataFrame, tolerance: Decimal = HALF_A_CENT) -> DataFrame:
     """Check each invoice's stated total, the one most of its lines give, against their sum."""
     invoice = ["account_number", "invoice_number"]

@@ -6,8 +6,9 @@ A check names its table, and is evaluated against a mapping from names to DataFr
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,13 @@ from parcel_ledger.operators.combine import union_all
 
 Tables = Mapping[str, DataFrame]
 
+# In a table that has this column, each row stands for so many rows.
+STANDS_FOR = "stands_for"
+
+
+def _weight(table: DataFrame) -> Column:
+    return F.col(STANDS_FOR) if STANDS_FOR in table.columns else F.lit(1)
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -39,10 +47,6 @@ class Check(ABC):
         """The subjects that break the rule."""
         return self.subjects(tables).where(self.is_broken())
 
-    def failures(self) -> Column:
-        """The aggregate over all subjects that counts the failures."""
-        return F.count_if(self.is_broken())
-
 
 class RowCheck(Check):
     """A rule that each row meets or breaks by itself."""
@@ -74,7 +78,11 @@ class ValueCheck(Check):
     def subjects(self, tables: Tables, *extra: Column) -> DataFrame:
         """Each value with its ``occurrences``, and any ``extra`` aggregates over its rows."""
         values = tables[self.table].groupBy(*self.column.split(","))
-        return values.agg(F.count("*").alias("occurrences"), *extra)
+        return values.agg(F.sum(_weight(tables[self.table])).alias("occurrences"), *extra)
+
+    def failures(self) -> Column:
+        """The aggregate over all values that counts the failures."""
+        return F.count_if(self.is_broken())
 
 
 class Unique(ValueCheck):
@@ -141,19 +149,26 @@ def _tally(subjects: DataFrame, counts: Mapping[Check, Column]) -> DataFrame:
 def count_failures(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One ``(table_name, check_name, column_names, failures)`` row for each check.
 
-    A table's row checks ride along with its first value check instead of scanning it again, and
-    all checks form one query.
+    A table's row checks ride along with its first value check instead of scanning it again. A table
+    that goes by several names is checked once for all of them, and all checks form one query.
     """
-    row_checks = _by_table(check for check in checks if isinstance(check, RowCheck))
-    tallies = []
+    row_checks: dict[DataFrame, dict[Check, Column]] = defaultdict(dict)
+    value_checks: dict[tuple[DataFrame, Check], list[ValueCheck]] = defaultdict(list)
     for check in checks:
+        table = tables[check.table]
         if isinstance(check, ValueCheck):
-            riders = {f"broken_{n}": c for n, c in enumerate(row_checks.pop(check.table, []))}
-            values = check.subjects(tables, *[c.failures().alias(n) for n, c in riders.items()])
-            carried = {rider: or_zero(F.sum(name)) for name, rider in riders.items()}
-            tallies.append(_tally(values, {check: check.failures()} | carried))
-    for table, remaining in row_checks.items():
-        tallies.append(_tally(tables[table], {check: check.failures() for check in remaining}))
+            value_checks[table, replace(check, table="")].append(check)
+        else:
+            row_checks[table][check] = sum_where(check.is_broken(), _weight(table))
+
+    tallies = []
+    for (table, _), alike in value_checks.items():
+        riders = row_checks.pop(table, {})
+        counts = [count.alias(f"broken_{n}") for n, count in enumerate(riders.values())]
+        carried = {rider: or_zero(F.sum(f"broken_{n}")) for n, rider in enumerate(riders)}
+        own = {check: check.failures() for check in alike}
+        tallies.append(_tally(alike[0].subjects(tables, *counts), own | carried))
+    tallies += [_tally(table, counts) for table, counts in row_checks.items()]
 
     results = union_all(tallies).select(F.inline(F.arrays_zip("labels", "counts")))
     return results.select(*[F.col("labels")[n] for n in range(3)], "counts").toDF(

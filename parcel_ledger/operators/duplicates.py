@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcel_ledger.functions.charges import CHARGE_KEY, is_tracked
 from parcel_ledger.functions.measures import TOTAL_TYPE, ratio
 from parcel_ledger.operators.combine import join_group_summary
+from parcel_ledger.session import shuffle_partitions
 from parcel_ledger.sources.scratch import materialize, staged
 
 # The files that hold one charge are listed in blocks of about this many.
@@ -80,6 +81,22 @@ def _file_tiles(holdings: DataFrame) -> DataFrame:
     return across.join(down, ["original_row_id", "row", "column"])
 
 
+def _file_pairs(tiles: DataFrame) -> DataFrame:
+    """A row for each pair of files in each tile, in which equal tiles are added up first."""
+    on_diagonal = (F.col("row") == F.col("column")).alias("on_diagonal")
+    merged = tiles.groupBy("row_files", "column_files", on_diagonal).agg(
+        F.count("*").alias("charges"), F.sum("net_amount").alias("amount")
+    )
+    one, other = F.col("one"), F.col("other")
+    return (
+        merged.repartition(shuffle_partitions(tiles.sparkSession), "row_files", "column_files")
+        .withColumn("one", F.explode("row_files"))
+        .withColumn("other", F.explode("column_files"))
+        .where(~F.col("on_diagonal") | (one < other))
+        .withColumns({"file_id_a": F.least(one, other), "file_id_b": F.greatest(one, other)})
+    )
+
+
 def overlapping_files(lines: DataFrame) -> DataFrame:
     """Pairs of files that share charges, as a reissued export does with the one it replaces.
 
@@ -94,18 +111,9 @@ def overlapping_files(lines: DataFrame) -> DataFrame:
     holdings = materialize(held)
     sizes = materialize(holdings.groupBy("file_id").count())
 
-    on_diagonal = (F.col("row") == F.col("column")).alias("on_diagonal")
-    tiles = (
-        _file_tiles(_repeated_only(holdings))
-        .groupBy("row_files", "column_files", on_diagonal)
-        .agg(F.count("*").alias("charges"), F.sum("net_amount").alias("amount"))
-    )
-    one, other = F.col("one"), F.col("other")
     pairs = (
-        tiles.withColumn("one", F.explode("row_files"))
-        .withColumn("other", F.explode("column_files"))
-        .where(~F.col("on_diagonal") | (one < other))
-        .groupBy(F.least(one, other).alias("file_id_a"), F.greatest(one, other).alias("file_id_b"))
+        _file_pairs(_file_tiles(_repeated_only(holdings)))
+        .groupBy("file_id_a", "file_id_b")
         .agg(
             F.sum("charges").alias("shared_charges"),
             F.sum("amount").cast(TOTAL_TYPE).alias("shared_amount"),

@@ -105,7 +105,7 @@ def invoice_cells(staged: DataFrame) -> DataFrame:
 
 def wide_lines(staged: DataFrame, column_names: Sequence[str] | None = None) -> DataFrame:
     """Lineage and one trimmed text column for each position of the export."""
-    names = column_names or layout.default_column_names()
+    names = column_names or layout.COLUMN_NAMES
     return staged.select(*LINEAGE, *map(_field_at, range(len(names)))).toDF(*LINEAGE, *names)
 
 
@@ -145,6 +145,11 @@ def curated_lines(fields: DataFrame, strict: bool = False) -> DataFrame:
     return _curate(fields)
 
 
+def curated_with_unreadable_count(fields: DataFrame) -> DataFrame:
+    """``curated_lines``, and how many of each line's dates and numbers are filled but unreadable."""
+    return _curate(fields, unreadable_count=_count_true(map(_is_unreadable, layout.TYPED_FIELDS)))
+
+
 def read_fields(fields: DataFrame, names: Sequence[str], strict: bool = False) -> DataFrame:
     """The given dates or numbers of each line, and how many are filled but unreadable."""
     if strict:

@@ -21,6 +21,7 @@ WEEKLY_INPUTS = ("invoice_date", "tracking_number", "net_amount", "is_credit", "
 
 # A shipment's lines may disagree in these; the shipment takes the smallest of each.
 SHIPMENT_LABELS = ("invoice_date", "invoice_number", "account_number")
+SHIPMENT_INPUTS = ("tracking_number", *SHIPMENT_LABELS, "net_amount", "is_credit")
 
 CREDIT_DETAILS = (
     "invoice_date",

@@ -10,6 +10,7 @@ from parcel_ledger.functions.measures import or_zero
 from parcel_ledger.layout import EXPORT_WIDTH
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.operators.ranking import running_totals
+from parcel_ledger.sources.scratch import materialize
 
 SHEET_ROW_KEY = ["load_event_id", "sheet_row"]
 
@@ -52,7 +53,8 @@ def number_rows(rows: DataFrame) -> DataFrame:
         .select(*block, or_zero(F.sum("count").over(earlier_blocks)).alias("_offset"))
     )
     place = F.row_number().over(Window.partitionBy(*block).orderBy("sheet_row"))
-    return blocked.join(offsets, block).select(
+    # An outer join keeps Spark from broadcasting the cells, misled by how well they compress.
+    return blocked.join(offsets, block, "left").select(
         *rows.columns, (F.col("_offset") + place).cast("int").alias("row_number")
     )
 
@@ -69,11 +71,7 @@ def clean_sheet_rows(
 
     Blank rows go before rows are cut, so a row filled only past the width stays, as all nulls.
     """
-    kept = kept_rows(decoded, min_filled)
-    # Only the keys are numbered, so the cells are shuffled just once, to remove the repeats.
-    # Without the hint Spark would broadcast them, misled by how well they compress.
-    numbers = number_rows(kept.drop("cells")).hint("merge")
-    return fit_row_width(numbers.join(kept, SHEET_ROW_KEY), width)
+    return fit_row_width(number_rows(materialize(kept_rows(decoded, min_filled))), width)
 
 
 def count_kept_rows(decoded: DataFrame, min_filled: int = 1) -> DataFrame:

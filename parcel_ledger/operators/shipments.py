@@ -90,6 +90,81 @@ def residential_vs_commercial(lines: DataFrame) -> DataFrame:
     )
 
 
+def delivery_performance(lines: DataFrame) -> DataFrame:
+    """Transit days and cost of the shipments of each service, zone and month.
+
+    Shipments without a delivery date, or with one before they were sent, are counted apart. The
+    percentiles are exact, and come from a histogram with one row for each number of days.
+    """
+    keys = ["service_code", "zone", "ship_month"]
+    days, count = F.col("days"), F.col("shipments")
+    histogram = (
+        rated_shipments(lines, ["service_code", "zone", "shipment_date", "delivery_date"])
+        .where(F.col("shipment_date").isNotNull())
+        .withColumn("ship_month", month_start("shipment_date"))
+        .groupBy(*keys, F.datediff("delivery_date", "shipment_date").alias("days"))
+        .agg(F.count("*").alias("shipments"), F.sum(COST).alias("cost"))
+    )
+    group, delivered = Window.partitionBy(*keys), F.sum(F.when(days >= 0, count))
+    ranked = histogram.withColumns(
+        {"so_far": delivered.over(group.orderBy(days)), "delivered": delivered.over(group)}
+    )
+
+    def percentile(percent: int) -> Column:
+        is_reached = 100 * F.col("so_far") >= percent * F.col("delivered")
+        return F.min(F.when(is_reached, days)).alias(f"p{percent}_days")
+
+    return ranked.groupBy(*keys).agg(
+        F.sum(count).alias("shipment_count"),
+        F.sum("cost").cast(TOTAL_TYPE).alias("total_cost"),
+        sum_where(days.isNull(), count).alias("unconfirmed_count"),
+        sum_where(days < 0, count).alias("misdated_count"),
+        sum_where(days >= 0, count).alias("delivered_count"),
+        ratio(sum_where(days >= 0, days * count), delivered).alias("avg_days"),
+        percentile(50),
+        percentile(95),
+    )
+
+
+def spend_change_bridge(lines: DataFrame) -> DataFrame:
+    """Three steps from an account's cost in one month to that in the next, for each currency.
+
+    ``cost_at_new_volume`` prices the new shipments at the old mean, and ``cost_at_new_mix`` at the
+    old mean of their service and zone, or at their own cost if those are new. The step from there
+    to ``total_cost`` is the effect of price.
+    """
+    account, segment = ["account_number", "invoice_currency_code"], ["service_code", "zone"]
+    shipments = _costed(rated_shipments(lines, ["invoice_currency_code", *segment]))
+    monthly = (
+        shipments.where(F.col("invoice_date").isNotNull())
+        .groupBy(*account, *segment, month_start("invoice_date").alias("month"))
+        .agg(F.count("*").alias("shipments"), F.sum(COST).alias("cost"))
+    )
+    # Each month of a segment is also the prior month of the next.
+    is_prior = F.col("ahead") == 1
+    paired = (
+        monthly.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(*account, *segment, F.add_months("month", "ahead").alias("invoice_month"))
+        .agg(
+            sum_where(is_prior, "shipments").alias("old_count"),
+            sum_where(is_prior, "cost").alias("old_cost"),
+            sum_where(~is_prior, "shipments").alias("new_count"),
+            sum_where(~is_prior, "cost").alias("new_cost"),
+        )
+    )
+    at_old_price = F.coalesce(F.col("new_count") * ratio("old_cost", "old_count"), "new_cost")
+    old_mean = ratio(F.sum("old_cost"), F.sum("old_count"))
+    bridges = paired.groupBy(*account, "invoice_month").agg(
+        F.sum("old_count").alias("prior_count"),
+        F.sum("new_count").alias("shipment_count"),
+        F.sum("old_cost").cast(TOTAL_TYPE).alias("prior_cost"),
+        (F.sum("new_count") * old_mean).alias("cost_at_new_volume"),
+        F.sum(at_old_price).alias("cost_at_new_mix"),
+        F.sum("new_cost").cast(TOTAL_TYPE).alias("total_cost"),
+    )
+    return bridges.where("prior_count > 0 AND shipment_count > 0")
+
+
 def top_shipments_per_account(shipments: DataFrame, count: int = 10) -> DataFrame:
     """Each account's costliest shipments, and their share of its spend.
 

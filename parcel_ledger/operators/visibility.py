@@ -1,44 +1,25 @@
-"""Hiding the raw rows of load attempts that never succeeded.
-
-``loads`` must have one row for each attempt.
-"""
+"""The one rule for which raw rows count: those of a load attempt that is recorded as SUCCESS."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from parcel_ledger.operators.combine import join_null_safe
 from parcel_ledger.operators.loads import has_status
 from parcel_ledger.schemas import SUCCESS
-from parcel_ledger.sources.scratch import materialize
-
-# This many attempt ids make a broadcast of about 100 MB.
-MAX_BROADCAST_LOADS = 1_000_000
 
 
 def succeeded_loads(loads: DataFrame) -> DataFrame:
-    """The ids of the attempts whose rows count."""
-    return loads.where(has_status(SUCCESS)).select("load_event_id")
+    """The id of each attempt whose rows count, once however often it is recorded."""
+    # With the status in the key, a join on the id gets a shuffle of its own, and only in that
+    # shape can adaptive execution split a large load.
+    succeeded = loads.where(has_status(SUCCESS)).select("load_event_id", "status")
+    return succeeded.distinct().drop("status")
 
 
 def only_loaded(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Keep the rows whose attempt succeeded, from a table or a stream.
+    """Keep the rows whose attempt succeeded.
 
     This is an inner join because Spark moves a semi join below projections, and would then
     shuffle whole raw arrays where a report needs five fields.
     """
     return rows.join(succeeded_loads(loads), "load_event_id")
-
-
-def without_leftovers(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """``only_loaded`` for a history that is too long to broadcast.
-
-    Few attempts die after storing rows. One pass over the id column finds them, and if they are
-    indeed few, dropping their rows takes no shuffle. Otherwise this falls back to the plain join.
-    """
-    stored = rows.select("load_event_id").distinct()
-    leftovers = materialize(stored.join(succeeded_loads(loads), "load_event_id", "left_anti"))
-    if leftovers.count() > MAX_BROADCAST_LOADS:
-        return only_loaded(rows, loads)
-    return join_null_safe(rows, F.broadcast(leftovers), ["load_event_id"], "left_anti")

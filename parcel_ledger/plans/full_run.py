@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from parcel_ledger.operators.checks import count_failures
 from parcel_ledger.plans.ingest import IngestOptions, ingest_invoices
 from parcel_ledger.plans.models import raw_tables
 from parcel_ledger.plans.publish import publish_layers
-from parcel_ledger.plans.quality import DECLARED_CHECKS
+from parcel_ledger.plans.quality import run_declared_checks
+from parcel_ledger.schemas import FAILED
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.warehouse import AUDIT, Warehouse
 
@@ -27,13 +27,16 @@ def workbooks_to_reports(
 ) -> dict[str, DataFrame]:
     """Load a drop folder, republish everything, and return the published tables by name.
 
-    The declared checks run on what was published, and their results are stored as
-    ``quality_report``. A failure is only logged; use ``checked_build`` to make it block.
+    ``ingest_result`` among them says what became of each file, and each file that failed is logged
+    as an error. The declared checks run on what was published, and their results are stored as
+    ``quality_report``. A failed check only warns; use ``checked_build`` to make it block.
     """
-    ingest_invoices(store, path, options)
+    files = ingest_invoices(store, path, options)
+    for file in files.where(files.outcome == FAILED).toLocalIterator():
+        log.error("%s could not be loaded: %s", file.path, file.error_message)
     published = publish_layers(store, warehouse, column_names)
-    results = count_failures(DECLARED_CHECKS, raw_tables(store) | published)
+    results = run_declared_checks(raw_tables(store) | published)
     report = warehouse.replace(AUDIT, "quality_report", results)
     for check in report.where("failures > 0").collect():
         log.warning("%s fails %s on %s: %d failures", *check)
-    return published | {"quality_report": report}
+    return published | {"quality_report": report, "ingest_result": files}

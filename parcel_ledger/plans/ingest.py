@@ -1,12 +1,14 @@
 """Loading workbooks into the raw store, each distinct content once.
 
 A run writes in an order that makes it safe to stop anywhere: registry rows, STARTED attempts, raw
-rows, and last the closing states. Rows count only under a SUCCESS attempt, so a run that dies
-leaves nothing visible, and the next one opens new attempts for the same files.
+rows, and the closing states. Rows count only under a SUCCESS attempt, so a run that dies leaves
+nothing visible, and the next one opens new attempts for the same files. Only after that are files
+archived and their results logged.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -27,9 +29,11 @@ from parcel_ledger.operators.files import (
 )
 from parcel_ledger.operators.visibility import only_loaded
 from parcel_ledger.schemas import SUCCESS
-from parcel_ledger.sources.drop_folder import archive_files, read_drop_folder
+from parcel_ledger.sources.drop_folder import read_drop_folder
+from parcel_ledger.sources.file_tasks import archive_files, with_content
+from parcel_ledger.sources.filesystem import FileSystem
 from parcel_ledger.sources.raw_store import RawStore
-from parcel_ledger.sources.scratch import materialize, staged
+from parcel_ledger.sources.scratch import materialize, scratch_scope, staged
 from parcel_ledger.sources.workbooks import STATUS_ROW, decode_workbooks
 
 # What is reported, in place of an attempt, for a file whose content is already loaded.
@@ -51,19 +55,19 @@ class IngestOptions:
     """Rows are padded or cut to this many cells; with None they keep their length."""
     archive: str | None = None
     """A folder to move loaded files to. Skipped and failed files always stay."""
+    run_at: datetime | None = None
+    """A time to stamp the whole run with, in place of the clock."""
 
+    def now(self) -> datetime:
+        """The time to record, in UTC."""
+        return (self.run_at or datetime.now(UTC)).astimezone(UTC)
 
-def _plan(
-    store: RawStore, files: DataFrame, started_at: datetime, skip_failed_since: datetime | None
-) -> DataFrame:
+
+def _plan(store: RawStore, files: DataFrame, started_at: datetime) -> DataFrame:
     """One row for each file: what the store knows of its content, and the attempt it would get."""
     fingerprints = materialize(fingerprint_files(files))
     matched = match_contents(fingerprints, store.files())
-    contents = loads.with_attempt_summary(matched, store.loads())
-    if skip_failed_since:
-        failed_lately = F.col("last_failed_at") >= F.lit(skip_failed_since)
-        contents = contents.where(~failed_lately.eqNullSafe(True))
-    planned = with_content_facts(fingerprints, contents)
+    planned = with_content_facts(fingerprints, loads.with_attempt_summary(matched, store.loads()))
     return materialize(loads.open_attempts(planned, started_at, "path"))
 
 
@@ -83,12 +87,10 @@ def _outcomes(attempts: DataFrame, decoded: DataFrame) -> DataFrame:
     )
 
 
-def _store_rows(
-    store: RawStore, files: DataFrame, attempts: DataFrame, options: IngestOptions
-) -> DataFrame:
+def _store_rows(store: RawStore, attempts: DataFrame, options: IngestOptions) -> DataFrame:
     """Decode the attempts' files, append their rows, and return the ``_outcomes``."""
-    # The files are read a second time here, so the hash is checked again.
-    pending = files.join(attempts.select("location", HASH, "load_event_id"), "location")
+    # These files, and no others, are read a second time here, so the hash is checked again.
+    pending = with_content(attempts.select("location", "file_size_bytes", HASH, "load_event_id"))
     decoded = decode_workbooks(pending.where(content_hash() == F.col(HASH)), "load_event_id")
     is_status = F.col("sheet_row") == STATUS_ROW
     kept = decoded.where(is_status | has_filled_cells(F.col("cells"), options.min_filled))
@@ -100,25 +102,13 @@ def _store_rows(
             numbered = sheet_rows.number_rows(cleaned.where(~is_status).drop("error"))
             rows = sheet_rows.assign_row_ids(numbered, outcomes, store.reserve_row_ids(total))
             fitted = sheet_rows.fit_row_width(rows, options.width)
-            store.append_rows(fitted.withColumn("ingested_at", F.lit(datetime.now(UTC))))
+            store.append_rows(fitted.withColumn("ingested_at", F.lit(options.now())))
     return outcomes
 
 
-def ingest_files(
-    store: RawStore,
-    files: DataFrame,
-    options: IngestOptions = IngestOptions(),
-    skip_failed_since: datetime | None = None,
-) -> DataFrame:
-    """Load ``(path, location, content)`` rows, and return the outcome for each path.
-
-    Content that was loaded before is SKIPPED. Of several copies only the first by path is decoded;
-    the others are SKIPPED if it loads, and recorded as FAILED too if it does not. An unreadable
-    file never stops the rest. It is tried again in the next run, unless it has failed since
-    ``skip_failed_since``, in which case it is left out altogether.
-    """
-    started_at = datetime.now(UTC)
-    plan = _plan(store, files, started_at, skip_failed_since)
+def _load(store: RawStore, files: DataFrame, options: IngestOptions, started_at: datetime) -> DataFrame:
+    """Store what is new, and return each file with the state of its attempt, if it had one."""
+    plan = _plan(store, files, started_at)
     is_decoded = ~F.col("is_loaded") & (F.col("path") == F.col("first_path"))
     is_attempted = is_decoded | F.col("error").isNotNull()
 
@@ -128,19 +118,47 @@ def ingest_files(
     else:
         store.append_files(new_registry_rows(attempts, started_at))
         store.record_loads(attempts)
-        outcomes = _store_rows(store, files, attempts, options)
+        outcomes = _store_rows(store, attempts, options)
         ended = plan.join(outcomes.select("file_id", "kept_rows", "error"), "file_id", "left")
-        results = loads.close_attempts(loads.with_row_counters(ended), datetime.now(UTC))
+        results = loads.close_attempts(loads.with_row_counters(ended), options.now())
         store.record_loads(results.where(is_attempted))
-        if options.archive:
-            loaded = results.where(is_decoded & loads.has_status(SUCCESS))
-            archive_files(loaded, options.archive, started_at)
-
-    reported = [
-        F.when(is_attempted, F.col(name)).otherwise(value).alias(name)
-        for name, value in _SKIPPED_FILE.items()
-    ]
-    return results.select("path", HASH, "file_id", *reported).withColumnRenamed("status", "outcome")
+    return results.withColumns(
+        {
+            name: F.when(is_attempted, F.col(name)).otherwise(value)
+            for name, value in _SKIPPED_FILE.items()
+        }
+    )
+
+
+def _archived(results: DataFrame, archive: str | None, started_at: datetime) -> DataFrame:
+    if not archive:
+        return results.withColumn("archived_to", F.lit(None).cast("string"))
+    system = FileSystem(results.sparkSession)
+    system.make_folder(archive)
+    loaded = results.where(loads.has_status(SUCCESS)).select("location")
+    moved = archive_files(loaded, system.require(archive), started_at)
+    return results.join(moved, "location", "left")
+
+
+def ingest_files(
+    store: RawStore,
+    files: DataFrame,
+    options: IngestOptions = IngestOptions(),
+    run_id: str | None = None,
+) -> DataFrame:
+    """Load files as ``read_drop_folder`` gives them, and return the run's logged results.
+
+    Each file has its ``outcome``, ids and counts, its ``error_message``, and where in the archive
+    it went. Content that was loaded before is SKIPPED. Of several copies only the first by path is
+    decoded; the others are SKIPPED if it loads, and recorded as FAILED too if it does not. An
+    unreadable file never stops the rest, and is tried again whenever it is given again.
+    """
+    started_at, run_id = options.now(), run_id or str(uuid.uuid4())
+    with scratch_scope():
+        results = _archived(_load(store, files, options, started_at), options.archive, started_at)
+        logged = results.withColumns({"outcome": F.col("status"), "run_id": F.lit(run_id)})
+        store.append_ingest_results(logged)
+    return store.ingest_results(run_id)
 
 
 def ingest_invoices(

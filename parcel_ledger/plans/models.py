@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from parcel_ledger.operators import lines, outliers, reports
-from parcel_ledger.operators.visibility import only_loaded, without_leftovers
+from parcel_ledger.operators.visibility import only_loaded
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.warehouse import GOLD, SILVER
 
@@ -16,9 +16,6 @@ STAGED_ROWS = "staged_rows"
 WIDE = "wide_invoice_lines"
 CURATED = "curated_invoice_lines"
 
-# About the size of load history beyond which Spark no longer broadcasts its ids.
-LONG_HISTORY_BYTES = 32 * 2**20
-
 
 @dataclass(frozen=True)
 class Model:
@@ -65,8 +62,7 @@ def _visible(store: RawStore, project: Callable[[DataFrame], DataFrame]) -> Data
     """A projection of the rows of successful loads. It comes first, so that less is shuffled."""
     # The attempts are read before the rows: whatever they show as loaded is then sure to be there.
     loads = store.loads()
-    keep = without_leftovers if store.history_bytes() > LONG_HISTORY_BYTES else only_loaded
-    return keep(project(store.rows()), loads)
+    return only_loaded(project(store.rows()), loads)
 
 
 def visible_rows(store: RawStore) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,8 +14,17 @@ from parcel_ledger.errors import UnreadableValueError
 from parcel_ledger.functions.measures import TOTAL_TYPE
 from parcel_ledger.operators.checks import Tables, count_failures
 from parcel_ledger.operators.combine import union_all
+from parcel_ledger.operators.editions import invoice_editions, restated_lines
 from parcel_ledger.operators.headers import column_names_from
-from parcel_ledger.operators.lines import accepted_lines, rejected_lines, wide_lines
+from parcel_ledger.operators.lines import (
+    accepted_lines,
+    curated_lines,
+    curated_with_unreadable_count,
+    fields_of_wide_lines,
+    rejected_lines,
+    require_readable,
+    wide_lines,
+)
 from parcel_ledger.operators.profiling import wide_column_summary
 from parcel_ledger.plans.models import (
     CURATED,
@@ -138,6 +148,17 @@ def quarantine_bad_lines(store: RawStore, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def restate_invoices(store: RawStore, warehouse: Warehouse) -> DataFrame:
+    """Publish ``restated_invoice_lines``, with each invoice in its latest edition only.
+
+    Returns all editions with what they changed. The raw store keeps every one of them.
+    """
+    with staged(curated_lines(visible_fields(store))) as lines:
+        editions = invoice_editions(lines, store.loads())
+        warehouse.replace(SILVER, "restated_invoice_lines", restated_lines(lines, editions))
+    return editions
+
+
 @dataclass(frozen=True)
 class ModelResult:
     """How one model fared, and the size of the table that readers see afterwards, if any."""
@@ -171,6 +192,23 @@ def _failed_checks(tables: Tables, *names: str) -> str:
     )
 
 
+@contextmanager
+def _candidate(model: Model, source: DataFrame) -> Iterator[DataFrame]:
+    """A model's rows, for testing and then publishing. Parsing and shuffling happen only once."""
+    if model.name == CURATED:
+        fields = fields_of_wide_lines(source)
+        with staged(curated_with_unreadable_count(fields)) as lines:
+            if line := lines.where("unreadable_count > 0").select("bronze_row_id").first():
+                require_readable(fields.where(F.col("bronze_row_id").eqNullSafe(line[0])))
+            yield lines.drop("unreadable_count")
+    elif model.name == WIDE or not checks_of(model.name):
+        # The checks of the wide table read only its lineage.
+        yield model.build(source)
+    else:
+        with staged(model.build(source)) as report:
+            yield report
+
+
 def checked_build(
     store: RawStore,
     warehouse: Warehouse,
@@ -183,26 +221,18 @@ def checked_build(
     way it is not published, and everything built from it is SKIPPED. To get past known bad lines,
     pass the quarantine table, or any rows with their ``bronze_row_id``, as ``without``.
     """
-    models = all_models(column_names, strict=True)
+    models = all_models(column_names)
     verdicts: dict[str, tuple[str, str | None]] = {}
 
-    def test_and_publish(model: Model, candidate: DataFrame) -> DataFrame | None:
-        failures = _failed_checks({model.name: candidate}, model.name)
-        verdicts[model.name] = (FAIL, failures) if failures else (PASS, None)
-        return None if failures else warehouse.replace(model.layer, model.name, candidate)
-
     def publish(model: Model, source: DataFrame) -> DataFrame | None:
         try:
-            candidate = model.build(source)
+            with _candidate(model, source) as candidate:
+                failures = _failed_checks({model.name: candidate}, model.name)
+                verdicts[model.name] = (FAIL, failures) if failures else (PASS, None)
+                return None if failures else warehouse.replace(model.layer, model.name, candidate)
         except UnreadableValueError as error:
             verdicts[model.name] = (ERROR, str(error))
             return None
-        # A line table is a projection and cheaper to test in place than to write twice. A report
-        # is small but needs a shuffle, so it is computed once and copied.
-        if model.layer == SILVER or not checks_of(model.name):
-            return test_and_publish(model, candidate)
-        with staged(candidate) as candidate:
-            return test_and_publish(model, candidate)
 
     raw = raw_tables(store)
     if without is not None:

@@ -3,31 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcel_ledger.functions.charges import LINE_TYPES
 from parcel_ledger.operators.checks import (
+    STANDS_FOR,
     AcceptedValues,
     AtLeast,
     Check,
     NotNull,
     Relationship,
+    Tables,
     Unique,
     UniqueCombination,
     count_failures,
 )
 from parcel_ledger.operators.lines import typed_lines
 from parcel_ledger.operators.reports import REPORT_INPUTS
-from parcel_ledger.plans.models import (
-    CURATED,
-    STAGED_ROWS,
-    WIDE,
-    all_models,
-    raw_tables,
-    visible_fields,
-)
+from parcel_ledger.plans.models import CURATED, STAGED_ROWS, WIDE, all_models, visible_fields
 from parcel_ledger.schemas import LOAD_STATUSES, RAW_TABLES, TABLES
 from parcel_ledger.sources.raw_store import RawStore
-from parcel_ledger.sources.scratch import materialize
+from parcel_ledger.sources.scratch import materialize, staged
 
 
 def _filled(table: str, *columns: str) -> list[Check]:
@@ -90,18 +86,31 @@ def checks_of(*tables: str) -> list[Check]:
     return [check for check in DECLARED_CHECKS if check.table in tables]
 
 
+def run_declared_checks(tables: Tables) -> DataFrame:
+    """The failures of every declared check.
+
+    The cells of a raw row agree in all that is checked, so its last cell stands for all of them.
+    """
+    width = F.col("raw_values_len")
+    last_cells = tables[STAGED_ROWS].where(width > 0)
+    cells = last_cells.select("bronze_row_id", width.alias("col_index"), width.alias(STANDS_FOR))
+    return count_failures(DECLARED_CHECKS, {**tables, "invoice_cells": cells})
+
+
 def quality_report(store: RawStore) -> DataFrame:
     """The failures of every declared check on what the store would publish now.
 
-    Nothing is published. The lines are typed once, and all reports are checked from that copy.
+    Nothing is published, and the raw rows are read once. The staged, wide and curated tables share
+    their rows and lineage, so one narrow copy serves for all three and feeds the reports.
     """
-    tables = raw_tables(store)
-    lines = typed_lines(visible_fields(store)).select(*REPORT_INPUTS, "line_type")
-    tables[CURATED] = materialize(lines)
-    for model in all_models():
-        if model.name not in tables:
-            tables[model.name] = model.build(tables[model.source])
-    return count_failures(DECLARED_CHECKS, tables)
+    width = F.size("raw_values").alias("raw_values_len")
+    typed = typed_lines(visible_fields(store)).select(*REPORT_INPUTS, "line_type", width)
+    with staged(typed) as lines:
+        tables = store.tables() | dict.fromkeys([STAGED_ROWS, WIDE, CURATED], lines)
+        for model in all_models():
+            if model.name not in tables:
+                tables[model.name] = model.build(tables[model.source])
+        return materialize(run_declared_checks(tables))
 
 
 def raw_constraint_report(store: RawStore) -> DataFrame:

@@ -11,14 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcel_ledger.errors import LedgerError
 from parcel_ledger.functions.charges import is_tracked
+from parcel_ledger.functions.measures import or_zero
 from parcel_ledger.operators import reports
-from parcel_ledger.operators.combine import union_all
+from parcel_ledger.operators.combine import join_group_summary, union_all
 from parcel_ledger.operators.lines import named_fields, typed_lines
-from parcel_ledger.operators.visibility import succeeded_loads
+from parcel_ledger.operators.visibility import only_loaded
 from parcel_ledger.schemas import MERGED_LOAD, SHIPMENT_COST, WEEK_SHIPMENT, WEEKLY_SPEND
 from parcel_ledger.sources.raw_store import RawStore
-from parcel_ledger.sources.scratch import staged
+from parcel_ledger.sources.scratch import materialize, scratch_scope, staged
 from parcel_ledger.sources.upsert_table import LAST_BATCH, UpsertTable
 
 
@@ -104,7 +106,7 @@ class WeeklySpendTable:
                 F.lit(0).alias("shipment_count"),
                 *reports.spend_totals(),
             )
-            touched = self._weeks.lookup(new_spend)
+            touched = self._weeks.read().join(new_spend, "week_start", "left_semi")
             self._weeks.upsert(_add_up(touched, [new_spend, new_shipments], "week_start"), batch)
 
     def read(self) -> DataFrame:
@@ -116,34 +118,57 @@ class WeeklySpendTable:
         return self._weeks.compact() + self._counted.compact()
 
 
-def _lines_of(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """The typed lines of the given loads."""
+def _unmerged(rows: DataFrame, loads: DataFrame, merged: DataFrame) -> DataFrame:
+    """The successful loads that have more rows than were merged, as rows of ``MERGED_LOAD``."""
+    stored = rows.groupBy("load_event_id").agg(
+        F.max("bronze_row_id").alias("through_row_id"), F.count("*").alias("merged_rows")
+    )
+    before = merged.select("load_event_id", "through_row_id", "merged_rows").toDF(
+        "load_event_id", "after_row_id", "old_rows"
+    )
+    compared = only_loaded(stored, loads).join(before, "load_event_id", "left")
+    new_rows = F.col("merged_rows") - or_zero("old_rows")
+    return compared.withColumn("new_rows", new_rows).where(new_rows > 0)
+
+
+def _lines_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The typed lines that a batch's rows of ``MERGED_LOAD`` describe."""
+    row_id, after = F.col("bronze_row_id"), F.col("after_row_id")
+
+    def in_batch(candidates: DataFrame) -> DataFrame:
+        joined = join_group_summary(
+            candidates, batch, ["load_event_id"], group_size="merged_rows", spread_by="bronze_row_id"
+        )
+        return joined.where((after.isNull() | (row_id > after)) & (row_id <= F.col("through_row_id")))
+
     # A pass over two narrow columns finds their ids, and that range lets Parquet skip the arrays
     # of all older rows.
-    row_id = F.col("bronze_row_id")
-    span = rows.join(loads, "load_event_id").agg(F.min(row_id), F.max(row_id)).first()
-    fields = named_fields(rows.where(row_id.between(*span)))
-    return typed_lines(fields.join(loads.select("load_event_id"), "load_event_id"))
+    found, *span = in_batch(rows).agg(F.count("*"), F.min(row_id), F.max(row_id)).first()
+    if found != batch.agg(F.sum("new_rows")).first()[0]:
+        raise LedgerError("A load gained rows below ids already merged. Refresh into a new folder.")
+    return typed_lines(in_batch(named_fields(rows.where(row_id.between(*span)))))
 
 
 def merge_new_loads(store: RawStore, table: ShipmentCostTable | WeeklySpendTable) -> DataFrame:
-    """Apply the loads that have succeeded since the last call as one batch, and read the table.
+    """Apply the rows that have become visible since the last call as one batch, and read the table.
 
-    It goes by loads and not by rows, so it can run while an ingest is under way. A batch's loads
-    are recorded before it is applied, and a call that died in between is finished by the next.
+    It records up to which row id each load is merged. So it can run while an ingest is under way,
+    and picks up a load that succeeds later as well as rows that a load gains after succeeding. A
+    batch is recorded before it is applied, and a call that died in between is finished by the next.
     """
-    merged = UpsertTable(store.spark, f"{table.path}/loads", MERGED_LOAD, MERGED_LOAD.names)
-    succeeded, rows = succeeded_loads(store.loads()), store.rows()
+    merged = UpsertTable(store.spark, f"{table.path}/loads", MERGED_LOAD, ["load_event_id"])
+    loads, rows = store.loads(), store.rows()
 
     def apply(batch: int) -> None:
         if not table.has_batch(batch):
             table.apply(_lines_of(rows, merged.versions().where(F.col(LAST_BATCH) == batch)), batch)
 
-    last = merged.last_batch()
-    if last >= 0:
-        apply(last)
-    new = succeeded.join(merged.versions(), "load_event_id", "left_anti")
-    if not new.isEmpty():
-        merged.upsert(new, last + 1)
-        apply(last + 1)
+    with scratch_scope():
+        last = merged.last_batch()
+        if last >= 0:
+            apply(last)
+        new = materialize(_unmerged(rows, loads, merged.read()))
+        if not new.isEmpty():
+            merged.upsert(new, last + 1)
+            apply(last + 1)
     return table.read()

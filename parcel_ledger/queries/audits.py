@@ -66,6 +66,27 @@ FROM weighed GROUP BY account_number, weight_unit
 """
 
 
+def fuel_surcharge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The going fuel rate of each invoice date, and the shipments that were charged more."""
+    return audits.fuel_surcharge_audit(lines_in(spark, folder))
+
+
+FUEL_SURCHARGE_AUDIT_SQL = f"""{WITH_LINES_SQL}, rates AS (
+    SELECT tracking_number, invoice_date,
+           (sum(net_amount) FILTER (charge_type = 'BASE'))::DECIMAL(28, 6) AS base_amount,
+           (sum(net_amount) FILTER (charge_type = 'FUEL'))::DECIMAL(28, 6) AS fuel_amount,
+           fuel_amount::DOUBLE / base_amount::DOUBLE AS fuel_rate
+    FROM lines
+    WHERE line_type = 'shipment_line' AND invoice_date IS NOT NULL AND charge_category_code = 'SHP'
+    GROUP BY tracking_number, invoice_date HAVING base_amount > 0 AND fuel_amount IS NOT NULL
+)
+SELECT *, count(*) OVER peers AS peer_count, median(fuel_rate) OVER peers AS going_rate,
+       going_rate * base_amount AS expected_fuel,
+       round(fuel_rate - going_rate, 9) > 0.01 AS is_overcharged
+FROM rates WINDOW peers AS (PARTITION BY invoice_date)
+"""
+
+
 def invoice_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each invoice's stated total against the sum of its lines."""
     return audits.invoice_reconciliation(lines_in(spark, folder))

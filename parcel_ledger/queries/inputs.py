@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_ledger import layout
-from parcel_ledger.errors import InvalidHeaderError
-from parcel_ledger.functions.charges import CHARGE_KEY, CHARGE_RULES, UNCLASSIFIED
+from parcel_ledger.functions.charges import CHARGE_KEY
 from parcel_ledger.functions.files import is_workbook_name
-from parcel_ledger.operators.headers import column_names_from
 from parcel_ledger.operators.lines import typed_lines
 from parcel_ledger.operators.reports import SHIPMENT_LABELS
 from parcel_ledger.plans.models import visible_fields
 from parcel_ledger.schemas import LINEAGE
-from parcel_ledger.sources.filesystem import FileSystem
 from parcel_ledger.sources.raw_store import RawStore
-from parcel_ledger.sources.tables import read_table, table_path
-
-log = logging.getLogger(__name__)
-
-STANDARD_HEADER = "standard.csv"
+from parcel_ledger.sources.tables import read_table
 
 # Queries that try a change on a branch stamp it with this time, so their results can be compared.
 TRIAL_TIME = datetime(2025, 11, 24, 6, tzinfo=UTC)
@@ -45,17 +37,6 @@ def inbox_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(is_workbook_name(F.col("path"))).select("path", "content")
 
 
-def standard_column_names(spark: SparkSession, folder: str) -> list[str]:
-    """The export's column names: by the folder's standard header if it is usable, else built in."""
-    if FileSystem(spark).exists(table_path(folder, "header_file")):
-        headers = read_table(spark, folder, "header_file")
-        try:
-            return column_names_from(headers.where(F.col("header_name") == STANDARD_HEADER))
-        except InvalidHeaderError as error:
-            log.warning("Using the built-in column names instead of %s. %s", STANDARD_HEADER, error)
-    return layout.default_column_names()
-
-
 LINEAGE_SQL = ", ".join(LINEAGE)
 CHARGE_KEY_SQL = ", ".join(CHARGE_KEY)
 
@@ -85,12 +66,6 @@ _FIELDS = ", ".join(
 )
 _TYPED = ", ".join(f"{typed_value_sql(name)} AS {name}" for name in layout.TYPED_FIELDS)
 _LABELS = ", ".join(f"min({label}) AS {label}" for label in SHIPMENT_LABELS)
-_RULES = " ".join(
-    "WHEN "
-    + " AND ".join(f"{column} IN {codes.split()}" for column, codes in rule.items())
-    + f" THEN '{name}'"
-    for name, rule in CHARGE_RULES.items()
-)
 
 # Opens a statement with the tables staged, cells, fields, lines, shipments and rated_lines.
 WITH_LINES_SQL = f"""
@@ -106,7 +81,14 @@ WITH RECURSIVE staged AS (
 ), lines AS (
     SELECT *, net_amount < 0 AS is_credit,
            if(tracking_number IS NOT NULL, 'shipment_line', 'non_shipment_line') AS line_type,
-           CASE {_RULES} ELSE '{UNCLASSIFIED}' END AS charge_type,
+           CASE WHEN charge_category_code = 'SHP' AND charge_category_detail_code IN ('MAN', 'WWS')
+                     AND charge_description_code IN ('1', '2', '3', '12') THEN 'BASE'
+                WHEN charge_description_code = 'FSC' THEN 'FUEL'
+                WHEN charge_description_code IN ('RES', 'HRS', 'RDR', 'RDC', 'LDR', 'LDC', 'DSR',
+                     'SUI', 'CSG', 'CAR', 'PFC', 'PFR') THEN 'ACCESSORIAL'
+                ELSE CASE charge_category_code
+                    WHEN 'ADJ' THEN 'ADJUSTMENT' WHEN 'RTN' THEN 'RETURN' ELSE 'OTHER' END
+           END AS charge_type,
            invoice_date - (isodow(invoice_date) - 1)::INTEGER AS week_start,
            date_trunc('month', invoice_date)::DATE AS invoice_month
     FROM (SELECT * REPLACE ({_TYPED}) FROM fields)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcel_ledger.layout import DATE_FIELDS, MEASURE_FIELDS
 from parcel_ledger.operators import headers, lines
 from parcel_ledger.plans.models import CURATED, WIDE, visible_rows
-from parcel_ledger.queries.inputs import WITH_LINES_SQL, fields_in, lines_in, standard_column_names
+from parcel_ledger.queries.inputs import WITH_LINES_SQL, fields_in, lines_in
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.tables import read_table
 from parcel_ledger.sources.warehouse import SILVER, Warehouse
@@ -40,7 +40,7 @@ def header_column_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_invoice_lines(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Publish the visible raw rows with one named text column for each position of the export."""
-    wide = lines.wide_lines(staged_rows(spark, folder), standard_column_names(spark, folder))
+    wide = lines.wide_lines(staged_rows(spark, folder))
     return Warehouse(spark, warehouse).replace(SILVER, WIDE, wide)
 
 

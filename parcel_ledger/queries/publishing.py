@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcel_ledger.layout import REQUIRED_FIELDS, TYPED_FIELDS
 from parcel_ledger.plans import publish
 from parcel_ledger.plans.models import all_models
-from parcel_ledger.queries.inputs import WITH_LINES_SQL, standard_column_names, typed_value_sql
+from parcel_ledger.queries.inputs import CHARGE_KEY_SQL, WITH_LINES_SQL, typed_value_sql
 from parcel_ledger.queries.reports import WITH_REPORTS_SQL
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.warehouse import Warehouse
@@ -15,8 +15,7 @@ from parcel_ledger.sources.warehouse import Warehouse
 
 def publish_layers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Publish both line tables and all seven reports, and return each one's size and total."""
-    store, column_names = RawStore.open(spark, folder), standard_column_names(spark, folder)
-    published = publish.publish_layers(store, Warehouse(spark, warehouse), column_names)
+    published = publish.publish_layers(RawStore.open(spark, folder), Warehouse(spark, warehouse))
     return publish.summarize_tables(published)
 
 
@@ -49,3 +48,34 @@ QUARANTINE_BAD_LINES_SQL = WITH_LINES_SQL + " UNION ALL ".join(
         FROM fields WHERE {condition}"""
     for name, problem, condition in _FAULTS
 )
+
+
+def restate_reissued_invoices(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
+    """Publish lines in which each invoice counts once, and return what every edition changed."""
+    return publish.restate_invoices(RawStore.open(spark, folder), Warehouse(spark, warehouse))
+
+
+RESTATE_REISSUED_INVOICES_SQL = f"""{WITH_LINES_SQL}, numbered AS (
+    SELECT *, dense_rank() OVER (
+                  PARTITION BY account_number, invoice_number ORDER BY started_at, load_event_id
+              )::INTEGER AS edition_number,
+           row_number() OVER (PARTITION BY load_event_id, {CHARGE_KEY_SQL}) AS copy
+    FROM lines JOIN load_event USING (load_event_id)
+    WHERE account_number IS NOT NULL AND invoice_number IS NOT NULL
+), matched AS (
+    SELECT *, lag(edition_number) OVER (PARTITION BY {CHARGE_KEY_SQL}, copy ORDER BY edition_number)
+                  = edition_number - 1 AS is_matched
+    FROM numbered
+)
+SELECT account_number, invoice_number, edition_number, load_event_id,
+       lead(edition_number) OVER editions IS NULL AS is_current, count(*) AS line_count,
+       coalesce(sum(net_amount), 0)::DECIMAL(28, 6) AS total_net_amount,
+       count(*) - count(*) FILTER (is_matched) AS added_lines,
+       lag(count(*), 1, 0) OVER editions - count(*) FILTER (is_matched) AS removed_lines,
+       (total_net_amount - lag(total_net_amount, 1, 0) OVER editions)::DECIMAL(28, 6)
+           AS amount_change
+FROM matched GROUP BY account_number, invoice_number, edition_number, load_event_id
+WINDOW editions AS (PARTITION BY account_number, invoice_number ORDER BY edition_number)
+"""

@@ -45,6 +45,59 @@ FROM deliveries WHERE cost IS NOT NULL GROUP BY ALL
 """
 
 
+def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """How long deliveries take for each service and zone, month by month, beside their cost."""
+    return shipments.delivery_performance(lines_in(spark, folder))
+
+
+DELIVERY_PERFORMANCE_SQL = f"""{WITH_LINES_SQL}, sent AS (
+    SELECT charge_description_code AS service_code, zone, {COST}, delivery_date, shipment_date,
+           date_trunc('month', shipment_date)::DATE AS ship_month,
+           if(delivery_date >= shipment_date, delivery_date - shipment_date, NULL)::INTEGER AS days
+    FROM shipments JOIN rated_lines USING (tracking_number) WHERE shipment_date IS NOT NULL
+)
+SELECT service_code, zone, ship_month, count(*) AS shipment_count,
+       sum({COST})::DECIMAL(28, 6) AS total_cost,
+       count(*) - count(delivery_date) AS unconfirmed_count,
+       count(*) FILTER (delivery_date < shipment_date) AS misdated_count,
+       count(days) AS delivered_count, avg(days) AS avg_days,
+       list(days ORDER BY days NULLS LAST)[(count(days) + 1) // 2] AS p50_days,
+       list(days ORDER BY days NULLS LAST)[(count(days) * 95 + 99) // 100] AS p95_days
+FROM sent GROUP BY service_code, zone, ship_month
+"""
+
+
+def spend_change_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's change in cost from month to month, explained by volume, mix and price."""
+    return shipments.spend_change_bridge(lines_in(spark, folder))
+
+
+SPEND_CHANGE_BRIDGE_SQL = f"""{WITH_LINES_SQL}, costed AS (
+    SELECT shipments.account_number, invoice_currency_code, charge_description_code, zone,
+           date_trunc('month', shipments.invoice_date)::DATE AS invoice_month, {COST} AS cost
+    FROM shipments JOIN rated_lines USING (tracking_number)
+    WHERE {COST} IS NOT NULL AND shipments.invoice_date IS NOT NULL
+), compared AS (
+    SELECT *, count(*) OVER account AS prior_count, sum(cost) OVER account AS prior_cost,
+           coalesce(avg(cost) OVER segment, cost::DOUBLE) AS at_prior_price
+    FROM (SELECT *, 12 * year(invoice_month) + month(invoice_month) AS month_index FROM costed)
+    WINDOW account AS (
+        PARTITION BY account_number, invoice_currency_code
+        ORDER BY month_index RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
+    ), segment AS (
+        PARTITION BY account_number, invoice_currency_code, charge_description_code, zone
+        ORDER BY month_index RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT account_number, invoice_currency_code, invoice_month, prior_count,
+       count(*) AS shipment_count, prior_cost::DECIMAL(28, 6) AS prior_cost,
+       count(*) * prior_cost::DOUBLE / prior_count AS cost_at_new_volume,
+       sum(at_prior_price) AS cost_at_new_mix, sum(cost)::DECIMAL(28, 6) AS total_cost
+FROM compared WHERE prior_count > 0
+GROUP BY account_number, invoice_currency_code, invoice_month, prior_count, compared.prior_cost
+"""
+
+
 def top_shipments_per_account(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's ten costliest shipments and their share of its spend."""
     return shipments.top_shipments_per_account(shipment_cost(lines_in(spark, folder)))

@@ -53,6 +53,24 @@ INVOICE_ROW = (
 
 ROW_ID_RESERVATION = StructType().add("highest_row_id", LongType(), False)
 
+INGEST_RESULT = (
+    StructType()
+    .add("path", StringType(), False)
+    .add("file_hash_sha256", StringType(), False)
+    .add("file_id", StringType(), False)
+    .add("load_event_id", StringType(), False)
+    .add("outcome", StringType(), False)
+    .add("rows_read", LongType(), False)
+    .add("rows_inserted", LongType(), False)
+    .add("error_message", StringType())
+    .add("archived_to", StringType())
+    .add("location", StringType(), False)
+    .add("file_size_bytes", LongType(), False)
+    .add("modified_at", TimestampType(), False)
+    .add("run_id", StringType(), False)
+    .add("started_at", TimestampType(), False)
+)
+
 INBOX_FILE = (
     StructType()
     .add("path", StringType(), False)
@@ -92,6 +110,7 @@ TABLES = {
     "load_event": LOAD_EVENT,
     "invoice_row": INVOICE_ROW,
     "row_id_reservation": ROW_ID_RESERVATION,
+    "ingest_result": INGEST_RESULT,
     "inbox_file": INBOX_FILE,
     "header_file": HEADER_FILE,
     "decoded_row": DECODED_ROW,
@@ -134,7 +153,15 @@ WEEKLY_SPEND = (
 
 WEEK_SHIPMENT = StructType().add("week_start", DateType()).add("tracking_number", StringType())
 
-MERGED_LOAD = StructType().add("load_event_id", StringType())
+# The rows of a load that one batch merges: those after one id, if any, and through another.
+MERGED_LOAD = (
+    StructType()
+    .add("load_event_id", StringType())
+    .add("after_row_id", LongType())
+    .add("through_row_id", LongType())
+    .add("new_rows", LongType())
+    .add("merged_rows", LongType())
+)
 
 DUPLICATE_CHARGES = (
     StructType()

@@ -1,31 +1,26 @@
 """The folder where the carrier's workbooks arrive, as a table or as a stream of files.
 
-Both have the columns ``path`` (the file's name), ``location`` (its full path) and ``content``.
+A file has ``path`` (its name), ``location`` (its full path), ``file_size_bytes`` and ``modified_at``.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterable, Iterator
-from datetime import datetime
-from functools import partial
-from itertools import count, islice
-from urllib.parse import quote
-
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_ledger.errors import MissingInputError
 from parcel_ledger.functions.files import LOCK_FILE_PREFIX, WORKBOOK_SUFFIX
+from parcel_ledger.sources.file_tasks import with_content, with_metadata
 from parcel_ledger.sources.filesystem import FileSystem, escape_glob
+from parcel_ledger.sources.scratch import materialize, materialize_all
 from parcel_ledger.sources.tables import NO_FILE_IS_TOO_OLD
-from parcel_ledger.workers import run_together, ship_with_tasks
 
-ship_with_tasks(__name__)
+# Two sightings of a file that agree in these are one arrival.
+ARRIVAL_KEY = ["location", "file_size_bytes", "modified_at"]
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_RENAMED = {"path": "location", "modificationTime": "modified_at", "length": "file_size_bytes"}
 _READER_OPTIONS = {
     "pathGlobFilter": f"*{WORKBOOK_SUFFIX}",
     # This stops Spark from taking a subfolder named like ``year=2025`` for a partition.
@@ -33,13 +28,10 @@ _READER_OPTIONS = {
     # A listed file may be withdrawn, or archived by the first try of a batch that is replayed.
     "ignoreMissingFiles": "true",
 }
-_MOVES_AT_A_TIME = 1_024
 
 
-def _named(files: DataFrame, location: str) -> DataFrame:
-    """This module's three columns, from files whose full path is in the given column."""
-    name = F.substring_index(location, "/", -1)
-    return files.select(name.alias("path"), F.col(location).alias("location"), "content")
+def _named(files: DataFrame) -> DataFrame:
+    return files.withColumn("path", F.substring_index("location", "/", -1))
 
 
 def _top_level_workbooks(binary_files: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +43,7 @@ def _top_level_workbooks(binary_files: DataFrame, folder: str) -> DataFrame:
         & ~name.startswith(LOCK_FILE_PREFIX)
         & ~name.contains(":")
     )
-    return _named(binary_files.where(wanted), "path")
+    return _named(binary_files.where(wanted).withColumnsRenamed(_RENAMED))
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,105 +51,55 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return _top_level_workbooks(reader.load(escape_glob(folder)), folder)
 
 
-def _fetch_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for location in batch.column("location").to_pylist():
-            scheme, _, rest = location.partition(":")
-            uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
-            system, path = pyarrow.fs.FileSystem.from_uri(uri)
-            if system.get_file_info(path).is_file:
-                with system.open_input_file(path) as file:
-                    yield pa.record_batch({"location": [location], "content": [file.read()]})
-
-
-def _fetch(locations: DataFrame) -> DataFrame:
-    """Read files by their ``location`` in Spark tasks, bypassing Spark's file source."""
-    fetched = locations.mapInArrow(_fetch_partition, "location string, content binary")
-    return _named(fetched, "location")
-
-
 def _location_table(spark: SparkSession, locations: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
 
 
 def _missed_by(scan: DataFrame, folder: str) -> DataFrame | None:
-    spark = scan.sparkSession
-    listed = [
-        location
-        for location in FileSystem(spark).children(folder, f"*{WORKBOOK_SUFFIX}")
-        if not posixpath.basename(location).startswith(LOCK_FILE_PREFIX)
-    ]
-    missed = len(listed) - scan.count()
-    if missed <= 0:
-        return None
-    locations = _location_table(spark, listed).join(scan, "location", "left_anti")
-    tasks = min(missed, spark.sparkContext.defaultParallelism)
-    return _fetch(locations.repartition(tasks, "location"))
-
-
-def overlooked_workbooks(spark: SparkSession, folder: str) -> DataFrame | None:
     """The workbooks that Spark's file source does not deliver, or None if there are none.
 
     It silently passes over empty files and names that start with ``_`` or ``.``, and it cannot
     open names with a colon. They are deliveries all the same, and must be loaded or reported.
+    Counting tells whether there are any. Only then are the names fetched, a page at a time.
     """
+    spark = scan.sparkSession
+    listing = FileSystem(spark).children(folder, f"*{WORKBOOK_SUFFIX}")
+    locks = FileSystem(spark).children(folder, f"{LOCK_FILE_PREFIX}*{WORKBOOK_SUFFIX}")
+    if len(listing) - len(locks) <= scan.count():
+        return None
+    listed = _named(materialize_all(_location_table(spark, page) for page in listing.pages()))
+    workbooks = listed.where(~F.col("path").startswith(LOCK_FILE_PREFIX))
+    return materialize(with_metadata(workbooks.join(scan, "location", "left_anti")))
+
+
+def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.xlsx`` files directly in a folder, without lock files. None of them is opened."""
     folder = FileSystem(spark).require(folder)
-    return _missed_by(_scan(spark, folder), folder)
+    files = _scan(spark, folder).drop("content")
+    return files if (missed := _missed_by(files, folder)) is None else files.unionByName(missed)
 
 
 def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.xlsx`` files directly in a folder, without lock files; or one file of any name.
+    """The files of ``list_drop_folder``, or one file of any name, with their ``content``.
 
     Raises ``MissingInputError`` if the path does not exist or holds no workbook.
     """
     path = FileSystem(spark).require(path)
     if not FileSystem(spark).is_folder(path):
-        return _read_one_file(spark, path)
+        return with_content(with_metadata(_named(_location_table(spark, [path]))))
     files = _scan(spark, path)
-    if (overlooked := _missed_by(files, path)) is not None:
-        files = files.unionByName(overlooked)
+    if (missed := _missed_by(files, path)) is not None:
+        files = files.unionByName(with_content(missed))
     if files.isEmpty():
         raise MissingInputError(f"There is no {WORKBOOK_SUFFIX} workbook in {path}")
     return files
 
 
-def _read_one_file(spark: SparkSession, location: str) -> DataFrame:
-    if ":" not in posixpath.basename(location):
-        file = spark.read.format("binaryFile").load(escape_glob(location))
-        if not file.isEmpty():
-            return _named(file, "path")
-    return _fetch(_location_table(spark, [location]))
-
-
 def stream_drop_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The workbooks of a folder as they arrive, oldest first, except ``overlooked_workbooks``."""
+    """The workbooks that Spark's file source sees under a new name, oldest first and unopened."""
     folder = FileSystem(spark).require(folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(
         **_READER_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_IS_TOO_OLD
     )
-    return _top_level_workbooks(reader.load(escape_glob(folder)), folder)
-
-
-def archive_files(files: DataFrame, archive: str, run_at: datetime) -> None:
-    """Move files, given by ``location``, to ``<archive>/YYYY-MM``, never over another file.
-
-    A name that is taken gets a numbered suffix. These are renames, so no content is read.
-    """
-    spark = files.sparkSession
-    system = FileSystem(spark)
-    month_folder = f"{archive}/{run_at:%Y-%m}"
-    system.make_folder(month_folder)
-
-    def move(location: str) -> None:
-        stem, suffix = posixpath.splitext(posixpath.basename(location))
-        for attempt in count():
-            stamp = f"__{run_at:%Y%m%dT%H%M%S}-{attempt}" if attempt else ""
-            try:
-                return system.rename(location, f"{month_folder}/{stem}{stamp}{suffix}")
-            except FileExistsError:
-                continue
-
-    moves = (partial(move, row.location) for row in files.select("location").toLocalIterator())
-    while chunk := list(islice(moves, _MOVES_AT_A_TIME)):
-        run_together(spark, chunk)
+    return _top_level_workbooks(reader.load(escape_glob(folder)), folder).drop("content")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
-from datetime import UTC, datetime
+from collections.abc import Iterator
+from itertools import chain
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 from parcel_ledger.errors import MissingInputError
 
+PATHS_PER_PAGE = 100_000
+
 
 class FileSystem:
-    """Lists, tests, creates and renames paths. File contents are left to Spark tasks."""
+    """Lists, tests and creates paths. File contents are left to Spark tasks."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._jvm = spark._jvm
@@ -27,14 +30,6 @@ class FileSystem:
             system = system.getRawFileSystem()
         return system, hadoop_path
 
-    def _paths_of(self, statuses: JavaObject | None) -> list[str]:
-        if not statuses:
-            return []
-        # Joined in the JVM, so a large folder costs one call and not one for each file.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        sequence = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
-        return sequence.mkString("\0").split("\0")
-
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         system, target = self._resolve(path)
@@ -57,22 +52,16 @@ class FileSystem:
             raise MissingInputError(f"There is no file or folder at {path}")
         return system.makeQualified(target).toString()
 
-    def modified_at(self, path: str) -> datetime:
-        """When the file was last written."""
-        system, target = self._resolve(path)
-        millis = system.getFileStatus(target).getModificationTime()
-        return datetime.fromtimestamp(millis / 1000, UTC)
-
-    def children(self, folder: str, pattern: str) -> list[str]:
-        """The qualified paths of the folder's entries whose names match a glob pattern."""
+    def children(self, folder: str, pattern: str) -> Listing:
+        """The folder's entries whose names match a glob pattern."""
         system, target = self._resolve(folder)
         name_filter = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return self._paths_of(system.listStatus(target, name_filter))
+        return Listing(self._jvm, system.listStatus(target, name_filter))
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The qualified paths below the folder that match a glob pattern of any depth."""
         system, target = self._resolve(f"{escape_glob(folder)}/{pattern}")
-        return self._paths_of(system.globStatus(target))
+        return list(chain.from_iterable(Listing(self._jvm, system.globStatus(target)).pages()))
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""
@@ -80,14 +69,6 @@ class FileSystem:
         if not system.mkdirs(target):
             raise OSError(f"Could not create {path}")
 
-    def rename(self, source: str, destination: str) -> None:
-        """Move a file within one file system. The destination must not exist."""
-        system, target = self._resolve(destination)
-        if system.exists(target):
-            raise FileExistsError(destination)
-        if not system.rename(self._path_class(source), target):
-            raise OSError(f"Could not move {source} to {destination}")
-
     def temporary_folder(self, parent: str, name: str) -> TemporaryFolder:
         """Create a new folder that is removed when the application ends."""
         system, target = self._resolve(f"{parent}/{name}")
@@ -98,6 +79,25 @@ class FileSystem:
         return TemporaryFolder(system, system.makeQualified(target))
 
 
+class Listing:
+    """Entries of a file system. They stay in the JVM, like those of Spark's own file index."""
+
+    def __init__(self, jvm: JVMView, statuses: JavaObject | None) -> None:
+        self._jvm = jvm
+        self._statuses = statuses
+
+    def __len__(self) -> int:
+        return len(self._statuses or ())
+
+    def pages(self) -> Iterator[list[str]]:
+        """The qualified paths, in pages of bounded size that take one call into the JVM each."""
+        if count := len(self):
+            paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._statuses)
+            paths = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+            for start in range(0, count, PATHS_PER_PAGE):
+                yield paths.slice(start, start + PATHS_PER_PAGE).mkString("\0").split("\0")
+
+
 class TemporaryFolder:
     """A folder that this run created. It is the only kind of path that the library removes."""
 

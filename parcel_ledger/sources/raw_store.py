@@ -18,7 +18,8 @@ class RawStore:
 
     ``file_registry`` has a row for each distinct file content and ``invoice_row`` one for each
     kept sheet row. Load attempts change state, so their states are upserted into ``load_state``,
-    on top of a plain ``load_event`` table if the store was imported with one.
+    on top of a plain ``load_event`` table if the store was imported with one. Beside them,
+    ``ingest_result`` logs what became of every delivered file.
 
     Parquet has no transactions. Instead a raw row counts only once its attempt is recorded as
     SUCCESS, which is the last thing an ingest writes. There must be one writer at a time.
@@ -82,11 +83,14 @@ class RawStore:
             "file_registry": self.files(),
         }
 
-    def history_bytes(self) -> int:
-        """The space that the load attempts take in storage."""
-        paths = [table_path(self.root, "load_event"), self._load_states.path]
-        inherited = self._base.history_bytes() if self._base else 0
-        return inherited + sum(map(self._files.size, paths))
+    def ingest_results(self, run_id: str | None = None) -> DataFrame:
+        """What one ingest run, or every run, did with each file that it was given."""
+        results = self._read("ingest_result")
+        return results.where(F.col("run_id") == run_id) if run_id else results
+
+    def append_ingest_results(self, results: DataFrame) -> None:
+        """Add the results of a run."""
+        self._append("ingest_result", results)
 
     def append_files(self, files: DataFrame) -> None:
         """Add registry rows for content that is not registered yet."""

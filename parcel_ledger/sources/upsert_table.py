@@ -3,25 +3,47 @@
 from __future__ import annotations
 
 import posixpath
-import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from parcel_ledger.sources.batch_folders import complete_folders, write_folder
 from parcel_ledger.sources.filesystem import FileSystem
 from parcel_ledger.sources.tables import read_parquet
 
 LAST_BATCH = "last_batch"
 
+# A read never merges more folders than this.
+MAX_LIVE_FOLDERS = 12
+# A lookup describes its keys to Parquet by at most this many ranges.
+_LOOKUP_RANGES = 32
+
+
+class _Folder(NamedTuple):
+    """The changes of the batches from ``first`` through ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+    @classmethod
+    def at(cls, path: str) -> _Folder:
+        kind, last, *first, _ = posixpath.basename(path).split("-")
+        return cls(int(last if kind == "batch" else first[0] if first else 0), int(last), path)
+
 
 class UpsertTable:
     """Each batch stores only the rows it changes, in a folder of its own; the newest row wins.
 
     A write therefore costs as much as its changes, not as the table. A batch counts only once
     Spark has marked its folder complete, so readers never see half of one, and a job that died
-    simply writes its batch again. Batches come in rising order, from one writer at a time.
+    simply writes its batch again. Batches come in rising order, from one writer at a time. Files
+    are sorted by key, and when there are too many folders, the smaller ones are merged.
     """
 
     def __init__(
@@ -33,45 +55,57 @@ class UpsertTable:
         self._stored_schema = StructType(list(schema.fields)).add(LAST_BATCH, IntegerType())
         self._keys = list(keys)
 
-    def _complete(self, kind: str) -> dict[int, str]:
-        """The finished folders of one kind by their number, in rising order."""
-        markers = FileSystem(self._spark).glob(self.path, f"{kind}-*/_SUCCESS")
-        folders = map(posixpath.dirname, markers)
-        return dict(sorted((int(posixpath.basename(f).split("-")[1]), f) for f in folders))
+    def _live_folders(self) -> list[_Folder]:
+        """The folders that no merged one covers, oldest first."""
+        folders = map(_Folder.at, complete_folders(self._spark, self.path, "{batch,snapshot}"))
+        live: list[_Folder] = []
+        for folder in sorted(folders, key=lambda folder: (folder.first, -folder.last)):
+            if not live or folder.last > live[-1].last:
+                live.append(folder)
+        return live
 
-    def _live_folders(self) -> dict[int, str]:
-        """The newest snapshot and the batches after it, by number."""
-        snapshots = self._complete("snapshot")
-        covered = max(snapshots, default=-1)
-        return {n: f for n, f in (self._complete("batch") | snapshots).items() if n >= covered}
+    def _read(self, folders: Sequence[_Folder]) -> DataFrame:
+        return read_parquet(self._spark, self._stored_schema, *[f.path for f in folders])
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        """Every try gets a new folder, so what a dead one left is neither read nor removed."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}-{uuid.uuid4().hex[:12]}")
+        write_folder(rows.sortWithinPartitions(*self._keys).write, self.path, name)
+
+    def _merge(self, folders: Sequence[_Folder]) -> None:
+        # Ranges of keys serve the window too, and leave files that do not overlap.
+        merged = self._newest(self._read(folders).repartitionByRange(*self._keys))
+        self._write(merged, f"snapshot-{folders[-1].last}-{folders[0].first}")
+
+    def _make_room(self) -> None:
+        """Merge the newest folders, but leave alone an old one that outweighs all after it."""
+        if len(live := self._live_folders()) >= MAX_LIVE_FOLDERS:
+            sizes = [FileSystem(self._spark).size(folder.path) for folder in live]
+            while len(live) > 2 and sizes[0] > sum(sizes[1:]):
+                del live[0], sizes[0]
+            self._merge(live)
 
     def last_batch(self) -> int:
         """The number of the newest complete batch, or -1 for an empty table."""
-        return max(self._live_folders(), default=-1)
+        return max((folder.last for folder in self._live_folders()), default=-1)
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch is applied. Raises for one that a later batch has overtaken."""
         live = self._live_folders()
-        if batch > max(live, default=-1):
+        if not live or batch > live[-1].last:
             return False
-        if batch in live or batch < max(self._complete("snapshot"), default=-1):
+        if any(folder.first <= batch <= folder.last for folder in live):
             return True
-        raise ValueError(f"Batch {batch} comes too late: {self.path} is at batch {max(live)}.")
+        raise ValueError(f"Batch {batch} comes too late: {self.path} is at batch {live[-1].last}.")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace rows, one for each key. A batch that is applied changes nothing."""
         if not self.has_batch(batch):
+            self._make_room()
             numbered = rows.select(*self._columns, F.lit(batch).alias(LAST_BATCH))
             self._write(numbered, f"batch-{batch}")
 
     def versions(self) -> DataFrame:
         """Every stored version of every row. For a table that only takes inserts, the table."""
-        return read_parquet(self._spark, self._stored_schema, *self._live_folders().values())
+        return self._read(self._live_folders())
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(LAST_BATCH))
@@ -90,17 +124,26 @@ class UpsertTable:
         return self._newest(oldest.unionByName(self.versions())) if stored else oldest
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the non-null keys in ``wanted``. Only their versions are merged."""
-        return self._newest(self.versions().join(wanted, self._keys, "left_semi"))
+        """The current rows of the non-null keys in ``wanted``. Only their versions are merged.
+
+        A few ranges that cover the keys let Parquet skip the files and pages between them.
+        """
+        if not self._live_folders():
+            return self.versions()
+        key = F.col(self._keys[0])
+        slices = wanted.select(key).repartitionByRange(_LOOKUP_RANGES, key)
+        ends = F.min(key).cast("string"), F.max(key).cast("string")
+        ranges = slices.groupBy(F.spark_partition_id()).agg(*ends).collect()
+        is_near = reduce(or_, [key.between(low, high) for _, low, high in ranges], F.lit(False))
+        return self._newest(self.versions().where(is_near).join(wanted, self._keys, "left_semi"))
 
     def compact(self) -> list[str]:
         """Write the current rows as one snapshot, so that reads need not merge batches.
 
-        Returns the folders that it supersedes. They are left in place for running readers, and
-        for the retention policy of whoever owns the table.
+        Returns all folders that are no longer read. They are left in place for running readers,
+        and for the retention policy of whoever owns the table.
         """
-        live = self._live_folders()
-        if len(live) <= 1:
-            return []
-        self._write(self.read(), f"snapshot-{max(live)}")
-        return list(live.values())
+        if len(live := self._live_folders()) > 1:
+            self._merge(live)
+        complete = complete_folders(self._spark, self.path, "{batch,snapshot}")
+        return sorted(set(complete) - {folder.path for folder in self._live_folders()})

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcel_ledger.plans.ingest import IngestOptions, ingest_files
-from parcel_ledger.sources.drop_folder import overlooked_workbooks, stream_drop_folder
-from parcel_ledger.sources.filesystem import FileSystem
+from parcel_ledger.sources.drop_folder import ARRIVAL_KEY, list_drop_folder, stream_drop_folder
+from parcel_ledger.sources.file_tasks import with_content
 from parcel_ledger.sources.raw_store import RawStore
+from parcel_ledger.sources.scratch import materialize, scratch_scope
 from parcel_ledger.streaming.runner import FILES_PER_BATCH, run_available
 
 
@@ -21,20 +22,23 @@ def ingest_new_files(
     options: IngestOptions = IngestOptions(),
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Load the folder's new workbooks, and return the attempts that this run made.
+    """Load the folder's new workbooks, and return the result for each, as ``ingest_files`` does.
 
-    Files that earlier runs have seen are not opened, so new bytes under an old name go unnoticed;
-    load those with ``ingest_invoices``. A replayed batch adds nothing: what it loaded is skipped,
-    and what has failed since the checkpoint was created is not tried again.
+    A file is new unless an earlier run left it in the folder with the same size and modification
+    time. Only new files are opened, and then their hash decides. So a replayed batch adds nothing,
+    a file that failed is not tried again until it changes, and new bytes under an old name load.
     """
-    spark, started_at = store.spark, datetime.now(UTC)
+    spark, run_id = store.spark, str(uuid.uuid4())
 
-    def load(files: DataFrame, _batch: int | None = None) -> None:
-        stream_created_at = FileSystem(spark).modified_at(f"{checkpoint}/metadata")
-        ingest_files(store, files, options, skip_failed_since=stream_created_at)
+    def load(listed: DataFrame, _batch: int | None = None) -> None:
+        seen = store.ingest_results().where(F.col("archived_to").isNull())
+        with scratch_scope():
+            new = materialize(listed.join(seen, ARRIVAL_KEY, "left_anti"))
+            if not new.isEmpty():
+                ingest_files(store, with_content(new), options, run_id)
 
     arrivals = stream_drop_folder(spark, folder, files_per_batch)
     run_available(spark, arrivals.writeStream.foreachBatch(load), checkpoint)
-    if (overlooked := overlooked_workbooks(spark, folder)) is not None:
-        load(overlooked)
-    return store.loads().where(F.col("started_at") >= F.lit(started_at))
+    # The stream delivers a name only once, and some names never.
+    load(list_drop_folder(spark, folder))
+    return store.ingest_results(run_id)

@@ -1,35 +1,41 @@
 """Curated lines and reports kept current from a stream of raw rows.
 
-Each job takes the streamed ``rows``, the ``loads`` as a fixed table, and the ``path`` of the table
-that it maintains and returns. A row is judged once, by the state its load has when the run starts,
-so run these between ingests and not during one. There is no watermark: no line is ever too late.
+Each job takes the streamed ``rows``, the ``loads`` as they are when the run starts, and the ``path``
+of the table that it maintains and returns. Rows of a load that has not succeeded yet wait for a later
+run, so a job can run during an ingest. There is no watermark: no line is ever too late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from parcel_ledger.functions.charges import CHARGE_KEY
 from parcel_ledger.operators import reports
 from parcel_ledger.operators.lines import curated_lines, named_fields, typed_lines
-from parcel_ledger.operators.visibility import only_loaded
 from parcel_ledger.plans.refresh import WeeklySpendTable
 from parcel_ledger.schemas import DUPLICATE_CHARGES, SHIPMENT_COST
-from parcel_ledger.sources.tables import read_parquet
 from parcel_ledger.sources.upsert_table import LAST_BATCH, UpsertTable
+from parcel_ledger.streaming.committed import ROW_IDENTITY, CommitGate
 from parcel_ledger.streaming.runner import checkpoint_of, run_available, upsert_changes
 
 
-def _fields(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    return only_loaded(named_fields(rows), loads)
+def _committed_lines(
+    rows: DataFrame, loads: DataFrame, path: str, columns: Sequence[str]
+) -> DataFrame:
+    """A stream of the lines of successful loads. Only the columns that a report reads are stored."""
+    lines = typed_lines(named_fields(rows)).select(*ROW_IDENTITY, *columns)
+    gate = CommitGate(lines, f"{path}/lines")
+    gate.advance(loads)
+    return gate.stream_released()
 
 
 def stream_curated_lines(rows: DataFrame, loads: DataFrame, path: str) -> DataFrame:
     """Type and classify new rows, and append each to the curated table exactly once."""
-    spark, lines = rows.sparkSession, curated_lines(_fields(rows, loads))
-    writer = lines.writeStream.format("parquet").option("path", path)
-    run_available(spark, writer, checkpoint_of(path))
-    return read_parquet(spark, lines.schema, path)
+    gate = CommitGate(curated_lines(named_fields(rows)), path)
+    gate.advance(loads)
+    return gate.released()
 
 
 def stream_weekly_spend(rows: DataFrame, loads: DataFrame, path: str) -> DataFrame:
@@ -39,20 +45,20 @@ def stream_weekly_spend(rows: DataFrame, loads: DataFrame, path: str) -> DataFra
     a ``WeeklySpendTable`` instead.
     """
     table = WeeklySpendTable(rows.sparkSession, path)
-    # A batch function hides its plan from the optimizer, so the columns are pruned here.
-    lines = typed_lines(_fields(rows, loads)).select(*reports.WEEKLY_INPUTS)
-    writer = lines.writeStream.foreachBatch(table.apply)
-    run_available(rows.sparkSession, writer, checkpoint_of(path))
+    lines = _committed_lines(rows, loads, path, reports.WEEKLY_INPUTS)
+    run_available(rows.sparkSession, lines.writeStream.foreachBatch(table.apply), checkpoint_of(path))
     return table.read().drop(LAST_BATCH)
 
 
 def stream_shipment_cost(rows: DataFrame, loads: DataFrame, path: str) -> DataFrame:
     """Keep each shipment's cost current. A batch reads and writes only the shipments it touches."""
     table = UpsertTable(rows.sparkSession, path, SHIPMENT_COST, ["tracking_number"])
-    return upsert_changes(reports.shipment_cost(typed_lines(_fields(rows, loads))), table)
+    lines = _committed_lines(rows, loads, path, reports.SHIPMENT_INPUTS)
+    return upsert_changes(reports.shipment_cost(lines), table)
 
 
 def stream_duplicate_charges(rows: DataFrame, loads: DataFrame, path: str) -> DataFrame:
     """Store an alert with the batch that brings a charge's second copy, and keep it current."""
     table = UpsertTable(rows.sparkSession, path, DUPLICATE_CHARGES, CHARGE_KEY)
-    return upsert_changes(reports.duplicate_charges(typed_lines(_fields(rows, loads))), table)
+    lines = _committed_lines(rows, loads, path, CHARGE_KEY)
+    return upsert_changes(reports.duplicate_charges(lines), table)

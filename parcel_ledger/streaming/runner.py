@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from parcel_ledger.session import apply_defaults
@@ -24,13 +24,20 @@ _STATE_SETTINGS = {
 }
 
 
+def stream_reader(
+    spark: SparkSession, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataStreamReader:
+    """A reader of files however old, in batches of a bounded number of files."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_IS_TOO_OLD)
+
+
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files of a folder as they arrive, in batches of a bounded number of files."""
-    reader = spark.readStream.schema(schema)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_IS_TOO_OLD)
-    return reader.parquet(escape_glob(FileSystem(spark).require(folder)))
+    """The Parquet files of a folder as they arrive."""
+    path = escape_glob(FileSystem(spark).require(folder))
+    return stream_reader(spark, schema, files_per_batch).parquet(path)
 
 
 def checkpoint_of(table_path: str) -> str:

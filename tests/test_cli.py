@@ -41,13 +41,17 @@ def test_from_workbooks_to_reports(spark, run, tmp_path, caplog):
     assert status == 1 and "cannot be read: '?'" in output
     assert run(f"build {store} {warehouse} --quarantine")[0] == 0
 
-    # A damaged file, made up for this test.
-    drop_files(tmp_path / "inbox", {"broken.xlsx": b"no archive"})
-    status, output = run(f"ingest {inbox} {store}")
-    assert status == 1 and "broken.xlsx" in output and "BadZipFile" in output
+    # Damaged files, made up for this test.
+    broken = {f"broken {number}.xlsx": b"no archive" for number in range(25)}
+    drop_files(tmp_path / "inbox", broken)
+    for command in (f"ingest {inbox} {store}", f"run {inbox} {store} {warehouse}"):
+        status, output = run(command)
+        assert status == 1 and all(f"FAILED {name}: BadZipFile" in output for name in broken)
+    statement = "SELECT count(*) FROM ingest_results WHERE outcome = 'FAILED'"
+    assert "|50 " in run(f'sql "{statement}" {store} {warehouse}')[1]
 
     status, output = run(f"compact {store}")
-    assert status == 0 and len(output.splitlines()) == 4
+    assert status == 0 and len(output.splitlines()) == 6
     assert "FAILED" in run(f"query ingest_status {store}")[1]
 
 

@@ -9,11 +9,10 @@ from itertools import count, groupby
 import pytest
 
 from parcel_ledger.errors import InvalidHeaderError, MissingInputError
-from parcel_ledger.layout import EXPORT_WIDTH, FIELD_POSITIONS
+from parcel_ledger.layout import COLUMN_NAMES, EXPORT_WIDTH, FIELD_POSITIONS
 from parcel_ledger.operators.headers import column_names_from, header_column_names
 from parcel_ledger.plans.publish import apply_header_layout
 from parcel_ledger.queries import lines as queries
-from parcel_ledger.queries.inputs import standard_column_names
 from parcel_ledger.schemas import HEADER_FILE, LINEAGE
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.tables import read_table
@@ -60,15 +59,17 @@ def test_stored_headers_agree_with_the_csv_module(spark, sample_folder):
         assert {row["heading_count"] for row in rows} == {len(headings)}
 
 
-def test_the_built_in_positions_fit_the_standard_header(spark, sample_folder):
-    names = standard_column_names(spark, sample_folder)
+def test_the_built_in_layout_is_that_of_the_standard_header(spark, sample_folder):
+    headers = read_table(spark, sample_folder, "header_file")
+    names = column_names_from(headers.where("header_name = 'standard.csv'"))
+    assert names == COLUMN_NAMES and len(names) == 244
     assert all(names[position].endswith(name) for name, position in FIELD_POSITIONS.items())
 
 
 def test_wide_lines_hold_every_trimmed_field(spark, sample_folder):
     raw = records(queries.staged_rows(spark, sample_folder), "bronze_row_id")
     wide = records(queries.wide_invoice_lines(spark, sample_folder), "bronze_row_id")
-    assert list(wide[0]) == [*LINEAGE, *standard_column_names(spark, sample_folder)]
+    assert list(wide[0]) == [*LINEAGE, *COLUMN_NAMES]
     for source, line in zip(raw, wide, strict=True):
         padded = (source["raw_values"] + [None] * EXPORT_WIDTH)[:EXPORT_WIDTH]
         fields = [(text or "").strip(" ") or None for text in padded]

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import posixpath
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcel_ledger.errors import LedgerError
 from parcel_ledger.plans.refresh import ShipmentCostTable, WeeklySpendTable, merge_new_loads
 from parcel_ledger.queries import reports
 from parcel_ledger.queries.inputs import lines_in
 from parcel_ledger.queries.lines import CURATED_INVOICE_LINES_SQL
 from parcel_ledger.schemas import INVOICE_ROW, LOAD_EVENT, LOAD_UPDATE
-from parcel_ledger.sources.tables import read_table
+from parcel_ledger.sources import upsert_table
+from parcel_ledger.sources.tables import read_table, table_path
 from parcel_ledger.sources.upsert_table import UpsertTable
+from parcel_ledger.streaming import committed
 from parcel_ledger.streaming import lines as streams
 from parcel_ledger.streaming.load_state import stream_load_state
 from parcel_ledger.streaming.runner import read_stream
@@ -64,6 +70,29 @@ def test_upserts_are_whole_ordered_and_applied_once(spark, tmp_path):
     assert table.versions().count() == 4
 
 
+def rows_scanned(query) -> int:
+    """How many rows the Parquet reader hands on, after skipping what it can."""
+    scan = query._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    scan.executeColumnar().count()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_many_batches_leave_few_folders_and_a_lookup_reads_little(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_LIVE_FOLDERS", 3)
+    shuffled = spark.range(400_000).select((F.col("id") * 7919 % 400_000).alias("id"))
+    table = UpsertTable(spark, str(tmp_path), shuffled.schema, ["id"])
+    table.upsert(shuffled.coalesce(1), 0)
+    for batch in range(1, 9):
+        table.upsert(spark.range(batch, 10), batch)
+    folders = {posixpath.dirname(file) for file in table.versions().inputFiles()}
+    assert len(folders) <= 3 and any("/batch-0-" in folder for folder in folders)
+    assert all(map(table.has_batch, range(9))) and table.read().count() == 400_000
+
+    found = table.lookup(frame(spark, [(0,), (3,), (9,), (399_999,), (-1,)], "id long"))
+    assert sorted(found.collect()) == [(0, 0), (3, 3), (9, 8), (399_999, 0)]
+    assert rows_scanned(found) < 50_000
+
+
 @pytest.mark.parametrize(
     ("kind", "sql"),
     [(ShipmentCostTable, reports.SHIPMENT_COST_SQL), (WeeklySpendTable, reports.WEEKLY_SPEND_SQL)],
@@ -114,6 +143,16 @@ def test_each_load_is_merged_once_and_only_after_it_succeeds(
     record(attempt("L2"), attempt("L1", rows_read=1))
     assert merge() == [(111, 2)]
 
+    def add_late_row(row_id):
+        late = raw_rows([sound_line(net_amount=1000)], "L1", first_id=row_id)
+        store.append_rows(frame(spark, late, INVOICE_ROW))
+
+    add_late_row(7)
+    assert merge() == merge() == [(1111, 3)]
+    add_late_row(5)
+    with pytest.raises(LedgerError, match="below ids already merged"):
+        merge()
+
 
 @pytest.mark.parametrize(
     ("job", "sql"),
@@ -145,6 +184,67 @@ def test_streaming_equals_rebuilding(spark, folder, tmp_path, monkeypatch, job,
     assert_matches_sql(run(), sql, folder)
 
 
+@pytest.mark.parametrize(
+    ("job", "amount"),
+    [
+        (streams.stream_curated_lines, "net_amount"),
+        (streams.stream_shipment_cost, "total_shipment_cost"),
+    ],
+)
+def test_rows_that_arrive_during_their_load_count_once_it_succeeds(
+    spark, store, tmp_path, job, amount
+):
+    def follow(status, *row_ids):
+        store.record_loads(frame(spark, [attempt("L1", status)], LOAD_EVENT))
+        for row_id in row_ids:
+            new = raw_rows([sound_line(net_amount=10**row_id)], first_id=row_id)
+            store.append_rows(frame(spark, new, INVOICE_ROW))
+        rows = read_stream(spark, table_path(store.root, "invoice_row"), INVOICE_ROW)
+        return sum(row[amount] for row in job(rows, store.loads(), f"{tmp_path}/a [b]").collect())
+
+    totals = [follow("STARTED", 0), follow("SUCCESS"), follow("SUCCESS", 1), follow("SUCCESS")]
+    assert totals == [0, 1, 11, 11]
+
+
+def test_committed_rows_survive_any_order_and_a_death_after_writing(spark, tmp_path, monkeypatch):
+    def run(loads_of_rows: dict[int, str], statuses: dict[str, str]) -> list[str]:
+        rows = [raw_rows([{}], load, row_id)[0] for row_id, load in loads_of_rows.items()]
+        records = [attempt(*record) for record in statuses.items()]
+        sources = []
+        for name, new, schema in (("rows", rows, INVOICE_ROW), ("loads", records, LOAD_EVENT)):
+            frame(spark, new, schema).write.mode("append").parquet(str(tmp_path / name))
+            sources.append(read_stream(spark, str(tmp_path / name), schema))
+        found = committed.stream_committed_rows(*sources, str(tmp_path / "table")).collect()
+        return [row.state for row in sorted(found)]
+
+    def write_and_die(*arguments):
+        write_folder(*arguments)
+        raise InterruptedError
+
+    first = run({1: "L1", 2: "L2", 3: "L3"}, {"L1": "STARTED", "L4": "SUCCESS"})
+    assert first == ["WAITING"] * 3
+    write_folder = committed.write_folder
+    with monkeypatch.context() as patch:
+        patch.setattr(committed, "write_folder", write_and_die)
+        with pytest.raises(InterruptedError):
+            run({4: "L4"}, {"L1": "SUCCESS", "L2": "FAILED"})
+        with pytest.raises(StreamingQueryException):
+            run({}, {})
+    assert run({}, {"L1": "SUCCESS"}) == ["RELEASED", "REJECTED", "WAITING", "RELEASED"]
+
+
+def test_what_a_dead_write_left_is_never_released(spark, tmp_path):
+    rows = frame(spark, raw_rows([sound_line()]), INVOICE_ROW)
+    rows.write.parquet(f"{tmp_path}/arrivals")
+    # A write that died before it was marked complete, made up for this test.
+    leftover = Path(tmp_path, "table/lines/arrived-0-dead/state=RELEASED")
+    leftover.mkdir(parents=True)
+    (leftover / "part-0.parquet").write_bytes(b"half a file")
+    arrivals = read_stream(spark, f"{tmp_path}/arrivals", INVOICE_ROW)
+    loads = frame(spark, [attempt()], LOAD_EVENT)
+    assert streams.stream_shipment_cost(arrivals, loads, f"{tmp_path}/table").first().line_count == 1
+
+
 def test_an_alert_comes_with_the_second_copy(spark, tmp_path):
     arrivals, loads = str(tmp_path / "arrivals"), frame(spark, [attempt()], LOAD_EVENT)
     counts = []

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from datetime import UTC, datetime
 from uuid import UUID
 
 import pytest
@@ -14,7 +13,7 @@ from parcel_ledger.plans.ingest import IngestOptions, ingest_files, ingest_invoi
 from parcel_ledger.plans.models import visible_rows
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.streaming import ingest as streaming
-from tests.builders import drop_files, records, workbook, write_store
+from tests.builders import NOON, drop_files, records, workbook, write_store
 
 # A stand-in for a damaged file, made up for these tests.
 CORRUPT = b"not a workbook"
@@ -120,16 +119,25 @@ def test_a_file_that_changes_or_vanishes_after_hashing_is_not_loaded(store, tmp_
 
 def test_only_loaded_files_are_archived_and_nothing_is_overwritten(store, tmp_path):
     good, inbox = workbook(["a"]), tmp_path / "inbox"
-    month = tmp_path / "archive" / f"{datetime.now(UTC):%Y-%m}"
-    drop_files(month, {"a.xlsx": b"archived earlier"})
-    drop_files(inbox, {"a.xlsx": good, "copy.xlsx": good, "x.xlsx": CORRUPT, "_b.xlsx": workbook()})
-
-    results = ingest_invoices(store, str(inbox), IngestOptions(archive=str(month.parent)))
-    assert results.count() == 4
+    month = tmp_path / "in store [1]" / "2025-08"
+    earlier = dict.fromkeys(["a.xlsx", "c.xlsx", "c__20250826_120000.xlsx"], b"archived earlier")
+    drop_files(month, earlier)
+    loaded = {"a.xlsx": good, "_b.xlsx": workbook(), "c.xlsx": workbook(["c"])}
+    drop_files(inbox, loaded | {"copy.xlsx": good, "x.xlsx": CORRUPT})
+
+    ingest_invoices(store, str(inbox), IngestOptions(archive=str(month.parent), run_at=NOON))
+    results = {row.path: row for row in store.ingest_results().collect()}
+    assert {path: (row.archived_to, bool(row.error_message)) for path, row in results.items()} == {
+        "a.xlsx": ("2025-08/a__20250826_120000.xlsx", False),
+        "_b.xlsx": ("2025-08/_b.xlsx", False),
+        "c.xlsx": ("2025-08/c__20250826_120000-2.xlsx", False),
+        "copy.xlsx": (None, False),
+        "x.xlsx": (None, True),
+    }
     assert sorted(path.name for path in inbox.iterdir()) == ["copy.xlsx", "x.xlsx"]
-    assert (month / "a.xlsx").read_bytes() == b"archived earlier"
-    assert [path.read_bytes() for path in month.glob("a__*.xlsx")] == [good]
-    assert (month / "_b.xlsx").exists()
+    assert all((month / name).read_bytes() == content for name, content in earlier.items())
+    for name, content in loaded.items():
+        assert (month.parent / results[name].archived_to).read_bytes() == content
 
 
 def test_a_branch_sees_its_base_and_leaves_it_untouched(spark, tmp_path):
@@ -158,7 +166,19 @@ def test_the_stream_loads_each_arrival_once(store, tmp_path, monkeypatch):
     late = {"copy.xlsx": workbook(["a"]), "late.xlsx": workbook(["late"])}
     drop_files(inbox, late | {"_odd.xlsx": workbook(["odd"]), "empty.xlsx": b""})
     os.utime(inbox / "late.xlsx", (1e9, 1e9))
-    for attempts in (3, 0):
-        assert streaming.ingest_new_files(store, str(inbox), checkpoint).count() == attempts
+    loaded = ("SUCCESS", 1)
+    first = {"copy.xlsx": ("SKIPPED", 0), "empty.xlsx": ("FAILED", 0)}
+    for expected in (first | {"late.xlsx": loaded, "_odd.xlsx": loaded}, {}):
+        assert outcomes(streaming.ingest_new_files(store, str(inbox), checkpoint)) == expected
         assert visible(store) == [(1, "a"), (1, "late"), (1, "odd")]
         assert statuses(store) == ["FAILED"] * 2 + ["SUCCESS"] * 3
+
+
+@pytest.mark.parametrize("archive", [None, "archive"])
+def test_the_stream_loads_new_bytes_under_an_old_name(store, tmp_path, archive):
+    options = IngestOptions(archive=archive and str(tmp_path / archive))
+    for text in ("old", "new"):
+        inbox = drop_files(tmp_path / "inbox", {"weekly.xlsx": workbook([text])})
+        results = streaming.ingest_new_files(store, inbox, str(tmp_path / "checkpoint"), options)
+        assert outcomes(results) == {"weekly.xlsx": ("SUCCESS", 1)}
+    assert visible(store) == [(1, "old"), (1, "new")]

@@ -6,10 +6,23 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from parcel_ledger.plans.full_run import workbooks_to_reports
 from parcel_ledger.plans.publish import checked_build, publish_layers, quarantine_bad_lines
 from parcel_ledger.plans.quality import DECLARED_CHECKS, quality_report, raw_constraint_report
+from parcel_ledger.queries.lines import wide_invoice_lines
+from parcel_ledger.queries.reports import shipment_cost
 from parcel_ledger.sources.raw_store import RawStore
-from tests.builders import attempt, raw_rows, registered, sound_line, write_store, write_tables
+from parcel_ledger.sources.warehouse import Warehouse
+from tests.builders import (
+    attempt,
+    drop_files,
+    raw_rows,
+    registered,
+    sound_line,
+    workbook,
+    write_store,
+    write_tables,
+)
 
 
 def failures(report) -> dict[str, int]:
@@ -53,6 +66,34 @@ def test_checks_count_planted_defects(spark, tmp_path):
     }
 
 
+def test_a_repeated_load_record_changes_no_amount_and_fails_one_check(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        file_registry=[registered()],
+        load_event=[attempt()] * 2,
+        invoice_row=raw_rows([sound_line(net_amount=10)]),
+    )
+    assert shipment_cost(spark, folder).first().total_shipment_cost == 10
+    assert failures(quality_report(RawStore(spark, folder))) == {"load_event unique load_event_id": 1}
+
+
+def test_every_cell_of_a_row_without_an_id_counts(spark, tmp_path):
+    rows = [row | {"bronze_row_id": None} for row in raw_rows([sound_line()] * 2)]
+    folder = write_tables(tmp_path, load_event=[attempt()], invoice_row=rows)
+    found = failures(quality_report(RawStore(spark, folder)))
+    assert found["invoice_cells not_null bronze_row_id"] == 488
+
+
+def test_every_job_publishes_the_same_wide_columns_without_a_header(spark, store, tmp_path):
+    places = [Warehouse(spark) for _ in range(4)]
+    workbooks_to_reports(drop_files(tmp_path / "in", {"a.xlsx": workbook(["a"])}), store, places[0])
+    publish_layers(store, places[1])
+    checked_build(store, places[2])
+    wide_invoice_lines(spark, store.root, places[3].root)
+    (columns,) = {tuple(place.read("silver", "wide_invoice_lines").columns) for place in places}
+    assert len(columns) == 249 and columns[5::121] == ("version", "shipment_delivery_date", "place_holder_52")
+
+
 def test_publishing_replaces_earlier_contents_and_offers_views(spark, tmp_path, warehouse):
     first = RawStore(spark, write_store(tmp_path / "first", [sound_line(net_amount=-1)] * 2))
     second = RawStore(spark, write_store(tmp_path / "second", [sound_line()]))

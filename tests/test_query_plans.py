@@ -6,16 +6,16 @@ import re
 
 import pytest
 
-from parcel_ledger.operators import outliers, reports, shipments, visibility
+from parcel_ledger.operators import outliers, reports, shipments
 from parcel_ledger.operators.lines import curated_lines
-from parcel_ledger.plans import models
+from parcel_ledger.plans import ingest, quality
 from parcel_ledger.queries.inputs import fields_in, lines_in
-from parcel_ledger.queries.lines import STAGED_ROWS_SQL, curated_invoice_lines, staged_rows
+from parcel_ledger.queries.lines import curated_invoice_lines
 from parcel_ledger.queries.sheet_rows import clean_sheet_rows
+from parcel_ledger.sources import scratch
+from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.upsert_table import UpsertTable
-from tests.builders import sound_line, write_store
-from tests.comparison import assert_matches_sql
-from tests.odd_tables import write_odd_tables
+from tests.builders import drop_files, sound_line, workbook, write_store
 
 
 @pytest.fixture
@@ -27,13 +27,29 @@ def explain(capsys):
     return plan_of
 
 
+@pytest.fixture
+def written_plans(explain, monkeypatch):
+    """The plans of the intermediate tables that are written during the test."""
+    plans, write = [], scratch._write_and_read
+
+    def explain_and_write(rows, folder):
+        plans.append(explain(rows, "formatted"))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", explain_and_write)
+    return plans
+
+
 @pytest.fixture
 def lines(spark, sample_folder):
     return lines_in(spark, sample_folder)
 
 
-def test_typing_needs_neither_python_nor_a_shuffle(lines, explain):
-    assert not re.search(r"Python|InArrow|Exchange hashpartitioning", explain(lines))
+def test_typing_needs_no_python_and_shuffles_only_the_load_ids(lines, explain):
+    plan = explain(lines, "formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*: (.*)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["load_event_id", "status"]
+    assert not re.search(r"Python|InArrow", plan)
 
 
 def test_curated_lines_fit_methods_that_the_jvm_compiles(spark, sample_folder, explain):
@@ -54,16 +70,27 @@ def test_raw_arrays_are_not_shuffled_when_loads_are_too_many_to_broadcast(lines,
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("limit", "is_shuffled"), [(1_000, False), (1, True)])
-def test_a_long_history_costs_no_shuffle_while_few_loads_left_rows_behind(
-    spark, tmp_path, monkeypatch, explain, limit, is_shuffled
+def test_ingest_shuffles_no_content_and_reopens_only_new_files(
+    store, tmp_path, written_plans, monkeypatch
+):
+    reopened, with_content = [], ingest.with_content
+    monkeypatch.setattr(
+        ingest, "with_content", lambda files: reopened.extend(files.collect()) or with_content(files)
+    )
+    inbox = drop_files(tmp_path / "inbox", dict.fromkeys(["a.xlsx", "copy.xlsx"], workbook(["a"])))
+    for _ in range(2):
+        ingest.ingest_invoices(store, inbox)
+    shuffled = re.findall(r"Exchange\nInput .*", "".join(written_plans))
+    assert shuffled and not any("content#" in columns for columns in shuffled)
+    assert [file.location for file in reopened] == [f"file:{inbox}/a.xlsx"]
+
+
+def test_the_quality_report_reads_the_raw_rows_once_and_explodes_no_cells(
+    spark, sample_folder, written_plans
 ):
-    monkeypatch.setattr(models, "LONG_HISTORY_BYTES", 0)
-    monkeypatch.setattr(visibility, "MAX_BROADCAST_LOADS", limit)
-    folder = write_odd_tables(tmp_path)
-    rows = staged_rows(spark, folder)
-    assert ("Exchange hashpartitioning" in explain(rows)) == is_shuffled
-    assert_matches_sql(rows, STAGED_ROWS_SQL, folder)
+    quality.quality_report(RawStore(spark, sample_folder))
+    plans = "".join(written_plans)
+    assert plans.count("invoice_row.parquet") == 1 and "posexplode" not in plans
 
 
 def test_looking_up_upserted_rows_filters_before_merging_versions(spark, tmp_path, explain):
@@ -82,8 +109,9 @@ def test_reports_prune_and_filter_the_curated_table(spark, sample_folder, explai
     assert re.search(r"ReadSchema: (.*)", plan)[1].count(":") == 5
 
 
-def test_sheet_cells_are_never_broadcast(spark, sample_folder, explain):
-    plan = explain(clean_sheet_rows(spark, sample_folder), "formatted")
+def test_sheet_cells_are_read_once_and_never_broadcast(spark, sample_folder, explain, written_plans):
+    plan = explain(clean_sheet_rows(spark, sample_folder), "formatted") + "".join(written_plans)
+    assert plan.count("decoded_row.parquet") == 1
     assert not re.search(r"BroadcastExchange\nInput .*cells", plan)
 
 

@@ -10,10 +10,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from parcel_ledger.operators import duplicates
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.operators.graph import connected_components, find_roots
 from parcel_ledger.operators.ranking import exact_median, running_totals
-from tests.builders import frame
+from parcel_ledger.schemas import INVOICE_ROW, LOAD_EVENT
+from parcel_ledger.streaming.committed import CommitGate
+from parcel_ledger.streaming.runner import read_stream
+from tests.builders import attempt, frame, lines_of, raw_rows, sound_line
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -45,6 +49,28 @@ def test_a_hot_group_gets_its_summary_in_many_tasks(rows, values):
     assert largest_task_share(joined) < 0.25
 
 
+def test_a_stream_spreads_one_large_load_over_many_tasks(spark, tmp_path):
+    arrivals = str(tmp_path / "arrivals")
+    frame(spark, raw_rows([{}] * 400), INVOICE_ROW).coalesce(1).write.parquet(arrivals)
+    gate = CommitGate(read_stream(spark, arrivals, INVOICE_ROW), str(tmp_path / "gate"))
+    gate.advance(frame(spark, [attempt()], LOAD_EVENT))
+    files = Counter(gate.released().select(F.input_file_name()).collect())
+    assert files.total() == 400 and max(files.values()) < 100
+
+
+def test_the_pairs_of_a_charge_in_many_files_come_from_many_tasks(spark, monkeypatch):
+    listed, file_pairs = [], duplicates._file_pairs
+    monkeypatch.setattr(duplicates, "FILES_PER_BLOCK", 25)
+    monkeypatch.setattr(duplicates, "_file_pairs", lambda t: listed.append(file_pairs(t)) or listed[0])
+    lines = lines_of(spark, [sound_line()] * 300).withColumn("file_id", F.hex("bronze_row_id"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    try:
+        assert duplicates.overlapping_files(lines).count() == 300 * 299 // 2
+        assert largest_task_share(listed[0].select("file_id_a")) < 0.3
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 def test_running_totals_continue_across_slices(rows, values):
     expected = {}
     for group in {row[1] for row in values}:

@@ -8,6 +8,7 @@ import pytest
 
 from parcel_ledger.errors import MissingInputError
 from parcel_ledger.operators.files import describe_files
+from parcel_ledger.sources import filesystem
 from parcel_ledger.sources.drop_folder import read_drop_folder
 from parcel_ledger.sources.workbooks import read_workbooks
 from parcel_ledger.sources.xlsx import FirstSheet
@@ -84,7 +85,8 @@ def test_a_broken_file_gives_one_error_row_and_spares_the_others(spark):
     ]
 
 
-def test_every_workbook_of_a_folder_is_listed_and_nothing_else(spark, tmp_path):
+def test_every_workbook_of_a_folder_is_listed_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "PATHS_PER_PAGE", 4)
     names = ["a.xlsx", "50% + #1?.xlsx", "ü[1]{x}*.xlsx", "_a.xlsx", ".a.xlsx", "at 10:30 %41.xlsx"]
     listed = {name: name.encode() for name in names} | {"empty.xlsx": b""}
     others = ["~$a.xlsx", "a.XLSX", "a.csv", "old/a.xlsx", "year=2025/a.xlsx", "dir.xlsx/a.xlsx"]
