@@ -1,15 +1,12 @@
 """Removing every repeated byte string of a minimum length, exactly, with suffix arrays.
 
-A *window* is a string of that length. One suffix array of the corpus would not fit a task, so the
-text is dealt into blocks in such a way that equal windows meet:
+One suffix array of the corpus would not fit a task, so the text is dealt into blocks in such a way
+that equal strings meet. In the terms of ``anchors``:
 
-1. A window's *anchor* is the smallest hash among its shorter substrings. Equal windows have equal
-   anchors, so a window whose anchor occurs once cannot repeat.
-2. Every other anchor has a *home*, one of the short segments of text in which it occurs. Adjacent
-   windows mostly share their home, and travel there together as one *run*.
-3. A task joins the runs of some homes into a block, and reads the equal windows off the common
+1. Every run of windows that may repeat is sent to its home.
+2. A task joins the runs of some homes into a block, and reads the equal windows off the common
    prefixes of its suffixes. Hashes only route text; bytes decide.
-4. A home with too much text for a block is split. The windows that come first in their part go
+3. A home with too much text for a block is split. The windows that come first in their part go
    through the steps again, with longer anchors, until no home needs splitting.
 """
 
@@ -23,25 +20,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_ledger.llm.arrays import GOLDEN, owners, ranges, run_bounds, true_runs
+from parcel_ledger.llm import anchors
+from parcel_ledger.llm.anchors import RUN_BITS, RUNS, run_key, runs_that_may_repeat
+from parcel_ledger.llm.arrays import owners, ranges, run_bounds, true_runs
 from parcel_ledger.llm.burrows_wheeler import common_prefixes, suffix_array
 from parcel_ledger.llm.cutting import cut_ranges, document_key
 from parcel_ledger.llm.frames import boxed, stored, tuples, unboxed
-from parcel_ledger.llm.texts import Texts, chunks
+from parcel_ledger.llm.texts import Texts
 from parcel_ledger.operators.combine import join_group_summary, union_all
 
-# A task sorts its runs once they hold this many bytes, and a home is split beyond the second size.
-BLOCK_BYTES = 1 << 17
-HOME_BYTES = 1 << 20
+# A task searches its runs once they hold this many bytes. A home is split beyond the second size.
+BLOCK_BYTES = 1 << 18
+HOME_BYTES = 1 << 19
 
-# A run has at most 2^16 windows. A window's place is a hash of its run, then 16 bits of position.
-_RUN_BITS = 16
-# A home is a segment of 2^11 places.
-_HOME_BITS = 11
-_RUNS = "doc long, variant int, start long, data binary"
+_NO_WINDOW = np.iinfo(np.int64).max
 
 
 class _Run(NamedTuple):
@@ -52,138 +47,65 @@ class _Run(NamedTuple):
     is_split: bool
 
 
-def _run_key() -> Column:
-    return F.shiftright(F.xxhash64("doc", "variant", "start"), _RUN_BITS).alias("run")
-
-
 def _whole_texts(documents: DataFrame, length: int) -> DataFrame:
     """All windows of all documents, as runs."""
     size = F.octet_length("row.text").cast("long")
-    starts = F.explode(F.sequence(F.lit(0), size - length, F.lit(1 << _RUN_BITS)))
+    starts = F.explode(F.sequence(F.lit(0), size - length, F.lit(1 << RUN_BITS)))
     return (
         boxed(documents, **document_key())
         .where(size >= length)
         .select("doc", "variant", starts.alias("start"), F.col("row.text").cast("binary"))
         .toDF("doc", "variant", "start", "data")
-        .withColumn("data", F.substring("data", F.col("start") + 1, (1 << _RUN_BITS) + length - 1))
+        .withColumn("data", F.substring("data", F.col("start") + 1, (1 << RUN_BITS) + length - 1))
     )
 
 
-def _window_anchors(texts: Texts, length: int, anchor_length: int) -> np.ndarray:
-    """The anchor of the window at every position. Both loops double the bytes that they cover."""
-    values, covered = texts.eights * GOLDEN, 8
-    while covered < anchor_length:
-        step = min(covered, anchor_length - covered)
-        values = ((values ^ (values >> 29))[:-step] + values[step:]) * GOLDEN
-        covered += step
-    while covered < length:
-        step = min(covered - anchor_length + 1, length - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
-
-
-def _list_anchors(
-    batches: Iterable[pa.RecordBatch], length: int, anchor_length: int
-) -> Iterator[pa.RecordBatch]:
-    """One row for each stretch of adjacent windows that have the same anchor."""
-    for batch in batches:
-        for rows, texts in chunks(batch["data"]):
-            anchors = _window_anchors(texts, length, anchor_length)
-            stops = texts.ends - length + 1
-            is_bound = np.ones(len(anchors) + 1, bool)
-            np.not_equal(anchors[1:], anchors[:-1], out=is_bound[1:-1])
-            is_bound[texts.starts] = is_bound[stops] = True
-            bounds = np.flatnonzero(is_bound)
-            run = owners(texts.count(bounds[:-1]))
-            inside = bounds[:-1] < stops[run]
-            first, run = bounds[:-1][inside], run[inside]
-            origins = (batch["run"][rows].to_numpy() << _RUN_BITS) - texts.starts
-            yield pa.record_batch(
-                {
-                    "anchor": anchors[first].view(np.int64),
-                    "place": origins[run] + first,
-                    "windows": np.diff(bounds)[inside],
-                }
-            )
+def _with_equal_hashes(data: bytes, windows: np.ndarray, length: int) -> np.ndarray:
+    """Those of the windows that share their hash with another."""
+    hashes = anchors.substring_hashes(Texts(pa.array([data])), length)[windows].view(np.int64)
+    bits = len(data).bit_length()
+    keys = np.sort(hashes >> bits << bits | windows)
+    equal = np.flatnonzero(np.diff(keys >> bits) == 0)
+    return keys[np.append(equal, equal + 1)] & ((1 << bits) - 1)
 
 
-def _cut_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cut out the listed stretches of each run, joining adjacent ones that have the same home."""
-    for batch in filter(len, batches):
-        row = owners(batch["stretches"].value_lengths().to_numpy())
-        first, windows, home = (part.to_numpy() for part in batch["stretches"].flatten().flatten())
-        skipped = first - (np.cumsum(windows) - windows)
-        heads = run_bounds(row, home, skipped)[:-1]
-        row, first = row[heads], first[heads]
-        ends = first + np.add.reduceat(windows, heads) + length - 1
-        whole = batch["data"].to_pylist()
-        data = [whole[i][a:b] for i, a, b in zip(row.tolist(), first.tolist(), ends.tolist())]
-        runs = {
-            "doc": batch["doc"].take(row),
-            "variant": batch["variant"].take(row),
-            "start": batch["start"].to_numpy()[row] + first,
-            "data": data,
-            "home": home[heads],
-        }
-        # Two runs with the same key get each other's stretches, which may lie past their end.
-        yield pa.record_batch(runs).filter([len(part) >= length for part in data])
-
-
-def _runs_that_may_repeat(runs: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """The parts of the runs whose anchors occur twice, each with its ``home``."""
-    keyed = runs.select("*", _run_key())
-    anchors = keyed.select("run", "data").mapInArrow(
-        partial(_list_anchors, length=length, anchor_length=anchor_length),
-        "anchor long, place long, windows long",
-    )
-    # One occurrence of an anchor serves only so many windows. More mean periodic text.
-    periodic = F.max("windows") > length - anchor_length + 1
-    homes = stored(
-        anchors.groupBy("anchor")
-        .agg(
-            F.shiftright(F.min("place"), _HOME_BITS).alias("home"),
-            F.count("*").alias("copies"),
-            periodic.alias("periodic"),
-        )
-        .where((F.col("copies") > 1) | F.col("periodic"))
-    )
-    stretch = F.struct(F.pmod("place", F.lit(1 << _RUN_BITS)).alias("first"), "windows", "home")
-    wanted = stored(
-        join_group_summary(anchors, homes, ["anchor"], group_size="copies", spread_by="place")
-        .groupBy(F.shiftright("place", _RUN_BITS).alias("run"))
-        .agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
-    )
-    cut = partial(_cut_runs, length=length)
-    return stored(keyed.join(wanted, "run").mapInArrow(cut, f"{_RUNS}, home long"))
+def _has_older_twin(block: np.ndarray, age: np.ndarray, length: int) -> np.ndarray:
+    """For each position of a block, whether an older one starts with the same ``length`` bytes."""
+    order = suffix_array(block, length)
+    heads = np.flatnonzero(common_prefixes(block[order - 1], length) < length)
+    ages = age[order]
+    oldest = np.repeat(np.minimum.reduceat(ages, heads), np.diff(heads, append=len(block)))
+    flags = np.zeros(len(block), bool)
+    flags[order[ages > oldest]] = True
+    return flags
 
 
 def _search_block(runs: list[_Run], length: int) -> Iterator[pa.RecordBatch]:
     """The ranges of repeated windows, and with their ``data`` those that are still undecided."""
     runs.sort()
-    data = b"".join(run.data for run in runs)
     docs, variants, starts, parts, is_split = zip(*runs)
     docs, variants, starts = np.array(docs), np.array(variants, np.int32), np.array(starts)
-    sizes = np.array([len(part) for part in parts])
+    data, sizes = b"".join(parts), np.fromiter(map(len, parts), int)
     offsets, windows = np.cumsum(sizes) - sizes, sizes - length + 1
 
     # A window's age is its rank in the corpus. A string that crosses into the next run has none.
-    no_window = np.iinfo(np.int64).max
-    age = np.full(len(data), no_window)
+    age = np.full(len(data), _NO_WINDOW)
     document = owners(np.diff(run_bounds(docs, variants)))
     age[ranges(offsets, windows)] = ranges(document << 32 | starts, windows)
 
-    block = np.frombuffer(data, np.uint8)
-    order = suffix_array(block, length)
-    heads = np.flatnonzero(common_prefixes(block[order - 1], length) < length)
-    ages = age[order]
-    is_later = np.empty(len(data), bool)
-    oldest = np.minimum.reduceat(ages, heads)
-    is_later[order] = ages > np.repeat(oldest, np.diff(heads, append=len(data)))
+    # Sorting is the costly step. It takes equal runs once, and none whose windows all hash apart.
+    first_places: dict[bytes, tuple] = {}
+    is_copy = np.array([first_places.setdefault(run.data, run[:3]) != run[:3] for run in runs])
+    is_later, is_suspect = np.repeat(is_copy, sizes), np.zeros(len(data), bool)
+    is_suspect[_with_equal_hashes(data, ranges(offsets, windows * ~is_copy), length)] = True
+    is_suspect = np.repeat(np.logical_or.reduceat(is_suspect, offsets), sizes)
+    if is_suspect.any():
+        block = np.frombuffer(data, np.uint8)[is_suspect]
+        is_later[is_suspect] = _has_older_twin(block, age[is_suspect], length)
 
     undecided = ~is_later & np.repeat(is_split, sizes)
     for flags, with_data in ((is_later, False), (undecided, True)):
-        first, stop = true_runs(flags & (age != no_window))
+        first, stop = true_runs(flags & (age != _NO_WINDOW))
         end = stop + length - 1
         run = np.searchsorted(offsets, first, "right") - 1
         shift = (starts - offsets)[run]
@@ -214,21 +136,21 @@ def _search_parts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
 
 def _search_homes(runs: DataFrame, length: int) -> DataFrame:
     # Once anchors are whole windows, a part passes on at most one copy of each window of its home.
-    # Parts of four times that size make a split home shrink in every pass.
-    part_bytes = max(HOME_BYTES, 4 * length << _HOME_BITS)
+    # Parts of over twice that size make a split home shrink in every pass.
+    part_bytes = max(HOME_BYTES, 2.5 * (length << anchors.HOME_BITS))
     crowded = (
         runs.groupBy("home")
         .agg(F.ceil(F.sum(F.length("data")) / part_bytes).alias("parts"), F.count("*").alias("n"))
         .where(F.col("parts") > 1)
     )
-    keyed = runs.select("*", _run_key())
+    keyed = runs.select("*", run_key())
     sized = join_group_summary(keyed, crowded, ["home"], group_size="n", spread_by="run", how="left")
     parts = sized.withColumns({"part": F.pmod("run", "parts"), "is_split": F.isnotnull("parts")})
     return stored(
         parts.select("home", "part", *_Run._fields)
         .repartition("home", "part")
         .sortWithinPartitions("home", "part")
-        .mapInArrow(partial(_search_parts, length=length), f"{_RUNS}, end long")
+        .mapInArrow(partial(_search_parts, length=length), f"{RUNS}, end long")
     )
 
 
@@ -247,7 +169,7 @@ def remove_repeated_bytes(documents: DataFrame, min_length: int = 100) -> DataFr
         raise ValueError("min_length must be at least 8")
     runs, found = _whole_texts(documents, min_length), []
     for anchor_length in chain([min_length * 8 // 25, min_length * 9 // 10], repeat(min_length)):
-        candidates = _runs_that_may_repeat(runs, min_length, max(anchor_length, 8))
+        candidates = runs_that_may_repeat(runs, min_length, max(anchor_length, 8))
         searched = _search_homes(candidates, min_length)
         found.append(searched.where(F.isnull("data")).drop("data"))
         runs = searched.where(F.isnotnull("data")).drop("end")
