@@ -26,6 +26,7 @@ from parcel_ledger.llm.cover_tree import SLACK, CoverTree, arrange, distance, li
 from parcel_ledger.llm.frames import stored, tuples
 from parcel_ledger.llm.linking import components
 from parcel_ledger.operators.combine import join_group_summary
+from parcel_ledger.session import shuffle_partitions
 
 # A block has about this many vectors, and fewer if they are so long that it exceeds the values.
 BLOCK_VECTORS = 4096
@@ -145,7 +146,7 @@ def _traverse(points: DataFrame, cells: DataFrame, pairs: DataFrame, min_cosine:
     )
     others = trees.toDF("length", "other", "other_block", "other_tree")
     one, other = F.struct("cell", "block"), F.struct("other", "other_block")
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(points.sparkSession)
     tiles = (
         pairs.join(others.drop("other_tree"), ["length", "other"])
         .join(trees.drop("tree"), cell)

@@ -14,6 +14,7 @@ from parcel_ledger.llm.arrays import run_bounds, unite
 from parcel_ledger.llm.frames import stored, whole_groups
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.operators.graph import connected_components
+from parcel_ledger.session import shuffle_partitions
 
 # A task compares at most two blocks at a time, of about this many members or bytes each.
 BLOCK_MEMBERS = 512
@@ -109,7 +110,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     block = F.when(is_loose, F.pmod(own, loose)).otherwise(loose + F.pmod(own, settled))
     partners = F.sequence(F.lit(0), F.when(is_loose, loose + settled).otherwise(loose) - 1)
     # The rows are small until they are repeated, so their number of partitions is fixed.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(members.sparkSession)
     paired = (
         sized.where(loose > 0)
         .repartition(tasks, "id")
