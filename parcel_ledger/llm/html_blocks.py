@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 
@@ -41,6 +42,10 @@ _ARTICLE_NAME = re.compile(
 )
 # Class names such as "has-sidebar" describe the layout or the topic, and not the element.
 _MODIFIER = re.compile(r"(category|has|no|tag|with|without)[-_]")
+# Headings that open the readers' part of a page, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(reader comments|comments|kommentare|commentaires|comentarios)[\W\d]*", re.IGNORECASE
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -55,19 +60,26 @@ class Region(IntEnum):
 
 
 class Block(NamedTuple):
-    """A run of text between block elements, with single spaces between its words."""
+    """A run of text between block elements, with single spaces between its words.
+
+    Blocks are of one ``series`` if their elements have the same tag and the same parent.
+    """
 
     text: str
     link_density: float
     is_heading: bool
     region: Region
+    series: tuple[int, str]
 
 
 class _Element(NamedTuple):
     tag: str
     region: Region
-    is_link: bool
-    is_heading: bool
+    is_link: bool = False
+    is_heading: bool = False
+    # The number of the innermost block element, and the series of that.
+    block: int = 0
+    series: tuple[int, str] = (0, "")
 
 
 def _region_of(tag: str, attributes: dict[str, str], outer: Region, trust_names: bool) -> Region:
@@ -100,7 +112,8 @@ class _Splitter(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._trust_names = trust_names
-        self._open = [_Element("", Region.UNMARKED, False, False)]
+        self._open = [_Element("", Region.UNMARKED)]
+        self._block_numbers = count(1)
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_characters = 0
@@ -118,7 +131,11 @@ class _Splitter(HTMLParser):
             outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
             region = _region_of(tag, attributes, outer.region, self._trust_names)
             is_link = outer.is_link or tag == "a" and "href" in attributes
-            self._open.append(_Element(tag, region, is_link, outer.is_heading or tag in _HEADINGS))
+            element = outer._replace(tag=tag, region=region, is_link=is_link)
+            if tag in _BLOCKS:
+                place = next(self._block_numbers), (outer.block, tag)
+                element = _Element(tag, region, is_link, tag in _HEADINGS, *place)
+            self._open.append(element)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -144,8 +161,15 @@ class _Splitter(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            _, region, _, is_heading = self._container
-            self.blocks.append(Block(text, self._link_characters / len(text), is_heading, region))
+            _, region, _, is_heading, _, series = self._container
+            if is_heading and self._trust_names and _COMMENTS_HEADING.fullmatch(text):
+                region = Region.FURNITURE
+                self._open = [
+                    element._replace(region=region) if element.block >= series[0] else element
+                    for element in self._open
+                ]
+            link_density = self._link_characters / len(text)
+            self.blocks.append(Block(text, link_density, is_heading, region, series))
         self._texts, self._link_characters = [], 0
 
 

@@ -5,6 +5,7 @@ The rules follow Pomikálek, "Removing boilerplate and duplicate content from we
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -32,6 +33,7 @@ STOP_WORDS = frozenset(
     al como con del el ella la las lo los más no para pero por su sus una y
     """.split()
 )
+_MARKS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 class Label(Enum):
@@ -65,7 +67,7 @@ class BlockRules:
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.SHORT
-        words = block.text.lower().replace(",", " ").replace(".", " ").split()
+        words = block.text.lower().encode().translate(_MARKS_TO_SPACES).decode().split()
         density = sum(map(self.stop_words.__contains__, words)) / max(len(words), 1)
         if density < self.few_stop_words:
             return Label.SHORT if is_marked or len(block.text) < self.long_length else Label.BAD
@@ -73,38 +75,41 @@ class BlockRules:
         return Label.GOOD if is_prose else Label.NEARLY_GOOD
 
 
-def _neighbours(labels: Sequence[Label | None], edge: Label) -> list[set[Label]]:
-    """For each block, the labels of the nearest decided blocks before and after it."""
-
-    def nearest(some: Sequence[Label | None]) -> list[Label]:
-        decided = (Label.GOOD, Label.BAD)
-        return list(accumulate(some, lambda a, b: b if b in decided else a, initial=edge))[:-1]
-
-    return [{*pair} for pair in zip(nearest(labels), reversed(nearest(labels[::-1])))]
+def _nearest(is_decided: Sequence[bool]) -> list[tuple[int | None, int | None]]:
+    """For each undecided block, the places of the nearest decided ones before and after it."""
+    places = [place if decided else None for place, decided in enumerate(is_decided)]
+    before, after = (
+        list(accumulate(some, lambda last, place: last if place is None else place))
+        for some in (places, places[::-1])
+    )
+    return list(zip(before, after[::-1]))
 
 
 def select_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
     """The blocks of the main text: those judged good, and those that inherit it.
 
     Only the best region that the markup offers is eligible. A nearly good block needs one good
-    neighbour, and a short block two; a short heading needs one. Where the markup delimits the text,
-    its edges are good neighbours, and inserts such as adverts and link lists are looked past.
+    neighbour. A short block needs two, or one if it is a heading or of that neighbour's series.
+    Where the markup delimits the text, its edges are good neighbours, and inserts such as adverts
+    and link lists are looked past.
     """
     region = max([Region.UNMARKED, *(block.region for block in blocks)])
     labels = [rules.classify(block) if block.region == region else Label.BAD for block in blocks]
-    is_marked = region >= Region.MAIN
-    edge = Label.GOOD if is_marked else Label.BAD
-    has_prose = Label.GOOD in labels
+    is_marked, has_prose = region >= Region.MAIN, Label.GOOD in labels
+    deciding = (Label.GOOD,) if is_marked else (Label.GOOD, Label.BAD)
+
+    def support(block: Block, neighbour: int | None) -> int:
+        if neighbour is None:
+            return is_marked
+        return (labels[neighbour] is Label.GOOD) * (1 + (blocks[neighbour].series == block.series))
 
     for waiting in (Label.NEARLY_GOOD, Label.SHORT):
-        voters = [None if is_marked and label is Label.BAD else label for label in labels]
-        for place, around in enumerate(_neighbours(voters, edge)):
+        neighbours = _nearest([label in deciding for label in labels])
+        for place, block in enumerate(blocks):
             if labels[place] is waiting:
-                if waiting is Label.NEARLY_GOOD:
-                    is_good = Label.GOOD in around or not has_prose
-                else:
-                    is_good = Label.GOOD in around and (blocks[place].is_heading or len(around) == 1)
-                labels[place] = Label.GOOD if is_good else Label.BAD
+                needed = has_prose if waiting is Label.NEARLY_GOOD else 2 - block.is_heading
+                found = sum(support(block, neighbour) for neighbour in neighbours[place])
+                labels[place] = Label.GOOD if found >= needed else Label.BAD
     return [block for block, label in zip(blocks, labels) if label is Label.GOOD]
 
 

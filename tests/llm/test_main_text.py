@@ -33,6 +33,11 @@ PAGES = {
         <div>{KEYWORDS}</div>{MENU}<p>{ASIDE[:120]}</p><div>&copy; {ASIDE}</div>""",
         ARTICLE,
     ),
+    "short paragraphs at the edges, and comments under a heading": (
+        f"""{MENU}<div><p>Hello.<p>{FIRST}<p>Bye.</div><div>Print</div>
+        <div><h3>2 Comments</h3><div><p>{ASIDE}</div><p>{SECOND}</div>""",
+        f"Hello. {FIRST} Bye.",
+    ),
     "a table layout": (f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>", ARTICLE),
     "an article with its own header and inserts": (
         f"""<main><article><header><h1><a href="/">Title</a></h1></header><p>{KEYWORDS}
