@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import batched, groupby
 from operator import itemgetter
@@ -51,16 +51,7 @@ class ChatFormat:
 
     def compile(self) -> Render:
         """Check the format and compile its template."""
-        if any(len(text) < 2 or "\\" in text or text[1] == "n" for text in self.control_strings):
-            raise ValueError("A backslash cannot break up one of the control strings")
-        inside = [rf"(?<={re.escape(s[0])})(?={re.escape(s[1:])})" for s in self.control_strings]
-        breaks = re.compile("|".join(inside))
-
-        def escape(text: str) -> str:
-            text = text.replace("\\", "\\\\")
-            is_clean = not any(control in text for control in self.control_strings)
-            return text if is_clean else breaks.sub(r"\\", text)
-
+        escape = _escaper(self.control_strings)
         functions = {
             "escape": escape,
             "escape_line": lambda text: escape(text).replace("\n", "\\n"),
@@ -71,6 +62,18 @@ class ChatFormat:
         return compile_template(self.template, self.constants, functions)
 
 
+def _escaper(controls: Sequence[str]) -> Callable[[str], str]:
+    if any(len(control) < 2 or "\\" in control or control[1] == "n" for control in controls):
+        raise ValueError("A backslash cannot break up one of the control strings")
+    breaks = re.compile("|".join(f"(?<={re.escape(c[0])})(?={re.escape(c[1:])})" for c in controls))
+
+    def escape(text: str) -> str:
+        text = text.replace("\\", "\\\\")
+        return breaks.sub(r"\\", text) if any(control in text for control in controls) else text
+
+    return escape
+
+
 def unescape(text: str) -> str:
     """Undo ``escape`` and ``escape_line``.
 
