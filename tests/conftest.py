@@ -23,6 +23,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # As on a cluster, tasks cannot import the library from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Thousands of tiny jobs gain more from a quick start than from optimized code.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
