@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_ledger.llm.arrays import GOLDEN, owners, ranges, run_bounds, scramble
+from parcel_ledger.llm.arrays import GOLDEN, owners, ranges, run_bounds, scramble, true_runs
 from parcel_ledger.llm.cutting import cut_ranges, document_key
 from parcel_ledger.llm.frames import boxed, stored, unboxed
 from parcel_ledger.llm.texts import Texts, byte_set, chunks
@@ -27,11 +28,14 @@ class SpanRule:
 
     That keeps short sentences, which repeat by chance, from counting. Fewer sentences will do once
     they hold ``long_bytes``, so that a passage of one or two long sentences is found too.
+    Among any ``run_on_words`` words without a stop, the one with the smallest hash counts as one.
+    So text without punctuation, or pasted into a sentence, breaks at the same words everywhere.
     """
 
     sentences: int = 3
     min_bytes: int = 100
-    long_bytes: int = 150
+    long_bytes: int = 120
+    run_on_words: int = 20
 
     def reach(self, sizes: np.ndarray) -> np.ndarray:
         """For each sentence, the last one of the shortest span that starts with it."""
@@ -43,18 +47,23 @@ class SpanRule:
         return np.minimum(np.maximum(np.arange(len(sizes)) + self.sentences - 1, enough), long)
 
 
-def _sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _sentences(texts: Texts, run_on_words: int) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = texts.words()
     last, before = texts.data[ends - 1], texts.data[ends - 2]
     closes = _STOPS[last] | (_CLOSERS[last] & _STOPS[before])
     before_line_end = np.searchsorted(starts, texts.lines()[1]) - 1
     closes[before_line_end[before_line_end >= 0]] = True
+    first, stop = true_runs(~closes)
+    run_ons = ranges(first, np.maximum(stop - first - run_on_words + 1, 0))
+    if len(run_ons):
+        windows = sliding_window_view(texts.hashes(starts, ends), run_on_words)
+        closes[run_ons + windows[run_ons].argmin(axis=1)] = True
     return starts[np.roll(closes, 1)], ends[closes]
 
 
 def _spans(texts: Texts, keys: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     """The shortest span that starts with each sentence, and the shortest that ends with it."""
-    starts, ends = _sentences(texts)
+    starts, ends = _sentences(texts, rule.run_on_words)
     sizes, count = ends - starts, len(starts)
     text = np.append(owners(texts.count(starts)), -1)
     each = np.arange(count)

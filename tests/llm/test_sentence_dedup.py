@@ -4,26 +4,46 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import cache
+from random import Random
 
+import pyarrow as pa
 import pytest
 
 from parcel_ledger.llm.sentence_dedup import remove_repeated_sentences
+from parcel_ledger.llm.texts import Texts
 from tests.llm.corpus import documents, has_clashing_columns, odd_rows, prose
 
-SENTENCE = re.compile(rb"""(?=\S)[^\n]*?(?:[.!?]["')\]]?(?=\s|\Z)|\S(?=[^\S\n]*(?:\n|\Z)))""")
+STOP, LINE_END = re.compile(rb"""[.!?]["')\]]?\Z"""), re.compile(rb"[^\S\n]*(\n|\Z)")
+
+
+@cache
+def word_hash(word: bytes) -> int:
+    texts = Texts(pa.array([word]), fold_case=True)
+    return texts.hashes(*texts.words())[0]
+
+
+def sentences_of(data: bytes) -> list[tuple[int, int]]:
+    words = list(re.finditer(rb"\S+", data))
+    stops = {n for n, w in enumerate(words) if STOP.search(w[0]) or LINE_END.match(data, w.end())}
+    runs = (range(first, first + 20) for first in range(len(words) - 19))
+    breaks = {min(run, key=lambda n: word_hash(words[n][0])) for run in runs if stops.isdisjoint(run)}
+    lasts = sorted(stops | breaks)
+    return [(words[a + 1].start(), words[b].end()) for a, b in zip([-1, *lasts], lasts)]
 
 
 def spans_of(data: bytes) -> list[tuple[tuple, int, int]]:
     """The content, start and end of each span that cannot be shortened at one of its ends."""
-    sentences = list(SENTENCE.finditer(data))
-    starts = [sentence.start() for sentence in sentences] + [len(data)]
+    places = sentences_of(data)
+    sentences = [data[start:end].lower() for start, end in places]
+    starts = [start for start, _ in places] + [len(data)]
 
     def is_span(first: int, end: int) -> bool:
-        size = sum(len(sentence[0]) for sentence in sentences[first:end])
-        return size >= 150 or size >= 100 and end - first >= 3
+        size = sum(map(len, sentences[first:end]))
+        return size >= 120 or size >= 100 and end - first >= 3
 
     return [
-        (tuple(s[0].lower() for s in sentences[first:end]), starts[first], starts[end])
+        (tuple(sentences[first:end]), starts[first], starts[end])
         for first in range(len(sentences))
         for end in range(first + 1, min(first + 60, len(sentences)) + 1)
         if is_span(first, end) and not (is_span(first + 1, end) and is_span(first, end - 1))
@@ -73,6 +93,16 @@ def test_the_result_equals_brute_force(spark):
     assert (texts[41], texts[43]) == (prose(41, 20), prose(43, 40) + " ")
 
 
+def test_a_passage_pasted_into_the_middle_of_a_sentence_is_found(spark):
+    random, rows = Random(0), []
+    for doc_id in range(400):
+        words = prose(doc_id, 100).split()
+        words.insert(random.randrange(100), prose(1000 + doc_id // 2, 51))
+        rows.append((doc_id, " ".join(words)))
+    found = remove_repeated_sentences(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in found if row.removed) == list(range(1, 400, 2))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_sentences(spark, rows):
     found = remove_repeated_sentences(documents(spark, rows))
