@@ -141,16 +141,16 @@ def mix_sources(
     rows = join_group_summary(rows, counts, ["source"], group_size="n_rows", spread_by="draw")
     rows = rows.withColumn("shard", F.pmod("draw", F.ceil(F.col("n_rows") / shard_rows)))
 
-    shard = ["source", "shard"]
-    shards = stored(rows.groupBy(*shard).agg(F.sum("size").alias("shard_size")))
+    # As one struct, the key matches null sources, and the join and the window share a shuffle.
+    ring = F.struct("source", "shard").alias("ring")
+    shards = stored(rows.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")))
     quotas = stored(_shard_quotas(shards, weights, budget, max_epochs, block_tokens))
+    joined = rows.select(ring, "row", "size", "draw").join(quotas.select(ring, "*"), "ring")
 
-    earlier = Window.partitionBy(*shard).orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    placed = join_null_safe(rows, quotas, shard).withColumn(
-        "before", or_zero(F.sum("size").over(earlier))
-    )
+    earlier = Window.partitionBy("ring").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    placed = joined.withColumn("before", or_zero(F.sum("size").over(earlier)))
     blocks = F.greatest(F.ceil(F.col("shard_size") / block_tokens), F.lit(1))
-    first = F.pmod(F.xxhash64(F.lit(seed), *shard), blocks) * block_tokens
+    first = F.pmod(F.xxhash64(F.lit(seed), "ring"), blocks) * block_tokens
     length = F.least(F.col("seats") * block_tokens, F.col("shard_size") * max_epochs)
     return unboxed(
         placed,
