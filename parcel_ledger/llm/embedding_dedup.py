@@ -5,8 +5,9 @@ sampled centre, and a cell is dealt into blocks, each with a cover tree of its o
 are dropped or accepted whole by their covering radii, just as nodes are. For the other pairs, a task
 traverses two trees at a time, and returns counts and a spanning forest instead of the pairs.
 
-How much is pruned depends on the data. Clustered vectors cost about linear time. Among vectors that
-are spread evenly in many dimensions no bound can prune, and every pair of blocks is compared.
+How much is pruned depends on the data. Clusters that lie apart are never compared, and a crowd of
+copies is settled in one step. Among vectors that are spread evenly in many dimensions no exact bound
+can prune: every pair of blocks is then compared, and the time grows with the square of the input.
 """
 
 from __future__ import annotations
