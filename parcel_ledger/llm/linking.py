@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,8 @@ from parcel_ledger.session import shuffle_partitions
 BLOCK_MEMBERS = 512
 BLOCK_BYTES = 8 << 20
 
-_BATCHES_TO_CONTRACT = 100
+# A task contracts at most this many links, in about 100 MB.
+LINKS_PER_TASK = 1_000_000
 
 # Given rows and the bounds of the cells that they form, returns for each row the first row of its
 # cell that it is connected with.
@@ -28,22 +29,24 @@ Connect = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(batches, _BATCHES_TO_CONTRACT):
-        ends = np.stack([column.to_numpy() for column in pa.concat_batches(some).columns])
+    if links := list(batches):
+        ends = np.stack([column.to_numpy() for column in pa.concat_batches(links).columns])
         nodes, ends = np.unique(ends, return_inverse=True)
         roots = np.arange(len(nodes))
         unite(roots, *ends.reshape(2, -1))
-        yield pa.record_batch({"id": nodes, "root": nodes[roots]})
+        yield pa.record_batch({"id": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
 
 
 def components(links: DataFrame) -> DataFrame:
     """``(id, root)`` for every linked id but the root, which is the smallest of its component.
 
-    Each task first turns its share of the links into stars, which shortens the paths.
+    Each task turns a bounded share of the links into stars. Stars of different tasks are then
+    joined up, by a logarithmic number of joins.
     """
-    proper = links.where(F.col("id") != F.col("root")).distinct()
-    stars = proper.mapInArrow(_contract, "id long, root long")
-    return connected_components(stars).toDF("id", "root")
+    proper = stored(links.where(F.col("id") != F.col("root")).distinct())
+    tasks = ceil(proper.count() / LINKS_PER_TASK)
+    stars = proper.repartition(tasks or 1).mapInArrow(_contract, "id long, root long")
+    return connected_components(stars).toDF("id", "root") if tasks > 1 else stored(stars)
 
 
 def _blocks_for(condition: Column) -> Column:

@@ -80,6 +80,7 @@ def brute_force(rows: list[tuple]) -> Counter:
 @pytest.mark.usefixtures("as_if_large")
 def test_classes_equal_brute_force_when_groups_exceed_a_block(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", 20)
     original, numbers = prose(0, 200), [str(number) for number in range(300)]
     texts = [edited(original, seed, 6 - seed % 7) for seed in range(70)]
     texts += [" ".join(numbers[start : start + 104]) for start in range(100, 190, 6)]
