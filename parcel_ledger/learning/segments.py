@@ -19,7 +19,7 @@ MAX_ITERATIONS = 300
 
 
 def _fit(mixes: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """K-means run to convergence, with new seeds for as long as it stalls or leaves a segment empty."""
+    """K-means run to convergence, with new seeds whenever it stalls or leaves a segment empty."""
     kmeans = KMeans(
         k=segments, initSteps=segments + 1, maxIter=MAX_ITERATIONS, tol=1e-6, weightCol="count"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.functions.charges import is_tracked
 from parcel_ledger.functions.measures import TOTAL_TYPE, ratio, sum_where
-from parcel_ledger.operators.combine import join_group_summary
+from parcel_ledger.operators.combine import join_group_summary, join_lookup
 from parcel_ledger.operators.ranking import exact_median
 from parcel_ledger.operators.shipments import COST
 from parcel_ledger.sources.scratch import materialize
@@ -52,7 +52,8 @@ def fuel_surcharge_audit(lines: DataFrame, tolerance: float = 0.01) -> DataFrame
         .withColumn("fuel_rate", ratio("fuel_amount", "base_amount"))
     )
     peers = rates.groupBy("invoice_date").agg(F.count("*").alias("peer_count"))
-    going = peers.join(exact_median(rates, ["invoice_date"], "fuel_rate", "going_rate"), "invoice_date")
+    medians = exact_median(rates, ["invoice_date"], "fuel_rate", "going_rate")
+    going = peers.join(medians, "invoice_date")
     compared = join_group_summary(
         rates, going, ["invoice_date"], group_size="peer_count", spread_by="tracking_number"
     )
@@ -105,7 +106,7 @@ def outlier_lineage(lines: DataFrame, outliers: DataFrame, registry: DataFrame)
         group_size="line_count",
         spread_by="bronze_row_id",
     )
-    return evidence.join(registry, "file_id", "left").select(
+    details = evidence.select(
         "bronze_row_id",
         "tracking_number",
         COST,
@@ -115,6 +116,8 @@ def outlier_lineage(lines: DataFrame, outliers: DataFrame, registry: DataFrame)
         ratio("net_amount", COST).alias("cost_share"),
         "load_event_id",
         "row_number",
-        "original_filename",
-        "file_hash_sha256",
+        "file_id",
     )
+    sources = registry.select("file_id", "original_filename", "file_hash_sha256")
+    traced = join_lookup(materialize(details), sources, "file_id", spread_by="bronze_row_id")
+    return traced.drop("file_id")

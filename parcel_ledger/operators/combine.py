@@ -69,3 +69,13 @@ def join_group_summary(
     repeated = with_parts(summary).withColumn("_salt", all_salts)
     joined = join_null_safe(salted.drop("_parts"), repeated.drop("_parts"), [*keys, "_salt"], how)
     return joined.drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+    """A left join to a table with one row for each key, in which no key of ``rows`` is too hot.
+
+    The keys are counted, looked up once each, and joined back as in ``join_group_summary``.
+    """
+    counted = rows.groupBy(key).agg(F.count("*").alias("_rows")).join(lookup, key, "left")
+    joined = join_group_summary(rows, counted, [key], group_size="_rows", spread_by=spread_by)
+    return joined.drop("_rows")

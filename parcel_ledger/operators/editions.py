@@ -47,7 +47,10 @@ def invoice_editions(lines: DataFrame, loads: DataFrame) -> DataFrame:
             numbered.withColumn("sign", F.explode(F.lit([1, -1])))
             .withColumn("edition_number", F.when(sign > 0, number).otherwise(number + 1))
             .groupBy("edition_number", *CHARGE_KEY)
-            .agg(F.sum(F.when(sign > 0, copies)).alias("copies"), F.sum(sign * copies).alias("change"))
+            .agg(
+                F.sum(F.when(sign > 0, copies)).alias("copies"),
+                F.sum(sign * copies).alias("change"),
+            )
         )
         changes = compared.groupBy(*INVOICE, "edition_number").agg(
             F.sum(copies).alias("line_count"),

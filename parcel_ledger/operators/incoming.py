@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcel_ledger.functions.cells import is_json_row
-from parcel_ledger.operators.combine import join_group_summary
+from parcel_ledger.operators.combine import join_group_summary, join_lookup
 from parcel_ledger.sources.scratch import materialize
 
 INSERTED = "INSERTED"
@@ -18,8 +18,8 @@ def _screen(incoming: DataFrame, registry: DataFrame, loads: DataFrame) -> DataF
     narrow = incoming.select(
         "arrival_id", "file_id", *ROW_KEY, is_json_row(F.col("raw_json")).alias("is_json")
     )
-    known_files = registry.select("file_id", F.lit(True).alias("has_file"))
-    known_loads = loads.select("load_event_id", F.lit(True).alias("has_load"))
+    known_files = registry.select("file_id", F.lit(True).alias("has_file")).distinct()
+    known_loads = loads.select("load_event_id", F.lit(True).alias("has_load")).distinct()
     fault = (
         F.when(
             F.col("file_id").isNull()
@@ -32,11 +32,9 @@ def _screen(incoming: DataFrame, registry: DataFrame, loads: DataFrame) -> DataF
         .when(F.col("has_file").isNull() | F.col("has_load").isNull(), "UNKNOWN_PARENT")
         .when(~F.col("is_json"), "BAD_JSON")
     )
-    return (
-        narrow.join(known_files, "file_id", "left")
-        .join(known_loads, "load_event_id", "left")
-        .select("arrival_id", *ROW_KEY, fault.alias("fault"))
-    )
+    with_file = join_lookup(narrow, known_files, "file_id", spread_by="arrival_id")
+    with_load = join_lookup(with_file, known_loads, "load_event_id", spread_by="arrival_id")
+    return with_load.select("arrival_id", *ROW_KEY, fault.alias("fault"))
 
 
 def admission_outcomes(

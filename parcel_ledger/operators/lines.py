@@ -146,7 +146,7 @@ def curated_lines(fields: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def curated_with_unreadable_count(fields: DataFrame) -> DataFrame:
-    """``curated_lines``, and how many of each line's dates and numbers are filled but unreadable."""
+    """``curated_lines``, and how many of each line's dates and numbers are unreadable."""
     return _curate(fields, unreadable_count=_count_true(map(_is_unreadable, layout.TYPED_FIELDS)))
 
 

@@ -48,7 +48,8 @@ def score_shipments(shipments: DataFrame) -> DataFrame:
     """
     stats = _statistics(shipments).select(F.struct("totals", "std_cost")).scalar()
     totals, spread = F.col("_stats.totals"), F.col("_stats.std_cost")
-    scores = {"avg_cost": _mean(totals), "std_cost": spread, "z_score": ratio(_distance(totals), spread)}
+    score = ratio(_distance(totals), spread)
+    scores = {"avg_cost": _mean(totals), "std_cost": spread, "z_score": score}
     return shipments.withColumn("_stats", stats).withColumns(scores).drop("_stats")
 
 

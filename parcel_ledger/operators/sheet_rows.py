@@ -71,7 +71,8 @@ def clean_sheet_rows(
 
     Blank rows go before rows are cut, so a row filled only past the width stays, as all nulls.
     """
-    return fit_row_width(number_rows(materialize(kept_rows(decoded, min_filled))), width)
+    numbered = number_rows(materialize(kept_rows(decoded, min_filled)))
+    return fit_row_width(numbered, width).select(*SHEET_ROW_KEY, "row_number", "raw_values")
 
 
 def count_kept_rows(decoded: DataFrame, min_filled: int = 1) -> DataFrame:

@@ -106,7 +106,9 @@ def _store_rows(store: RawStore, attempts: DataFrame, options: IngestOptions) ->
     return outcomes
 
 
-def _load(store: RawStore, files: DataFrame, options: IngestOptions, started_at: datetime) -> DataFrame:
+def _load(
+    store: RawStore, files: DataFrame, options: IngestOptions, started_at: datetime
+) -> DataFrame:
     """Store what is new, and return each file with the state of its attempt, if it had one."""
     plan = _plan(store, files, started_at)
     is_decoded = ~F.col("is_loaded") & (F.col("path") == F.col("first_path"))

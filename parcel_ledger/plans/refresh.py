@@ -134,12 +134,12 @@ def _unmerged(rows: DataFrame, loads: DataFrame, merged: DataFrame) -> DataFrame
 def _lines_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
     """The typed lines that a batch's rows of ``MERGED_LOAD`` describe."""
     row_id, after = F.col("bronze_row_id"), F.col("after_row_id")
+    is_new = (after.isNull() | (row_id > after)) & (row_id <= F.col("through_row_id"))
 
-    def in_batch(candidates: DataFrame) -> DataFrame:
-        joined = join_group_summary(
-            candidates, batch, ["load_event_id"], group_size="merged_rows", spread_by="bronze_row_id"
-        )
-        return joined.where((after.isNull() | (row_id > after)) & (row_id <= F.col("through_row_id")))
+    def in_batch(some: DataFrame) -> DataFrame:
+        return join_group_summary(
+            some, batch, ["load_event_id"], group_size="merged_rows", spread_by="bronze_row_id"
+        ).where(is_new)
 
     # A pass over two narrow columns finds their ids, and that range lets Parquet skip the arrays
     # of all older rows.

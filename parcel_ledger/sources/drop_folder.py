@@ -1,6 +1,6 @@
 """The folder where the carrier's workbooks arrive, as a table or as a stream of files.
 
-A file has ``path`` (its name), ``location`` (its full path), ``file_size_bytes`` and ``modified_at``.
+A file has ``path`` (its name), ``location`` (in full), ``file_size_bytes`` and ``modified_at``.
 """
 
 from __future__ import annotations

@@ -40,7 +40,8 @@ def _with_state(rows: DataFrame, load_ids: DataFrame, state: str) -> DataFrame:
 
     Only the rows' own loads are looked up, so the rows never meet the whole history.
     """
-    states = _by_load(rows).join(load_ids.withColumn("state", F.lit(state)), "load_event_id", "left")
+    known = load_ids.withColumn("state", F.lit(state))
+    states = _by_load(rows).join(known, "load_event_id", "left")
     return _join_loads(rows, states.fillna({"state": WAITING}), "left")
 
 
@@ -111,7 +112,7 @@ class CommitGate:
 def stream_committed_rows(rows: DataFrame, load_records: DataFrame, path: str) -> DataFrame:
     """Follow raw rows and load records as two streams, and return every row with its ``state``.
 
-    A row is RELEASED once a SUCCESS record of its load has arrived, whichever of the two came first.
+    A row is RELEASED once a SUCCESS record of its load has arrived, whichever came first.
     Until then it is REJECTED if a FAILED record has, and WAITING otherwise.
     """
     spark, history = rows.sparkSession, f"{path}/loads"

@@ -1,8 +1,8 @@
 """Curated lines and reports kept current from a stream of raw rows.
 
-Each job takes the streamed ``rows``, the ``loads`` as they are when the run starts, and the ``path``
-of the table that it maintains and returns. Rows of a load that has not succeeded yet wait for a later
-run, so a job can run during an ingest. There is no watermark: no line is ever too late.
+Each job takes the streamed ``rows``, the ``loads`` as they are when the run starts, and the
+``path`` of the table that it maintains and returns. Rows of a load that has not succeeded yet wait
+for a later run, so a job can run during an ingest. There is no watermark: no line is ever too late.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from parcel_ledger.streaming.runner import checkpoint_of, run_available, upsert_
 def _committed_lines(
     rows: DataFrame, loads: DataFrame, path: str, columns: Sequence[str]
 ) -> DataFrame:
-    """A stream of the lines of successful loads. Only the columns that a report reads are stored."""
+    """A stream of the lines of successful loads. Only the given columns are stored."""
     lines = typed_lines(named_fields(rows)).select(*ROW_IDENTITY, *columns)
     gate = CommitGate(lines, f"{path}/lines")
     gate.advance(loads)
@@ -46,7 +46,8 @@ def stream_weekly_spend(rows: DataFrame, loads: DataFrame, path: str) -> DataFra
     """
     table = WeeklySpendTable(rows.sparkSession, path)
     lines = _committed_lines(rows, loads, path, reports.WEEKLY_INPUTS)
-    run_available(rows.sparkSession, lines.writeStream.foreachBatch(table.apply), checkpoint_of(path))
+    writer = lines.writeStream.foreachBatch(table.apply)
+    run_available(rows.sparkSession, writer, checkpoint_of(path))
     return table.read().drop(LAST_BATCH)
 
 

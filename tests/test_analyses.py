@@ -66,8 +66,10 @@ def test_overlap_counts_distinct_charges_against_the_smaller_file(answer):
 
 
 def test_an_invoice_is_held_against_the_total_that_most_lines_state(answer):
-    stated = [("I1", 4, 10), ("I1", 6, 10), ("I1", 0, 9), ("I2", 1, 8), ("I2", 1, 7), ("I3", 1, None)]
-    lines = [line("K1", net, invoice_number=name, invoice_amount=total) for name, net, total in stated]
+    lines = [
+        line("K1", net, invoice_number=f"I{n}", invoice_amount=total)
+        for n, net, total in [(1, 4, 10), (1, 6, 10), (1, 0, 9), (2, 1, 8), (2, 1, 7), (3, 1, None)]
+    ]
     assert answer(audits.invoice_reconciliation, lines[:4], lines[4:]) == [
         ("A1", "I1", 3, 1, 10, 10, 0, "MATCH"),
         ("A1", "I2", 2, 2, 7, 2, -5, "MISMATCH"),
@@ -134,7 +136,8 @@ def test_the_bridge_goes_by_volume_then_mix_then_price(answer):
 
     july = [shipment("K1", 10, "07-01", 2), shipment("K2", 30, "07-31", 8)]
     august = [shipment(f"K{n}", 11, "08-15", 2) for n in (3, 4)] + [shipment("K5", 7, "08-15", 5)]
-    assert answer(shipments.spend_change_bridge, [*july, *august, shipment("K6", 1, "10-01", 2)]) == [
+    october = [shipment("K6", 1, "10-01", 2)]
+    assert answer(shipments.spend_change_bridge, july + august + october) == [
         ("A1", None, date(2025, 8, 1), 2, 3, 40, 60, 27, 29)
     ]
 

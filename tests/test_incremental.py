@@ -242,7 +242,8 @@ def test_what_a_dead_write_left_is_never_released(spark, tmp_path):
     (leftover / "part-0.parquet").write_bytes(b"half a file")
     arrivals = read_stream(spark, f"{tmp_path}/arrivals", INVOICE_ROW)
     loads = frame(spark, [attempt()], LOAD_EVENT)
-    assert streams.stream_shipment_cost(arrivals, loads, f"{tmp_path}/table").first().line_count == 1
+    (shipment,) = streams.stream_shipment_cost(arrivals, loads, f"{tmp_path}/table").collect()
+    assert shipment.line_count == 1
 
 
 def test_an_alert_comes_with_the_second_copy(spark, tmp_path):

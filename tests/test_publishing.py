@@ -74,7 +74,8 @@ def test_a_repeated_load_record_changes_no_amount_and_fails_one_check(spark, tmp
         invoice_row=raw_rows([sound_line(net_amount=10)]),
     )
     assert shipment_cost(spark, folder).first().total_shipment_cost == 10
-    assert failures(quality_report(RawStore(spark, folder))) == {"load_event unique load_event_id": 1}
+    found = failures(quality_report(RawStore(spark, folder)))
+    assert found == {"load_event unique load_event_id": 1}
 
 
 def test_every_cell_of_a_row_without_an_id_counts(spark, tmp_path):
@@ -91,7 +92,8 @@ def test_every_job_publishes_the_same_wide_columns_without_a_header(spark, store
     checked_build(store, places[2])
     wide_invoice_lines(spark, store.root, places[3].root)
     (columns,) = {tuple(place.read("silver", "wide_invoice_lines").columns) for place in places}
-    assert len(columns) == 249 and columns[5::121] == ("version", "shipment_delivery_date", "place_holder_52")
+    assert len(columns) == 249
+    assert columns[5::121] == ("version", "shipment_delivery_date", "place_holder_52")
 
 
 def test_publishing_replaces_earlier_contents_and_offers_views(spark, tmp_path, warehouse):

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from parcel_ledger.operators import outliers, reports, shipments
+from parcel_ledger.operators import graph, outliers, reports, shipments
 from parcel_ledger.operators.lines import curated_lines
 from parcel_ledger.plans import ingest, quality
 from parcel_ledger.queries.inputs import fields_in, lines_in
@@ -75,7 +75,7 @@ def test_ingest_shuffles_no_content_and_reopens_only_new_files(
 ):
     reopened, with_content = [], ingest.with_content
     monkeypatch.setattr(
-        ingest, "with_content", lambda files: reopened.extend(files.collect()) or with_content(files)
+        ingest, "with_content", lambda new: reopened.extend(new.collect()) or with_content(new)
     )
     inbox = drop_files(tmp_path / "inbox", dict.fromkeys(["a.xlsx", "copy.xlsx"], workbook(["a"])))
     for _ in range(2):
@@ -109,7 +109,9 @@ def test_reports_prune_and_filter_the_curated_table(spark, sample_folder, explai
     assert re.search(r"ReadSchema: (.*)", plan)[1].count(":") == 5
 
 
-def test_sheet_cells_are_read_once_and_never_broadcast(spark, sample_folder, explain, written_plans):
+def test_sheet_cells_are_read_once_and_never_broadcast(
+    spark, sample_folder, explain, written_plans
+):
     plan = explain(clean_sheet_rows(spark, sample_folder), "formatted") + "".join(written_plans)
     assert plan.count("decoded_row.parquet") == 1
     assert not re.search(r"BroadcastExchange\nInput .*cells", plan)
@@ -125,23 +127,37 @@ def test_top_shipments_are_cut_before_the_shuffle(lines, explain):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_adaptive_execution_can_split_one_huge_load(spark, tmp_path, explain):
-    folder = write_store(tmp_path, [sound_line(tracking_number=n) for n in range(10)])
-    rows = spark.read.parquet(f"{folder}/invoice_row.parquet")
-    many = tmp_path / "many"
-    spark.read.parquet(f"{folder}/load_event.parquet").write.parquet(f"{many}/load_event.parquet")
-    rows.repartition(4).write.parquet(f"{many}/invoice_row.parquet")
+@pytest.fixture
+def tiny_skew_limits(spark, as_if_large):
     thresholds = [
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes",
     ]
     for name in thresholds:
         spark.conf.set(name, "100")
-    try:
-        result = lines_in(spark, str(many)).select("tracking_number")
-        assert len(result.collect()) == 10
-    finally:
-        for name in thresholds:
-            spark.conf.unset(name)
+    yield
+    for name in thresholds:
+        spark.conf.unset(name)
+
+
+@pytest.mark.usefixtures("tiny_skew_limits")
+def test_adaptive_execution_can_split_one_huge_load(spark, tmp_path, explain):
+    folder = write_store(tmp_path, [sound_line(tracking_number=n) for n in range(10)])
+    rows = spark.read.parquet(f"{folder}/invoice_row.parquet")
+    many = tmp_path / "many"
+    spark.read.parquet(f"{folder}/load_event.parquet").write.parquet(f"{many}/load_event.parquet")
+    rows.repartition(4).write.parquet(f"{many}/invoice_row.parquet")
+    result = lines_in(spark, str(many)).select("tracking_number")
+    assert len(result.collect()) == 10
     assert "skew=true" in explain(result)
+
+
+@pytest.mark.usefixtures("tiny_skew_limits")
+def test_adaptive_execution_can_split_the_joins_around_one_hub(spark, explain):
+    spokes = spark.range(1, 4000).selectExpr("id node", "0L reached", "1L depth", "false arrived")
+    walks = scratch.materialize(spokes)
+    roots = scratch.materialize(spark.range(10).selectExpr("id node", "id root"))
+    contracted = graph._replace_by_root(walks.withColumnRenamed("node", "high"), "reached", roots)
+    for joined in (graph._hop(walks, walks), contracted):
+        assert len(joined.collect()) == 3999
+        assert "skew=true" in explain(joined)

@@ -67,7 +67,9 @@ def findings(spark, tmp_path_factory):
     bad_load = attempt("L2", "done", file_id="F9", rows_read=-2, rows_inserted=-3)
     sound_loads = [attempt("L1"), attempt("L2", "FAILED"), attempt("L3", "STARTED", file_id="F1")]
     (orphan,) = raw_rows([{}], "L8", first_id=7)
-    gaps = [sound_line(**{name: None}) for name in ("invoice_number", "account_number", "net_amount")]
+    unnumbered = orphan | {"bronze_row_id": 8, "row_number": 0}
+    required = "invoice_number", "account_number", "net_amount"
+    gaps = [sound_line(**{name: None}) for name in required]
     sent = {"file_id": "F7", "load_event_id": "L7", "row_number": 1}
     folder = write_tables(
         tmp_path_factory.mktemp("broken"),
@@ -78,7 +80,7 @@ def findings(spark, tmp_path_factory):
         ],
         load_event=[*sound_loads, bad_load],
         load_update=[{"update_id": 5, **load} for load in (bad_load, attempt("L1"))],
-        invoice_row=[*raw_rows(gaps), orphan, orphan, orphan | {"bronze_row_id": 8, "row_number": 0}],
+        invoice_row=[*raw_rows(gaps), orphan, orphan, unnumbered],
         incoming_row=[sent, sent, {"arrival_id": 3, "row_number": 0}],
     )
     return lambda check: sorted(map(tuple, check(spark, folder).collect()))

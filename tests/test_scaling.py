@@ -61,7 +61,9 @@ def test_a_stream_spreads_one_large_load_over_many_tasks(spark, tmp_path):
 def test_the_pairs_of_a_charge_in_many_files_come_from_many_tasks(spark, monkeypatch):
     listed, file_pairs = [], duplicates._file_pairs
     monkeypatch.setattr(duplicates, "FILES_PER_BLOCK", 25)
-    monkeypatch.setattr(duplicates, "_file_pairs", lambda t: listed.append(file_pairs(t)) or listed[0])
+    monkeypatch.setattr(
+        duplicates, "_file_pairs", lambda tiles: listed.append(file_pairs(tiles)) or listed[0]
+    )
     lines = lines_of(spark, [sound_line()] * 300).withColumn("file_id", F.hex("bronze_row_id"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     try:
