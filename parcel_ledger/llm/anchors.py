@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from parcel_ledger.llm.arrays import GOLDEN, owners, ranges, run_bounds, scramble
 from parcel_ledger.llm.frames import stored, tuples
 from parcel_ledger.llm.texts import Texts, chunks
-from parcel_ledger.session import shuffle_partitions
 
 RUNS = "doc long, variant int, start long, data binary"
 # A run has at most 2^16 windows. A window's place is a hash of its run, then 16 bits of position.
@@ -33,13 +32,14 @@ RUN_BITS = 16
 # A home is a segment of 2^11 places.
 HOME_BITS = 11
 
-# A task holds about this many stretches at a time. An anchor with the second number is hot.
-STRETCHES_PER_BUCKET = 1 << 19
+# A bucket has about this many stretches. An anchor is hot where a task sees the second number.
+STRETCHES_PER_BUCKET = 1 << 16
 HOT_STRETCHES = 64
 
 # The key of a stretch is its anchor, and once it is settled, its home.
 _STRETCH = np.dtype([("key", "<i8"), ("place", "<i8"), ("windows", "<i4")])
 _PACKED = "is_settled boolean, bucket long, stretches binary"
+_PACKED_AT_ONCE = 16 << 20
 
 
 def run_key() -> Column:
@@ -126,14 +126,14 @@ class _Router:
             yield self._packed(settled, True)
             yield self._packed(others, False)
 
-    def _settle_bucket(self, arrays: Iterable[bytes]) -> Iterator[np.ndarray]:
+    def _settle_bucket(self, arrays: Iterable[bytes]) -> Iterator[bytes]:
         held, room = bytearray(), 2 * STRETCHES_PER_BUCKET * _STRETCH.itemsize
         for array in arrays:
             held += array
             if len(held) > room:
                 settled, others = _settle_hot(np.frombuffer(held, _STRETCH))
                 held, room = bytearray(others.tobytes()), max(room, 2 * others.nbytes)
-                yield settled
+                yield settled.tobytes()
         stretches = np.frombuffer(held, _STRETCH)
         stretches = stretches.take(np.argsort(stretches["key"]))
         anchors, windows = stretches["key"], stretches["windows"]
@@ -142,14 +142,19 @@ class _Router:
         segments = np.minimum.reduceat(stretches["place"], heads) >> HOME_BITS
         is_hot = np.minimum.reduceat(windows, heads) == 0
         stretches["key"] = np.repeat(np.where(is_hot, anchors[heads], segments), counts)
-        yield stretches.compress(np.repeat(counts > 1, counts) & (windows > 0))
+        yield stretches.compress(np.repeat(counts > 1, counts) & (windows > 0)).tobytes()
 
     def find_homes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Settle bucket after bucket, and pack the stretches of many at once, into few rows."""
+        settled = bytearray()
         for (is_settled, _), rows in groupby(tuples(batches), itemgetter(0, 1)):
             arrays = map(itemgetter(2), rows)
-            as_they_are = (np.frombuffer(array, _STRETCH) for array in arrays)
-            for settled in as_they_are if is_settled else self._settle_bucket(arrays):
-                yield self._packed(settled, True)
+            for array in arrays if is_settled else self._settle_bucket(arrays):
+                settled += array
+                if len(settled) > _PACKED_AT_ONCE:
+                    yield self._packed(np.frombuffer(settled, _STRETCH), True)
+                    settled = bytearray()
+        yield self._packed(np.frombuffer(settled, _STRETCH), True)
 
     def _cut(self, runs: pa.RecordBatch, wanted: np.ndarray) -> pa.RecordBatch:
         """Cut the wanted stretches out of runs, joining adjacent ones that have the same home."""
@@ -192,8 +197,7 @@ def runs_that_may_repeat(runs: DataFrame, length: int, anchor_length: int) -> Da
     """The parts of ``RUNS`` whose anchors occur twice, such that equal windows have one ``home``."""
     windows = runs.agg(F.sum(F.length("data") - length + 1)).first()[0] or 0
     stretches = 2 * windows / (length - anchor_length + 2)
-    tasks = shuffle_partitions(runs.sparkSession)
-    router = _Router(length, anchor_length, max(ceil(stretches / STRETCHES_PER_BUCKET), 4 * tasks))
+    router = _Router(length, anchor_length, ceil(stretches / STRETCHES_PER_BUCKET) or 1)
 
     keyed = runs.select("*", run_key())
     settled = stored(

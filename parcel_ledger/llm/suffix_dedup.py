@@ -23,8 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_ledger.llm import anchors
-from parcel_ledger.llm.anchors import RUN_BITS, RUNS, run_key, runs_that_may_repeat
+from parcel_ledger.llm.anchors import (
+    HOME_BITS,
+    RUN_BITS,
+    RUNS,
+    run_key,
+    runs_that_may_repeat,
+    substring_hashes,
+)
 from parcel_ledger.llm.arrays import owners, ranges, run_bounds, true_runs
 from parcel_ledger.llm.burrows_wheeler import common_prefixes, suffix_array
 from parcel_ledger.llm.cutting import cut_ranges, document_key
@@ -62,7 +68,7 @@ def _whole_texts(documents: DataFrame, length: int) -> DataFrame:
 
 def _with_equal_hashes(data: bytes, windows: np.ndarray, length: int) -> np.ndarray:
     """Those of the windows that share their hash with another."""
-    hashes = anchors.substring_hashes(Texts(pa.array([data])), length)[windows].view(np.int64)
+    hashes = substring_hashes(Texts(pa.array([data])), length)[windows].view(np.int64)
     bits = len(data).bit_length()
     keys = np.sort(hashes >> bits << bits | windows)
     equal = np.flatnonzero(np.diff(keys >> bits) == 0)
@@ -137,7 +143,7 @@ def _search_parts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
 def _search_homes(runs: DataFrame, length: int) -> DataFrame:
     # Once anchors are whole windows, a part passes on at most one copy of each window of its home.
     # Parts of over twice that size make a split home shrink in every pass.
-    part_bytes = max(HOME_BYTES, 2.5 * (length << anchors.HOME_BITS))
+    part_bytes = max(HOME_BYTES, 2.5 * (length << HOME_BITS))
     crowded = (
         runs.groupBy("home")
         .agg(F.ceil(F.sum(F.length("data")) / part_bytes).alias("parts"), F.count("*").alias("n"))

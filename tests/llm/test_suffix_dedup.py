@@ -73,8 +73,8 @@ def test_copies_edits_periods_and_odd_rows(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_crowded_home_is_split_and_searched_again(spark, monkeypatch):
-    for name in ("HOME_BYTES", "BLOCK_BYTES"):
-        monkeypatch.setattr(suffix_dedup, name, 1)
+    for name, value in {"HOME_BITS": 4, "HOME_BYTES": 1, "BLOCK_BYTES": 1}.items():
+        monkeypatch.setattr(suffix_dedup, name, value)
     for name, value in {"HOME_BITS": 4, "STRETCHES_PER_BUCKET": 4, "HOT_STRETCHES": 9}.items():
         monkeypatch.setattr(anchors, name, value)
     passes, search = [], suffix_dedup._search_homes
