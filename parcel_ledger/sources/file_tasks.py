@@ -96,9 +96,11 @@ def archive_files(files: DataFrame, archive: str, run_at: datetime) -> DataFrame
     overwritten. The names are written down before any file moves, so a task can be run again.
     """
     month = f"{run_at:%Y-%m}"
-    root = pyarrow.fs.FileSystem.from_uri(_split(f"{archive}/{month}")[0])[1]
+    archive_system, root = pyarrow.fs.FileSystem.from_uri(_split(f"{archive}/{month}")[0])
 
     def choose(system: pyarrow.fs.FileSystem, path: str, _row: dict) -> dict:
+        if not system.equals(archive_system):
+            raise OSError(f"{path} is not on the file system of {archive}")
         folder, name = posixpath.split(path)
         stem, suffix = posixpath.splitext(name)
         stamped = f"{stem}__{run_at:%Y%m%d_%H%M%S}"
