@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from parcel_ledger.llm.frames import stored, tuples
+from parcel_ledger.llm.frames import stored, tuples, use_small_batches
 from parcel_ledger.llm.templates import Render, compile_template
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.operators.ranking import running_totals
@@ -113,6 +113,7 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = CHATML) ->
     ignored. An invalid template raises ``TemplateError`` before any job starts.
     """
     template = chat_format.compile()
+    use_small_batches(turns)
 
     @F.arrow_udf(from_arrow_type(_RENDERED))
     def render(messages: pa.Array, first: pa.Array, total: pa.Array) -> pa.Array:

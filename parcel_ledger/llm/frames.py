@@ -16,6 +16,7 @@ from parcel_ledger.sources.scratch import materialize
 MAX_BROADCAST_IDS = 1_000_000
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def boxed(frame: DataFrame, **working: Column) -> DataFrame:
@@ -48,6 +49,14 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
+def use_small_batches(texts: DataFrame) -> None:
+    """Have texts reach Python in batches of 4 MB, unless the session has its own setting.
+
+    Every task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    apply_defaults(texts.sparkSession, _SMALL_BATCHES)
+
+
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of a task, one by one."""
     for batch in batches:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_ledger.llm.frames import boxed, unboxed
+from parcel_ledger.llm.frames import boxed, unboxed, use_small_batches
 from parcel_ledger.llm.html_blocks import Block, Region, split_blocks
 
 # The most frequent function words of English, German, French and Spanish, a paragraph for each.
@@ -136,4 +136,5 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     def extract(column: pa.Array) -> pa.Array:
         return pa.array([_main_text(html or "", rules) for html in column.to_pylist()], pa.string())
 
+    use_small_batches(pages)
     return unboxed(boxed(pages), text=extract(F.make_valid_utf8("row.html")))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcel_ledger.llm.arrays import owners, ranges, run_bounds, unite, window_hashes
-from parcel_ledger.llm.frames import broadcast_if_few, stored
+from parcel_ledger.llm.frames import broadcast_if_few, stored, use_small_batches
 from parcel_ledger.llm.linking import components, link_within_groups
 from parcel_ledger.llm.set_sketch import REGISTER_TYPE, JointEstimate, sketch
 from parcel_ledger.llm.texts import chunks
@@ -165,6 +165,7 @@ def near_duplicate_classes(
     band_misses = max(1 - similarity**_BAND_REGISTERS, risk)
     bands = math.ceil(math.log(risk) / math.log(band_misses))
 
+    use_small_batches(documents)
     sketches = _sketches(documents, shingle_words, bands * _BAND_REGISTERS)
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
     sets = stored(

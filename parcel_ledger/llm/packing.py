@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from parcel_ledger.llm.frames import use_small_batches
 from parcel_ledger.llm.token_ids import ID_TYPE, Encoder, load_encoder
 
 _PLACED = pa.schema(
@@ -117,6 +118,7 @@ def pack_documents(
     """
     if min(capacity, open_bins) < 1:
         raise ValueError("capacity and open_bins must be positive")
+    use_small_batches(documents)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     end = end_id.to_bytes(ID_TYPE.itemsize, "little")

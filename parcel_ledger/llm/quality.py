@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcel_ledger.llm.arrays import GOLDEN, owners, window_hashes
-from parcel_ledger.llm.frames import boxed, unboxed
+from parcel_ledger.llm.frames import boxed, unboxed, use_small_batches
 from parcel_ledger.llm.texts import Texts, byte_set, chunks
 
 _SYMBOLS = byte_set(b"#*$%&|<>")
@@ -94,6 +94,7 @@ def fit_log_ratios(
     so that a rare n-gram says little. Null and repeated ids in ``trusted`` change nothing, and
     without trusted text all ratios are 0.
     """
+    use_small_batches(documents)
     sample = (
         trusted.select(F.col("doc_id").alias("trusted_id"))
         .dropna()
@@ -151,6 +152,7 @@ def judge_quality(
     A null or empty text measures 0 throughout and fails. Only the text counts, so rows with null
     or repeated ids are judged like any other.
     """
+    use_small_batches(documents)
     shared = documents.sparkSession.sparkContext.broadcast(log_ratios)
 
     @F.arrow_udf(", ".join(f"{name} long" for name in _COUNTS) + ", score double")

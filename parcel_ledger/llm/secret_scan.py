@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from parcel_ledger.llm.frames import boxed, unboxed
+from parcel_ledger.llm.frames import boxed, unboxed, use_small_batches
 from parcel_ledger.llm.guess_cost import COMMON_WORDS, GuessModel
 
 # For each kind of secret that its shape gives away: the pattern, and the shortest value that counts.
@@ -26,6 +26,8 @@ _SHAPES = {
 }
 SHAPED_KINDS = tuple(_SHAPES)
 STRONG = "strong"
+# A value is strong from about 10^8 guesses on.
+STRONG_BITS = 26.0
 
 # Places where a credential of any shape may stand. The group that matches is the value.
 _LABEL = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[-_ ]?key)"
@@ -50,6 +52,7 @@ _SECRET = pa.struct(
         "bits": pa.float64(),
     }
 )
+_SCANNED = pa.struct({"secrets": pa.list_(_SECRET), "redacted": pa.string()})
 
 
 class _Secret(NamedTuple):
@@ -80,8 +83,39 @@ def _scan(text: str, model: GuessModel, min_bits: float) -> list[_Secret]:
     return sorted(found, key=lambda secret: secret.start)
 
 
+def _redact(text: str, secrets: list[_Secret], marker: str) -> str:
+    kept, reached = [], 0
+    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
+        if start > reached or not kept:
+            kept.append(text[reached:start])
+        reached = max(reached, end)
+    return marker.join([*kept, text[reached:]])
+
+
+def _scanned(
+    documents: DataFrame, min_bits: float, words: Sequence[str], marker: str | None
+) -> DataFrame:
+    """The boxed rows with ``found``: their secrets and, given a marker, the text if it changes."""
+    model = GuessModel(words)
+
+    def scan_one(text: str) -> tuple[list[_Secret], str | None]:
+        secrets = _scan(text, model, min_bits)
+        return secrets, _redact(text, secrets, marker) if secrets and marker is not None else None
+
+    @F.arrow_udf(from_arrow_type(_SCANNED))
+    def scan(column: pa.Array) -> pa.Array:
+        # One pass of an automaton spares most texts the backtracking patterns.
+        suspect = pc.match_substring_regex(column, _ANY_SIGN, ignore_case=True)
+        texts = pc.if_else(suspect, column, None).cast(pa.large_binary()).to_pylist()
+        found = [scan_one(text.decode(errors="replace")) if text else ([], None) for text in texts]
+        return pa.array(found, _SCANNED)
+
+    use_small_batches(documents)
+    return boxed(documents, found=scan("text"))
+
+
 def find_secrets(
-    documents: DataFrame, *, min_bits: float = 26.0, words: Sequence[str] = COMMON_WORDS
+    documents: DataFrame, *, min_bits: float = STRONG_BITS, words: Sequence[str] = COMMON_WORDS
 ) -> DataFrame:
     """Add ``secrets`` to every row: the credentials in its text, by start and then by kind.
 
@@ -96,37 +130,21 @@ def find_secrets(
     Secrets of different kinds may overlap. A null or empty text has none. Only the text counts, so
     rows with null or repeated ids are scanned like any other. Nothing is shuffled.
     """
-    model = GuessModel(words)
-
-    @F.arrow_udf(from_arrow_type(pa.list_(_SECRET)))
-    def scan(column: pa.Array) -> pa.Array:
-        # One pass of an automaton spares most texts the backtracking patterns.
-        suspect = pc.match_substring_regex(column, _ANY_SIGN, ignore_case=True)
-        texts = pc.if_else(suspect, column, None).cast(pa.large_binary()).to_pylist()
-        found = [_scan(t.decode(errors="replace"), model, min_bits) if t else [] for t in texts]
-        return pa.array(found, pa.list_(_SECRET))
-
-    return unboxed(boxed(documents), secrets=scan("row.text"))
+    return unboxed(_scanned(documents, min_bits, words, None), secrets=F.col("found.secrets"))
 
 
-def redact_secrets(scanned: DataFrame, marker: str = "<REDACTED>") -> DataFrame:
-    """Replace the value of each of ``secrets`` in ``text``; values that overlap get one marker.
+def redact_secrets(
+    documents: DataFrame,
+    marker: str = "<REDACTED>",
+    *,
+    min_bits: float = STRONG_BITS,
+    words: Sequence[str] = COMMON_WORDS,
+) -> DataFrame:
+    """``find_secrets``, and in the same pass replace each secret's value in ``text`` by a marker.
 
-    The positions in ``secrets`` still refer to the original. A null text stays null.
+    Values that overlap get one marker, and the positions in ``secrets`` refer to the original. A
+    null text stays null.
     """
-
-    def redact_one(text: str, secrets: list[dict]) -> str:
-        kept, reached = [], 0
-        for start, end in sorted((secret["value_start"], secret["end"]) for secret in secrets):
-            if start > reached or not kept:
-                kept.append(text[reached:start])
-            reached = max(reached, end)
-        return marker.join([*kept, text[reached:]])
-
-    @F.arrow_udf("string")
-    def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), secrets.to_pylist())
-        return pa.array([text and redact_one(text, found) for text, found in rows], pa.string())
-
-    affected = F.when(F.size("secrets") > 0, F.make_valid_utf8("text"))
-    return scanned.withColumn("text", F.coalesce(redact(affected, "secrets"), "text"))
+    scanned = _scanned(documents, min_bits, words, marker)
+    text = F.coalesce("found.redacted", "row.text")
+    return unboxed(scanned, text=text, secrets=F.col("found.secrets"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.llm.arrays import GOLDEN, owners, ranges, run_bounds, scramble, true_runs
 from parcel_ledger.llm.cutting import cut_ranges, document_key
-from parcel_ledger.llm.frames import boxed, stored, unboxed
+from parcel_ledger.llm.frames import boxed, stored, unboxed, use_small_batches
 from parcel_ledger.llm.texts import Texts, byte_set, chunks
 from parcel_ledger.operators.combine import join_group_summary
 
@@ -113,6 +113,7 @@ def remove_repeated_sentences(documents: DataFrame, rule: SpanRule = SpanRule())
             for rows, texts in chunks(batch["text"], fold_case=True):
                 yield _spans(texts, batch[rows], rule)
 
+    use_small_batches(documents)
     keyed = boxed(documents, **document_key()).select("doc", "variant", "row.text")
     # Hashing the texts twice costs less than storing a row for every span.
     spans = keyed.mapInArrow(list_spans, _SPANS)

@@ -100,9 +100,9 @@ def test_hard_values_are_redacted_and_placeholders_stay(spark):
         None,
     ]
     table = documents(spark, enumerate([*changed, *unchanged]))
-    redacted = redact_secrets(find_secrets(table), marker="#").orderBy("doc_id").collect()
+    redacted = redact_secrets(table, marker="#").orderBy("doc_id").collect()
     assert [row.text for row in redacted] == [*changed.values(), *unchanged]
 
 
 def test_an_empty_table(spark):
-    assert redact_secrets(find_secrets(documents(spark, []))).collect() == []
+    assert redact_secrets(documents(spark, [])).collect() == []
