@@ -19,7 +19,7 @@ from parcel_ledger.llm.queries import (
     pack_for_training,
     read_corpus_table,
 )
-from parcel_ledger.llm.secret_scan import find_secrets, redact_secrets
+from parcel_ledger.llm.secret_scan import redact_secrets
 
 
 def _showing(docs: DataFrame, *names: str) -> DataFrame:
@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a marker for each secret. ``n_chars`` follows a changed text."""
-    redacted = redact_secrets(find_secrets(_showing(docs, "text")))
+    redacted = redact_secrets(_showing(docs, "text"))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(columns["n_chars"])
