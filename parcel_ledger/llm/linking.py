@@ -69,23 +69,29 @@ def _connect_cells(
     return cells.mapInArrow(run, schema.toNullable())
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, connect: Connect) -> DataFrame:
-    """Links ``(id, root)`` that connect exactly what comparing all pairs of each group would.
+def shared_groups(members: DataFrame) -> DataFrame:
+    """Those of ``(group, id, bytes)`` that are not alone in their group.
 
-    ``members`` has ``group``, ``id`` and the ``bytes`` of the id's row in ``payloads``, whose other
-    columns ``connect`` reads. A large group is dealt into blocks, and each block is compared within
-    itself and with the group's smallest id. Members that reach that hub are settled, which in a
-    group of copies is nearly all. Only blocks of the other members meet every other block.
+    Each gains its group's size ``n``, its smallest id ``hub``, and its number of ``blocks``.
     """
     sizes = members.groupBy("group").agg(
         F.count("*").alias("n"), F.min("id").alias("hub"), _blocks_for(F.lit(True)).alias("blocks")
     )
-    sized = join_group_summary(
-        members, sizes.where(F.col("n") > 1), ["group"], group_size="n", spread_by="id"
-    )
+    shared = sizes.where(F.col("n") > 1)
+    return stored(join_group_summary(members, shared, ["group"], group_size="n", spread_by="id"))
+
+
+def link_within_groups(members: DataFrame, payloads: DataFrame, connect: Connect) -> DataFrame:
+    """Links ``(id, root)`` that connect exactly what comparing all pairs of each group would.
+
+    ``members`` are ``shared_groups``, whose ``bytes`` are those of the id's row in ``payloads``,
+    which ``connect`` reads. A large group is dealt into blocks, and each block is compared within
+    itself and with the group's hub. Members that reach the hub are settled, which in a group of
+    copies is nearly all. Only blocks of the other members meet every other block.
+    """
     own, blocks = F.xxhash64("id"), F.col("blocks")
     to_all = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), blocks - 1))
-    placed = sized.withColumn("block", F.explode(to_all.otherwise(F.array(F.pmod(own, blocks)))))
+    placed = members.withColumn("block", F.explode(to_all.otherwise(F.array(F.pmod(own, blocks)))))
     placed = placed.withColumn("cell", F.xxhash64("group", "block"))
     compared = _connect_cells(placed, payloads, connect, ["group", "id", "bytes", "hub", "blocks"])
     is_link = F.col("id") != F.col("root")

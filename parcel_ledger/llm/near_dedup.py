@@ -5,6 +5,8 @@
 3. Within a bucket, the joint estimate rules out pairs that merely share some boilerplate. What
    stays connected forms a cluster of suspects.
 4. The full shingle sets of each cluster are compared, and only those links count.
+
+A bucket or cluster with thousands of members is first regrouped by its rare shingles.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcel_ledger.llm.arrays import owners, ranges, run_bounds, unite, window_hashes
+from parcel_ledger.llm.crowds import disperse_crowds
 from parcel_ledger.llm.frames import broadcast_if_few, stored, use_small_batches
-from parcel_ledger.llm.linking import components, link_within_groups
+from parcel_ledger.llm.linking import components, link_within_groups, shared_groups
 from parcel_ledger.llm.set_sketch import REGISTER_TYPE, JointEstimate, sketch
 from parcel_ledger.llm.texts import chunks
 from parcel_ledger.operators.combine import join_group_summary
@@ -69,15 +72,15 @@ def _sketches(documents: DataFrame, width: int, registers: int) -> DataFrame:
     return stored(described.select("id", "set.*"))
 
 
-def _full_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    @F.arrow_udf("binary")
+def _full_sets(documents: DataFrame, width: int, ids: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<long>")
     def shingles(column: pa.Array) -> pa.Array:
-        sets = (one for chunk in _shingle_sets(column, width) for one in _each_set(*chunk))
-        return pa.array([one.tobytes() for one in sets], pa.binary())
+        values, sizes = map(np.concatenate, zip(*_shingle_sets(column, width)))
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), values.view(np.int64))
 
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    wanted = texts.join(broadcast_if_few(ids), "id", "left_semi").distinct()
-    return stored(wanted.select("id", shingles("text").alias("shingles")))
+    wanted = texts.join(broadcast_if_few(ids), "id", "left_semi")
+    return stored(wanted.select("id", shingles("text").alias("shingles")).distinct())
 
 
 def _connect_by_estimate(
@@ -89,17 +92,24 @@ def _connect_by_estimate(
     registers = registers.reshape(len(rows), -1)
     roots = np.arange(len(rows))
     followers = np.repeat(bounds[1:], np.diff(bounds)) - roots - 1
+
+    def are_plausible(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        # Two cheap tests spare most pairs the likelihood: their sizes, and Hoeffding's bound.
+        agreement = (registers[left] == registers[right]).mean(axis=1)
+        near = agreement >= threshold - math.sqrt(-math.log(risk) / (2 * registers.shape[1]))
+        near &= _reaches(*np.sort([sizes[left], sizes[right]], axis=0), threshold)
+        left, right = left[near], right[near]
+        estimate = JointEstimate(registers[left], registers[right], sizes[left], sizes[right])
+        near[np.flatnonzero(near)] = estimate.may_reach(float(threshold), risk)
+        return near
+
     done = 0
     while len(active := np.flatnonzero(followers > done)):
         step = min(done + 1, _PAIRS_AT_ONCE // len(active) + 1)
         counts = np.minimum(followers[active] - done, step)
-        left, right = np.repeat(active, counts), ranges(active + done + 1, counts)
-        smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-        is_open = (roots[left] != roots[right]) & _reaches(smaller, larger, threshold)
-        left, right = left[is_open], right[is_open]
-        estimate = JointEstimate(registers[left], registers[right], sizes[left], sizes[right])
-        plausible = estimate.may_reach(float(threshold), risk)
-        unite(roots, left[plausible], right[plausible])
+        pairs = np.stack([np.repeat(active, counts), ranges(active + done + 1, counts)])
+        pairs = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
+        unite(roots, *pairs[:, are_plausible(*pairs)])
         done += step
     return roots
 
@@ -108,9 +118,8 @@ def _connect_exactly(rows: pa.RecordBatch, bounds: np.ndarray, threshold: Fracti
     """Count the common shingles of a cell's sets, as a product of their incidence matrix."""
     roots = np.arange(len(rows))
     for start, end in pairwise(bounds.tolist()):
-        sets = rows["shingles"][start:end].to_pylist()
-        sizes = np.array([len(one) // 8 for one in sets])
-        shingles = np.frombuffer(b"".join(sets), np.uint64)
+        sets = rows["shingles"][start:end]
+        sizes, shingles = sets.value_lengths().to_numpy(), sets.flatten().to_numpy()
         order = np.argsort(shingles, kind="stable")
         holders = np.diff(run_bounds(shingles[order]))
         # Shingles that one set has, or all, need no column.
@@ -131,18 +140,21 @@ def _reaches(part: np.ndarray, whole: np.ndarray, threshold: Fraction) -> np.nda
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def _suspects(sets: DataFrame, bands: int, threshold: Fraction, risk: float) -> DataFrame:
-    """The clusters of sets that their sketches connect, as members for an exact comparison."""
+def _buckets(sets: DataFrame, bands: int) -> DataFrame:
+    """The groups of sets that agree on a band of registers."""
     band_bytes = _BAND_REGISTERS * REGISTER_TYPE.itemsize
     band = F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)
     buckets = sets.withColumn("band", F.explode(F.lit(list(range(bands))))).select(
         F.xxhash64("band", band).alias("group"), "id", F.lit(bands * band_bytes).alias("bytes")
     )
-    connect = partial(_connect_by_estimate, threshold=threshold, risk=risk)
-    links = link_within_groups(buckets, sets.select("id", "size", "registers"), connect)
-    clusters = components(links)
-    clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("id", "group")
-    return stored(clusters.join(sets.select("id", (8 * F.col("size")).alias("bytes")), "id"))
+    return shared_groups(buckets)
+
+
+def _clusters(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups of sets that the links connect."""
+    roots = components(links)
+    members = roots.union(roots.select("root", "root").distinct()).toDF("id", "group")
+    return shared_groups(members.join(sets.select("id", (8 * F.col("size")).alias("bytes")), "id"))
 
 
 def near_duplicate_classes(
@@ -153,8 +165,8 @@ def near_duplicate_classes(
     A text's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case, as
     64-bit hashes. A shorter text has its whole sequence as one. Two documents are linked if the
     Jaccard similarity of their full sets is at least ``similarity``. ``component_id`` is the
-    smallest id that links lead to, and that document is ``kept``. No link is false. The bands, and
-    then the estimate, each miss a link right at the threshold with a probability below ``risk``.
+    smallest id that links lead to, and that document is ``kept``. No link is false. Each test on
+    the sketches misses a link right at the threshold with a probability below ``risk``.
 
     A text that is null or has no words links with nothing. Nor does a row with a null id, which has
     a null component and is kept. Rows with one id are one document, with the links of all of them.
@@ -176,9 +188,14 @@ def near_duplicate_classes(
     copied = sets.where(F.col("copies") > 1).select("digest", F.col("id").alias("root"), "copies")
     copies = join_group_summary(linkable, copied, ["digest"], group_size="copies", spread_by="id")
 
-    suspects = _suspects(sets, bands, threshold, risk)
-    full_sets = _full_sets(documents, suspects.select("id"), shingle_words)
-    links = link_within_groups(suspects, full_sets, partial(_connect_exactly, threshold=threshold))
+    full_sets = partial(_full_sets, documents, shingle_words)
+    by_estimate = partial(_connect_by_estimate, threshold=threshold, risk=risk)
+    exactly = partial(_connect_exactly, threshold=threshold)
+    buckets = disperse_crowds(_buckets(sets, bands), full_sets, threshold)
+    suspected = link_within_groups(buckets, sets.select("id", "size", "registers"), by_estimate)
+    clusters = disperse_crowds(_clusters(sets, suspected), full_sets, threshold)
+    links = link_within_groups(clusters, full_sets(clusters.select("id")), exactly)
+
     roots = components(links.union(copies.select("id", "root")))
     return sketches.join(roots, "id", "left").select(
         F.col("id").alias("doc_id"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from parcel_ledger.llm import linking
+from parcel_ledger.llm import crowds, linking
 from parcel_ledger.llm.frames import whole_groups
 from parcel_ledger.llm.near_dedup import keep_one_of_each_class, near_duplicate_classes
 from parcel_ledger.llm.set_sketch import JointEstimate, merge, sketch
@@ -78,7 +79,10 @@ def brute_force(rows: list[tuple]) -> Counter:
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_classes_equal_brute_force_when_groups_exceed_a_block(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [1000, 4])
+def test_classes_equal_brute_force_when_groups_exceed_a_block(spark, monkeypatch, crowd):
+    monkeypatch.setattr(crowds, "CROWD_MEMBERS", crowd)
+    monkeypatch.setattr(crowds, "COMMON_HOLDERS", 6)
     monkeypatch.setattr(linking, "BLOCK_MEMBERS", 8)
     monkeypatch.setattr(linking, "LINKS_PER_TASK", 20)
     original, numbers = prose(0, 200), [str(number) for number in range(300)]
@@ -86,6 +90,7 @@ def test_classes_equal_brute_force_when_groups_exceed_a_block(spark, monkeypatch
     texts += [" ".join(numbers[start : start + 104]) for start in range(100, 190, 6)]
     texts += [" ".join(numbers[:length]) for length in (21, 24, 28)]
     texts += [f"{prose(1, 100)} {prose(seed, 30)}" for seed in range(2, 40)]
+    texts += [f"{prose(1, 100)} {prose(seed, 30)} the end" for seed in range(2, 9)]
     texts += ["A b", "a\tB\n", "a b c", "É", "é", "a b c d e", "a b c d e a b c d e", "", ""]
     rows = [(n * 37 % 211, text) for n, text in enumerate(texts)] + odd_rows()
     rows += [(None, original), (9100, prose(1008, 80)), (9101, prose(2008, 80) + " more")]
@@ -94,6 +99,18 @@ def test_classes_equal_brute_force_when_groups_exceed_a_block(spark, monkeypatch
     assert Counter(map(tuple, found)) == brute_force(rows)
 
 
+def test_a_crowd_around_one_passage_shrinks_to_its_real_pairs(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "CROWD_MEMBERS", 100)
+    sets = [(n, [*range(75), *range(100 * (n or 1), 100 * (n or 1) + 25)]) for n in range(1000)]
+    members = frame(spark, [(7, n, 1) for n, _ in sets], "group long, id long, bytes long")
+    dispersed = crowds.disperse_crowds(
+        linking.shared_groups(members),
+        lambda ids: frame(spark, sets, "id long, shingles array<long>"),
+        Fraction(85, 100),
+    )
+    assert sorted((row.id, row.n) for row in dispersed.collect()) == [(0, 2), (1, 2)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
