@@ -66,6 +66,17 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _gathered(arrays: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """Small arrays of stretches joined into large ones, which pack into fewer rows."""
+    held = bytearray()
+    for array in arrays:
+        held += array
+        if len(held) > _PACKED_AT_ONCE:
+            yield np.frombuffer(held, _STRETCH)
+            held = bytearray()
+    yield np.frombuffer(held, _STRETCH)
+
+
 def _settle_hot(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stretches of hot anchors, each of which is its own home, and the others by anchor.
 
@@ -119,10 +130,12 @@ class _Router:
         return stretches.repeat(1 + np.logical_or.reduceat(outlasts, bounds[:-1])[inside])
 
     def list_stretches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            runs = batch["run"].to_numpy()
-            found = [self._stretches(texts, runs[rows]) for rows, texts in chunks(batch["data"])]
-            settled, others = _settle_hot(np.concatenate(found))
+        found = (
+            self._stretches(texts, batch["run"][rows].to_numpy()).tobytes()
+            for batch in batches
+            for rows, texts in chunks(batch["data"])
+        )
+        for settled, others in map(_settle_hot, _gathered(found)):
             yield self._packed(settled, True)
             yield self._packed(others, False)
 
@@ -145,16 +158,12 @@ class _Router:
         yield stretches.compress(np.repeat(counts > 1, counts) & (windows > 0)).tobytes()
 
     def find_homes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Settle bucket after bucket, and pack the stretches of many at once, into few rows."""
-        settled = bytearray()
-        for (is_settled, _), rows in groupby(tuples(batches), itemgetter(0, 1)):
-            arrays = map(itemgetter(2), rows)
-            for array in arrays if is_settled else self._settle_bucket(arrays):
-                settled += array
-                if len(settled) > _PACKED_AT_ONCE:
-                    yield self._packed(np.frombuffer(settled, _STRETCH), True)
-                    settled = bytearray()
-        yield self._packed(np.frombuffer(settled, _STRETCH), True)
+        def settle_all() -> Iterator[bytes]:
+            for (is_settled, _), rows in groupby(tuples(batches), itemgetter(0, 1)):
+                arrays = map(itemgetter(2), rows)
+                yield from arrays if is_settled else self._settle_bucket(arrays)
+
+        return (self._packed(settled, True) for settled in _gathered(settle_all()))
 
     def _cut(self, runs: pa.RecordBatch, wanted: np.ndarray) -> pa.RecordBatch:
         """Cut the wanted stretches out of runs, joining adjacent ones that have the same home."""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.llm.arrays import ranges, unite
 from parcel_ledger.llm.cover_tree import SLACK, CoverTree, arrange, distance, linked_ranges
-from parcel_ledger.llm.frames import stored, tuples
+from parcel_ledger.llm.frames import stored, storing_only_the_result, tuples
 from parcel_ledger.llm.linking import components
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.session import shuffle_partitions
@@ -174,6 +174,7 @@ def _link_whole_cells(points: DataFrame, cells: DataFrame, pairs: DataFrame) ->
     return joined.select("id", "key", F.inline("gains")).toDF("id", "key", "links", "root")
 
 
+@storing_only_the_result
 def link_embeddings(embeddings: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.llm.arrays import run_bounds
 from parcel_ledger.session import apply_defaults
-from parcel_ledger.sources.scratch import materialize
+from parcel_ledger.sources.scratch import materialize, scratch_scope
 
 # A table of ids is broadcast up to this many rows, which take about 30 MB as a hash table.
 MAX_BROADCAST_IDS = 1_000_000
@@ -33,17 +34,28 @@ def unboxed(frame: DataFrame, **outputs: Column) -> DataFrame:
     return frame.select(*[value.alias(name) for name, value in columns.items()])
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files that it took to make them."""
     spark = frame.sparkSession
     changed = apply_defaults(spark, _FREE_SHUFFLE_FILES)
     try:
-        return materialize(frame)
+        return write(frame)
     finally:
         for name in changed:
             spark.conf.unset(name)
 
 
+def storing_only_the_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store its result, and remove the tables that it stored on the way."""
+
+    @wraps(compute)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with scratch_scope() as keep:
+            return stored(compute(*arguments, **options), keep)
+
+    return run
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Count a table of ids, and have it broadcast if it is small. If not, the join shuffles."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids

@@ -25,7 +25,12 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.llm.arrays import owners, ranges, run_bounds, unite, window_hashes
 from parcel_ledger.llm.crowds import disperse_crowds
-from parcel_ledger.llm.frames import broadcast_if_few, stored, use_small_batches
+from parcel_ledger.llm.frames import (
+    broadcast_if_few,
+    stored,
+    storing_only_the_result,
+    use_small_batches,
+)
 from parcel_ledger.llm.linking import components, link_within_groups, shared_groups
 from parcel_ledger.llm.set_sketch import REGISTER_TYPE, JointEstimate, sketch
 from parcel_ledger.llm.texts import chunks
@@ -157,6 +162,7 @@ def _clusters(sets: DataFrame, links: DataFrame) -> DataFrame:
     return shared_groups(members.join(sets.select("id", (8 * F.col("size")).alias("bytes")), "id"))
 
 
+@storing_only_the_result
 def near_duplicate_classes(
     documents: DataFrame, *, similarity: float = 0.8, shingle_words: int = 5, risk: float = 1e-6
 ) -> DataFrame:

@@ -49,6 +49,10 @@ def mix_for_training(documents: DataFrame, size: Column | None = None) -> DataFr
     return mix_sources(documents, weights, budget=1.5, max_epochs=2, size=size)
 
 
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+
+
 def _removed_counts() -> list[Column]:
     total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return [total.alias("n_removed"), F.size("removed").cast("long").alias("n_spans")]
@@ -56,7 +60,7 @@ def _removed_counts() -> list[Column]:
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with its ids' checksum."""
-    pieces = pack_for_training(read_corpus_table(spark, folder, "documents"))
+    pieces = pack_for_training(_texts(spark, folder))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
@@ -67,7 +71,7 @@ def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_span_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each text without the sentences that repeat an earlier span, and the bytes that it lost."""
-    cleaned = remove_repeated_sentences(read_corpus_table(spark, folder, "documents"))
+    cleaned = remove_repeated_sentences(_texts(spark, folder))
     return cleaned.select("doc_id", *_removed_counts(), "text")
 
 
@@ -81,7 +85,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
-    return find_secrets(read_corpus_table(spark, folder, "documents")).select(
+    return find_secrets(_texts(spark, folder)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPED_KINDS],
         F.sha2(listed(of_kinds(*SHAPED_KINDS)), 256).alias("base_sha256"),
@@ -91,7 +95,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to earlier strings of 100 bytes, and a digest of what it keeps."""
-    cleaned = remove_repeated_bytes(read_corpus_table(spark, folder, "documents"), min_length=100)
+    cleaned = remove_repeated_bytes(_texts(spark, folder), min_length=100)
     return cleaned.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -102,9 +106,8 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, its likeness to the trusted documents, and the verdict."""
-    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    judged = judge_by_labels(documents, read_corpus_table(spark, folder, "labels"))
-    return judged.select(*[name for name in judged.columns if name not in ("text", "score")], "score")
+    judged = judge_by_labels(_texts(spark, folder), read_corpus_table(spark, folder, "labels"))
+    return judged.select(*judged.drop("text", "score").columns, "score")
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +120,7 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 
 def set_sketch_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component among those that share 85% of their five-word shingles."""
-    return near_duplicate_classes(read_corpus_table(spark, folder, "documents"), similarity=0.85)
+    return near_duplicate_classes(_texts(spark, folder), similarity=0.85)
 
 
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,13 @@ from parcel_ledger.llm.anchors import (
 from parcel_ledger.llm.arrays import owners, ranges, run_bounds, true_runs
 from parcel_ledger.llm.burrows_wheeler import common_prefixes, suffix_array
 from parcel_ledger.llm.cutting import cut_ranges, document_key
-from parcel_ledger.llm.frames import boxed, stored, tuples, unboxed
+from parcel_ledger.llm.frames import (
+    boxed,
+    storing_only_the_result,
+    tuples,
+    unboxed,
+    use_small_batches,
+)
 from parcel_ledger.llm.texts import Texts
 from parcel_ledger.operators.combine import join_group_summary, union_all
 
@@ -140,20 +146,22 @@ def _search_parts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
         yield from _search_block(block, length)
 
 
-def _search_homes(runs: DataFrame, length: int) -> DataFrame:
+@storing_only_the_result
+def _search_homes(runs: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """One pass: the ranges that repeat, and with their ``data`` the runs that are undecided."""
+    routed = runs_that_may_repeat(runs, length, anchor_length).select("*", run_key())
     # Once anchors are whole windows, a part passes on at most one copy of each window of its home.
     # Parts of over twice that size make a split home shrink in every pass.
     part_bytes = max(HOME_BYTES, 2.5 * (length << HOME_BITS))
-    crowded = (
-        runs.groupBy("home")
+    full = (
+        routed.groupBy("home")
         .agg(F.ceil(F.sum(F.length("data")) / part_bytes).alias("parts"), F.count("*").alias("n"))
         .where(F.col("parts") > 1)
     )
-    keyed = runs.select("*", run_key())
-    sized = join_group_summary(keyed, crowded, ["home"], group_size="n", spread_by="run", how="left")
-    parts = sized.withColumns({"part": F.pmod("run", "parts"), "is_split": F.isnotnull("parts")})
-    return stored(
-        parts.select("home", "part", *_Run._fields)
+    return (
+        join_group_summary(routed, full, ["home"], group_size="n", spread_by="run", how="left")
+        .withColumns({"part": F.pmod("run", "parts"), "is_split": F.isnotnull("parts")})
+        .select("home", "part", *_Run._fields)
         .repartition("home", "part")
         .sortWithinPartitions("home", "part")
         .mapInArrow(partial(_search_parts, length=length), f"{RUNS}, end long")
@@ -173,10 +181,10 @@ def remove_repeated_bytes(documents: DataFrame, min_length: int = 100) -> DataFr
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8")
+    use_small_batches(documents)
     runs, found = _whole_texts(documents, min_length), []
     for anchor_length in chain([min_length * 8 // 25, min_length * 9 // 10], repeat(min_length)):
-        candidates = runs_that_may_repeat(runs, min_length, max(anchor_length, 8))
-        searched = _search_homes(candidates, min_length)
+        searched = _search_homes(runs, min_length, max(anchor_length, 8))
         found.append(searched.where(F.isnull("data")).drop("data"))
         runs = searched.where(F.isnotnull("data")).drop("end")
         if runs.isEmpty():
