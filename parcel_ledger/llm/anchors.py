@@ -3,7 +3,8 @@
 A *window* is such a string, and a *run* a piece of text with all the windows in it. A window's
 *anchor* is the smallest hash among its shorter substrings. Equal windows have equal anchors, so a
 window whose anchor occurs once cannot repeat. Every other anchor gets a *home*: one of the short
-segments of text in which it occurs. Adjacent windows mostly share their home, and travel as one run.
+segments of text in which it occurs. Adjacent windows mostly share their home, and travel as one
+run.
 
 A *stretch* is a record for adjacent windows with one anchor. There is one for every few dozen bytes
 of the corpus, so they are shuffled in packed arrays.
@@ -86,7 +87,8 @@ def _settle_hot(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     stretches = stretches.take(np.argsort(stretches["key"]))
     bounds = run_bounds(stretches["key"])
     counts = np.diff(bounds)
-    is_hot, markers = np.repeat(counts >= HOT_STRETCHES, counts), bounds[:-1][counts >= HOT_STRETCHES]
+    is_hot = np.repeat(counts >= HOT_STRETCHES, counts)
+    markers = bounds[:-1][counts >= HOT_STRETCHES]
     settled = stretches.compress(is_hot & (stretches["windows"] > 0))
     stretches["windows"][markers], is_hot[markers] = 0, False
     return settled, stretches.compress(~is_hot)
@@ -107,8 +109,8 @@ class _Router:
         stretches, bucket = stretches.take(order), bucket[order]
         bounds = run_bounds(bucket)
         arrays = pa.array([stretches[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary())
-        flags = np.full(len(arrays), is_settled)
-        return pa.record_batch({"is_settled": flags, "bucket": bucket[bounds[:-1]], "stretches": arrays})
+        flags, buckets = np.full(len(arrays), is_settled), bucket[bounds[:-1]]
+        return pa.record_batch({"is_settled": flags, "bucket": buckets, "stretches": arrays})
 
     def _stretches(self, texts: Texts, runs: np.ndarray) -> np.ndarray:
         hashes = substring_hashes(texts, self.anchor_length)
@@ -203,7 +205,7 @@ class _Router:
 
 
 def runs_that_may_repeat(runs: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """The parts of ``RUNS`` whose anchors occur twice, such that equal windows have one ``home``."""
+    """The parts of ``RUNS`` whose anchors occur twice. Equal windows get the same ``home``."""
     windows = runs.agg(F.sum(F.length("data") - length + 1)).first()[0] or 0
     stretches = 2 * windows / (length - anchor_length + 2)
     router = _Router(length, anchor_length, ceil(stretches / STRETCHES_PER_BUCKET) or 1)

@@ -1,7 +1,8 @@
 """Common prefixes of a block's suffixes, from its Burrows-Wheeler transform.
 
 The block is read as a ring, so it needs no end marker. The search is that of Beller, Gog, Ohlebusch
-and Schnattinger, "Computing the longest common prefix array based on the Burrows-Wheeler transform".
+and Schnattinger, "Computing the longest common prefix array based on the Burrows-Wheeler
+transform".
 """
 
 from __future__ import annotations

@@ -1,13 +1,14 @@
 """An exact cosine similarity join of embeddings, by dual traversal of cover trees.
 
-The top of the tree is spread over the cluster: every distinct vector joins the *cell* of its nearest
-sampled centre, and a cell is dealt into blocks, each with a cover tree of its own. Pairs of cells
-are dropped or accepted whole by their covering radii, just as nodes are. For the other pairs, a task
-traverses two trees at a time, and returns counts and a spanning forest instead of the pairs.
+The top of the tree is spread over the cluster: every distinct vector joins the *cell* of its
+nearest sampled centre, and a cell is dealt into blocks, each with a cover tree of its own. Pairs of
+cells are dropped or accepted whole by their covering radii, just as nodes are. For the other pairs,
+a task traverses two trees at a time, and returns counts and a spanning forest instead of the pairs.
 
 How much is pruned depends on the data. Clusters that lie apart are never compared, and a crowd of
-copies is settled in one step. Among vectors that are spread evenly in many dimensions no exact bound
-can prune: every pair of blocks is then compared, and the time grows with the square of the input.
+copies is settled in one step. Among vectors that are spread evenly in many dimensions no exact
+bound can prune: every pair of blocks is then compared, and the time grows with the square of the
+input.
 """
 
 from __future__ import annotations
@@ -109,7 +110,7 @@ def _unpack_tree(tree: dict[str, bytes], length: int) -> tuple[CoverTree, np.nda
 
 
 def _join_trees(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """For each vector that a pair of trees links: its number of links, and its smallest relative."""
+    """For each vector that a pair of trees links: its number of links, and its root there."""
     for length, one, other in tuples(batches):
         left, left_labels = _unpack_tree(one, length)
         right, right_labels = _unpack_tree(other, length) if other else (left, left_labels)
@@ -132,7 +133,10 @@ def _join_trees(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterato
         yield pa.record_batch(result).take(found)
 
 
-def _traverse(points: DataFrame, cells: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
+def _traverse(
+    points: DataFrame, cells: DataFrame, pairs: DataFrame, min_cosine: float
+) -> DataFrame:
+    """Build a tree for each block, and traverse each two that belong to one of the cell pairs."""
     cell = ["length", "cell"]
     blocks = F.ceil(F.col("n") / F.least(F.lit(BLOCK_VECTORS), BLOCK_VALUES / F.col("length")))
     sized = join_group_summary(points, cells, cell, group_size="n", spread_by="key")
@@ -163,6 +167,7 @@ def _traverse(points: DataFrame, cells: DataFrame, pairs: DataFrame, min_cosine:
 
 
 def _link_whole_cells(points: DataFrame, cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The same rows as from a traversal, for pairs of cells in which everything is linked."""
     others = cells.select("length", F.col("cell").alias("other"), "all_copies", "first_id")
     gains = pairs.join(others, ["length", "other"]).join(
         cells.select("length", "cell", "n"), ["length", "cell"]

@@ -142,4 +142,5 @@ class GuessModel:
 
     def bits(self, value: str) -> float:
         """The base-2 logarithm of the guesses that the value takes; 0 for an empty one."""
-        return max(sum(piece.bits + _PIECE_BITS for piece in self.segment(value)) - _PIECE_BITS, 0.0)
+        pieces = self.segment(value)
+        return sum(piece.bits for piece in pieces) + _PIECE_BITS * len(pieces[1:])

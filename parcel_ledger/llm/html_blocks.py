@@ -23,7 +23,8 @@ _BLOCKS = _names(
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
-    "audio button canvas iframe noscript object script select style svg template textarea title video"
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video"""
 )
 _FURNITURE = _names("aside dialog footer form header menu nav")
 _FURNITURE_ROLES = _names(
@@ -100,7 +101,8 @@ def _region_of(tag: str, attributes: dict[str, str], outer: Region, trust_names:
     if trust_names and attributes:
         for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
             words = map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name))
-            if tag in _BLOCKS and _FURNITURE_WORDS.intersection(words) and not _MODIFIER.match(name):
+            names_furniture = _FURNITURE_WORDS.intersection(words) and not _MODIFIER.match(name)
+            if names_furniture and tag in _BLOCKS:
                 return Region.FURNITURE
             if _ARTICLE_NAME.fullmatch(name):
                 marked = Region.ARTICLE
@@ -176,7 +178,7 @@ class _Splitter(HTMLParser):
 def split_blocks(html: str, *, trust_names: bool = True) -> list[Block]:
     """The visible blocks in page order, with character references decoded.
 
-    Unclosed and stray tags are tolerated. With ``trust_names``, class names and ids count as markup.
+    Unclosed and stray tags are tolerated. With ``trust_names``, classes and ids count as markup.
     """
     splitter = _Splitter(trust_names)
     splitter.feed(html)

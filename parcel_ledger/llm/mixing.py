@@ -95,7 +95,9 @@ def _shard_quotas(
         "n_parties": F.col("n_shards"),
         "house": F.col("seats"),
     }
-    joined = join_group_summary(shards, seated, ["source"], group_size="n_shards", spread_by="shard")
+    joined = join_group_summary(
+        shards, seated, ["source"], group_size="n_shards", spread_by="shard"
+    )
     quotas = apportion(joined.withColumns(among_shards).drop("seats"), ["source"], "shard")
     return quotas.select("source", "shard", "shard_size", "source_size", "target", "seats")
 

@@ -71,7 +71,8 @@ def _sketches(documents: DataFrame, width: int, registers: int) -> DataFrame:
             sizes += counts.tolist()
             digests += [hashlib.sha256(one).digest() for one in _each_set(shingles, counts)]
             sketches += [row.tobytes() for row in sketch(shingles, counts, registers)]
-        return pa.StructArray.from_arrays([sizes, digests, sketches], ["size", "digest", "registers"])
+        described = {"size": sizes, "digest": digests, "registers": sketches}
+        return pa.record_batch(described).to_struct_array()
 
     described = documents.select(F.col("doc_id").cast("long"), describe("text")).toDF("id", "set")
     return stored(described.select("id", "set.*"))
@@ -231,4 +232,5 @@ def keep_one_of_each_class(documents: DataFrame, classes: DataFrame) -> DataFram
     if repeated.isEmpty():
         return single
     first = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
-    return single.union(matching(repeated, "left_semi").groupBy("doc_id").agg(first).select("row.*"))
+    chosen = matching(repeated, "left_semi").groupBy("doc_id").agg(first)
+    return single.union(chosen.select("row.*"))

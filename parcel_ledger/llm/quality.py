@@ -143,11 +143,12 @@ def judge_quality(
     """Add measures and a verdict to every row, without a shuffle.
 
     The measures are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (of
-    ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words``
-    (words in a run of three that occurs twice) and ``score``, the mean of ``log_ratios`` over the
-    text's n-grams. ``base_failed`` says that the text is too short or too repetitive, and ``kept``
-    that it is neither and scores at least ``min_score``. Text like the trusted scores about 0 or a
-    little more at any corpus size, so the threshold is fixed and no share of rows has to fail.
+    ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line),
+    ``n_repeat_words`` (words in a run of three that occurs twice) and ``score``, the mean of
+    ``log_ratios`` over the text's n-grams. ``base_failed`` says that the text is too short or too
+    repetitive, and ``kept`` that it is neither and scores at least ``min_score``. Text like the
+    trusted scores about 0 or a little more at any corpus size, so the threshold is fixed and no
+    share of rows has to fail.
 
     A null or empty text measures 0 throughout and fails. Only the text counts, so rows with null
     or repeated ids are judged like any other.

@@ -76,7 +76,7 @@ def sentence_span_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the shaped ones."""
+    """Each document's secrets as ``kind:start:end``, the shaped ones counted and digested."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from parcel_ledger.llm.frames import boxed, unboxed, use_small_batches
 from parcel_ledger.llm.guess_cost import COMMON_WORDS, GuessModel
 
-# For each kind of secret that its shape gives away: the pattern, and the shortest value that counts.
+# For each kind of secret that its shape gives away: the pattern, and its shortest value.
 _SHAPES = {
     "assign": (
         r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -30,7 +30,9 @@ STRONG = "strong"
 STRONG_BITS = 26.0
 
 # Places where a credential of any shape may stand. The group that matches is the value.
-_LABEL = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[-_ ]?key)"
+_LABEL = (
+    r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[-_ ]?key)"
+)
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
 _CONTEXTS = (
     rf"""{_LABEL}(?:_key)?["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE}""",

@@ -1,18 +1,22 @@
 """A small sandboxed language for chat templates, compiled to Python closures.
 
-A template is text with ``{{ expression }}``, ``{# comment #}`` and these statements, each inside
-``{% %}``: ``set name = expression``, ``if``/``elif``/``else``/``endif``, ``generation``/
-``endgeneration`` around what a model should learn to write, and ``for name in messages``/``endfor``.
+A template is text with ``{{ expression }}``, ``{# comment #}`` and these statements in ``{% %}``:
+
+- ``for name in messages`` and ``endfor``
+- ``if``, ``elif``, ``else`` and ``endif``
+- ``generation`` and ``endgeneration``, around what a model should learn to write
+- ``set name = expression``
+
 A ``-`` inside a delimiter strips the white space on that side.
 
-An expression has Python's syntax, but only literals, names, lookups by ``.`` or ``[]``, ``+``, ``-``,
-comparisons, ``and``, ``or``, ``not``, ``if``/``else`` and calls of the functions given to the
-compiler. Lookups read items, never attributes, and nothing is passed to ``eval``, so a template
-reaches only its data. A message has ``role`` and ``content``, and inside the loop ``loop`` has
-``index`` (from 0), ``first`` and ``last``.
+An expression has Python's syntax, but only literals, names, lookups by ``.`` or ``[]``, sums and
+differences, comparisons, logic, conditionals and calls of the functions given to the compiler.
+Lookups read items, never attributes, and nothing is passed to ``eval``, so a template reaches only
+its data. A message has ``role`` and ``content``, and inside the loop ``loop`` has ``index`` (from
+0), ``first`` and ``last``.
 
-There is exactly one loop, at the top level, and no state passes from turn to turn. A conversation of
-any length can therefore be rendered in parts, by different tasks.
+There is exactly one loop, at the top level, and no state passes from turn to turn. A conversation
+of any length can therefore be rendered in parts, by different tasks.
 """
 
 from __future__ import annotations
@@ -296,7 +300,8 @@ def _writer(node: Statement | Sequence[Statement]) -> Callable[[Scope, _Output],
             value = _evaluator(node.value)
             return lambda scope, output: output.write(value(scope))
         case Branch():
-            test, then, otherwise = _evaluator(node.test), _writer(node.then), _writer(node.otherwise)
+            test = _evaluator(node.test)
+            then, otherwise = _writer(node.then), _writer(node.otherwise)
             return lambda scope, output: (then if test(scope) else otherwise)(scope, output)
         case Generation():
             body = _writer(node.body)

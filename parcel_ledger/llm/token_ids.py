@@ -43,7 +43,8 @@ _WORD_SPLITTERS = [
 # What such a tokenizer makes of each byte. Apostrophes, the start of a special token and all
 # characters beyond Latin-1 depend on their neighbours, and are left to the tokenizer.
 _SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
-_MEMBERS = string.whitespace, string.ascii_letters, string.digits, re.sub("['<]", "", string.punctuation)
+_MARKS = re.sub("['<]", "", string.punctuation)
+_MEMBERS = string.whitespace, string.ascii_letters, string.digits, _MARKS
 _KINDS = np.select([byte_set(m.encode()) for m in _MEMBERS], [*range(_OTHER)], _OTHER).astype("u1")
 _LATIN_LETTERS = [letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha()]
 _ENDS_LATIN_LETTER = byte_set(bytes(letter.encode()[1] for letter in _LATIN_LETTERS))

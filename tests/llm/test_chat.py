@@ -47,8 +47,8 @@ def test_a_template_with_every_kind_of_statement():
 
 
 def test_what_is_known_beforehand_is_folded_into_one_text():
-    source = "a{% set n = 1 + k %}{% if n > 2 %}{{ upper('b') }}{% else %}{{ x }}{% endif %}{{ -n }}"
-    assert fold(parse(source, {"upper": str.upper}), {"k": Constant(2)}) == [Emit(Constant("aB-3"))]
+    source = "a{% set n = 1 + k %}{% if n > 2 %}{{ up('b') }}{% else %}{{ x }}{% endif %}{{ -n }}"
+    assert fold(parse(source, {"up": str.upper}), {"k": Constant(2)}) == [Emit(Constant("aB-3"))]
 
 
 @pytest.mark.parametrize(

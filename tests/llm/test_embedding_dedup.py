@@ -11,6 +11,7 @@ import pytest
 
 from parcel_ledger.llm import cover_tree, embedding_dedup
 from parcel_ledger.llm.cover_tree import CoverTree, arrange, distance, linked_ranges
+from parcel_ledger.llm.embedding_dedup import link_embeddings
 from tests.builders import frame
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 
@@ -58,7 +59,7 @@ def test_the_bounds_spare_most_comparisons_among_tight_clusters(monkeypatch):
     tree = planted(points / np.linalg.norm(points, axis=1, keepdims=True))
     compared, cosines = [], cover_tree._cosines
     monkeypatch.setattr(cover_tree, "_cosines", lambda *a: compared.extend(a[1]) or cosines(*a))
-    links = sum(np.diff(a, axis=0) @ np.diff(b, axis=0).T for a, b in linked_ranges(tree, tree, 0.95))
+    links = sum((a[1] - a[0]) @ (b[1] - b[0]) for a, b in linked_ranges(tree, tree, 0.95))
     assert links == 100_000 and len(compared) < 500
 
 
@@ -90,10 +91,10 @@ def test_links_are_exact_across_cells_and_blocks(spark, monkeypatch):
     vectors += [[0.95 + 1e-12, -(0.0975**0.5)], [0.95 - 1e-12, -(0.0975**0.5)]]
     rows = [*enumerate(vectors, start=-5), (None, [1.0, 0.0]), (7, vectors[12]), (8, [2.0, 0.0])]
     table = with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<double>"))
-    assert Counter(map(tuple, embedding_dedup.link_embeddings(table).collect())) == brute_force(rows)
+    assert Counter(map(tuple, link_embeddings(table).collect())) == brute_force(rows)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, [1.0, 0.0]), (2, [4.0, 1.0]), (3, [2.0, 1.0]), (4, None)]])
+@pytest.mark.parametrize("rows", [[], [(1, [1, 0]), (2, [4, 1]), (3, [2, 1]), (4, None)]])
 def test_tiny_tables_of_single_precision(spark, rows):
     table = frame(spark, rows, "vec_id long, embedding array<float>")
-    assert Counter(map(tuple, embedding_dedup.link_embeddings(table).collect())) == brute_force(rows)
+    assert Counter(map(tuple, link_embeddings(table).collect())) == brute_force(rows)

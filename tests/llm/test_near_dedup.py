@@ -45,8 +45,9 @@ def test_merged_sketches_are_the_sketch_of_the_union(cut):
 @pytest.mark.parametrize(
     ("only_left", "both", "only_right"), [(15, 170, 15), (0, 17, 3), (200, 600, 400), (9, 0, 9)]
 )
-def test_the_joint_estimate_is_unbiased_and_rules_out_only_distant_pairs(only_left, both, only_right):
-    sets, truth = random_sets(500, only_left + both + only_right), both / (only_left + both + only_right)
+def test_the_joint_estimate_is_unbiased_and_rules_out_distant_pairs(only_left, both, only_right):
+    sets = random_sets(500, only_left + both + only_right)
+    truth = both / sets.shape[1]
     left, right = sets[:, : only_left + both], sets[:, only_left:]
     sizes = [np.full(len(sets), side.shape[1]) for side in (left, right)]
     estimate = JointEstimate(sketches(left), sketches(right), *sizes)

@@ -112,7 +112,7 @@ def test_pieces_give_back_every_row_and_leave_no_gaps(spark, tokenizer):
     assert len(sequences) <= 1.01 * ceil(sum(piece.length for piece in pieces) / capacity)
 
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == {
-        sequence: b"".join(piece.ids for piece in members) for sequence, members in sequences.items()
+        number: b"".join(piece.ids for piece in members) for number, members in sequences.items()
     }
 
 

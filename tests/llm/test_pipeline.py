@@ -28,11 +28,17 @@ def results(spark, tmp_path_factory):
     table = documents(spark, rows, ", source string, n_chars long, kept string")
     table.coalesce(2).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n < 300), 0) for n in range(0, 330, 2)] + [(1, None, None), (None, 1, 0)]
-    frame(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = frame(spark, labels, "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
 
     written = [table]
+
+    def store_and_note(rows):
+        written.append(stored(rows))
+        return written[-1]
+
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "stored", lambda rows: written.append(stored(rows)) or written[-1])
+        patch.setattr(corpus_pipeline, "stored", store_and_note)
         assert corpus_pipeline.run(spark, str(folder)) is written[-1]
     assert all(result.dtypes == table.dtypes for result in written[:-1])
     return {name: rows.collect() for (name, _), rows in zip(corpus_pipeline.STAGES, written[1:])}

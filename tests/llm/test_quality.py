@@ -37,10 +37,10 @@ def measures(text: str) -> dict:
 
 def test_measures_equal_brute_force(spark, capsys):
     random = Random(0)
-    parts = ["a", "b", "a b ", " ", "\n", "\r\n", "\x0b", "\x1c", "\xa0", "é", "\U0001f600", "#|", "\0"]
+    parts = [*"ab \n\x0b\x1c\xa0é\U0001f600\0", "a b ", "\r\n", "#|"]
     rows = [(n, "".join(random.choices(parts, k=random.randrange(200)))) for n in range(1500)]
     numbers = [str(number) for number in range(60)]
-    at_limits = [numbers[:49], numbers[:50], numbers[:45] + numbers[:15], numbers[:44] + numbers[:15]]
+    at_limits = [numbers[:49], numbers[:50], *(numbers[:n] + numbers[:15] for n in (44, 45))]
     rows += [(-1, " ".join(words)) for words in at_limits] + odd_rows()
     judged = judge_quality(documents(spark, rows).withColumn("KEPT", F.lit(1)), np.zeros(8))
     found = judged.collect()
@@ -59,7 +59,8 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     target = Counter(ngram for _, text in rows[:2] for ngram in ngrams[text])
     ratios = {g: log((target[g] + 1) / (raw[g] * target.total() / raw.total() + 1)) for g in raw}
 
-    table, trusted = documents(spark, rows), frame(spark, [(1,), (2,), (2,), (None,)], "doc_id long")
+    table = documents(spark, rows)
+    trusted = frame(spark, [(1,), (2,), (2,), (None,)], "doc_id long")
     for row in judge_quality(table, fit_log_ratios(table, trusted, prior=1)).collect():
         assert row.score == pytest.approx(fmean([ratios[g] for g in ngrams[row.text]] or [0]))
 

@@ -51,7 +51,8 @@ def test_the_secret_report_digests_only_shaped_secrets(report):
 def test_both_passage_reports_count_removed_bytes(report):
     by_bytes, size = report(queries.suffix_array_dedup), len(PASSAGE)
     assert by_bytes[0] == (0, 0, 0, 0, digest(""))
-    assert by_bytes[3:] == [(3, size, 0, 0, digest(PASSAGE)), (4, size + 5, size, 1, digest("New. "))]
+    assert by_bytes[3] == (3, size, 0, 0, digest(PASSAGE))
+    assert by_bytes[4] == (4, size + 5, size, 1, digest("New. "))
     assert report(queries.sentence_span_dedup)[3:] == [(3, 0, 0, PASSAGE), (4, size, 1, "New. ")]
 
 

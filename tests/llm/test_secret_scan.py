@@ -37,7 +37,7 @@ def test_each_kind_of_piece_is_recognised(value, kinds):
     assert "".join(value[piece.start : piece.end] for piece in pieces) == value
 
 
-@given(st.lists(st.sampled_from(["pass", "word", "qwe", "1999", "12", "x", "Z", "#", "İ"]), max_size=7))
+@given(st.lists(st.sampled_from("pass word qwe 1999 12 x Z # İ".split()), max_size=7))
 def test_no_segmentation_is_cheaper(parts):
     value = "".join(parts)
     patterns = MODEL.patterns(value)
@@ -52,7 +52,7 @@ def test_no_segmentation_is_cheaper(parts):
 
 
 def shaped_secrets(text: str) -> list[tuple]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", m) for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) >= 6]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]

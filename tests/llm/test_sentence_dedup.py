@@ -27,7 +27,8 @@ def sentences_of(data: bytes) -> list[tuple[int, int]]:
     words = list(re.finditer(rb"\S+", data))
     stops = {n for n, w in enumerate(words) if STOP.search(w[0]) or LINE_END.match(data, w.end())}
     runs = (range(first, first + 20) for first in range(len(words) - 19))
-    breaks = {min(run, key=lambda n: word_hash(words[n][0])) for run in runs if stops.isdisjoint(run)}
+    run_ons = filter(stops.isdisjoint, runs)
+    breaks = {min(run, key=lambda n: word_hash(words[n][0])) for run in run_ons}
     lasts = sorted(stops | breaks)
     return [(words[a + 1].start(), words[b].end()) for a, b in zip([-1, *lasts], lasts)]
 
