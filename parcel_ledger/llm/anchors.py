@@ -212,7 +212,9 @@ def runs_that_may_repeat(runs: DataFrame, length: int, anchor_length: int) -> Da
 
     keyed = runs.select("*", run_key())
     settled = stored(
+        # Which anchors a task finds hot depends on its order, which a retry must reproduce.
         keyed.select("run", "data")
+        .sortWithinPartitions("run")
         .mapInArrow(router.list_stretches, _PACKED)
         .repartition("bucket")
         .sortWithinPartitions("bucket", "is_settled")

@@ -109,12 +109,12 @@ def pack_documents(
     ``start`` (in the document), ``length``, ``ids`` (little-endian unsigned 32-bit integers),
     ``sequence_id`` and ``offset`` (in the sequence, without gaps).
 
-    Each input partition is packed as it streams by, so nothing is shuffled and no sequence spans
+    Each input partition is packed by itself, so nothing is shuffled and no sequence spans
     two tasks. A task reads ``open_bins`` pieces ahead and places the longest first. It holds no
     more than those, and leaves about one sequence part empty, so coalesce tiny partitions first.
 
     A null or empty text is the one token ``end_id``. Every row is packed, also a repeated row or
-    one with a null id. Equal lengths are placed in input order. Other columns are ignored.
+    one with a null id. Equal lengths are placed in order of id. Other columns are ignored.
     """
     if min(capacity, open_bins) < 1:
         raise ValueError("capacity and open_bins must be positive")
@@ -139,7 +139,8 @@ def pack_documents(
                 yield pa.record_batch(list(zip(*placed)), schema=_PLACED)
 
     rows = documents.select(F.spark_partition_id(), F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(pack, from_arrow_schema(_PLACED))
+    # The order makes a task that is run again pack the same way, also after a shuffle.
+    return rows.sortWithinPartitions(*rows.columns).mapInArrow(pack, from_arrow_schema(_PLACED))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
