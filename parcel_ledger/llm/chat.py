@@ -120,7 +120,7 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = CHATML) ->
         rows = zip(messages.to_pylist(), first.to_pylist(), total.to_pylist())
         return pa.array([template(*row) for row in rows], _RENDERED)
 
-    role, content = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    role, content = (F.coalesce(F.make_valid_utf8(name), F.lit("")) for name in ("role", "text"))
     message = F.struct(F.isnull("turn"), "turn", role.alias("role"), content.alias("content"))
     size = F.octet_length(role) + F.octet_length(content) + _TURN_BYTES
     rows = turns.select("conv_id", message.alias("message"), size.alias("size"))

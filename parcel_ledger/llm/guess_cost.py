@@ -53,6 +53,8 @@ _LONGEST_REPEAT = re.compile(r"(.{2,32})\1+", re.DOTALL)
 # A brute-force span costs ten guesses a character, and each further piece four, for its kind.
 _CHARACTER_BITS = log2(10)
 _PIECE_BITS = 2.0
+# A longer value, such as an encoded file, is segmented in sections of this length.
+_SECTION = 4096
 
 
 class Piece(NamedTuple):
@@ -142,5 +144,6 @@ class GuessModel:
 
     def bits(self, value: str) -> float:
         """The base-2 logarithm of the guesses that the value takes; 0 for an empty one."""
-        pieces = self.segment(value)
+        sections = (value[start : start + _SECTION] for start in range(0, len(value), _SECTION))
+        pieces = list(chain.from_iterable(map(self.segment, sections)))
         return sum(piece.bits for piece in pieces) + _PIECE_BITS * len(pieces[1:])

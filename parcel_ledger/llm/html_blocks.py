@@ -122,7 +122,7 @@ class _Splitter(HTMLParser):
         self._container = self._open[0]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not self._open_tags.keys() & _UNSEEN:
             self.end_block()
             self._close("p")
         if tag == "a" or tag in ("li", "td", "th", "dd", "dt") and self._open[-1].tag == tag:
@@ -141,7 +141,7 @@ class _Splitter(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not self._open_tags.keys() & _UNSEEN:
             self.end_block()
         self._close(tag)
 
@@ -150,6 +150,8 @@ class _Splitter(HTMLParser):
         while self._open_tags[tag]:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
+            if not self._open_tags[closed]:
+                del self._open_tags[closed]
             if closed == tag:
                 break
 

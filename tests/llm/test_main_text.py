@@ -48,6 +48,10 @@ PAGES = {
         "<article><p> a&amp;b &lt;p&gt;&#233;&#x1F600;\n\t <b>bo</i>ld<br>next</div><p>1 < 2",
         "a&b <p>é😀 bold next 1 < 2",
     ),
+    "blocks inside an unseen element": (
+        "<article><p>un<noscript><div>Enable scripts</div></noscript>broken",
+        "unbroken",
+    ),
     "a misleading wrapper": (f'<form><div class="sidebar-left"><main>{BODY}</main>', ARTICLE),
     "one modest paragraph": (f"{MENU}<p>{FIRST[:150]}x</p>{MENU}", f"{FIRST[:150]}x"),
     "a very long and deep page": ("<div>" * 5000 + BODY * 500, " ".join([ARTICLE] * 500)),
