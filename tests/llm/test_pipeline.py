@@ -31,17 +31,18 @@ def results(spark, tmp_path_factory):
     labels = frame(spark, labels, "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{folder}/labels.parquet")
 
-    written = [table]
+    written = []
 
-    def store_and_note(rows):
-        written.append(stored(rows))
-        return written[-1]
+    def store_and_note(*arguments):
+        rows = stored(*arguments)
+        written.append((rows.dtypes, rows.collect()))
+        return rows
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(corpus_pipeline, "stored", store_and_note)
-        assert corpus_pipeline.run(spark, str(folder)) is written[-1]
-    assert all(result.dtypes == table.dtypes for result in written[:-1])
-    return {name: rows.collect() for (name, _), rows in zip(corpus_pipeline.STAGES, written[1:])}
+        assert corpus_pipeline.run(spark, str(folder)).collect() == written[-1][1]
+    assert all(columns == table.dtypes for columns, _ in written[:-1])
+    return {name: rows for (name, _), (_, rows) in zip(corpus_pipeline.STAGES, written)}
 
 
 def ids(rows) -> Counter:
