@@ -20,6 +20,7 @@ from parcel_ledger.llm.queries import (
     read_corpus_table,
 )
 from parcel_ledger.llm.secret_scan import redact_secrets
+from parcel_ledger.sources.scratch import scratch_scope
 
 
 def _showing(docs: DataFrame, *names: str) -> DataFrame:
@@ -68,8 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to the shared folder."""
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written to the shared folder and read back. Only the last one stays there.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch_scope() as keep:
+        for stage in earlier:
+            docs = stored(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir), keep)
