@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from enum import IntEnum
 from html.parser import HTMLParser
 from itertools import count
@@ -60,27 +60,59 @@ class Region(IntEnum):
     ARTICLE = 4
 
 
+class Container:
+    """A path of block tags and their classes from the root. Sections built alike share theirs."""
+
+    def __init__(self) -> None:
+        self.children: dict[tuple[str, str | None], Container] = defaultdict(Container)
+
+    def with_descendants(self) -> list[Container]:
+        """This container and all that lie in it."""
+        found = [self]
+        for container in found:
+            found += container.children.values()
+        return found
+
+
 class Block(NamedTuple):
     """A run of text between block elements, with single spaces between its words.
 
-    Blocks are of one ``series`` if their elements have the same tag and the same parent.
+    Its element has a ``tag`` and a numbered ``parent``, whose path is the ``container``.
     """
 
     text: str
     link_density: float
-    is_heading: bool
     region: Region
-    series: tuple[int, str]
+    tag: str
+    parent: int
+    container: Container
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether the block is a heading of any level."""
+        return self.tag in _HEADINGS
+
+    def continues(self, other: Block) -> bool:
+        """Whether the two are elements of the same kind in the same parent."""
+        return (self.tag, self.parent) == (other.tag, other.parent)
+
+
+class _Box(NamedTuple):
+    """A block element."""
+
+    tag: str
+    number: int
+    path: Container
+    outer: _Box | None
 
 
 class _Element(NamedTuple):
+    """An open element of any kind, with the innermost block element at that point."""
+
     tag: str
     region: Region
-    is_link: bool = False
-    is_heading: bool = False
-    # The number of the innermost block element, and the series of that.
-    block: int = 0
-    series: tuple[int, str] = (0, "")
+    is_link: bool
+    box: _Box
 
 
 def _region_of(tag: str, attributes: dict[str, str], outer: Region, trust_names: bool) -> Region:
@@ -114,12 +146,12 @@ class _Splitter(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._trust_names = trust_names
-        self._open = [_Element("", Region.UNMARKED)]
-        self._block_numbers = count(1)
+        self._open = [_Element("", Region.UNMARKED, False, _Box("", 0, Container(), None))]
+        self._box_numbers = count(1)
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_characters = 0
-        self._container = self._open[0]
+        self._holder = self._open[0]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open_tags.keys() & _UNSEEN:
@@ -133,11 +165,11 @@ class _Splitter(HTMLParser):
             outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
             region = _region_of(tag, attributes, outer.region, self._trust_names)
             is_link = outer.is_link or tag == "a" and "href" in attributes
-            element = outer._replace(tag=tag, region=region, is_link=is_link)
+            box = outer.box
             if tag in _BLOCKS:
-                place = next(self._block_numbers), (outer.block, tag)
-                element = _Element(tag, region, is_link, tag in _HEADINGS, *place)
-            self._open.append(element)
+                path = box.path.children[tag, attributes.get("class")]
+                box = _Box(tag, next(self._box_numbers), path, box)
+            self._open.append(_Element(tag, region, is_link, box))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -159,21 +191,22 @@ class _Splitter(HTMLParser):
         element = self._open[-1]
         if element.region != Region.UNSEEN:
             self._texts.append(data)
-            self._container = element
+            self._holder = element
             if element.is_link:
                 self._link_characters += len(" ".join(data.split()))
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            _, region, _, is_heading, _, series = self._container
-            if is_heading and self._trust_names and _COMMENTS_HEADING.fullmatch(text):
+            _, region, _, box = self._holder
+            parent = box.outer or box
+            if box.tag in _HEADINGS and self._trust_names and _COMMENTS_HEADING.fullmatch(text):
                 region = Region.FURNITURE
                 self._open = [
-                    element._replace(region=region) if element.block >= series[0] else element
-                    for element in self._open
+                    held._replace(region=region) if held.box.number >= parent.number else held
+                    for held in self._open
                 ]
-            link_density = self._link_characters / len(text)
-            self.blocks.append(Block(text, link_density, is_heading, region, series))
+            links = self._link_characters / len(text)
+            self.blocks.append(Block(text, links, region, box.tag, parent.number, parent.path))
         self._texts, self._link_characters = [], 0
 
 

@@ -6,6 +6,7 @@ The rules follow Pomikálek, "Removing boilerplate and duplicate content from we
 from __future__ import annotations
 
 import string
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -85,23 +86,46 @@ def _nearest(is_decided: Sequence[bool]) -> list[tuple[int | None, int | None]]:
     return list(zip(before, after[::-1]))
 
 
+def _without_strays(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+    """Condemn what lies apart from both the bulk of the prose and its start after the title.
+
+    On a page without telling markup, that is where notices and comments are.
+    """
+    prose = [n for n, label in enumerate(labels) if label in (Label.GOOD, Label.NEARLY_GOOD)]
+    if not prose:
+        return list(labels)
+    lengths = Counter()
+    for place in prose:
+        lengths[blocks[place].container] += len(blocks[place].text)
+    title = max((n for n in range(prose[-1]) if blocks[n].tag == "h1"), default=-1)
+    lead = next(place for place in prose if place > title)
+    containers = max(lengths, key=lengths.get), blocks[lead].container
+    inside = {inner for container in containers for inner in container.with_descendants()}
+    return [
+        label if block.container in inside or block.is_heading else Label.BAD
+        for block, label in zip(blocks, labels)
+    ]
+
+
 def select_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
     """The blocks of the main text: those judged good, and those that inherit it.
 
     Only the best region that the markup offers is eligible. A nearly good block needs one good
-    neighbour. A short block needs two, or one if it is a heading or of that neighbour's series.
+    neighbour. A short block needs two, or one if it is a heading or continues that neighbour.
     Where the markup delimits the text, its edges are good neighbours, and inserts such as adverts
     and link lists are looked past.
     """
     region = max([Region.UNMARKED, *(block.region for block in blocks)])
     labels = [rules.classify(block) if block.region == region else Label.BAD for block in blocks]
-    is_marked, has_prose = region >= Region.MAIN, Label.GOOD in labels
+    is_marked = region >= Region.MAIN
+    labels = labels if is_marked else _without_strays(blocks, labels)
+    has_prose = Label.GOOD in labels
     deciding = (Label.GOOD,) if is_marked else (Label.GOOD, Label.BAD)
 
     def support(block: Block, neighbour: int | None) -> int:
         if neighbour is None:
             return is_marked
-        return (labels[neighbour] is Label.GOOD) * (1 + (blocks[neighbour].series == block.series))
+        return (labels[neighbour] is Label.GOOD) * (1 + block.continues(blocks[neighbour]))
 
     for waiting in (Label.NEARLY_GOOD, Label.SHORT):
         neighbours = _nearest([label in deciding for label in labels])

@@ -38,6 +38,12 @@ PAGES = {
         <div><h3>2 Comments</h3><div><p>{ASIDE}</div><p>{SECOND}</div>""",
         f"Hello. {FIRST} Bye.",
     ),
+    "meaningless class names": (
+        f"""<div class="k1"><p>{ASIDE}</div>{MENU}<h1>A title</h1>
+        <div class="k2"><p>{FIRST}<p>Quite so.</div><div class="k2"><p>{SECOND}</div>
+        <div class="k3"><div class="k4"><p>{ASIDE}</div></div>""",
+        ARTICLE,
+    ),
     "a table layout": (f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>", ARTICLE),
     "an article with its own header and inserts": (
         f"""<main><article><header><h1><a href="/">Title</a></h1></header><p>{KEYWORDS}
