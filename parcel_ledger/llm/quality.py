@@ -92,7 +92,8 @@ def fit_log_ratios(
     ``trusted``, of which a sample of at most ``max_trusted`` ids is drawn by hash and broadcast.
     ``prior`` is added to a bucket's trusted count and to the count that the raw corpus predicts,
     so that a rare n-gram says little. Null and repeated ids in ``trusted`` change nothing, and
-    without trusted text all ratios are 0.
+    without trusted text all ratios are 0. Copies count like any row, so a text scores low if the
+    corpus repeats it far more often than the trusted rows do.
     """
     use_small_batches(documents)
     sample = (
