@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from parcel_ledger.llm.arrays import GOLDEN, owners, ranges, run_bounds, scramble
 from parcel_ledger.llm.frames import stored, tuples
 from parcel_ledger.llm.texts import Texts, chunks
+from parcel_ledger.session import shuffle_partitions
 
 RUNS = "doc long, variant int, start long, data binary"
 # A run has at most 2^16 windows. A window's place is a hash of its run, then 16 bits of position.
@@ -209,6 +210,7 @@ def runs_that_may_repeat(runs: DataFrame, length: int, anchor_length: int) -> Da
     windows = runs.agg(F.sum(F.length("data") - length + 1)).first()[0] or 0
     stretches = 2 * windows / (length - anchor_length + 2)
     router = _Router(length, anchor_length, ceil(stretches / STRETCHES_PER_BUCKET) or 1)
+    tasks = min(router.buckets, shuffle_partitions(runs.sparkSession))
 
     keyed = runs.select("*", run_key())
     settled = stored(
@@ -216,14 +218,14 @@ def runs_that_may_repeat(runs: DataFrame, length: int, anchor_length: int) -> Da
         keyed.select("run", "data")
         .sortWithinPartitions("run")
         .mapInArrow(router.list_stretches, _PACKED)
-        .repartition("bucket")
+        .repartitionById(tasks, F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket", "is_settled")
         .mapInArrow(router.find_homes, _PACKED)
     )
     return stored(
         keyed.withColumn("bucket", F.col("run") % router.buckets)
         .unionByName(settled.drop("is_settled"), allowMissingColumns=True)
-        .repartition("bucket")
+        .repartitionById(tasks, F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket", F.isnotnull("run"))
         .mapInArrow(router.cut_runs, f"{RUNS}, home long")
     )
