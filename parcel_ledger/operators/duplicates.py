@@ -9,7 +9,7 @@ from parcel_ledger.functions.charges import CHARGE_KEY, is_tracked
 from parcel_ledger.functions.measures import TOTAL_TYPE, ratio
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.session import shuffle_partitions
-from parcel_ledger.sources.scratch import materialize, staged
+from parcel_ledger.sources.scratch import materialize, staged, storing_only_the_result
 
 # The files that hold one charge are listed in blocks of about this many.
 FILES_PER_BLOCK = 256
@@ -97,6 +97,7 @@ def _file_pairs(tiles: DataFrame) -> DataFrame:
     )
 
 
+@storing_only_the_result
 def overlapping_files(lines: DataFrame) -> DataFrame:
     """Pairs of files that share charges, as a reissued export does with the one it replaces.
 

@@ -9,12 +9,13 @@ from parcel_ledger.functions.charges import CHARGE_KEY
 from parcel_ledger.functions.measures import TOTAL_TYPE, or_zero
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.operators.ranking import with_position
-from parcel_ledger.sources.scratch import materialize, scratch_scope
+from parcel_ledger.sources.scratch import materialize, storing_only_the_result
 
 INVOICE = ["account_number", "invoice_number"]
 EDITION = [*INVOICE, "load_event_id"]
 
 
+@storing_only_the_result
 def invoice_editions(lines: DataFrame, loads: DataFrame) -> DataFrame:
     """Each invoice's editions in the order that their loads started, and what each one changed.
 
@@ -22,56 +23,55 @@ def invoice_editions(lines: DataFrame, loads: DataFrame) -> DataFrame:
     two counts as one added line. Only the last edition ``is_current``.
     """
     number = F.col("edition_number")
-    with scratch_scope() as keep:
-        charges = materialize(
-            lines.dropna(subset=INVOICE)
-            .groupBy("load_event_id", *CHARGE_KEY)
-            .agg(F.count("*").alias("copies"))
-        )
-        starts = loads.groupBy("load_event_id").agg(F.min("started_at").alias("started_at"))
-        sized = charges.groupBy(*EDITION).count().join(starts, "load_event_id")
-        editions = materialize(
-            with_position(sized, "edition_number", INVOICE, ["started_at", "load_event_id"])
-        )
-        numbered = join_group_summary(
-            charges.withColumn("charge", F.xxhash64(*CHARGE_KEY)),
-            editions,
-            EDITION,
-            group_size="count",
-            spread_by="charge",
-        )
+    charges = materialize(
+        lines.dropna(subset=INVOICE)
+        .groupBy("load_event_id", *CHARGE_KEY)
+        .agg(F.count("*").alias("copies"))
+    )
+    starts = loads.groupBy("load_event_id").agg(F.min("started_at").alias("started_at"))
+    sized = charges.groupBy(*EDITION).count().join(starts, "load_event_id")
+    editions = materialize(
+        with_position(sized, "edition_number", INVOICE, ["started_at", "load_event_id"])
+    )
+    numbered = join_group_summary(
+        charges.withColumn("charge", F.xxhash64(*CHARGE_KEY)),
+        editions,
+        EDITION,
+        group_size="count",
+        spread_by="charge",
+    )
 
-        # A charge counts for its own edition, and against the next.
-        sign, copies, change = F.col("sign"), F.col("copies"), F.col("change")
-        compared = (
-            numbered.withColumn("sign", F.explode(F.lit([1, -1])))
-            .withColumn("edition_number", F.when(sign > 0, number).otherwise(number + 1))
-            .groupBy("edition_number", *CHARGE_KEY)
-            .agg(
-                F.sum(F.when(sign > 0, copies)).alias("copies"),
-                F.sum(sign * copies).alias("change"),
-            )
-        )
-        changes = compared.groupBy(*INVOICE, "edition_number").agg(
-            F.sum(copies).alias("line_count"),
-            or_zero(F.sum(copies * F.col("net_amount"))).cast(TOTAL_TYPE).alias("total_net_amount"),
-            F.sum(F.greatest(change, F.lit(0))).alias("added_lines"),
-            F.sum(F.greatest(-change, F.lit(0))).alias("removed_lines"),
-            or_zero(F.sum(change * F.col("net_amount"))).cast(TOTAL_TYPE).alias("amount_change"),
+    # A charge counts for its own edition, and against the next.
+    sign, copies, change = F.col("sign"), F.col("copies"), F.col("change")
+    compared = (
+        numbered.withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("edition_number", F.when(sign > 0, number).otherwise(number + 1))
+        .groupBy("edition_number", *CHARGE_KEY)
+        .agg(
+            F.sum(F.when(sign > 0, copies)).alias("copies"),
+            F.sum(sign * copies).alias("change"),
         )
-        key = [*INVOICE, "edition_number"]
-        replaced = editions.select(*INVOICE, number - 1, F.lit(True)).toDF(*key, "is_replaced")
-        return keep(
-            editions.join(changes, key)
-            .join(replaced, key, "left")
-            .select(
-                *INVOICE,
-                number.cast("int"),
-                "load_event_id",
-                F.isnull("is_replaced").alias("is_current"),
-                *changes.drop(*key).columns,
-            )
+    )
+    changes = compared.groupBy(*INVOICE, "edition_number").agg(
+        F.sum(copies).alias("line_count"),
+        or_zero(F.sum(copies * F.col("net_amount"))).cast(TOTAL_TYPE).alias("total_net_amount"),
+        F.sum(F.greatest(change, F.lit(0))).alias("added_lines"),
+        F.sum(F.greatest(-change, F.lit(0))).alias("removed_lines"),
+        or_zero(F.sum(change * F.col("net_amount"))).cast(TOTAL_TYPE).alias("amount_change"),
+    )
+    key = [*INVOICE, "edition_number"]
+    replaced = editions.select(*INVOICE, number - 1, F.lit(True)).toDF(*key, "is_replaced")
+    return (
+        editions.join(changes, key)
+        .join(replaced, key, "left")
+        .select(
+            *INVOICE,
+            number.cast("int"),
+            "load_event_id",
+            F.isnull("is_replaced").alias("is_current"),
+            *changes.drop(*key).columns,
         )
+    )
 
 
 def restated_lines(lines: DataFrame, editions: DataFrame) -> DataFrame:

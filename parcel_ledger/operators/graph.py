@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.functions.measures import or_zero
 from parcel_ledger.operators.combine import union_all
-from parcel_ledger.sources.scratch import materialize, scratch_scope
+from parcel_ledger.sources.scratch import materialize, storing_only_the_result
 
 # Each pass follows this many of the previous pass's shortcuts, so the reach grows fourfold.
 _HOPS_PER_PASS = 3
@@ -28,16 +28,12 @@ def _hop(walks: DataFrame, shortcuts: DataFrame) -> DataFrame:
     )
 
 
+@storing_only_the_result
 def find_roots(parents: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links to their end, giving ``(node, root, depth)``.
 
     A node has at most one parent, and a root has none. Nodes in or leading into a loop get no row.
     """
-    with scratch_scope() as keep:
-        return keep(_walk_to_roots(parents))
-
-
-def _walk_to_roots(parents: DataFrame) -> DataFrame:
     walking = materialize(parents).select(
         "node",
         F.col("parent").alias("reached"),
@@ -71,6 +67,7 @@ def _replace_by_root(edges: DataFrame, end: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(end, F.coalesce("root", end)).drop("node", "root")
 
 
+@storing_only_the_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for an undirected graph given as two columns; a null end is no edge.
 
@@ -78,18 +75,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node hangs itself under its smallest neighbour, and the trees are contracted to their roots.
     That at least halves the nodes in any two passes.
     """
-    with scratch_scope() as keep:
-        return keep(_contract(_distinct_edges(edges)))
-
-
-def _contract(edges: DataFrame) -> DataFrame:
+    edges = _distinct_edges(edges)
     merges: list[DataFrame] = []
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-        roots = _walk_to_roots(hooks).select("node", "root")
+        roots = find_roots(hooks).select("node", "root")
         merges.append(roots)
         contracted = _replace_by_root(_replace_by_root(edges, "low", roots), "high", roots)
         edges = _distinct_edges(contracted)
     if len(merges) <= 1:
         return merges[0] if merges else edges.toDF("node", "root")
-    return _walk_to_roots(union_all(merges).toDF("node", "parent")).select("node", "root")
+    return find_roots(union_all(merges).toDF("node", "parent")).select("node", "root")

@@ -13,7 +13,7 @@ from parcel_ledger.functions.periods import month_start
 from parcel_ledger.operators.combine import join_null_safe
 from parcel_ledger.operators.ranking import exact_median
 from parcel_ledger.operators.reports import shipment_cost
-from parcel_ledger.sources.scratch import materialize
+from parcel_ledger.sources.scratch import materialize, storing_only_the_result
 
 COST = "total_shipment_cost"
 COST_QUANTILES = {"p50_cost": 0.5, "p90_cost": 0.9, "p99_cost": 0.99}
@@ -66,6 +66,7 @@ def shipment_cost_drivers(lines: DataFrame, band_width: int = 5) -> DataFrame:
     return groups.agg(*_cost_summary(), per_weight.alias("cost_per_weight"))
 
 
+@storing_only_the_result
 def residential_vs_commercial(lines: DataFrame) -> DataFrame:
     """Count, total, mean and exact median cost of home and business deliveries in each month."""
     keys = ["invoice_month", "delivery_type"]

@@ -14,7 +14,7 @@ from parcel_ledger.functions.periods import month_start, utc_date, week_index
 from parcel_ledger.layout import REFERENCE_FIELDS
 from parcel_ledger.operators.combine import union_all
 from parcel_ledger.operators.reports import with_invoice_week
-from parcel_ledger.sources.scratch import materialize
+from parcel_ledger.sources.scratch import materialize, storing_only_the_result
 
 # HyperLogLog sketches of 2^14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -103,6 +103,7 @@ def _cube_shipments(lines: DataFrame) -> DataFrame:
     )
 
 
+@storing_only_the_result
 def spend_cube(lines: DataFrame) -> DataFrame:
     """Spend and discounts in each currency at every level of account, month and charge type.
 

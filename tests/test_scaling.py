@@ -59,16 +59,19 @@ def test_a_stream_spreads_one_large_load_over_many_tasks(spark, tmp_path):
 
 
 def test_the_pairs_of_a_charge_in_many_files_come_from_many_tasks(spark, monkeypatch):
-    listed, file_pairs = [], duplicates._file_pairs
+    shares, file_pairs = [], duplicates._file_pairs
+
+    def measured_pairs(tiles):
+        shares.append(largest_task_share(file_pairs(tiles).select("file_id_a")))
+        return file_pairs(tiles)
+
     monkeypatch.setattr(duplicates, "FILES_PER_BLOCK", 25)
-    monkeypatch.setattr(
-        duplicates, "_file_pairs", lambda tiles: listed.append(file_pairs(tiles)) or listed[0]
-    )
+    monkeypatch.setattr(duplicates, "_file_pairs", measured_pairs)
     lines = lines_of(spark, [sound_line()] * 300).withColumn("file_id", F.hex("bronze_row_id"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     try:
         assert duplicates.overlapping_files(lines).count() == 300 * 299 // 2
-        assert largest_task_share(listed[0].select("file_id_a")) < 0.3
+        assert shares[0] < 0.3
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
