@@ -17,7 +17,7 @@ from parcel_ledger.sources.scratch import materialize, scratch_scope
 MAX_BROADCAST_IDS = 1_000_000
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 def boxed(frame: DataFrame, **working: Column) -> DataFrame:
@@ -62,7 +62,7 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
 
 
 def use_small_batches(texts: DataFrame) -> None:
-    """Have texts reach Python in batches of 4 MB, unless the session has its own setting.
+    """Have texts reach Python in batches of 1 MB, unless the session has its own setting.
 
     Every task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
     """

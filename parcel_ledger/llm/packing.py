@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from parcel_ledger.llm.frames import use_small_batches
 from parcel_ledger.llm.token_ids import ID_TYPE, Encoder, load_encoder
 
+_PIECES_PER_BATCH = 128
 _PLACED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -135,8 +136,9 @@ def pack_documents(
             pieces = chain.from_iterable(_cut(doc, ids + end, capacity) for _, doc, ids in rows)
             for ahead in batched(pieces, open_bins):
                 longest_first = sorted(ahead, key=lambda piece: -piece.length)
-                placed = [(*piece, *bins.place(piece.length)) for piece in longest_first]
-                yield pa.record_batch(list(zip(*placed)), schema=_PLACED)
+                placed = ((*piece, *bins.place(piece.length)) for piece in longest_first)
+                for some in batched(placed, _PIECES_PER_BATCH):
+                    yield pa.record_batch(list(zip(*some)), schema=_PLACED)
 
     rows = documents.select(F.spark_partition_id(), F.col("doc_id").cast("long"), "text")
     # The order makes a task that is run again pack the same way, also after a shuffle.

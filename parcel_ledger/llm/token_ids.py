@@ -20,9 +20,9 @@ ID_TYPE = np.dtype("<u4")
 # Given a column of texts, yields the ids of each. A null text has none.
 Encoder = Callable[[pa.Array], Iterator[bytes]]
 
-# A worker remembers up to this many words and this many of their ids, in 64 MB each.
-CACHED_WORDS = 1 << 22
-CACHED_IDS = 1 << 24
+# A worker remembers up to this many words and this many of their ids, in 32 MB each.
+CACHED_WORDS = 1 << 21
+CACHED_IDS = 1 << 23
 
 # The settings of a tokenizer that folds case, drops white space, and parts letters from marks.
 _WORD_NORMALIZERS = [
@@ -78,7 +78,7 @@ class _WordCache:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._slots = np.zeros((CACHED_WORDS, 2), np.int64)
+        self._slots = np.zeros((1, 2), np.int64)
         self._pool = np.empty(CACHED_IDS, ID_TYPE)
         self._used = 0
         spelled = tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(_LATIN_LETTERS).lower())
@@ -93,13 +93,13 @@ class _WordCache:
         hashes = folded.hashes(starts, ends)
         hashes[is_other] = texts.hashes(starts[is_other], ends[is_other])
         keys = hashes.view(np.int64)
-        known, places = self._slots.take(keys & (CACHED_WORDS - 1), axis=0).T
+        known, places = self._slots.take(keys & (len(self._slots) - 1), axis=0).T
 
         missing = np.flatnonzero(known != keys)
         new_keys, first, copies = np.unique(keys[missing], return_index=True, return_inverse=True)
         new = missing[first]
         new_places = self._store(self._ask(texts, starts[new], ends[new], is_other[new]))
-        self._slots[new_keys & (CACHED_WORDS - 1)] = np.column_stack([new_keys, new_places])
+        self._remember(np.column_stack([new_keys, new_places]))
         places[missing] = new_places[copies]
 
         counts = places & 0xFFFFFFFF
@@ -109,6 +109,14 @@ class _WordCache:
         bounds = np.append(0, np.cumsum(counts))[np.searchsorted(starts, [0, *texts.ends])]
         return (ids[start:end].tobytes() for start, end in pairwise(bounds.tolist()))
 
+    def _remember(self, entries: np.ndarray) -> None:
+        """Put words into their slots. The table grows with the pool, up to its limit."""
+        size = min(1 << int(self._used).bit_length(), CACHED_WORDS)
+        if size > len(self._slots):
+            entries = np.vstack([self._slots[self._slots[:, 0] != 0], entries])
+            self._slots = np.zeros((size, 2), np.int64)
+        self._slots[entries[:, 0] & (len(self._slots) - 1)] = entries
+
     def _ask(
         self, texts: Texts, starts: np.ndarray, ends: np.ndarray, is_other: np.ndarray
     ) -> list[list[int]]:
@@ -146,10 +154,11 @@ def load_encoder(definition: str) -> Encoder:
     It never truncates, pads or adds special tokens. If the settings show that a word's ids do not
     depend on its neighbours, each distinct word is encoded once, with the same result.
     """
+    is_word_by_word = _encodes_word_by_word(json.loads(definition))
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _encodes_word_by_word(json.loads(definition)):
+    if is_word_by_word:
         return _WordCache(tokenizer)
 
     def encode(column: pa.Array) -> Iterator[bytes]:
