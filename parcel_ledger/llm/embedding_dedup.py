@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.llm.arrays import ranges, unite
 from parcel_ledger.llm.cover_tree import SLACK, CoverTree, arrange, distance, linked_ranges
-from parcel_ledger.llm.frames import stored, storing_only_the_result, tuples
+from parcel_ledger.llm.frames import stored, tuples
 from parcel_ledger.llm.linking import components
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.session import shuffle_partitions
+from parcel_ledger.sources.scratch import storing_only_the_result
 
 # A block has about this many vectors, and fewer if they are so long that it exceeds the values.
 BLOCK_VECTORS = 4096

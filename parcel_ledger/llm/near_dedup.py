@@ -25,16 +25,12 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.llm.arrays import owners, ranges, run_bounds, unite, window_hashes
 from parcel_ledger.llm.crowds import disperse_crowds
-from parcel_ledger.llm.frames import (
-    broadcast_if_few,
-    stored,
-    storing_only_the_result,
-    use_small_batches,
-)
+from parcel_ledger.llm.frames import broadcast_if_few, stored, use_small_batches
 from parcel_ledger.llm.linking import components, link_within_groups, shared_groups
 from parcel_ledger.llm.set_sketch import REGISTER_TYPE, JointEstimate, sketch
 from parcel_ledger.llm.texts import chunks
 from parcel_ledger.operators.combine import join_group_summary
+from parcel_ledger.sources.scratch import storing_only_the_result
 
 _BAND_REGISTERS = 6
 # How many pairs of sketches, and how many shingles of a cluster, a task handles at once.

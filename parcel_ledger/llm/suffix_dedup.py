@@ -34,15 +34,10 @@ from parcel_ledger.llm.anchors import (
 from parcel_ledger.llm.arrays import owners, ranges, run_bounds, true_runs
 from parcel_ledger.llm.burrows_wheeler import common_prefixes, suffix_array
 from parcel_ledger.llm.cutting import cut_ranges, document_key
-from parcel_ledger.llm.frames import (
-    boxed,
-    storing_only_the_result,
-    tuples,
-    unboxed,
-    use_small_batches,
-)
+from parcel_ledger.llm.frames import boxed, tuples, unboxed, use_small_batches
 from parcel_ledger.llm.texts import Texts
 from parcel_ledger.operators.combine import join_group_summary, union_all
+from parcel_ledger.sources.scratch import storing_only_the_result
 
 # A task searches its runs once they hold this many bytes. A home is split beyond the second size.
 BLOCK_BYTES = 1 << 18

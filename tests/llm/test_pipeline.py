@@ -78,3 +78,10 @@ def test_the_mix_repeats_whole_rows_to_half_again_the_size(results):
 def test_every_row_of_the_mix_is_packed(results):
     first_pieces = [piece for piece in results["best_fit_packing"] if piece.piece == 0]
     assert ids(first_pieces) == ids(results["source_mixing"])
+
+
+def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
+    documents(spark, [], ", source string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = frame(spark, [], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
