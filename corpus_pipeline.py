@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus. All but the last return the columns that they were given. How nulls, repeated rows and empty
-tables fare is stated with the operators in ``parcel_ledger.llm``.
+corpus. All but the last return the columns that they were given, whatever their names. Every stage
+works on whole texts of any length, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -29,18 +29,27 @@ def _showing(docs: DataFrame, *names: str) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike those that ``labels`` calls good."""
+    """Drop documents that are short, repetitive or unlike those that ``labels`` calls good.
+
+    A null or empty text goes. Only the text counts, so repeated rows fare alike.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels")
     return unboxed(judge_by_labels(_showing(docs, "doc_id", "text"), labels).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles.
+
+    Texts without words and rows with a null id all stay. Of rows with one id, one stays.
+    """
     return keep_one_of_each_class(docs, near_duplicate_classes(docs, similarity=0.8))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker for each secret. ``n_chars`` follows a changed text."""
+    """Keep every document, with a marker for each secret.
+
+    ``n_chars`` follows a changed text. All other rows, null and repeated ones too, are unchanged.
+    """
     redacted = redact_secrets(_showing(docs, "text"))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
@@ -50,12 +59,19 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, so that every source comes near its target."""
+    """Leave out or repeat whole documents, so that every source comes near its target.
+
+    A null source is a source, and repeated rows all count. A text without words adds nothing to
+    the mix, and goes.
+    """
     return unboxed(repeat_as_taken(mix_for_training(_showing(docs, "doc_id", "source", "text"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every row, with its place in a sequence."""
+    """The token ids of every piece of every row, with its place in a sequence.
+
+    A row that the mix repeats is packed twice. A null or empty text is a single end token.
+    """
     return pack_for_training(docs)
 
 
