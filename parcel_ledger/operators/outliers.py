@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcel_ledger.functions.measures import above_mean, deviation, ratio, reaches
@@ -28,29 +28,40 @@ def _mean(totals: Column) -> Column:
     return ratio(totals["total"], totals["count"])
 
 
-def _statistics(shipments: DataFrame) -> DataFrame:
-    """One row with the ``totals`` and ``std_cost``. The mean takes one pass, the spread another."""
-    totals = shipments.agg(_totals()).scalar()
-    costs = shipments.select(COST, totals.alias("totals"))
-    spread = costs.agg(deviation(_distance(F.col("totals"))).alias("std_cost"))
-    return spread.withColumn("totals", totals)
+def _statistics(costs: DataFrame, copies: Column) -> Column:
+    """A constant with the ``total``, ``count`` and ``spread`` of the known costs.
+
+    Each row stands for so many ``copies``. The mean takes one pass, and the spread another.
+    """
+    known = costs.where(F.col(COST).isNotNull())
+    total, count = map(F.lit, known.agg(F.sum(copies * F.col(COST)), F.sum(copies)).first())
+    squares = F.sum(copies * F.pow(above_mean(COST, total, count), 2))
+    spread = F.lit(known.agg(F.sqrt(ratio(squares, count))).first()[0])
+    names = "struct<total: decimal(38,6), count: long, spread: double>"
+    return F.struct(total, count, spread).cast(names)
+
+
+def _score(statistics: Column) -> Column:
+    return ratio(_distance(statistics), statistics["spread"])
+
+
+def _summary(statistics: Column) -> dict[str, Column]:
+    return {"avg_cost": _mean(statistics), "std_cost": statistics["spread"]}
 
 
 def shipment_cost_stats(shipments: DataFrame) -> DataFrame:
     """One row with the mean and population standard deviation of the known costs."""
-    return _statistics(shipments).select(_mean(F.col("totals")).alias("avg_cost"), "std_cost")
+    summary = _summary(_statistics(shipments, F.lit(1)))
+    return shipments.sparkSession.range(1, numPartitions=1).withColumns(summary).drop("id")
 
 
 def score_shipments(shipments: DataFrame) -> DataFrame:
     """Add ``avg_cost``, ``std_cost`` and each shipment's ``z_score``.
 
-    The statistics are a scalar subquery, so the shipments are never shuffled.
+    The shipments are never shuffled, but their costs are read three times, so pass a stored table.
     """
-    stats = _statistics(shipments).select(F.struct("totals", "std_cost")).scalar()
-    totals, spread = F.col("_stats.totals"), F.col("_stats.std_cost")
-    score = ratio(_distance(totals), spread)
-    scores = {"avg_cost": _mean(totals), "std_cost": spread, "z_score": score}
-    return shipments.withColumn("_stats", stats).withColumns(scores).drop("_stats")
+    statistics = _statistics(shipments, F.lit(1))
+    return shipments.withColumns(_summary(statistics) | {"z_score": _score(statistics)})
 
 
 def shipment_cost_outliers(shipments: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
@@ -59,20 +70,6 @@ def shipment_cost_outliers(shipments: DataFrame, threshold: float = OUTLIER_THRE
     return scored.where(reaches("z_score", threshold))
 
 
-def _screen(histogram: DataFrame, threshold: float) -> Row:
-    """The statistics of costs given with their ``count``, and whether any cost is an outlier."""
-    cost, count = F.col(COST), F.col("count")
-    total, size = histogram.agg(F.sum(cost * count), F.sum(count)).first()
-    distance = above_mean(cost, F.lit(total), F.lit(size))
-    spread = F.sqrt(ratio(F.sum(count * F.pow(distance, 2)), F.lit(size)))
-    return histogram.agg(
-        F.lit(total).alias("total"),
-        F.lit(size).alias("size"),
-        spread.alias("std_cost"),
-        reaches(ratio(F.max(distance), spread), threshold).alias("finds_outliers"),
-    ).first()
-
-
 def repeated_outlier_screen(
     shipments: DataFrame, threshold: float = OUTLIER_THRESHOLD
 ) -> DataFrame:
@@ -84,26 +81,25 @@ def repeated_outlier_screen(
     """
     known = shipments.select("tracking_number", COST).where(F.col(COST).isNotNull())
     costs = materialize(known)
-
-    def score(screen: Row) -> Column:
-        distance = above_mean(COST, F.lit(screen.total), F.lit(screen.size))
-        return ratio(distance, F.lit(screen.std_cost))
-
-    screens: list[Row] = []
+    screens: list[Column] = []
     with staged(costs.groupBy(COST).count()) as histogram:
         remaining = histogram
-        while (screen := _screen(remaining, threshold)).finds_outliers:
+        while True:
+            screen = _statistics(remaining, F.col("count"))
+            is_outlier = reaches(_score(screen), threshold)
+            if remaining.where(is_outlier).isEmpty():
+                break
             screens.append(screen)
-            remaining = histogram.where(~reaches(score(screen), threshold))
+            remaining = histogram.where(~is_outlier)
 
     findings = [
-        F.when(reaches(score(screen), threshold), F.struct(F.lit(number), score(screen)))
+        F.when(reaches(_score(screen), threshold), F.struct(F.lit(number), _score(screen)))
         for number, screen in enumerate(screens, start=1)
     ]
     first_finding = F.coalesce(*findings, F.lit(None)).cast(
         "struct<found_in_round: int, z_score: double>"
     )
-    removed = costs.where(reaches(score(screens[-1]), threshold) if screens else F.lit(False))
+    removed = costs.where(reaches(_score(screens[-1]), threshold) if screens else F.lit(False))
     return removed.withColumn("finding", first_finding).select(*costs.columns, "finding.*")
 
 

@@ -10,12 +10,13 @@ from parcel_ledger.operators.shipments import COST
 from parcel_ledger.queries.inputs import WITH_LINES_SQL, lines_in
 from parcel_ledger.queries.reports import WITH_REPORTS_SQL
 from parcel_ledger.sources.raw_store import RawStore
-from parcel_ledger.sources.scratch import materialize
+from parcel_ledger.sources.scratch import materialize, staged
 
 
 def shipment_cost_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The mean and population standard deviation of all known shipment costs."""
-    return outliers.shipment_cost_stats(shipment_cost(lines_in(spark, folder)))
+    with staged(shipment_cost(lines_in(spark, folder)).select(COST)) as costs:
+        return outliers.shipment_cost_stats(costs)
 
 
 SHIPMENT_COST_STATS_SQL = f"""{WITH_LINES_SQL}
@@ -26,7 +27,7 @@ SELECT avg({COST}) AS avg_cost, stddev_pop({COST}) AS std_cost FROM shipments
 def shipment_cost_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Every shipment's cost, scored against the overall mean and standard deviation."""
     costs = shipment_cost(lines_in(spark, folder)).select("tracking_number", COST)
-    return outliers.score_shipments(costs)
+    return outliers.score_shipments(materialize(costs))
 
 
 SHIPMENT_COST_ZSCORES_SQL = f"""{WITH_LINES_SQL}
