@@ -27,17 +27,20 @@ _UNSEEN = _names(
     video"""
 )
 _FURNITURE = _names("aside dialog footer form header menu nav")
+_LANDMARKS = _names("article h1 main")
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop")
 _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
 )
 
 # Words that sites use in class names and ids for what surrounds an article, and for the article.
-_FURNITURE_WORDS = _names(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar widget"""
+_ADVERT_WORDS = _names("ad ads advert advertisement adverts promo sponsor sponsored")
+_FURNITURE_WORDS = _ADVERT_WORDS | _names(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer
+    foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup related replies reply share sharing side sidebar signup social subscribe toolbar widget"""
 )
+_SITE_HEADER_NAME = re.compile(r"(global|site|top)?[-_]*header|top[-_]*bar", re.IGNORECASE)
 _ARTICLE_NAME = re.compile(
     r"article|story|(article|entry|main|post|story)[-_]*(body|content|text)", re.IGNORECASE
 )
@@ -110,11 +113,31 @@ class _Element(NamedTuple):
     """An open element of any kind, with the innermost block element at that point."""
 
     tag: str
+    number: int
     region: Region
     is_link: bool
     box: _Box
 
 
+class Page(NamedTuple):
+    """A page's visible blocks in order, and the numbers of the elements around its article."""
+
+    blocks: list[Block]
+    wrappers: frozenset[int]
+
+
+def _region_by_name(name: str, tag: str, outer: Region) -> Region:
+    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+    if _MODIFIER.match(name):
+        return Region.UNMARKED
+    if tag not in _BLOCKS:
+        if words & _ADVERT_WORDS:
+            return Region.UNSEEN
+    elif words & _FURNITURE_WORDS or outer < Region.MAIN and _SITE_HEADER_NAME.fullmatch(name):
+        return Region.FURNITURE
+    return Region.ARTICLE if _ARTICLE_NAME.fullmatch(name) else Region.UNMARKED
+
+
 def _region_of(tag: str, attributes: dict[str, str], outer: Region, trust_names: bool) -> Region:
     hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
     if tag in _UNSEEN or hidden:
@@ -131,27 +154,26 @@ def _region_of(tag: str, attributes: dict[str, str], outer: Region, trust_names:
     if tag in _FURNITURE and not is_excused or role in _FURNITURE_ROLES:
         return Region.FURNITURE
     if trust_names and attributes:
-        for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-            words = map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name))
-            names_furniture = _FURNITURE_WORDS.intersection(words) and not _MODIFIER.match(name)
-            if names_furniture and tag in _BLOCKS:
-                return Region.FURNITURE
-            if _ARTICLE_NAME.fullmatch(name):
-                marked = Region.ARTICLE
+        for name in " ".join(attributes.get(key, "") for key in _NAMING_ATTRIBUTES).split():
+            if (named := _region_by_name(name, tag, outer)) < Region.UNMARKED:
+                return named
+            marked = max(marked, named)
     return max(outer, marked)
 
 
 class _Splitter(HTMLParser):
-    def __init__(self, trust_names: bool) -> None:
+    def __init__(self, excused: frozenset[int]) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._trust_names = trust_names
-        self._open = [_Element("", Region.UNMARKED, False, _Box("", 0, Container(), None))]
-        self._box_numbers = count(1)
+        self.around_landmarks: dict[str, list[int]] = {}
+        self._excused = excused
+        self._open = [_Element("", 0, Region.UNMARKED, False, _Box("", 0, Container(), None))]
+        self._numbers = count(1)
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_characters = 0
         self._holder = self._open[0]
+        self._article_has_begun = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open_tags.keys() & _UNSEEN:
@@ -162,15 +184,29 @@ class _Splitter(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in _VOID:
-            outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-            region = _region_of(tag, attributes, outer.region, self._trust_names)
-            is_link = outer.is_link or tag == "a" and "href" in attributes
-            box = outer.box
-            if tag in _BLOCKS:
-                path = box.path.children[tag, attributes.get("class")]
-                box = _Box(tag, next(self._box_numbers), path, box)
-            self._open.append(_Element(tag, region, is_link, box))
-            self._open_tags[tag] += 1
+            self._open_element(tag, {name: value or "" for name, value in attrs})
+
+    def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
+        outer, number = self._open[-1], next(self._numbers)
+        region = _region_of(tag, attributes, outer.region, number not in self._excused)
+        if tag == "article":
+            # An article within the text of another is how HTML marks up a reader's comment.
+            self._article_has_begun &= tag in self._open_tags
+            region = min(region, Region.FURNITURE) if self._article_has_begun else region
+        is_link = outer.is_link or tag == "a" and "href" in attributes
+        box = outer.box
+        if tag in _BLOCKS:
+            box = _Box(tag, number, box.path.children[tag, attributes.get("class")], box)
+        self._open.append(_Element(tag, number, region, is_link, box))
+        self._open_tags[tag] += 1
+        if tag in _LANDMARKS and self._is_first_landmark(tag):
+            self.around_landmarks[tag] = [element.number for element in self._open]
+
+    def _is_first_landmark(self, tag: str) -> bool:
+        """One in a header or the like does not count. Nor does an article after the title."""
+        if tag in self.around_landmarks or tag == "article" and "h1" in self.around_landmarks:
+            return False
+        return not self._open_tags.keys() & (_FURNITURE - {"form"})
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS and not self._open_tags.keys() & _UNSEEN:
@@ -197,26 +233,29 @@ class _Splitter(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            _, region, _, box = self._holder
+            region, box = self._holder.region, self._holder.box
             parent = box.outer or box
-            if box.tag in _HEADINGS and self._trust_names and _COMMENTS_HEADING.fullmatch(text):
+            if box.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(text):
                 region = Region.FURNITURE
                 self._open = [
                     held._replace(region=region) if held.box.number >= parent.number else held
                     for held in self._open
                 ]
+            self._article_has_begun |= region == Region.ARTICLE and box.tag == "p"
             links = self._link_characters / len(text)
             self.blocks.append(Block(text, links, region, box.tag, parent.number, parent.path))
         self._texts, self._link_characters = [], 0
 
 
-def split_blocks(html: str, *, trust_names: bool = True) -> list[Block]:
+def split_blocks(html: str, excused: frozenset[int] = frozenset()) -> Page:
     """The visible blocks in page order, with character references decoded.
 
-    Unclosed and stray tags are tolerated. With ``trust_names``, classes and ids count as markup.
+    Unclosed and stray tags are tolerated. Classes, ids and microdata count as markup, except on
+    the ``excused`` elements. The page's ``wrappers`` are the elements that hold its main part, its
+    title or its first article.
     """
-    splitter = _Splitter(trust_names)
+    splitter = _Splitter(excused)
     splitter.feed(html)
     splitter.close()
     splitter.end_block()
-    return splitter.blocks
+    return Page(splitter.blocks, frozenset().union(*splitter.around_landmarks.values()))

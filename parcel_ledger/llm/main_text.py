@@ -86,6 +86,18 @@ def _nearest(is_decided: Sequence[bool]) -> list[tuple[int | None, int | None]]:
     return list(zip(before, after[::-1]))
 
 
+def _with_lead(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+    """Where no block is good, the paragraph right under the title is nearly so, however short."""
+    labels = list(labels)
+    titles = [place for place, block in enumerate(blocks[:-1]) if block.tag == "h1"]
+    if titles and Label.GOOD not in labels:
+        place = titles[-1] + 1
+        title, lead = blocks[place - 1], blocks[place]
+        if labels[place] is Label.SHORT and (lead.tag, lead.parent) == ("p", title.parent):
+            labels[place] = Label.NEARLY_GOOD
+    return labels
+
+
 def _without_strays(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
     """Condemn what lies apart from both the bulk of the prose and its start after the title.
 
@@ -118,7 +130,7 @@ def select_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
     region = max([Region.UNMARKED, *(block.region for block in blocks)])
     labels = [rules.classify(block) if block.region == region else Label.BAD for block in blocks]
     is_marked = region >= Region.MAIN
-    labels = labels if is_marked else _without_strays(blocks, labels)
+    labels = labels if is_marked else _without_strays(blocks, _with_lead(blocks, labels))
     has_prose = Label.GOOD in labels
     deciding = (Label.GOOD,) if is_marked else (Label.GOOD, Label.BAD)
 
@@ -139,11 +151,10 @@ def select_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
 
 def _main_text(html: str, rules: BlockRules) -> str:
     # Names that leave no text at all have misled, as a wrapper called "page sidebar-left" does.
-    kept = select_blocks(split_blocks(html), rules)
-    if not kept:
-        blocks = split_blocks(html, trust_names=False)
-        if any(block.region >= Region.MAIN for block in blocks):
-            kept = select_blocks(blocks, rules)
+    blocks, wrappers = split_blocks(html)
+    kept = select_blocks(blocks, rules)
+    if not kept and wrappers:
+        kept = select_blocks(split_blocks(html, excused=wrappers).blocks, rules)
     return " ".join(block.text for block in kept)
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from html import unescape
+
 import pytest
 from pyspark.sql import functions as F
 
 from parcel_ledger.llm.main_text import extract_main_text
+from parcel_ledger.llm.queries import read_corpus_table
 from tests.builders import frame
 from tests.llm.corpus import has_clashing_columns, plan_of, prose, with_clashing_columns
 
@@ -59,6 +63,40 @@ PAGES = {
         "unbroken",
     ),
     "a misleading wrapper": (f'<form><div class="sidebar-left"><main>{BODY}</main>', ARTICLE),
+    "adverts and comments inside a misleading wrapper": (
+        f"""<div class="sidebar-left"><main>{BODY}<div class="ad">Buy</div>
+        <div class="comments"><p>{ASIDE}</div></main>""",
+        ARTICLE,
+    ),
+    "a misleading wrapper around an unmarked article": (
+        f"""<form><header><h1>Site</h1></header><div class="page menu-top">{MENU}<div>{BODY}</div>
+        <div id="comments"><article>{ASIDE}</article></div>""",
+        ARTICLE,
+    ),
+    "an article with a misleading name": (
+        f'<article class="post comments-open"><p>{FIRST}<div class="comments">{ASIDE}</div>',
+        FIRST,
+    ),
+    "comments as articles within the article": (
+        f"<article><article>{BODY}<section><article><p>{ASIDE}</article></section><p>Bye.",
+        f"{ARTICLE} Bye.",
+    ),
+    "microdata": (
+        f'<p>{ASIDE}<div itemprop="articleBody">{BODY}<p itemprop="comment">{ASIDE}</div>',
+        ARTICLE,
+    ),
+    "an advert within a paragraph": (
+        '<article><p>Run <span class="ad-inline">Buy</span> <span class="comment"># this</span>',
+        "Run # this",
+    ),
+    "a site's header right before the text": (
+        f'<div id="site-header"><h2>Site</h2></div><div>{BODY}</div>',
+        ARTICLE,
+    ),
+    "a very short article without markup": (
+        f"{MENU}<div><h1>A title</h1><p>Closed today.<p>Sorry.</div><div>Print</div>",
+        "A title Closed today. Sorry.",
+    ),
     "one modest paragraph": (f"{MENU}<p>{FIRST[:150]}x</p>{MENU}", f"{FIRST[:150]}x"),
     "a very long and deep page": ("<div>" * 5000 + BODY * 500, " ".join([ARTICLE] * 500)),
     "no article": (f'<nav>{MENU}</nav><div class="ad">{ASIDE}</div><article></article>', ""),
@@ -84,3 +122,11 @@ def test_an_empty_table_gives_no_rows_and_extraction_needs_no_shuffle(spark, cap
     pages = frame(spark, [("<p>",)], "html string")
     assert extract_main_text(pages.limit(0)).collect() == []
     assert "Exchange" not in plan_of(extract_main_text(pages), capsys)
+
+
+def test_every_sample_page_gives_the_text_of_its_article_element(spark, large_folder):
+    pages = extract_main_text(read_corpus_table(spark, large_folder, "pages"))
+    for html, text in pages.select("html", "text").collect():
+        article = re.search(r"(?s)<article>(.*)</article>", html)[1]
+        plain = re.sub(r"<[^>]*>", "", re.sub(r"</?(h1|p|br)>", " ", article))
+        assert text == " ".join(unescape(plain).split())
