@@ -15,6 +15,7 @@ AUDIT = "audit"
 
 # No header can give a column this name, as headings lose their hyphens.
 _TABLE_COLUMN = "table-name"
+_LINE_ORDER = "invoice_date"
 
 
 class Warehouse:
@@ -46,10 +47,16 @@ class Warehouse:
         A plain overwrite deletes before it writes. Each table is therefore a partition of its
         layer, which Spark swaps only once all new files are written, so a job that fails leaves
         the old table as it was.
+
+        Each file of typed lines is in order of invoice date, which takes no shuffle and lets a
+        reader who wants one month skip the row groups and pages of the others.
         """
         path, files = self.path(layer, name), FileSystem(self.spark)
         before = files.glob(path, "part-*")
-        writer = rows.withColumn(_TABLE_COLUMN, F.lit(name)).write.partitionBy(_TABLE_COLUMN)
+        named = rows.withColumn(_TABLE_COLUMN, F.lit(name))
+        if layer == SILVER and (_LINE_ORDER, "date") in rows.dtypes:
+            named = named.sortWithinPartitions(_TABLE_COLUMN, _LINE_ORDER)
+        writer = named.write.partitionBy(_TABLE_COLUMN)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.root}/{layer}")
         if files.glob(path, "part-*") == before:

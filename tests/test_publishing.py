@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from parcel_ledger.plans.full_run import workbooks_to_reports
 from parcel_ledger.plans.publish import checked_build, publish_layers, quarantine_bad_lines
 from parcel_ledger.plans.quality import DECLARED_CHECKS, quality_report, raw_constraint_report
-from parcel_ledger.queries.lines import wide_invoice_lines
+from parcel_ledger.queries.lines import curated_invoice_lines, wide_invoice_lines
 from parcel_ledger.queries.reports import shipment_cost
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.warehouse import Warehouse
@@ -153,3 +156,11 @@ def test_a_failed_build_keeps_the_last_good_tables(spark, tmp_path, warehouse):
 
     incomplete = write_store(tmp_path / "d", [sound_line(invoice_number=None)] * 4)
     assert build(incomplete) == (False, ["PASS", "FAIL", *["SKIPPED"] * 7], [4, *good])
+
+
+def test_each_file_of_published_lines_is_in_order_of_invoice_date(spark, sample_folder, warehouse):
+    curated_invoice_lines(spark, sample_folder, warehouse=warehouse.root)
+    files = list(Path(warehouse.path("silver", "curated_invoice_lines")).glob("part-*"))
+    dates = [pq.ParquetFile(file).read()["invoice_date"].drop_null().to_pylist() for file in files]
+    assert max(len(set(of_file)) for of_file in dates) > 10
+    assert all(of_file == sorted(of_file) for of_file in dates)
