@@ -5,6 +5,9 @@ nearest sampled centre, and a cell is dealt into blocks, each with a cover tree
 cells are dropped or accepted whole by their covering radii, just as nodes are. For the other pairs,
 a task traverses two trees at a time, and returns counts and a spanning forest instead of the pairs.
 
+Trees stand on *shelves*, and all pairs between two shelves form a *tile*, to which each tree is
+sent only once. Tiles run in waves, so that the shuffle files on disk grow only with the input.
+
 How much is pruned depends on the data. Clusters that lie apart are never compared, and a crowd of
 copies is settled in one step. Among vectors that are spread evenly in many dimensions no exact
 bound can prune: every pair of blocks is then compared, and the time grows with the square of the
@@ -17,6 +20,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +30,26 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.llm.arrays import ranges, unite
 from parcel_ledger.llm.cover_tree import SLACK, CoverTree, arrange, distance, linked_ranges
-from parcel_ledger.llm.frames import stored, tuples
+from parcel_ledger.llm.frames import stored, tuples, use_small_batches
 from parcel_ledger.llm.linking import components
 from parcel_ledger.operators.combine import join_group_summary
 from parcel_ledger.session import shuffle_partitions
-from parcel_ledger.sources.scratch import storing_only_the_result
+from parcel_ledger.sources.scratch import materialize_all, storing_only_the_result
 
 # A block has about this many vectors, and fewer if they are so long that it exceeds the values.
 BLOCK_VECTORS = 4096
 BLOCK_VALUES = 1 << 20
 # The sample of centres only places vectors. It is collected and broadcast, up to this many.
 MAX_CENTRES = 1024
+# A shelf has about this many trees. Even a few trees get several shelves, to share out their work.
+SHELF_TREES = 8
+MIN_SHELVES = 4
+# A wave shuffles each tree about this often, or more often while that is only a few hundred.
+WAVE_COPIES = 2
+MIN_WAVE_TREES = 256
+
+# A tree, and the ids, keys and numbers of copies of its points.
+_LabelledTree = tuple[CoverTree, np.ndarray]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -103,45 +117,49 @@ def _plant_tree(block: pa.Table) -> pa.Table:
     return block.select(["length", "cell", "block"])[:1].append_column("tree", packed)
 
 
-def _unpack_tree(tree: dict[str, bytes], length: int) -> tuple[CoverTree, np.ndarray]:
+def _unpack_tree(tree: dict[str, bytes], length: int) -> _LabelledTree:
     levels = np.frombuffer(tree["levels"], np.int8)
     value_bytes = len(tree["vectors"]) // (len(levels) * length)
     vectors = np.frombuffer(tree["vectors"], f"f{value_bytes}").reshape(-1, length)
     return CoverTree(_unit(vectors), levels), np.frombuffer(tree["labels"], np.int64).reshape(3, -1)
 
 
-def _join_trees(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+def _join_trees(one: _LabelledTree, other: _LabelledTree, min_cosine: float) -> pa.RecordBatch:
     """For each vector that a pair of trees links: its number of links, and its root there."""
-    for length, one, other in tuples(batches):
-        left, left_labels = _unpack_tree(one, length)
-        right, right_labels = _unpack_tree(other, length) if other else (left, left_labels)
-        ids, keys, copies = np.hstack([left_labels, right_labels])
-        copies_before = np.append(0, np.cumsum(copies))
-        steps, roots = np.zeros(len(ids) + 1, np.int64), np.arange(len(ids))
-        for on_left, on_right in linked_ranges(left, right, min_cosine):
-            on_right = on_right + len(left.points)
-            unite(roots, on_left[0], on_right[0])
-            for own, partners in ((on_left, on_right), (on_right, on_left)):
-                gained = copies_before[partners[1]] - copies_before[partners[0]]
-                np.add.at(steps, own[0], gained)
-                np.subtract.at(steps, own[1], gained)
-                starts, ends = own[:, np.unique(own[0], return_index=True)[1]]
-                unite(roots, np.repeat(starts, ends - starts), ranges(starts, ends - starts))
-        links = np.cumsum(steps[:-1])
-        # A tree that meets itself has every link on both sides, so one side is enough.
-        found = np.flatnonzero(links if other else links[: len(left.points)])
-        result = {"id": ids, "key": keys, "links": links, "root": ids[roots]}
-        yield pa.record_batch(result).take(found)
-
-
-def _traverse(
-    points: DataFrame, cells: DataFrame, pairs: DataFrame, min_cosine: float
-) -> DataFrame:
-    """Build a tree for each block, and traverse each two that belong to one of the cell pairs."""
+    (left, left_labels), (right, right_labels) = one, other
+    ids, keys, copies = np.hstack([left_labels, right_labels])
+    copies_before = np.append(0, np.cumsum(copies))
+    steps, roots = np.zeros(len(ids) + 1, np.int64), np.arange(len(ids))
+    for on_left, on_right in linked_ranges(left, right, min_cosine):
+        on_right = on_right + len(left.points)
+        unite(roots, on_left[0], on_right[0])
+        for own, partners in ((on_left, on_right), (on_right, on_left)):
+            gained = copies_before[partners[1]] - copies_before[partners[0]]
+            np.add.at(steps, own[0], gained)
+            np.subtract.at(steps, own[1], gained)
+            starts, ends = own[:, np.unique(own[0], return_index=True)[1]]
+            unite(roots, np.repeat(starts, ends - starts), ranges(starts, ends - starts))
+    links = np.cumsum(steps[:-1])
+    # A tree that meets itself has every link on both sides, so one side is enough.
+    found = np.flatnonzero(links[: len(left.points)] if one is other else links)
+    return pa.record_batch({"id": ids, "key": keys, "links": links, "root": ids[roots]}).take(found)
+
+
+def _join_tiles(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+    for _, rows in groupby(tuples(batches), itemgetter(0)):
+        trees = {}
+        for _, number, partners, length, tree in rows:
+            trees[number] = _unpack_tree(tree, length)
+            for partner in partners:
+                yield _join_trees(trees[partner], trees[number], min_cosine)
+
+
+def _plant_trees(points: DataFrame, cells: DataFrame) -> DataFrame:
+    """A ``tree`` for each block of each cell, with a ``number`` of its own."""
     cell = ["length", "cell"]
     blocks = F.ceil(F.col("n") / F.least(F.lit(BLOCK_VECTORS), BLOCK_VALUES / F.col("length")))
     sized = join_group_summary(points, cells, cell, group_size="n", spread_by="key")
-    trees = stored(
+    return stored(
         sized.select(*cell, F.pmod("key", blocks).alias("block"), "id", "key", "copies", "vector")
         .groupBy(*cell, "block")
         .applyInArrow(
@@ -149,22 +167,44 @@ def _traverse(
             "length int, cell long, block long, "
             "tree struct<labels binary, levels binary, vectors binary>",
         )
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    others = trees.toDF("length", "other", "other_block", "other_tree")
-    one, other = F.struct("cell", "block"), F.struct("other", "other_block")
-    tasks = shuffle_partitions(points.sparkSession)
-    tiles = (
-        pairs.join(others.drop("other_tree"), ["length", "other"])
-        .join(trees.drop("tree"), cell)
-        # Either block may lead a pair. Choosing by parity gives every block as many to lead.
-        .where((one <= other) == (F.pmod(F.hash(one).bitwiseXOR(F.hash(other)), F.lit(2)) == 0))
-        .repartition(tasks, *cell, "block")
-        .join(trees, [*cell, "block"])
-        .join(others, ["length", "other", "other_block"])
-        .select("length", "other_tree", F.when(one != other, F.col("tree")))
+
+
+def _plan_tiles(trees: DataFrame, pairs: DataFrame, shelves: int) -> DataFrame:
+    """The ``number`` of each tree that a ``tile`` needs, and its ``partners`` up to that number."""
+    ones = trees.select("length", "cell", "number")
+    meetings = (
+        pairs.join(ones, ["length", "cell"])
+        .repartition(shuffle_partitions(trees.sparkSession), "number")
+        .join(ones.toDF("length", "other", "partner"), ["length", "other"])
+        .where(F.col("partner") <= F.col("number"))
     )
-    join = partial(_join_trees, min_cosine=min_cosine)
-    return tiles.mapInArrow(join, "id long, key long, links long, root long")
+    both = [F.pmod(F.xxhash64(name), F.lit(shelves)) for name in ("number", "partner")]
+    tile = F.least(*both) * shelves + F.greatest(*both)
+    sides = F.stack(F.lit(2), "number", "partner", "partner").alias("number", "partner")
+    needs = meetings.select(tile.alias("tile"), sides).groupBy("tile", "number")
+    return stored(needs.agg(F.collect_list("partner").alias("partners")))
+
+
+def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
+    """Traverse each two trees that belong to one of the pairs of cells."""
+    n_trees = trees.count()
+    tiles = _plan_tiles(trees, pairs, max(math.ceil(n_trees / SHELF_TREES), MIN_SHELVES))
+    waves = math.ceil(tiles.count() / max(WAVE_COPIES * n_trees, MIN_WAVE_TREES)) or 1
+    join = partial(_join_tiles, min_cosine=min_cosine)
+
+    def run(planned: DataFrame, wave: int) -> DataFrame:
+        return (
+            planned.where(F.pmod(F.xxhash64("tile"), F.lit(waves)) == wave)
+            .join(trees, "number")
+            .select("tile", "number", "partners", "length", "tree")
+            .repartition(shuffle_partitions(trees.sparkSession), "tile")
+            .sortWithinPartitions("tile", "number")
+            .mapInArrow(join, "id long, key long, links long, root long")
+        )
+
+    return stored(tiles, lambda planned: materialize_all(run(planned, n) for n in range(waves)))
 
 
 def _link_whole_cells(points: DataFrame, cells: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -195,6 +235,7 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = 0.95) -> DataFram
     """
     if not -1 < min_cosine < 1:
         raise ValueError("min_cosine must lie strictly between -1 and 1")
+    use_small_batches(embeddings)
     limit = float(distance(min_cosine))
     is_single = embeddings.schema["embedding"].dataType.simpleString() == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
@@ -227,8 +268,8 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = 0.95) -> DataFram
             "length int, cell long, other long, whole boolean",
         )
     )
-    traversed = _traverse(points, cells, pairs.where(~F.col("whole")), min_cosine)
-    found = stored(traversed.union(_link_whole_cells(points, cells, pairs.where("whole"))))
+    traversed = _traverse(_plant_trees(points, cells), pairs.where(~F.col("whole")), min_cosine)
+    found = traversed.union(stored(_link_whole_cells(points, cells, pairs.where("whole"))))
 
     totals = found.groupBy("id", "key").agg((F.sum("links") - 1).alias("n_links"))
     summary = distinct.join(totals, ["id", "key"]).withColumnRenamed("id", "root")

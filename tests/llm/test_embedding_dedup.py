@@ -94,6 +94,30 @@ def test_links_are_exact_across_cells_and_blocks(spark, monkeypatch):
     assert Counter(map(tuple, link_embeddings(table).collect())) == brute_force(rows)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_evenly_spread_vectors_are_shuffled_in_waves_and_once_for_each_tile(spark, monkeypatch):
+    sent, waves = [], []
+    plan_tiles, write = embedding_dedup._plan_tiles, embedding_dedup.materialize_all
+
+    def plan_and_note(*arguments):
+        tiles = plan_tiles(*arguments)
+        sent.extend(tiles.collect())
+        return tiles
+
+    def note_and_write(frames):
+        waves.extend(frames)
+        return write(waves)
+
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 16)
+    monkeypatch.setattr(embedding_dedup, "MIN_WAVE_TREES", 1)
+    monkeypatch.setattr(embedding_dedup, "_plan_tiles", plan_and_note)
+    monkeypatch.setattr(embedding_dedup, "materialize_all", note_and_write)
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(400, 6)).tolist()))
+    table = frame(spark, rows, "vec_id long, embedding array<double>")
+    assert Counter(map(tuple, link_embeddings(table).collect())) == brute_force(rows)
+    assert len(waves) > 1 and 3 * len(sent) < sum(len(tree.partners) for tree in sent)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1, 0]), (2, [4, 1]), (3, [2, 1]), (4, None)]])
 def test_tiny_tables_of_single_precision(spark, rows):
     table = frame(spark, rows, "vec_id long, embedding array<float>")
