@@ -15,6 +15,9 @@ ROWS_PER_PART = 100_000
 # Only this many keys are split, each into at most this many parts. Every other key, and every
 # part, then holds under a ten-thousandth of the rows.
 _SPREAD_LIMIT = 10_000
+# Keys of up to this many bytes go to every executor, where that spares wide rows a shuffle.
+BROADCAST_KEY_BYTES = 64 << 20
+_ROW_HEADER_BYTES = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,6 +34,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def fits_broadcast(table: DataFrame, key: str) -> bool:
+    """Whether the session allows broadcasts, and the keys are within the bound. It runs a job.
+
+    Spark's own size check does not weigh what a shuffle of the join's other side would cost.
+    """
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    size = F.sum(F.octet_length(F.col(key).cast("string")) + _ROW_HEADER_BYTES)
+    return (table.agg(size).first()[0] or 0) <= BROADCAST_KEY_BYTES
+
+
 def join_group_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -39,17 +53,23 @@ def join_group_summary(
     group_size: str,
     spread_by: str,
     how: str = "inner",
+    wide_rows: bool = False,
 ) -> DataFrame:
     """Give every row the summary of its group, without sending a whole group to one task.
 
     ``summary`` has one row for each key, null keys included, and its column ``group_size`` says
     how many rows have that key. The rows of a large group are salted by the hash of
     ``spread_by``, and its summary row is repeated for each salt. Small groups are not touched.
+    With ``wide_rows``, each task hashes its share of the summary instead of sorting the rows.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        return join_null_safe(left, right.hint("shuffle_hash") if wide_rows else right, on, how)
+
     summary = materialize(summary)
     large = summary.where(F.col(group_size) > ROWS_PER_PART)
     if large.isEmpty():
-        return join_null_safe(rows, summary, keys, how)
+        return join(rows, summary, keys)
 
     parts = F.least(F.ceil(F.max(group_size) / ROWS_PER_PART), F.lit(_SPREAD_LIMIT))
     hot_keys = (
@@ -67,8 +87,7 @@ def join_group_summary(
     salted = with_parts(rows).withColumn("_salt", F.pmod(F.hash(spread_by), "_parts"))
     all_salts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     repeated = with_parts(summary).withColumn("_salt", all_salts)
-    joined = join_null_safe(salted.drop("_parts"), repeated.drop("_parts"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    return join(salted.drop("_parts"), repeated.drop("_parts"), [*keys, "_salt"]).drop("_salt")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str) -> DataFrame:

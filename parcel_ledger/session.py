@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +53,14 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     for name in unset:
         spark.conf.set(name, defaults[name])
     return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """``apply_defaults`` for the length of a ``with`` block."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

@@ -7,10 +7,11 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_ledger.operators.combine import join_group_summary
+from parcel_ledger.operators.combine import fits_broadcast, join_group_summary, join_null_safe
 from parcel_ledger.operators.loads import has_status, is_closed
 from parcel_ledger.operators.visibility import only_loaded, succeeded_loads
 from parcel_ledger.schemas import FAILED
+from parcel_ledger.session import temporary_defaults
 from parcel_ledger.sources.batch_folders import complete_folders, write_folder
 from parcel_ledger.sources.filesystem import FileSystem, escape_glob
 from parcel_ledger.sources.scratch import materialize, scratch_scope
@@ -22,15 +23,21 @@ RELEASED, REJECTED, WAITING = "RELEASED", "REJECTED", "WAITING"
 # The columns that a row needs in order to pass the gate.
 ROW_IDENTITY = ["load_event_id", "bronze_row_id"]
 
+# With a file open for each state, Spark need not sort the rows by state before it writes them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def _by_load(rows: DataFrame) -> DataFrame:
     return rows.groupBy("load_event_id").agg(F.count("*").alias("load_rows"))
 
 
 def _join_loads(rows: DataFrame, loads: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows to their counted loads, spreading a large load over many tasks."""
+    """Join rows to their counted loads. If they have to move, a large load goes to many tasks."""
+    key = ["load_event_id"]
+    if fits_broadcast(loads, *key):
+        return join_null_safe(rows, F.broadcast(loads.drop("load_rows")), key, how)
     joined = join_group_summary(
-        rows, loads, ["load_event_id"], group_size="load_rows", spread_by="bronze_row_id", how=how
+        rows, loads, key, group_size="load_rows", spread_by="bronze_row_id", how=how, wide_rows=True
     )
     return joined.drop("load_rows")
 
@@ -38,11 +45,15 @@ def _join_loads(rows: DataFrame, loads: DataFrame, how: str = "inner") -> DataFr
 def _with_state(rows: DataFrame, load_ids: DataFrame, state: str) -> DataFrame:
     """Give the rows of these loads a state, and let the others wait.
 
-    Only the rows' own loads are looked up, so the rows never meet the whole history.
+    Only the rows' own loads are looked up, so the rows never meet the whole history. Usually few
+    of them wait, and then naming those settles every row where it lies.
     """
     known = load_ids.withColumn("state", F.lit(state))
-    states = _by_load(rows).join(known, "load_event_id", "left")
-    return _join_loads(rows, states.fillna({"state": WAITING}), "left")
+    looked_up = _by_load(rows).join(known, "load_event_id", "left")
+    states = materialize(looked_up.fillna({"state": WAITING}))
+    waiting = states.where(F.col("state") == WAITING)
+    named = waiting if fits_broadcast(waiting, "load_event_id") else states
+    return _join_loads(rows, named, "left").fillna({"state": state})
 
 
 class CommitGate:
@@ -65,14 +76,26 @@ class CommitGate:
         return read_parquet(self._spark, self._rows.schema, *finished)
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        write_folder(rows.write.partitionBy("state"), self._path, name)
+        with temporary_defaults(rows.sparkSession, _UNSORTED_WRITES):
+            write_folder(rows.write.partitionBy("state"), self._path, name)
 
-    def _free(self, loads: DataFrame) -> None:
+    def _waiting_loads(self) -> DataFrame:
+        """The loads of which more rows were held than have been freed."""
         held, freed = self._stored("arrived", WAITING), self._stored("freed", RELEASED)
-        due = only_loaded(_by_load(held).exceptAll(_by_load(freed)), loads)
+        return _by_load(held).exceptAll(_by_load(freed))
+
+    def _waiting_rows(self, loads: DataFrame) -> DataFrame:
+        """The waiting rows of these loads. Row ids are compared only if a load is freed in part."""
+        held = _join_loads(self._stored("arrived", WAITING), loads)
+        freed = _join_loads(self._stored("freed", RELEASED).select(*ROW_IDENTITY), loads)
+        if freed.isEmpty():
+            return held
+        return held.join(freed, ROW_IDENTITY, "left_anti").select(*held.columns)
+
+    def _free(self, loads: DataFrame) -> None:
+        due = only_loaded(self._waiting_loads(), loads)
         if not due.isEmpty():
-            due = materialize(due)
-            rows = _join_loads(held, due).join(_join_loads(freed, due), ROW_IDENTITY, "left_anti")
+            rows = self._waiting_rows(materialize(due))
             self._write(rows.withColumn("state", F.lit(RELEASED)), "freed")
 
     def advance(self, loads: DataFrame) -> None:
@@ -95,8 +118,7 @@ class CommitGate:
 
     def waiting(self) -> DataFrame:
         """All other rows that have arrived."""
-        held, freed = self._stored("arrived", WAITING), self._stored("freed", RELEASED)
-        return held.join(freed, ROW_IDENTITY, "left_anti").select(*held.columns)
+        return self._waiting_rows(materialize(self._waiting_loads()))
 
     def stream_released(self) -> DataFrame:
         """The released rows as a stream, to be run between two calls of ``advance``."""

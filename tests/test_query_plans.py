@@ -6,16 +6,19 @@ import re
 
 import pytest
 
-from parcel_ledger.operators import graph, outliers, reports, shipments
+from parcel_ledger.operators import combine, graph, outliers, reports, shipments
 from parcel_ledger.operators.lines import curated_lines
 from parcel_ledger.plans import ingest, quality
 from parcel_ledger.queries.inputs import fields_in, lines_in
 from parcel_ledger.queries.lines import curated_invoice_lines
 from parcel_ledger.queries.sheet_rows import clean_sheet_rows
+from parcel_ledger.schemas import INVOICE_ROW, LOAD_EVENT
 from parcel_ledger.sources import scratch
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.upsert_table import UpsertTable
-from tests.builders import drop_files, sound_line, workbook, write_store
+from parcel_ledger.streaming import committed
+from parcel_ledger.streaming.runner import read_stream
+from tests.builders import attempt, drop_files, frame, raw_rows, sound_line, workbook, write_store
 
 
 @pytest.fixture
@@ -161,3 +164,41 @@ def test_adaptive_execution_can_split_the_joins_around_one_hub(spark, explain):
     for joined in (graph._hop(walks, walks), contracted):
         assert len(joined.collect()) == 3999
         assert "skew=true" in explain(joined)
+
+
+@pytest.fixture
+def long_history(spark):
+    """Make every table too large for Spark to broadcast it of its own accord."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def raw_arrays_pass(plan: str) -> set[str]:
+    """Which of the costly steps, shuffling and sorting, the plan puts raw arrays through."""
+    return set(re.findall(r"\) (Exchange|Sort)\b.*\nInput .*raw_values#", plan))
+
+
+@pytest.mark.usefixtures("long_history")
+@pytest.mark.parametrize(("bound", "steps"), [(1000, set()), (0, {"Exchange"})])
+def test_the_gate_shuffles_rows_only_past_the_broadcast_bound(
+    spark, tmp_path, explain, monkeypatch, bound, steps
+):
+    plans, write = [], committed.CommitGate._write
+
+    def explain_and_write(gate, rows, name):
+        plans.append(explain(rows, "formatted"))
+        write(gate, rows, name)
+
+    monkeypatch.setattr(committed.CommitGate, "_write", explain_and_write)
+    monkeypatch.setattr(combine, "BROADCAST_KEY_BYTES", bound)
+    loads = ["L1", "L2", "L3", None]
+    rows = [row | {"load_event_id": load} for row, load in zip(raw_rows([{}] * 4), loads)]
+    frame(spark, rows, INVOICE_ROW).coalesce(1).write.parquet(f"{tmp_path}/in")
+    gate = committed.CommitGate(read_stream(spark, f"{tmp_path}/in", INVOICE_ROW), f"{tmp_path}/to")
+    for load in loads[:2]:
+        gate.advance(frame(spark, [attempt(load)], LOAD_EVENT))
+    waiting = gate.waiting()
+    assert raw_arrays_pass("".join(plans) + explain(waiting, "formatted")) == steps
+    assert sorted(row.bronze_row_id for row in gate.released().collect()) == [1, 2]
+    assert sorted(row.bronze_row_id for row in waiting.collect()) == [3, 4]
