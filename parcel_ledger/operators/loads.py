@@ -36,7 +36,9 @@ def with_attempt_summary(files: DataFrame, loads: DataFrame) -> DataFrame:
         F.bool_or(has_status(SUCCESS)).alias("is_loaded"),
         F.max(F.when(has_status(FAILED), F.col("started_at"))).alias("last_failed_at"),
     )
-    return files.join(summary, "file_id", "left").fillna({"prior_attempts": 0, "is_loaded": False})
+    # The summary is already dealt by file. A broadcast would collect it anew for every delivery.
+    joined = files.join(summary.hint("merge"), "file_id", "left")
+    return joined.fillna({"prior_attempts": 0, "is_loaded": False})
 
 
 def open_attempts(files: DataFrame, run_at: datetime, *told_apart_by: str) -> DataFrame:

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcel_ledger.plans.ingest import IngestOptions, ingest_files
+from parcel_ledger.session import RECOMMENDED_SETTINGS, temporary_defaults
 from parcel_ledger.sources.drop_folder import ARRIVAL_KEY, list_drop_folder, stream_drop_folder
 from parcel_ledger.sources.file_tasks import with_content
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.scratch import materialize, scratch_scope
 from parcel_ledger.streaming.runner import FILES_PER_BATCH, run_available
 
+# By default Spark starts a task for every 32 small files, and each task sends back its metrics.
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 
 def ingest_new_files(
     store: RawStore,
@@ -33,12 +37,14 @@ def ingest_new_files(
     def load(listed: DataFrame, _batch: int | None = None) -> None:
         seen = store.ingest_results().where(F.col("archived_to").isNull())
         with scratch_scope():
-            new = materialize(listed.join(seen, ARRIVAL_KEY, "left_anti"))
+            # A broadcast would collect the whole history anew for every batch.
+            new = materialize(listed.join(seen.hint("merge"), ARRIVAL_KEY, "left_anti"))
             if not new.isEmpty():
                 ingest_files(store, with_content(new), options, run_id)
 
-    arrivals = stream_drop_folder(spark, folder, files_per_batch)
-    run_available(spark, arrivals.writeStream.foreachBatch(load), checkpoint)
-    # The stream delivers a name only once, and some names never.
-    load(list_drop_folder(spark, folder))
+    with temporary_defaults(spark, {_OPEN_COST: RECOMMENDED_SETTINGS[_OPEN_COST]}):
+        arrivals = stream_drop_folder(spark, folder, files_per_batch)
+        run_available(spark, arrivals.writeStream.foreachBatch(load), checkpoint)
+        # The stream delivers a name only once, and some names never.
+        load(list_drop_folder(spark, folder))
     return store.ingest_results(run_id)

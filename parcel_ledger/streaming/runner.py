@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from parcel_ledger.session import apply_defaults
+from parcel_ledger.session import temporary_defaults
 from parcel_ledger.sources.filesystem import FileSystem, escape_glob
 from parcel_ledger.sources.tables import NO_FILE_IS_TOO_OLD
 from parcel_ledger.sources.upsert_table import LAST_BATCH, UpsertTable
@@ -23,6 +23,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A file source looks up each batch's files again, by default in one task for every file. It takes
+# this setting from the session that defined the stream, for as long as the stream runs.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def stream_reader(
     spark: SparkSession, schema: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -56,18 +60,16 @@ def _state_partitions(spark: SparkSession) -> int:
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
-    # A stream copies the settings when it starts, so the session gets its own back right away.
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
-    defaults = apply_defaults(spark, _STATE_SETTINGS | partitions)
-    try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        for name in defaults:
-            spark.conf.unset(name)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with temporary_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        # A stream copies these when it starts, so the session gets its own back right away.
+        with temporary_defaults(spark, _STATE_SETTINGS | partitions):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def upsert_changes(aggregate: DataFrame, table: UpsertTable) -> DataFrame:

@@ -182,3 +182,20 @@ def test_the_stream_loads_new_bytes_under_an_old_name(store, tmp_path, archive):
         results = streaming.ingest_new_files(store, inbox, str(tmp_path / "checkpoint"), options)
         assert outcomes(results) == {"weekly.xlsx": ("SUCCESS", 1)}
     assert visible(store) == [(1, "old"), (1, "new")]
+
+
+def test_the_stream_starts_no_task_for_each_file(spark, store, tmp_path, monkeypatch):
+    tracker, count = spark.sparkContext.statusTracker(), 40 * spark.sparkContext.defaultParallelism
+    inbox = drop_files(tmp_path / "inbox", {f"{n}.xlsx": CORRUPT for n in range(count)})
+    tasks, delivered = [], []
+
+    def count_tasks(_store, files, *_):
+        if group := spark.sparkContext.getLocalProperty("spark.jobGroup.id"):
+            delivered.append(files.count())
+            jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+            stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+            tasks.extend(stage.numTasks for stage in stages if stage)
+
+    monkeypatch.setattr(streaming, "ingest_files", count_tasks)
+    streaming.ingest_new_files(store, inbox, str(tmp_path / "checkpoint"))
+    assert delivered == [count] and max(tasks) <= count / 4
