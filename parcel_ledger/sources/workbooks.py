@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcel_ledger.sources import xlsx
-from parcel_ledger.workers import ship_with_tasks
+from parcel_ledger.workers import bound_arrow_batches, ship_with_tasks
 
 ship_with_tasks(__name__, xlsx.__name__)
 
 STATUS_ROW = 0
 
-_ROWS_PER_BATCH = 2_048
+_ROWS_PER_BATCH = 512
+_HELD_IN_MEMORY_BYTES = 1 << 20
 _SCHEMA = pa.schema(
     [
         ("source", pa.string()),
@@ -31,31 +33,41 @@ def _status_batch(source: str, error: str | None) -> pa.RecordBatch:
     return pa.record_batch([[source], [STATUS_ROW], [None], [error]], schema=_SCHEMA)
 
 
-def _decode_file(source: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    """A file's rows and then its status; only the status if it breaks anywhere.
-
-    Rows wait in compressed batches until the sheet has proved whole, so they take about as much
-    memory as the file itself.
-    """
-    held = pa.BufferOutputStream()
+def _sheet_batches(source: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    """A file's rows as far as they can be read, and then its status."""
     try:
         rows = xlsx.FirstSheet(content).rows()
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(held, _SCHEMA, options=options) as writer:
-            while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-                numbers, cells = zip(*chunk)
-                columns = [[source] * len(chunk), numbers, cells, [None] * len(chunk)]
-                writer.write_batch(pa.record_batch(columns, schema=_SCHEMA))
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            numbers, cells = zip(*chunk)
+            columns = [[source] * len(chunk), numbers, cells, [None] * len(chunk)]
+            yield pa.record_batch(columns, schema=_SCHEMA)
     except MemoryError:
         raise
     except Exception as error:
         # Arbitrary bytes break archive, XML and number parsers in too many ways to list.
         yield _status_batch(source, f"{type(error).__name__}: {error}")
     else:
-        yield from pa.ipc.open_stream(held.getvalue())
         yield _status_batch(source, None)
 
 
+def _decode_file(source: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    """A file's rows and then its status; only the status if it breaks anywhere.
+
+    Rows wait in compressed batches until the sheet has proved whole, those of a large sheet on
+    the task's local disk. A full disk fails the task, and is not blamed on the file.
+    """
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with SpooledTemporaryFile(_HELD_IN_MEMORY_BYTES) as held:
+        with pa.ipc.new_stream(pa.PythonFile(held, "w"), _SCHEMA, options=options) as writer:
+            for last in _sheet_batches(source, content):
+                writer.write_batch(last)
+        if last["error"][0].is_valid:
+            yield last
+        else:
+            held.seek(0)
+            yield from pa.ipc.open_stream(pa.PythonFile(held, "r"))
+
+
 def _decode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for source, content in zip(*batch.columns):
@@ -69,6 +81,7 @@ def decode_workbooks(files: DataFrame, key: str) -> DataFrame:
     the file is readable, so an empty sheet can be told from a file that was never seen. There is
     no shuffle. A workbook cannot be split, but the format limits a sheet to about a million rows.
     """
+    bound_arrow_batches(files.sparkSession)
     schema = f"{key} string, sheet_row int, cells array<string>, error string"
     return files.select(key, "content").mapInArrow(_decode_partition, schema)
 

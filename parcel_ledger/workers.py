@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from parcel_ledger.session import apply_defaults
+
 Result = TypeVar("Result")
 
 _MAX_THREADS = 16
@@ -21,6 +23,14 @@ def ship_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python workers about 1 MB at a time, unless the session has a limit of its own.
+
+    Spark's default is up to 10,000 rows, which is far too much where each is a whole file.
+    """
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"})
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle.
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import pytest
 
 from parcel_ledger.errors import MissingInputError
 from parcel_ledger.operators.files import describe_files
-from parcel_ledger.sources import filesystem
+from parcel_ledger.sources import filesystem, workbooks
 from parcel_ledger.sources.drop_folder import read_drop_folder
 from parcel_ledger.sources.workbooks import read_workbooks
 from parcel_ledger.sources.xlsx import FirstSheet
@@ -111,3 +112,41 @@ def test_a_missing_or_workbookless_folder_is_an_error(spark, tmp_path):
     for folder in ("missing", "empty", "litter"):
         with pytest.raises(MissingInputError):
             read_drop_folder(spark, str(tmp_path / folder))
+
+
+def long_workbook(rows: int, ending: str = "") -> bytes:
+    """A workbook in which each row has a shared string of its own."""
+    sheet = "".join(f'<row><c t="s"><v>{n}</v></c></row>' for n in range(rows))
+    return workbook_from_xml(sheet + ending, "".join(f"<si><t>é{n}</t></si>" for n in range(rows)))
+
+
+def test_a_long_sheet_keeps_no_object_for_each_row_or_text():
+    content = long_workbook(40_000)
+    tracemalloc.start()
+    try:
+        right = sum(cells == [f"é{number - 1}"] for number, cells in FirstSheet(content).rows())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert right == 40_000 and peak < 4_000_000
+
+
+def test_rows_that_wait_on_disk_come_whole_or_not_at_all(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "_HELD_IN_MEMORY_BYTES", 1)
+    # A reference to a string that cannot exist, made up for this test.
+    broken = long_workbook(1500, '<row><c t="s"><v>-1</v></c></row>')
+    files = frame(spark, [("a", long_workbook(1500)), ("b", broken)], "path string, content binary")
+    *rows, failure = records(read_workbooks(files), "path", "sheet_row")
+    assert [row["cells"] for row in rows] == [[f"é{n}"] for n in range(1500)]
+    assert (failure["path"], failure["error"]) == ("b", "KeyError: -1")
+
+
+def test_a_worker_holds_few_files_at_a_time(spark, monkeypatch):
+    status = workbooks._status_batch
+    monkeypatch.setattr(
+        workbooks, "_decode_partition", lambda batches: (status(str(len(b)), None) for b in batches)
+    )
+    numbers = spark.newSession().range(40, numPartitions=1)
+    files = numbers.selectExpr("string(id) path", "binary(repeat(string(id % 10), 300000)) content")
+    sizes = [int(row.path) for row in workbooks.decode_workbooks(files, "path").collect()]
+    assert sum(sizes) == 40 and max(sizes) <= 4
