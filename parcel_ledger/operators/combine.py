@@ -45,6 +45,13 @@ def fits_broadcast(table: DataFrame, key: str) -> bool:
     return (table.agg(size).first()[0] or 0) <= BROADCAST_KEY_BYTES
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An anti join that never sorts the rows, and moves them only if the keys are too many."""
+    keys = unwanted.select(key)
+    strategy = "broadcast" if fits_broadcast(keys, key) else "shuffle_hash"
+    return rows.join(keys.hint(strategy), key, "left_anti")
+
+
 def join_group_summary(
     rows: DataFrame,
     summary: DataFrame,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from parcel_ledger.operators.combine import without_keys
 from parcel_ledger.operators.loads import has_status
 from parcel_ledger.schemas import SUCCESS
 
@@ -23,3 +24,15 @@ def only_loaded(rows: DataFrame, loads: DataFrame) -> DataFrame:
     shuffle whole raw arrays where a report needs five fields.
     """
     return rows.join(succeeded_loads(loads), "load_event_id")
+
+
+def only_loaded_in_place(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """``only_loaded`` for rows that are costly to shuffle. It reads their load ids at once.
+
+    Few attempts leave rows without succeeding, so their ids can still be broadcast when those of
+    the whole history cannot.
+    """
+    owned = rows.dropna(subset="load_event_id")
+    own_loads = owned.select("load_event_id").distinct()
+    hidden = own_loads.join(succeeded_loads(loads), "load_event_id", "left_anti")
+    return without_keys(owned, hidden, "load_event_id")

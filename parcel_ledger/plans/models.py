@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from parcel_ledger.operators import lines, outliers, reports
-from parcel_ledger.operators.visibility import only_loaded
+from parcel_ledger.operators.visibility import only_loaded, only_loaded_in_place
 from parcel_ledger.sources.raw_store import RawStore
 from parcel_ledger.sources.warehouse import GOLD, SILVER
 
@@ -58,21 +58,24 @@ def all_models(column_names: Sequence[str] | None = None, strict: bool = False)
     ]
 
 
-def _visible(store: RawStore, project: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """A projection of the rows of successful loads. It comes first, so that less is shuffled."""
+def _rows_and_loads(store: RawStore) -> tuple[DataFrame, DataFrame]:
     # The attempts are read before the rows: whatever they show as loaded is then sure to be there.
     loads = store.loads()
-    return only_loaded(project(store.rows()), loads)
+    return store.rows(), loads
 
 
 def visible_rows(store: RawStore) -> DataFrame:
     """The raw rows of the store's successful loads, with the width of each."""
-    return lines.with_width(_visible(store, lambda rows: rows))
+    return lines.with_width(only_loaded_in_place(*_rows_and_loads(store)))
 
 
 def visible_fields(store: RawStore) -> DataFrame:
-    """The same rows with their interpreted fields, without going through the wide table."""
-    return _visible(store, lines.named_fields)
+    """The same rows with their interpreted fields, without going through the wide table.
+
+    The fields are taken out first, so that less is shuffled.
+    """
+    rows, loads = _rows_and_loads(store)
+    return only_loaded(lines.named_fields(rows), loads)
 
 
 def raw_tables(store: RawStore) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcel_ledger.errors import UnreadableValueError
 from parcel_ledger.functions.measures import TOTAL_TYPE
 from parcel_ledger.operators.checks import Tables, count_failures
-from parcel_ledger.operators.combine import union_all
+from parcel_ledger.operators.combine import union_all, without_keys
 from parcel_ledger.operators.editions import invoice_editions, restated_lines
 from parcel_ledger.operators.headers import column_names_from
 from parcel_ledger.operators.lines import (
@@ -21,6 +21,7 @@ from parcel_ledger.operators.lines import (
     curated_lines,
     curated_with_unreadable_count,
     fields_of_wide_lines,
+    named_fields,
     rejected_lines,
     require_readable,
     wide_lines,
@@ -131,7 +132,8 @@ def apply_header_layout(store: RawStore, warehouse: Warehouse, header_path: str)
 
 def set_aside_bad_lines(store: RawStore, warehouse: Warehouse) -> DataFrame:
     """Publish ``quarantined_lines``: those with a fault, with their raw values for repair."""
-    return warehouse.replace(AUDIT, "quarantined_lines", rejected_lines(visible_fields(store)))
+    rejected = rejected_lines(named_fields(visible_rows(store)))
+    return warehouse.replace(AUDIT, "quarantined_lines", rejected)
 
 
 def quarantine_bad_lines(store: RawStore, warehouse: Warehouse) -> DataFrame:
@@ -236,7 +238,7 @@ def checked_build(
 
     raw = raw_tables(store)
     if without is not None:
-        raw[STAGED_ROWS] = raw[STAGED_ROWS].join(without, "bronze_row_id", "left_anti")
+        raw[STAGED_ROWS] = without_keys(raw[STAGED_ROWS], without, "bronze_row_id")
     raw_failures = _failed_checks(raw, "file_registry", "load_event", STAGED_ROWS)
     if not raw_failures:
         _build_from(STAGED_ROWS, raw[STAGED_ROWS], models, publish)
