@@ -10,7 +10,7 @@ from parcel_ledger.operators import combine, graph, outliers, reports, shipments
 from parcel_ledger.operators.lines import curated_lines
 from parcel_ledger.plans import ingest, publish, quality
 from parcel_ledger.queries.inputs import fields_in, lines_in
-from parcel_ledger.queries.lines import curated_invoice_lines
+from parcel_ledger.queries.lines import curated_invoice_lines, invoice_cells
 from parcel_ledger.queries.sheet_rows import clean_sheet_rows
 from parcel_ledger.schemas import INVOICE_ROW, LOAD_EVENT
 from parcel_ledger.sources import scratch
@@ -243,3 +243,13 @@ def test_a_build_shuffles_raw_rows_only_past_the_broadcast_bound(
     wide = warehouse.read("silver", "wide_invoice_lines")
     ids = [[row.bronze_row_id for row in part.collect()] for part in (wide, rejected)]
     assert ids == [[1], [2]]
+
+
+@pytest.mark.usefixtures("long_history")
+def test_cells_are_unnested_where_their_rows_lie(spark, tmp_path, explain):
+    rows = [row | {"raw_values": [" a ", None]} for row in raw_rows([{}]) + raw_rows([{}], "L2", 2)]
+    loads = [attempt(), attempt(), attempt("L2", "STARTED")]
+    cells = invoice_cells(spark, write_tables(tmp_path, load_event=loads, invoice_row=rows))
+    assert raw_arrays_pass(explain(cells, "formatted")) == set()
+    found = cells.select("bronze_row_id", "col_index", "cell_value").collect()
+    assert sorted(found) == [(1, 1, "a"), (1, 2, None)]
