@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cache, reduce
+from math import ceil
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,13 @@ from parcel_ledger.schemas import LINEAGE
 UNREADABLE = "UNREADABLE"
 MISSING = "MISSING"
 
+# Spread rows make several tasks for each core, so that a slow one does not hold up the job.
+_TASKS_PER_CORE = 8
+_FEWEST_ROWS_PER_TASK = 1_000
+_MOST_ROWS_PER_TASK = 500_000
+# Neighbouring rows are much alike, so they travel in runs of eight, which compress well.
+_RUN_BITS = 3
+
 # The columns of the curated table, in their published order.
 CURATED_COLUMNS = (
     *LINEAGE,
@@ -94,6 +102,22 @@ def with_width(rows: DataFrame) -> DataFrame:
     return rows.select(*LINEAGE[:-1], "raw_values", width, "ingested_at")
 
 
+def spread_rows(staged: DataFrame) -> DataFrame:
+    """The same raw rows in even tasks, for writing out all their cells. It counts them at once.
+
+    Spark sizes tasks by bytes on disk, where a few megabytes hold tens of millions of cells, and
+    cannot split a row group. Mixing the loads also makes the cells cheaper to write: Parquet
+    compares every id with its page's least and greatest, which is slowest when they are equal.
+    The shuffle does not pay where the cells are only aggregated.
+    """
+    rows, cores = staged.count(), staged.sparkSession.sparkContext.defaultParallelism
+    per_core = max(_TASKS_PER_CORE, ceil(rows / _MOST_ROWS_PER_TASK / cores))
+    tasks = min(per_core * cores, rows // _FEWEST_ROWS_PER_TASK)
+    if tasks < 2:
+        return staged
+    return staged.repartition(tasks, F.shiftright("bronze_row_id", _RUN_BITS))
+
+
 def invoice_cells(staged: DataFrame) -> DataFrame:
     """One row for each cell, empty ones included, with its ``col_index`` counted from 1."""
     return staged.select(*LINEAGE, F.posexplode("raw_values").alias("position", "text")).select(

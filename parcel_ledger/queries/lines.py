@@ -27,7 +27,7 @@ SELECT * EXCLUDE (ingested_at), len(raw_values)::INTEGER AS raw_values_len, inge
 
 def invoice_cells(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each cell of the visible raw rows, for audits by position."""
-    return lines.invoice_cells(staged_rows(spark, folder))
+    return lines.invoice_cells(lines.spread_rows(staged_rows(spark, folder)))
 
 
 INVOICE_CELLS_SQL = f"{WITH_LINES_SQL} FROM cells"

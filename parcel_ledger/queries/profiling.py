@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcel_ledger.operators import profiling
+from parcel_ledger.operators.lines import invoice_cells
 from parcel_ledger.queries.inputs import WITH_LINES_SQL, typed_value_sql
-from parcel_ledger.queries.lines import invoice_cells
+from parcel_ledger.queries.lines import staged_rows
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """For each position: how many cells are filled, what they read as, and the commonest value."""
-    return profiling.column_profile(invoice_cells(spark, folder))
+    return profiling.column_profile(invoice_cells(staged_rows(spark, folder)))
 
 
 COLUMN_PROFILE_SQL = f"""{WITH_LINES_SQL}, counted AS (
@@ -30,7 +31,7 @@ FROM counted GROUP BY col_index
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct values for each position and month, to spot layout drift cheaply."""
-    return profiling.approx_column_cardinality(invoice_cells(spark, folder))
+    return profiling.approx_column_cardinality(invoice_cells(staged_rows(spark, folder)))
 
 
 EXACT_COLUMN_CARDINALITY_SQL = f"""{WITH_LINES_SQL}

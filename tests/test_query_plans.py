@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcel_ledger.operators import combine, graph, outliers, reports, shipments
 from parcel_ledger.operators.lines import curated_lines
 from parcel_ledger.plans import ingest, publish, quality
 from parcel_ledger.queries.inputs import fields_in, lines_in
 from parcel_ledger.queries.lines import curated_invoice_lines, invoice_cells
+from parcel_ledger.queries.profiling import approx_column_cardinality, column_profile
 from parcel_ledger.queries.sheet_rows import clean_sheet_rows
 from parcel_ledger.schemas import INVOICE_ROW, LOAD_EVENT
 from parcel_ledger.sources import scratch
@@ -253,3 +255,32 @@ def test_cells_are_unnested_where_their_rows_lie(spark, tmp_path, explain):
     assert raw_arrays_pass(explain(cells, "formatted")) == set()
     found = cells.select("bronze_row_id", "col_index", "cell_value").collect()
     assert sorted(found) == [(1, 1, "a"), (1, 2, None)]
+
+
+@pytest.fixture
+def one_large_load(tmp_path):
+    """A store whose 12,000 visible rows share one load and one row group."""
+    template = raw_rows([{}])[0] | {"raw_values": [" a ", None]}
+    rows = [template | {"bronze_row_id": n, "row_number": n} for n in range(1, 12_001)]
+    hidden = template | {"bronze_row_id": 12_001, "load_event_id": "L2"}
+    loads = [attempt(), attempt("L2", "STARTED")]
+    return write_tables(tmp_path, load_event=loads, invoice_row=[*rows, hidden])
+
+
+@pytest.mark.usefixtures("long_history")
+def test_the_cells_of_one_file_are_shared_evenly_by_tasks(spark, one_large_load, explain):
+    cells = invoice_cells(spark, one_large_load)
+    sizes = [row["count"] for row in cells.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 8
+    assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
+    plan = explain(cells, "formatted")
+    assert raw_arrays_pass(plan) == {"Exchange"}
+    assert not re.search(r"\) Exchange\b.*\nInput .*cell_value#", plan)
+    found = cells.select("bronze_row_id", "col_index", "cell_value").collect()
+    assert sorted(found) == [(n, *cell) for n in range(1, 12_001) for cell in [(1, "a"), (2, None)]]
+
+
+@pytest.mark.usefixtures("long_history")
+@pytest.mark.parametrize("profile", [column_profile, approx_column_cardinality])
+def test_profiles_count_cells_where_their_rows_lie(spark, one_large_load, explain, profile):
+    assert raw_arrays_pass(explain(profile(spark, one_large_load), "formatted")) == set()
